@@ -1,0 +1,25 @@
+"""User requests, which arrive at least once and in any order."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Requests take effect in this order, whenever they arrived.
+REQUEST_ORDER = ("requested_at", "request_id")
+
+
+def of_type(requests: DataFrame, *request_types: str) -> DataFrame:
+    """The requests of the given types, redelivered copies included."""
+    return requests.where(F.col("request_type").isin(*request_types))
+
+
+def once_each(requests: DataFrame, *columns: str) -> DataFrame:
+    """`request_id` and the given columns, with redelivered copies dropped."""
+    return requests.select("request_id", *columns).distinct()
+
+
+def split_rejected(screened: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requests without a `reason` for rejection, and those with one."""
+    is_accepted = F.col("reason").isNull()
+    return screened.where(is_accepted).drop("reason"), screened.where(~is_accepted)
