@@ -117,7 +117,7 @@ def configured_encoder(spark: SparkSession) -> Encoder:
 def encoded(text: Column | str, encoder: Encoder) -> Column:
     """The text's unit vector; null for null text, which costs no inference. Unfit vectors fail the job."""
 
-    @F.arrow_udf("array<float>", F.ArrowUDFType.SCALAR_ITER)
+    @F.arrow_udf("array<float>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = encoder.load()
         for texts in batches:
