@@ -13,7 +13,7 @@ from marketlake.operators.companies import ensure
 from marketlake.operators.keyed import lookup
 from marketlake.operators.retrieval import search
 from marketlake.operators.series import Series
-from marketlake.operators.watchlists import EDITABLE, ENTRY
+from marketlake.operators.watchlists import ENTRY
 
 # The tools that each route calls, in order.
 TOOLS = {
@@ -101,8 +101,7 @@ def entry_events(entries: DataFrame, routed: DataFrame) -> DataFrame:
 
     commands = entry_commands(routed).withColumn("added_at", F.col("requested_at"))
     events = with_turn(union_all([entries.withColumn("request_type", F.lit("stored")), commands]))
-    grown = Series.of(events, ENTRY, TURN).sliding(add_growth, before=1).result()
-    return grown.select(*ENTRY, *TURN, "request_id", "request_type", *EDITABLE, "added_at", "growth")
+    return Series.of(events, ENTRY, TURN).sliding(add_growth, before=1).result()
 
 
 def removal_statuses(events: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from marketlake.operators.prices import OHLCV
 from marketlake.operators.retrieval import search
 from marketlake.operators.retrieval.encoders import Encoder, encoded
 from marketlake.operators.series import Series
-from marketlake.operators.watchlists import ENTRY
+from marketlake.operators.watchlists import EDITABLE, ENTRY
 
 # A longer watchlist does not fit in a chat message. Its reply refers to the table of entry versions instead.
 MAX_LISTED_ENTRIES = 500
@@ -56,27 +56,31 @@ def news_findings(routed: DataFrame, index: DataFrame, articles: DataFrame, enco
 def entry_versions(events: DataFrame, showings: DataFrame, max_listed: int = MAX_LISTED_ENTRIES) -> DataFrame:
     """Every state that an entry has during the batch, from the request that gives it to the one that ends it.
 
-    A version is part of the list from `from_turn` up to `to_turn`, which is null if it lasts. Of the shows that
-    list their watchlist in full, it appears in those numbered above `from_show` and up to `to_show`.
+    The start is null for a stored entry, and the end for a state that lasts. Of the shows that list their watchlist
+    in full, a version appears in those numbered above `from_show` and up to `to_show`.
     """
+    ends = {"valid_from": "valid_to", "from_request_id": "to_request_id", "from_show": "to_show"}
 
     def close_versions(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return rows.withColumns({f"to_{end}": F.lead(f"from_{end}").over(window) for end in ("turn", "show")})
+        return rows.withColumns({end: F.lead(start).over(window) for start, end in ends.items()})
 
     marks = _listed(showings, max_listed).select("watchlist_id", *TURN, F.lit(1).alias("is_show"))
-    timeline = Series.of(union_all([events, marks]), ["watchlist_id"], TURN)
-    counted = timeline.running_sum("from_show", or_else("is_show", 0)).result().where(F.col("is_show").isNull())
-    turn = F.struct(*(F.col(column).alias(name) for column, name in zip(TURN, ("epoch_micros", "request_id"))))
+    starts = (
+        Series.of(union_all([events, marks]), ["watchlist_id"], TURN)
+        .running_sum("from_show", or_else("is_show", 0))
+        .result()
+        .where(F.col("is_show").isNull())
+        .withColumnsRenamed({"requested_at": "valid_from", "request_id": "from_request_id"})
+    )
     # An add to a present entry keeps the time of the add that brought it about.
     arrival = F.when(F.col("growth") > 0, F.struct(*TURN, "added_at"))
-    versions = (
-        Series.of(materialize(counted.withColumn("from_turn", turn), "events"), ENTRY, TURN)
+    return (
+        Series.of(materialize(starts, "starts"), ENTRY, TURN)
         .running_max("arrival", arrival)
         .sliding(close_versions, after=1)
         .result()
-    )
-    return versions.where(F.col("request_type") != REMOVE).select(
-        *ENTRY, *commands.EDITABLE, "arrival.added_at", "from_turn", "to_turn", "from_show", "to_show"
+        .where(F.col("request_type") != REMOVE)
+        .select(*ENTRY, *EDITABLE, "arrival.added_at", *ends, *ends.values())
     )
 
 

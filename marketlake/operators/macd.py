@@ -153,14 +153,16 @@ def _smooth_batches(retained: Averages, batches: Iterator[pa.RecordBatch]) -> It
 
 
 def _exponential_average(values: np.ndarray, restarts: np.ndarray, retained: float, previous: float) -> np.ndarray:
-    """The recurrence as a prefix scan: each pass doubles how far back every element has looked."""
+    """The recurrence as a prefix scan: each pass doubles how far back every element has looked.
+
+    It runs on the gap between average and value, so rounding errors scale with the moves and a flat series is exact.
+    """
     carry = np.where(restarts, 0.0, retained)
-    average = values * (1 - carry)
-    average[0] += carry[0] * previous
+    gap = -carry * np.diff(values, prepend=previous)
     for shift in 2 ** np.arange((len(values) - 1).bit_length()):
-        average[shift:] += carry[shift:] * average[:-shift]
+        gap[shift:] += carry[shift:] * gap[:-shift]
         carry[shift:] = carry[shift:] * carry[:-shift]
-    return average
+    return values + gap
 
 
 def _segment_offsets(bars: Series, spans: Spans) -> DataFrame:

@@ -9,6 +9,7 @@ Series of ordinary length are not cut, and a table without long ones gets a plai
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -104,16 +105,15 @@ class Series:
         return self.running_sum(name, F.lit(1))
 
     def running_sum(self, name: str, value: Column) -> Series:
-        return self._running(name, value, F.sum, lambda earlier, own: earlier + own)
+        return self._running(name, value, F.sum, operator.add)
 
     def running_max(self, name: str, value: Column) -> Series:
         return self._running(name, value, F.max, F.greatest)
 
     def running_product(self, name: str, value: Column) -> Series:
-        # A product that has reached 0 stays 0, even if a later segment overflows on its own.
-        return self._running(
-            name, value, F.product, lambda earlier, own: F.when(earlier == 0, 0.0).otherwise(earlier * own)
-        )
+        rows = self._running(name, value, F.product, operator.mul).rows
+        # Finite factors give NaN only as 0 times an overflow, and a product with a factor of 0 is 0.
+        return self.with_rows(rows.withColumn(name, F.nanvl(name, F.lit(0.0))))
 
     def _running(
         self,

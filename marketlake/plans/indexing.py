@@ -17,9 +17,11 @@ from marketlake.functions.vectors import has_direction, normalized
 from marketlake.operators.retrieval import chunks, learning, search
 from marketlake.operators.retrieval.encoders import Encoder, HashEncoder, configured_encoder, encoded
 from marketlake.plans.maintenance import news_upsert
-from marketlake.schemas import NEWS_ARTICLES, NEWS_EMBEDDINGS
+from marketlake.schemas import NEWS_ARTICLES, NEWS_EMBEDDINGS, SEARCH_QUERIES
 from marketlake.sources.lake import Lake
 
+MAP_PROJECTION = "map_projection"
+
 log = logging.getLogger(__name__)
 
 
@@ -137,6 +139,16 @@ def embedding_map(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
     lake = Lake(spark, data_dir, lake_dir)
     vectors = lake.read(NEWS_EMBEDDINGS).where(has_direction("embedding"))
     projection = learning.fit_projection(vectors)
-    lake.replace("map_projection", learning.projection_table(spark, projection))
+    lake.replace(MAP_PROJECTION, learning.projection_table(spark, projection))
     placed = vectors.withColumn("point", learning.coordinates("embedding", projection))
     return placed.select("embedding_id", "ticker", "point.*")
+
+
+def search_map_points(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Place every saved search on the chunks' map, which is learned first if the lake has none."""
+    lake = Lake(spark, data_dir, lake_dir)
+    if not lake.holds(MAP_PROJECTION):
+        embedding_map(spark, data_dir, lake.root)
+    point = learning.coordinates("embedding", learning.stored_projection(lake.read(MAP_PROJECTION)))
+    searches = lake.read(SEARCH_QUERIES).where(has_direction("embedding"))
+    return searches.withColumn("point", point).select("query_id", "query_text", "point.*")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import importlib
+import json
 import math
 from collections.abc import Callable, Iterable
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,7 @@ from marketlake.schemas import INPUT_TABLES, VECTOR_LENGTH, Table
 from marketlake.sources.lake import Lake
 
 START = datetime(2025, 4, 7, tzinfo=UTC)
+BAR = {"t": int(START.timestamp() * 1000), "o": 1, "h": 4, "l": 0.5, "c": 2, "v": 30}
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -37,6 +40,16 @@ def vector(*leading: float) -> list[float]:
     return [*map(float, leading), *[0.0] * (VECTOR_LENGTH - len(leading))]
 
 
+def answer(endpoint: str, body: object, **fields: object) -> dict:
+    """A made-up feed response with the given body, as text or as data to be written as JSON."""
+    text = body if isinstance(body, str | None) else json.dumps(body)
+    return {"endpoint": endpoint, "ticker": "abc", "http_status": 200, "body": text, **fields}
+
+
+def quote(bar: dict, **fields: object) -> dict:
+    return answer("quote", {"results": [bar]}, **fields)
+
+
 def arrow_table(table: Table, rows: Iterable[dict]) -> pa.Table:
     """The rows in the table's schema. Required columns that a row leaves out get a filler, unique if it is the key."""
     fillers = {"string": "x", "int": 1, "bigint": 1, "double": 1.0, "timestamp": START, "array<float>": vector(1)}
@@ -69,7 +82,10 @@ class Workspace:
         folder = Path(self.lake.export_path(table))
         folder.mkdir(parents=True, exist_ok=True)
         data = rows if isinstance(rows, pa.Table) else arrow_table(table, rows)
-        pq.write_table(data, folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+        name = f"part-{len(list(folder.iterdir())):03d}.parquet"
+        # Under a hidden name first, so that a running stream never sees half a file.
+        pq.write_table(data, folder / f".{name}")
+        (folder / f".{name}").rename(folder / name)
 
     def run(self, job: Callable[..., DataFrame], **parameters: object) -> list[dict]:
         return records(job(self.spark, self.data_dir, self.lake.root, **parameters))
@@ -88,6 +104,12 @@ def records(rows: DataFrame | pa.Table) -> list[dict]:
     return _sorted(pa.table(columns, table.column_names).to_pylist())
 
 
+def unit_vectors(rows: DataFrame, key: str) -> dict[object, np.ndarray]:
+    """The non-zero embeddings by key, scaled to length 1."""
+    found = keyed(records(rows.select(key, "embedding")), key, "embedding")
+    return {name: np.array(values) / np.linalg.norm(values) for name, values in found.items() if any(values or ())}
+
+
 def pick(rows: Iterable[dict], *columns: str) -> list:
     """The given columns of each row: a value for one column, else a tuple."""
     return [row[columns[0]] if len(columns) == 1 else tuple(row[name] for name in columns) for row in rows]
@@ -135,7 +157,9 @@ def _sorted(rows: list[dict]) -> list[dict]:
 
 def _comparable(value: object) -> object:
     if isinstance(value, datetime):
-        return value.astimezone(UTC).isoformat()
+        value = value.astimezone(UTC)
+    if isinstance(value, date):
+        return value.isoformat()
     return f"{value:020d}" if isinstance(value, int) else value
 
 

@@ -1,16 +1,33 @@
-"""Every job that SQL can state gives the same rows as DuckDB."""
+"""Every job that SQL can state gives the same rows as DuckDB, on the sample tables and on empty ones."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from marketlake.catalog import jobs
-from tests.support import assert_same_rows, run_sql, sql_for
+from tests.support import Workspace, assert_same_rows, records, run_sql, sql_for
 
 STATED = {name: job for name, job in jobs().items() if sql_for(job)}
 
 
+@pytest.fixture(scope="module", params=["sample", "empty"])
+def tables(request, spark, data_dir, tmp_path_factory):
+    return data_dir if request.param == "sample" else Workspace(spark, tmp_path_factory.mktemp("empty")).data_dir
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """The selected jobs' results. On small tables a job mostly waits, so several run at once."""
+    selected = dict.fromkeys(
+        item.callspec.params["name"] for item in request.session.items if item.module is request.module
+    )
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda job: records(job(spark, tables)), STATED[name]) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, data_dir, name):
-    job = STATED[name]
-    expected = run_sql(data_dir, sql_for(job))
-    assert expected
-    assert_same_rows(job(spark, data_dir), expected)
+def test_job_matches_its_sql(results, tables, data_dir, name):
+    expected = run_sql(tables, sql_for(STATED[name]))
+    assert expected or tables != data_dir
+    assert_same_rows(results[name].result(), expected)
