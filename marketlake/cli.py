@@ -27,6 +27,7 @@ _OPTIONS = {
     "datetime": {"type": _instant, "metavar": "ISO_TIME"},
     "Sequence[str]": {"nargs": "+"},
     "Sequence[int]": {"nargs": "+", "type": int},
+    "Mapping[str, str]": {"type": json.loads, "metavar": "JSON"},
     "Sequence[tuple[str, float, float]]": {"type": json.loads, "metavar": "JSON"},
     "Sequence[tuple[int, str, str, str]]": {"type": json.loads, "metavar": "JSON"},
 }

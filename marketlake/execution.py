@@ -12,21 +12,26 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.schemas import Table
-from marketlake.sources.files import scratch_path
+from marketlake.sources import files
+
+_FEW_FILES = 64
+_SMALL_FILE = 128 << 20
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once, into shared storage, where they outlive the loss of any executor."""
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    path = files.scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share before costly per-row work, unless the input files already do."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    """Give every core a share before costly per-row work, if the input is a few files too small to be split."""
+    spark = rows.sparkSession
+    cores, inputs = spark.sparkContext.defaultParallelism, rows.inputFiles()
+    is_narrow = 0 < len(inputs) < min(cores, _FEW_FILES) and all(files.size(spark, uri) < _SMALL_FILE for uri in inputs)
+    return rows.repartition(cores) if is_narrow else rows
 
 
 def task_count(spark: SparkSession) -> int:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from string import Formatter
 
 from pyspark.sql import Column
@@ -77,9 +78,12 @@ def ticker_filter(ticker: Column | str) -> Column:
     return F.when(strip(ticker) != "", F.upper(ticker))
 
 
-def stub_name(ticker: Column | str) -> Column:
-    """The name of a company of which only the ticker is known."""
-    return F.concat(ticker, F.lit(" Corp"))
+def stub_name(ticker: Column | str, names: Mapping[str, str] | None = None) -> Column:
+    """What to call a company that has no stored name: its entry in the short list `names`, else '<ticker> Corp'."""
+    generic = F.concat(ticker, F.lit(" Corp"))
+    if not names:
+        return generic
+    return F.coalesce(F.try_element_at(F.map_from_arrays(F.lit([*names]), F.lit([*names.values()])), ticker), generic)
 
 
 def sentiment_label(sentiment: Column | str) -> Column:

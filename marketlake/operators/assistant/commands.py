@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from marketlake.execution import union_all
 from marketlake.functions.text import or_else, render
 from marketlake.operators import audit, research, watchlists
 from marketlake.operators.assistant.prompts import ADD, NOTE, OVERVIEW, REMOVE, REPORT, SEARCH, SHOW
-from marketlake.operators.companies import ensure
+from marketlake.operators.companies import stubs
 from marketlake.operators.keyed import lookup
 from marketlake.operators.retrieval import search
 from marketlake.operators.series import Series
@@ -68,9 +70,9 @@ def reports(routed: DataFrame, companies: DataFrame) -> DataFrame:
     return research.reports_from(_on_known_companies(routed, REPORT, companies).withColumns(texts))
 
 
-def companies_after(companies: DataFrame, routed: DataFrame) -> DataFrame:
-    """The companies as the batch leaves them: with a stub, still undated, for each unknown added ticker."""
-    return ensure(companies, routed.where(F.col("route") == ADD), None)
+def company_stubs(routed: DataFrame, now: datetime) -> DataFrame:
+    """A stub for each added ticker, to be inserted where the company is unknown."""
+    return stubs(routed.where(F.col("route") == ADD), now)
 
 
 def unsaved_statuses(routed: DataFrame, companies: DataFrame) -> DataFrame:

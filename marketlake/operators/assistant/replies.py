@@ -15,7 +15,7 @@ from marketlake.operators.assistant.commands import TURN
 from marketlake.operators.assistant.prompts import ADD, NOTE, OVERVIEW, REMOVE, REPORT, SEARCH, SHOW
 from marketlake.operators.keyed import lookup
 from marketlake.operators.prices import OHLCV
-from marketlake.operators.retrieval import search
+from marketlake.operators.retrieval import chunks, search
 from marketlake.operators.retrieval.encoders import Encoder, encoded
 from marketlake.operators.series import Series
 from marketlake.operators.watchlists import EDITABLE, ENTRY
@@ -48,8 +48,8 @@ def news_findings(routed: DataFrame, index: DataFrame, articles: DataFrame, enco
     )
     questions = asked.groupBy("query_text", "ticker").agg(F.min("request_id").alias("query_id"))
     queries = materialize(questions.withColumn("embedding", encoded("query_text", encoder)), "questions")
-    digests = search.digests(queries.drop("embedding"), search.semantic_hits(index, articles, queries, search.DIGEST_HITS))
-    answered = lookup(asked, digests, ["query_text", "ticker"])
+    hits = search.semantic_hits(chunks.in_space_of(index, encoder), articles, queries, search.DIGEST_HITS)
+    answered = lookup(asked, search.digests(queries.drop("embedding"), hits), ["query_text", "ticker"])
     return answered.select("request_id", "status", F.col("digest").alias("finding"))
 
 
@@ -116,7 +116,7 @@ def _listed(showings: DataFrame, max_listed: int) -> DataFrame:
 
 def snapshot_texts(routed: DataFrame, quotes: DataFrame, companies: DataFrame) -> DataFrame:
     """For each ticker that a prompt is about: its `snapshot` text, and whether it `is_listed` as a company."""
-    tickers = routed.select("ticker").distinct().join(quotes.select("ticker", "snapshot_time", *OHLCV), "ticker", "left")
+    tickers = routed.select("ticker").distinct().join(quotes, "ticker", "left")
     listed = companies.select("ticker", F.lit(True).alias("is_listed"))
     figures = {name: fixed(F.col(name), 2) for name in (*OHLCV[:-1], "pe_ratio")}
     text = render(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import batched
@@ -12,6 +13,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from marketlake.schemas import VECTOR_LENGTH
 # Setting: a folder on every executor with the `model.onnx` and `tokenizer.json` of a sentence model.
 MODEL_DIR = "spark.marketlake.encoder.modelDir"
 
+_MAX_WORD_WEIGHT = 8
+
 log = logging.getLogger(__name__)
 
 
@@ -54,6 +58,33 @@ class HashEncoder:
         return F.conv(F.substring(F.sha2(text, 256), 1, 8), 16, 10).cast("bigint")
 
 
+@dataclass(frozen=True)
+class WordEncoder:
+    """Feature hashing of words (Weinberger et al., 2009): texts are as close as the words they share.
+
+    It needs no model. Long words tend to be the rare ones, so a word weighs as much as it is long.
+    """
+
+    name: str = "hashed-words-384"
+
+    def load(self) -> Callable[[list[str]], np.ndarray]:
+        return _hashed_words
+
+
+def _hashed_words(texts: list[str]) -> np.ndarray:
+    split = pc.utf8_split_whitespace(pa.array(texts, pa.large_string()))
+    tokens = pc.list_flatten(split).dictionary_encode()
+    words = pc.replace_substring_regex(pc.utf8_lower(tokens.dictionary), r"[^\pL\pN]+", "")
+    hashes = np.array([zlib.crc32(word.encode()) for word in words.to_pylist()], dtype=np.int64)
+    weights = np.minimum(pc.utf8_length(words).to_numpy(), _MAX_WORD_WEIGHT) * np.where(hashes >> 31, 1, -1)
+    rows, used = pc.list_parent_indices(split).to_numpy(), tokens.indices.to_numpy()
+    sums = np.bincount(rows * VECTOR_LENGTH + hashes[used] % VECTOR_LENGTH, weights[used], len(texts) * VECTOR_LENGTH)
+    vectors = sums.reshape(-1, VECTOR_LENGTH)
+    # A text without words still needs a direction.
+    vectors[~vectors.any(axis=1)] = 1
+    return vectors
+
+
 @dataclass(frozen=True)
 class OnnxEncoder:
     """A pretrained sentence model exported to ONNX, such as MiniLM, with mean pooling over the tokens.
@@ -106,12 +137,12 @@ def _token_sums(model, token_ids: tuple[list[int], ...]) -> np.ndarray:
 
 
 def configured_encoder(spark: SparkSession) -> Encoder:
-    """The sentence model that the session's settings name, or else the hash encoder."""
+    """The sentence model that the session's settings name, or else the word encoder."""
     model_dir = spark.conf.get(MODEL_DIR, None)
     if model_dir:
         return OnnxEncoder(model_dir)
-    log.warning("%s is not set: using hash vectors, which carry no meaning", MODEL_DIR)
-    return HashEncoder()
+    log.warning("%s is not set: texts are compared by their words, not by a sentence model", MODEL_DIR)
+    return WordEncoder()
 
 
 def encoded(text: Column | str, encoder: Encoder) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from itertools import groupby
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -56,20 +57,39 @@ def keyword_hits(articles: DataFrame, queries: DataFrame, within_ticker: bool =
     )
 
 
+class Pattern(NamedTuple):
+    """A LIKE pattern's longest stretch of `literal` text and, unless holding that is enough, a `regex` to test."""
+
+    literal: str
+    regex: str | None
+
+    @classmethod
+    def of(cls, like: str) -> Pattern:
+        tokens = re.findall(r"\\?.", like, flags=re.DOTALL)
+        runs = groupby(tokens, key=lambda token: token in _WILDCARDS)
+        literals = ["".join(token[-1] for token in run) for is_wild, run in runs if not is_wild]
+        is_plain = len(literals) <= 1 and "_" not in tokens and tokens[0] == tokens[-1] == "%"
+        regex = "".join(_WILDCARDS.get(token, rf"\x{{{ord(token[-1]):x}}}") for token in tokens)
+        return cls(max(literals, key=len, default=""), None if is_plain else rf"(?s)\A{regex}\z")
+
+
 class PatternScorer:
-    """One Aho-Corasick pass finds the texts that hold a pattern's longest literal; only those are tested in full."""
+    """One Aho-Corasick pass finds the texts that hold each pattern's literal, and only those are tested in full.
+
+    Arrow tests them with RE2, whose time is linear however many wildcards a pattern has.
+    """
 
     def __init__(self, searches: pa.Table) -> None:
-        self.patterns = [_translate(pattern) for pattern in searches["pattern"].to_pylist()]
+        self.patterns = [Pattern.of(like) for like in searches["pattern"].to_pylist()]
         self.literals = ahocorasick.Automaton()
-        for _, literal in self.patterns:
-            self.literals.add_word(literal, literal)
+        for pattern in self.patterns:
+            self.literals.add_word(pattern.literal, pattern.literal)
         self.literals.make_automaton()
 
     def prepare(self, items: pa.RecordBatch) -> tuple[pa.RecordBatch, dict[str, set[int]]]:
         holders = defaultdict(set, {"": set(range(items.num_rows))})
         for field in _FIELDS if len(self.literals) else ():
-            for row, text in enumerate(items[field].to_pylist()):
+            for row, text in enumerate(items[field].to_numpy(zero_copy_only=False)):
                 for _, literal in self.literals.iter(text or ""):
                     holders[literal].add(row)
         return items.select(_FIELDS), holders
@@ -78,18 +98,10 @@ class PatternScorer:
         texts, holders = prepared
         scores = np.full((len(searches), texts.num_rows), -np.inf)
         for line, search in zip(scores, searches):
-            regex, literal = self.patterns[search]
+            literal, regex = self.patterns[search]
             rows = np.fromiter(holders[literal], dtype=np.int64)
-            for column in texts.take(rows).columns:
-                fits = pc.match_substring_regex(column, regex).fill_null(False)
-                line[rows[fits.to_numpy(zero_copy_only=False)]] = MATCH_SCORE
+            if regex:
+                fits = pc.or_kleene(*(pc.match_substring_regex(text, regex) for text in texts.take(rows).columns))
+                rows = rows[fits.fill_null(False).to_numpy(zero_copy_only=False)]
+            line[rows] = MATCH_SCORE
         return scores
-
-
-def _translate(pattern: str) -> tuple[str, str]:
-    """The pattern as an RE2 expression, which matches in linear time, and its longest stretch of literal text."""
-    tokens = re.findall(r"\\?.", pattern, flags=re.DOTALL)
-    regex = "".join(_WILDCARDS.get(token, rf"\x{{{ord(token[-1]):x}}}") for token in tokens)
-    runs = groupby(tokens, key=lambda token: token in _WILDCARDS)
-    literals = ("".join(token[-1] for token in run) for is_wild, run in runs if not is_wild)
-    return rf"(?s)\A{regex}\z", max(literals, key=len, default="")

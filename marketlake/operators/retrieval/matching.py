@@ -141,37 +141,43 @@ class _Scan:
         return pa.schema([*((field.name, field.type) for field in fields), ("score", "f8"), ("_tie_score", "f8")])
 
     def run(self, searches: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each search's leaders among all the items. Between batches, only those leaders are held."""
         scorer = self.scorer(searches)
-        wanted = searches["wanted"].to_numpy()
-        searches_by_scope = _places_by_value(searches["scope"])
+        scopes = pc.unique(searches["scope"])
+        members = _places_of(scopes, searches["scope"])
         searches = searches.select(_SEARCH_COLUMNS)
         best: list[pa.Table] = []
         for batch in batches:
-            for scope, items in self._in_scopes(batch, searches_by_scope):
-                prepared = scorer.prepare(items)
-                members = searches_by_scope[scope]
-                for part in np.array_split(members, math.ceil(len(members) * items.num_rows / _SCORES_AT_ONCE)):
-                    scores = scorer.scores(part, prepared)
-                    row, column = _leaders(scores.round(TIE_PLACES), wanted[part])
-                    found = [*searches.take(part[row]).columns, *items.select(self.item_columns).take(column).columns]
-                    found += [scores[row, column], scores[row, column].round(TIE_PLACES)]
-                    best.append(pa.table(found, schema=self.arrow_schema(searches.schema, items.schema)))
+            by_id = pc.sort_indices(batch[self.item_columns[0]]).to_numpy()
+            in_scope = _places_of(scopes, batch["scope"].take(by_id))
+            for scope, asking, places in zip(scopes, members, in_scope):
+                rows = by_id[places] if scope.is_valid else by_id
+                if len(rows):
+                    best.extend(self._match(scorer, searches, asking, batch.take(rows)))
             best = [_keep_wanted(pa.concat_tables(best), self.item_columns[0])] if best else []
         for table in best:
             yield from table.to_batches()
 
-    def _in_scopes(self, batch: pa.RecordBatch, scopes: Iterable) -> Iterator[tuple[Any, pa.RecordBatch]]:
-        """The items of each scope that has any, in id order."""
-        by_id = pc.sort_indices(batch[self.item_columns[0]]).to_numpy()
-        places = _places_by_value(batch["scope"].take(by_id)) | {None: np.arange(batch.num_rows)}
-        return ((scope, batch.take(by_id[places[scope]])) for scope in scopes if len(places.get(scope, ())))
-
-
-def _places_by_value(values: pa.Array | pa.ChunkedArray) -> dict[Any, np.ndarray]:
-    places: dict[Any, list[int]] = {}
-    for place, value in enumerate(values.to_pylist()):
-        places.setdefault(value, []).append(place)
-    return {value: np.array(found) for value, found in places.items()}
+    def _match(
+        self, scorer: Scorer, searches: pa.Table, asking: np.ndarray, items: pa.RecordBatch
+    ) -> Iterator[pa.Table]:
+        """The leaders among `items`, which are in id order, for the searches at the places `asking`."""
+        prepared = scorer.prepare(items)
+        schema = self.arrow_schema(searches.schema, items.schema)
+        wanted = searches["wanted"].to_numpy()
+        for part in np.array_split(asking, math.ceil(len(asking) * items.num_rows / _SCORES_AT_ONCE)):
+            scores = scorer.scores(part, prepared)
+            tie_scores = scores.round(TIE_PLACES)
+            row, column = _leaders(tie_scores, wanted[part])
+            found = [*searches.take(part[row]).columns, *items.select(self.item_columns).take(column).columns]
+            yield pa.table([*found, scores[row, column], tie_scores[row, column]], schema=schema)
+
+
+def _places_of(distinct: pa.Array, values: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """For each of the `distinct` values, its places among `values` in ascending order."""
+    numbers = pc.index_in(values, distinct).fill_null(len(distinct)).to_numpy()
+    ends = np.cumsum(np.bincount(numbers, minlength=len(distinct) + 1))
+    return np.split(np.argsort(numbers, kind="stable"), ends)[: len(distinct)]
 
 
 def _leaders(scores: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marketlake.execution import task_count, union_all
+from marketlake.execution import fetch_if_small, task_count, union_all
 from marketlake.operators.keyed import top_per_key
 
 # Setting: series up to about this many rows are never cut.
@@ -30,7 +30,7 @@ _PREFERRED_MAX_SEGMENT_ROWS = 5_000_000
 _SAMPLES_PER_SEGMENT = 64
 
 # Bounds all that is collected or broadcast here, which is one short row per segment.
-_MAX_CUTS = 200_000
+_MAX_CUTS = 400_000
 
 
 @dataclass(frozen=True)
@@ -157,7 +157,7 @@ def _find_cuts(
     segment_rows = max(
         int(spark.conf.get(MIN_SEGMENT_ROWS, str(_DEFAULT_MIN_SEGMENT_ROWS))),
         min(total // (4 * task_count(spark)), _PREFERRED_MAX_SEGMENT_ROWS),
-        math.ceil(total / _MAX_CUTS),
+        math.ceil(2 * total / _MAX_CUTS),
         stride,
     )
     if total <= segment_rows:
@@ -170,7 +170,9 @@ def _find_cuts(
         .groupBy(*key)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"), F.count("*").alias("_count"))
     )
-    fetched = cuts.toArrow()
+    fetched = fetch_if_small(cuts, _MAX_CUTS)
+    if fetched is None:
+        raise RuntimeError("the rows to cut grew between counting and sampling them")
     if not fetched.num_rows:
         return None
     return spark.createDataFrame(fetched, cuts.schema).drop("_count"), max(fetched["_count"].to_pylist())

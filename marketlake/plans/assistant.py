@@ -11,7 +11,7 @@ from marketlake import defaults
 from marketlake.execution import concurrently, materialize, union_all
 from marketlake.operators.assistant import commands, prompts, replies
 from marketlake.operators.assistant.prompts import TickerRules
-from marketlake.operators.companies import stubs
+from marketlake.operators.keyed import insert_missing
 from marketlake.operators.prices import latest_quotes
 from marketlake.operators.retrieval.encoders import Encoder, configured_encoder
 from marketlake.schemas import (
@@ -60,7 +60,7 @@ def prompt_command_job(
     lake = Lake(spark, data_dir, lake_dir)
     routed = materialize(_routed(lake, rules), "routed")
     entries = lake.read(WATCHLIST_TICKERS)
-    lake.append_new(COMPANIES, stubs(routed.where(F.col("route") == prompts.ADD), run_time))
+    lake.append_new(COMPANIES, commands.company_stubs(routed, run_time))
     companies = lake.read(COMPANIES)
 
     def write_audit() -> None:
@@ -97,6 +97,7 @@ def prompt_answers(
     data_dir: str,
     lake_dir: str | None = None,
     *,
+    run_time: datetime = defaults.RUN_TIME,
     rules: TickerRules = TickerRules(),
     encoder: Encoder | None = None,
     max_listed: int = replies.MAX_LISTED_ENTRIES,
@@ -104,11 +105,11 @@ def prompt_answers(
     """Replace `prompt_answers` with the reply to every prompt and a trace of the tools behind it.
 
     A reply sees the adds and removes of all earlier prompts. It changes no stored table, so run it before
-    `prompt_command_job`, which does. `encoder` should be the one that built the index.
+    `prompt_command_job`, which does. Chunks that `encoder` did not index are encoded again for the run.
     """
     lake = Lake(spark, data_dir, lake_dir)
     routed = materialize(_routed(lake, rules), "routed")
-    companies = commands.companies_after(lake.read(COMPANIES), routed)
+    companies = insert_missing(lake.read(COMPANIES), commands.company_stubs(routed, run_time), ["ticker"], "is_stub")
 
     def from_watchlists() -> DataFrame:
         events = materialize(commands.entry_events(lake.read(WATCHLIST_TICKERS), routed), "events")

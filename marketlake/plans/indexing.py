@@ -1,6 +1,6 @@
 """Jobs that build, update and map the news search index.
 
-Where a job takes an `encoder`, the default is the sentence model that the session names, or else the hash encoder.
+Where a job takes an `encoder`, the default is the sentence model that the session names, or else the word encoder.
 """
 
 from __future__ import annotations

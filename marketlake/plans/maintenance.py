@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
@@ -36,14 +37,19 @@ def company_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = No
 
 
 def company_ensure(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, run_time: datetime = defaults.RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    *,
+    run_time: datetime = defaults.RUN_TIME,
+    names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add a stub company for every unknown ticker that is stored or validly asked for, and return all companies."""
     lake = Lake(spark, data_dir, lake_dir)
     adds, _ = watchlists.screen_adds(lake.read(USER_REQUESTS))
-    users = (adds, *map(lake.read, (WATCHLIST_TICKERS, PRICE_SNAPSHOTS, NEWS_ARTICLES)))
-    uses = union_all(rows.select("ticker") for rows in users)
-    return lake.replace(COMPANIES, companies.ensure(lake.read(COMPANIES), uses, run_time))
+    sources = (adds, *map(lake.read, (WATCHLIST_TICKERS, PRICE_SNAPSHOTS, NEWS_ARTICLES)))
+    uses = union_all(rows.select("ticker") for rows in sources)
+    return lake.replace(COMPANIES, companies.ensure(lake.read(COMPANIES), uses, run_time, names))
 
 
 def price_snapshot_append(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

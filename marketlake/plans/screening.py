@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +42,7 @@ def ticker_universe(
     lake_dir: str | None = None,
     *,
     featured: Sequence[str] = defaults.FEATURED_TICKERS,
+    names: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Number and label all tickers that a user can pick, the `featured` ones first."""
-    return companies.selection_list(Lake(spark, data_dir, lake_dir).read(COMPANIES), featured)
+    """Number and label all tickers that a user can pick, the `featured` ones first; `names` fills in missing names."""
+    return companies.selection_list(Lake(spark, data_dir, lake_dir).read(COMPANIES), featured, names)

@@ -9,9 +9,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake import defaults
-from marketlake.execution import concurrently
+from marketlake.execution import concurrently, literal_table
 from marketlake.operators import companies, watchlists
-from marketlake.schemas import APPLIED_REQUESTS, COMPANIES, USER_REQUESTS, WATCHLIST_TICKERS
+from marketlake.schemas import APPLIED_REQUESTS, COMPANIES, USER_REQUESTS, USERS, WATCHLIST_HEADERS, WATCHLIST_TICKERS
 from marketlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -23,11 +23,21 @@ def watchlist_seed(
     lake_dir: str | None = None,
     *,
     run_time: datetime = defaults.RUN_TIME,
+    user_id: str = defaults.USER_ID,
     watchlist_id: str = defaults.WATCHLIST_ID,
     starters: Sequence[tuple[str, float, float]] = defaults.STARTER_ENTRIES,
 ) -> DataFrame:
-    """Insert the starter entries that a watchlist lacks, and return all entries."""
+    """Insert the starter entries that a watchlist lacks, and return all entries.
+
+    Where a deployment has tables of users and watchlist headers, the owner and the header are inserted first.
+    """
     lake = Lake(spark, data_dir, lake_dir)
+    parents = {
+        USERS: (user_id, user_id, None, run_time),
+        WATCHLIST_HEADERS: (watchlist_id, user_id, "Starter watchlist", None, run_time),
+    }
+    for table in filter(lake.holds, parents):
+        lake.append_new(table, literal_table(spark, table, [parents[table]]))
     seeds = watchlists.starter_entries(spark, watchlist_id, starters, run_time)
     return lake.replace(WATCHLIST_TICKERS, watchlists.seed(lake.read(WATCHLIST_TICKERS), seeds))
 

@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.execution import spread
 from marketlake.sources.files import qualified
 
 
@@ -25,7 +26,7 @@ def write_archives(documents: DataFrame, folder: str) -> int:
     `<doc_kind>/<source_id>/<file_name>`, so equal file names do not collide.
     """
     write = partial(_write_archive, qualified(documents.sparkSession, folder))
-    counts = documents.mapInArrow(write, "written bigint")
+    counts = spread(documents).mapInArrow(write, "written bigint")
     return counts.agg(F.sum("written")).first()[0] or 0
 
 

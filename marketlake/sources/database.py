@@ -109,7 +109,7 @@ class Database:
 
     def _column_type(self, table: Table, name: str) -> str:
         # Derby cannot index a CLOB, and Spark can write a null text only to one.
-        derby_types = {"string": "VARCHAR(1024)" if name in (*table.key, "ticker") else "CLOB", "timestamp": "BIGINT"}
+        derby_types = {"string": "VARCHAR(32672)" if name in (*table.key, "ticker") else "CLOB", "timestamp": "BIGINT"}
         return (_COLUMN_TYPES | (derby_types if self._is_derby else _POSTGRES_TYPES))[table.types[name]]
 
 
@@ -133,7 +133,8 @@ def trial_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:{folder}"
     _connect(spark, url, {"create": "true"}).close()
     try:
-        yield Database(spark, url)
+        # With more connections, Derby spends its time waiting for its own locks.
+        yield Database(spark, url, connections=2)
     finally:
         # Derby confirms a shutdown by raising an exception.
         with suppress(Py4JJavaError):

@@ -7,6 +7,7 @@ the service sends them both ways.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
@@ -33,15 +34,20 @@ LISTING_BODY = """struct<next_cursor: string, items: array<struct<
 
 LIVE = "200_OK_LIVE"
 
-# Each bronze price column with its field in a quote and the value that stands in if that is missing or unreadable.
-QUOTE_FIELDS = {
-    "open_price": ("o", 148.5),
-    "high_price": ("h", 152.0),
-    "low_price": ("l", 147.8),
-    "close_price": ("c", 150.0),
-    "volume": ("v", 10_500_000),
+# The field of a quote that each bronze column comes from, and what stands in if it is missing or unreadable.
+QUOTE_FIELDS = {"open_price": "o", "high_price": "h", "low_price": "l", "close_price": "c", "volume": "v"}
+QUOTE_DEFAULTS = {
+    "open_price": 148.5,
+    "high_price": 152.0,
+    "low_price": 147.8,
+    "close_price": 150.0,
+    "volume": 10_500_000,
 }
 
+# Layouts of an article's id. Under the first, a story that moves within the answer is stored again.
+ID_BY_PLACE = "{ticker}_news_{item_index}_{story_id}"
+ID_BY_STORY = "{ticker}_news_{story_id}"
+
 # What stands in for the absent or null fields of an article.
 ARTICLE_DEFAULTS = {
     "title": "Market Update",
@@ -52,20 +58,23 @@ ARTICLE_DEFAULTS = {
 }
 
 
-def quotes(responses: DataFrame) -> DataFrame:
-    """Bronze prices: the first bar of each usable quote response. `defaulted` marks rows with a stand-in value."""
+def quotes(responses: DataFrame, stand_ins: Mapping[str, float] = QUOTE_DEFAULTS) -> DataFrame:
+    """Bronze prices: the first bar of each usable quote response.
+
+    `defaulted` marks the rows that lacked a value. It is taken from `stand_ins`, or stays null if they have none.
+    """
     bars = (
         _answers(responses.where(F.col("ticker") != ""), "quote", QUOTE_BODY)
         .withColumn("bar", F.get("payload.results", 0))
         .where(F.col("bar").isNotNull())
     )
-    raw = bars.withColumns({column: F.col("bar")[field] for column, (field, _) in QUOTE_FIELDS.items()})
+    raw = bars.withColumns({column: F.col("bar")[field] for column, field in QUOTE_FIELDS.items()})
     typed = cast_prices(raw).withColumn("bar_millis", to_long(F.col("bar.t")))
     # Copies are dropped last, when the rows are a fraction of the size of their bodies.
     return typed.select(
         "response_id",
         F.upper("ticker").alias("ticker"),
-        *(or_else(column, default).alias(column) for column, (_, default) in QUOTE_FIELDS.items()),
+        *(or_else(column, stand_ins.get(column)).alias(column) for column in QUOTE_FIELDS),
         reduce(or_, map(F.isnull, QUOTE_FIELDS)).alias("defaulted"),
         F.col("fetched_at").alias("snapshot_time"),
         from_epoch_millis(F.col("bar_millis")).alias("bar_time"),
@@ -80,12 +89,12 @@ def cast_prices(bars: DataFrame) -> DataFrame:
     )
 
 
-def articles(responses: DataFrame) -> DataFrame:
+def articles(responses: DataFrame, id_layout: str = ID_BY_PLACE) -> DataFrame:
     """Bronze news: one row per article of each usable news response."""
-    return delivered_articles(responses).distinct()
+    return delivered_articles(responses, id_layout).distinct()
 
 
-def delivered_articles(responses: DataFrame) -> DataFrame:
+def delivered_articles(responses: DataFrame, id_layout: str = ID_BY_PLACE) -> DataFrame:
     """`articles` with redelivered copies left in, which spares a shuffle for readers that ignore repeats."""
     insight = F.get("item.insights", 0)
     story_id = F.coalesce("item.id", F.col("item_index").cast("string"))
@@ -95,7 +104,7 @@ def delivered_articles(responses: DataFrame) -> DataFrame:
         .select(
             "response_id",
             "item_index",
-            render("{ticker}_news_{item_index}_{story_id}", story_id=story_id).alias("article_id"),
+            render(id_layout, story_id=story_id).alias("article_id"),
             "ticker",
             "item.title",
             "item.description",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import time
 from collections.abc import Callable, Iterator, Mapping
@@ -9,7 +10,9 @@ from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from itertools import batched
 from typing import Protocol
+from urllib.parse import urlencode
 
 import pyarrow as pa
 import requests
@@ -37,13 +40,14 @@ _ATTEMPT = pa.schema(
         "fetch_id": pa.int64(),
         "endpoint": pa.string(),
         "ticker": pa.string(),
+        "page_cursor": pa.string(),
         "attempt": pa.int32(),
         "http_status": pa.int32(),
         "body": pa.string(),
         "fetched_at": pa.timestamp("us", "UTC"),
     }
 )
-_CALLS_PER_BATCH = 500
+_ANSWERS_PER_BATCH = 500
 
 
 @dataclass(frozen=True)
@@ -135,39 +139,64 @@ class LiveAnswers:
     concurrency: int = 8
 
     def answers(self, landed: DataFrame, policy: RetryPolicy) -> DataFrame:
-        pending = self.calls.join(landed, "fetch_id", "left_anti")
+        pending = self.calls.join(landed, "fetch_id", "left_anti").repartition(self.concurrency, "path")
         schema = ", ".join(f"{name} {FEED_RESPONSES.types[name]}" for name in _ATTEMPT.names)
-        asked = pending.repartition(self.concurrency, "path").mapInArrow(
-            partial(_ask_all, self.transport, policy), schema
+        cursor, first_call = F.col("page_cursor"), F.col("fetch_id")
+        return (
+            pending.mapInArrow(partial(_ask_all, self.transport, policy), schema)
+            .withColumn("fetch_id", F.when(cursor.isNull(), first_call).otherwise(F.xxhash64(first_call, cursor)))
+            .withColumn("response_id", F.xxhash64("fetch_id", "attempt"))
+            .select(*FEED_RESPONSES.columns)
         )
-        completed = {"response_id": F.xxhash64("fetch_id", "attempt"), "page_cursor": F.lit(None).cast("string")}
-        return asked.withColumns(completed).select(*FEED_RESPONSES.columns)
 
 
 def _ask_all(transport: Transport, policy: RetryPolicy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     with transport.connect() as get:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _CALLS_PER_BATCH):
-                attempts = [
-                    {**call, "attempt": attempt, "http_status": status, "body": body, "fetched_at": datetime.now(UTC)}
-                    for call in batch.slice(start, _CALLS_PER_BATCH).to_pylist()
-                    for attempt, (status, body) in enumerate(policy.attempts(partial(get, call["path"])), start=1)
-                ]
-                yield pa.RecordBatch.from_pylist(attempts, _ATTEMPT)
+        attempts = (attempt for batch in batches for call in batch.to_pylist() for attempt in _ask(get, policy, call))
+        for part in batched(attempts, _ANSWERS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(part), _ATTEMPT)
+
+
+def _ask(get: Callable[[str], Answer], policy: RetryPolicy, call: dict) -> Iterator[dict]:
+    """Every attempt at a call. A listing goes on page by page until its cursor is missing or comes up again."""
+    cursor, seen = None, set()
+    while cursor not in seen:
+        seen.add(cursor)
+        path = call["path"] + (f"&{urlencode({'cursor': cursor})}" if cursor else "")
+        for attempt, (status, body) in enumerate(policy.attempts(partial(get, path)), start=1):
+            answer = {"attempt": attempt, "http_status": status, "body": body, "fetched_at": datetime.now(UTC)}
+            yield {**call, "page_cursor": cursor, **answer}
+        cursor = _next_cursor(body) if call["endpoint"] == "companies" and status == 200 else None
+
+
+def _next_cursor(body: str | None) -> str | None:
+    try:
+        cursor = json.loads(body)["next_cursor"]
+    except (ValueError, TypeError, KeyError):
+        return None
+    return str(cursor) if cursor else None
+
+
+def plan_listing(spark: SparkSession, path: str, now: datetime, page_size: int = 200) -> DataFrame:
+    """The call for the first page of the company listing at `path`."""
+    first_page = f"{path}{'&' if '?' in path else '?'}limit={page_size}"
+    call = {"ticker": F.lit(None).cast("string"), "endpoint": F.lit("companies"), "path": F.lit(first_page)}
+    return _with_fetch_id(spark.range(1).withColumns(call).drop("id"), now)
 
 
 def plan_calls(tickers: DataFrame, now: datetime, paths: Mapping[str, str] = ENDPOINT_PATHS) -> DataFrame:
-    """One call per ticker and endpoint. Ids derive from `now`, so a restarted run recognises its own calls."""
+    """One call per ticker and endpoint."""
     calls = (
         F.struct(F.lit(endpoint).alias("endpoint"), render(path, ticker=F.url_encode("ticker")).alias("path"))
         for endpoint, path in paths.items()
     )
-    return (
-        tickers.select(F.upper("ticker").alias("ticker"))
-        .distinct()
-        .select("ticker", F.inline(F.array(*calls)))
-        .withColumn("fetch_id", F.xxhash64(F.lit(now), "endpoint", "ticker"))
-    )
+    symbols = tickers.select(F.upper("ticker").alias("ticker")).distinct()
+    return _with_fetch_id(symbols.select("ticker", F.inline(F.array(*calls))), now)
+
+
+def _with_fetch_id(calls: DataFrame, now: datetime) -> DataFrame:
+    """Ids derive from the run time, so a restarted run recognises its own calls."""
+    return calls.withColumn("fetch_id", F.xxhash64(F.lit(now), "endpoint", "ticker"))
 
 
 def final_answers(attempts: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a full URI, which names the same place on every machine."""
     file_system, location = _locate(spark, path)

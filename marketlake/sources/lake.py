@@ -3,8 +3,8 @@
 Input tables are read-only Parquet exports at `<data_dir>/<table>.parquet`. Every write goes to a new,
 numbered folder under `<lake_dir>/<table>/` and counts once Spark has left its `_SUCCESS` marker there:
 
-    companies/00000000-replace-5f1c09aa.parquet
-    companies/00000001-append-b27e4410.parquet
+    companies/write=00000000-replace-5f1c09aa.parquet
+    companies/write=00000001-append-b27e4410.parquet
 
 A table is its newest `replace` folder plus the `append` folders after it, or its export as long as it has not
 been written. So a job can read the table that it replaces, a failed write is never seen, and nothing is
@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.execution import literal_table, union_all
+from marketlake.execution import literal_table
 from marketlake.schemas import Table
 from marketlake.sources import files
 
@@ -53,7 +53,7 @@ class Lake:
         home = self._home(table)
         current: list[Version] = []
         for folder in files.finished_folders(self.spark, home):
-            number, mode, rest = folder.split("-", 2)
+            number, mode, rest = folder.removeprefix("write=").split("-", 2)
             if mode == "replace":
                 current.clear()
             current.append(Version(int(number), mode, rest.partition(".")[2], f"{home}/{folder}"))
@@ -75,8 +75,8 @@ class Lake:
         reader = reader.format(versions[0].file_format)
         paths = [version.path for version in versions]
         if declared and table.partition_by:
-            # Spark discovers partitions under one root folder per scan.
-            return union_all(reader.load(path) for path in paths).select(*table.columns)
+            # Named like partitions themselves, any number of folders can be read in one scan.
+            return reader.load(paths, basePath=self._home(table)).select(*table.columns)
         return reader.load(paths)
 
     def read_or_empty(self, table: Table) -> DataFrame:
@@ -119,7 +119,8 @@ class Lake:
 
     def _write(self, table: Table | str, rows: DataFrame, mode: str, file_format: str) -> DataFrame:
         # The random part keeps a write clear of whatever a failed one with the same number left behind.
-        path = f"{self._home(table)}/{self.next_number(table):08d}-{mode}-{uuid.uuid4().hex[:8]}.{file_format}"
+        folder = f"write={self.next_number(table):08d}-{mode}-{uuid.uuid4().hex[:8]}.{file_format}"
+        path = f"{self._home(table)}/{folder}"
         partition_by = table.partition_by if isinstance(table, Table) else ()
         writer = rows.write.format(file_format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(path, partitionBy=list(partition_by) or None)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketlake.execution import materialize
 from marketlake.functions.times import utc_date
@@ -25,13 +24,17 @@ def current_macd(lake: Lake, spans: macd.Spans = macd.Spans()) -> LiveTable:
     days = KeyedSink(lake, "live_macd_days", day)
     current = KeyedSink(lake, "live_macd", ["ticker"])
 
+    def all_bars_of_days_in(bars: DataFrame) -> DataFrame:
+        logged = lake.read(bar_log)
+        if len(lake.versions(bar_log)) == 1:
+            return logged
+        nearby = keyed.within_range_of(logged, bars, "bar_date")
+        return materialize(keyed.lookup(nearby, bars.select(*day).distinct(), day, "left_semi"), "bars")
+
     def store(batch: DataFrame) -> None:
         bars = batch.select("id", "ticker", utc_date("snapshot_time").alias("bar_date"), "snapshot_time", "close_price")
-        bars = materialize(bars, "bars")
         append_unseen(lake, bar_log, bars, "id", "bar_date")
-        in_touched_days = keyed.within_range_of(lake.read(bar_log), bars, "bar_date")
-        in_touched_days = keyed.lookup(in_touched_days, bars.select(*day).distinct(), day, "left_semi")
-        summarised = days.upsert(macd.summarize_stretches(in_touched_days, day, spans))
+        summarised = days.upsert(macd.summarize_stretches(all_bars_of_days_in(bars), day, spans))
         touched = keyed.lookup(days.read(), summarised.select("ticker").distinct(), "ticker", "left_semi")
         current.upsert(macd.latest_from_stretches(touched, spans))
 

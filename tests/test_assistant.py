@@ -6,7 +6,7 @@ import pytest
 
 from marketlake.operators.assistant.prompts import TickerRules
 from marketlake.operators.assistant.replies import VERSIONS_TABLE
-from marketlake.operators.retrieval.encoders import HashEncoder
+from marketlake.operators.retrieval.encoders import WordEncoder
 from marketlake.operators.series import MIN_SEGMENT_ROWS
 from marketlake.plans import assistant
 from marketlake.schemas import (
@@ -120,9 +120,9 @@ def market(workspace):
     workspace.add(COMPANIES, [{"ticker": "AA", "name": "Ay Ay", "sector": "Power"}])
     workspace.add(PRICE_SNAPSHOTS, [{"ticker": "AA", "close_price": 12.5, "volume": 1_234_567}])
     workspace.add(NEWS_ARTICLES, [{"article_id": "x", "title": "Turbines sell"}])
-    [matching] = HashEncoder().load()(["news on AA"]).tolist()
-    chunks = [{"ticker": "AA", "embedding": matching}, {"ticker": "BB", "embedding": vector()}]
-    workspace.add(NEWS_EMBEDDINGS, [*chunks, {"ticker": "BB", "article_id": "deleted"}])
+    chunks = [{"ticker": "AA", "chunk_text": text} for text in ("Loans are growing.", "Turbine orders rose.")]
+    unusable = [{"embedding": vector(), "model_name": WordEncoder.name}, {"article_id": "deleted"}]
+    workspace.add(NEWS_EMBEDDINGS, [*chunks, *({"ticker": "BB"} | chunk for chunk in unusable)])
     return workspace
 
 
@@ -146,7 +146,7 @@ def test_every_tool_call_is_audited_once(market):
 
 
 def test_replies_agree_with_what_the_commands_store(market):
-    prompts = ("add NEW at 5", "note on NEW", "buy AA? report", "note on ZZ", "news on AA", "BB?", "remove AA")
+    prompts = ("add NEW at 5", "note on NEW", "buy AA? report", "note on ZZ", "AA turbine news", "BB?", "remove AA")
     market.add(USER_REQUESTS, chats(*prompts))
     added, noted, reported, unknown, found, overview, removed = pick(market.run(assistant.prompt_answers), "answer")
     for _ in range(2):
@@ -157,7 +157,8 @@ def test_replies_agree_with_what_the_commands_store(market):
     assert note["note_id"] in noted and report["report_id"] in reported and report["recommendation"] == "BUY"
     assert "Ay Ay (AA), Power" in reported and "Close 12.50" in reported and "1,234,567" in reported
     assert "not a known company" in unknown and "was not on your watchlist" in removed
-    assert "[AA] Turbines sell (MMR Score: 1.00" in found and "No news articles found" in overview
+    assert found.index("Turbine orders rose") < found.index("Loans are growing")
+    assert "[AA] Turbines sell (MMR Score: " in found and "No news articles found" in overview
     audited = keyed(market.read(AGENT_TOOL_CALLS), "created_at", "status")
     assert audited == {at(0): "SUCCESS", at(1): "SUCCESS", at(2): "SUCCESS", at(3): "NOT_FOUND", at(6): "NOT_FOUND"}
 

@@ -3,6 +3,7 @@
 import io
 import json
 from collections import Counter
+from contextlib import contextmanager
 
 import pytest
 import requests
@@ -83,6 +84,25 @@ def test_a_restarted_fetch_repeats_no_call_but_a_later_run_does(workspace):
     assert made == [2, 0, 2]
 
 
+class LoopingListing:
+    """Three pages of one company each. The last leads back to the second."""
+
+    @contextmanager
+    def connect(self):
+        following = {"": ("A", "b"), "b": ("B", "c"), "c": ("C", "b")}
+
+        def get(path):
+            ticker, cursor = following[path.partition("&cursor=")[2]]
+            return 200, json.dumps({"items": [{"ticker": ticker}], "next_cursor": cursor})
+
+        yield get
+
+
+def test_a_listing_is_fetched_page_by_page(workspace):
+    assert len(workspace.run(ingest.feed_fetch_live, listing_path="/companies", transport=LoopingListing())) == 3
+    assert pick(workspace.run(ingest.feed_page_items), "ticker") == ["A", "B", "C"]
+
+
 def test_live_fetch_needs_an_address(workspace):
     with pytest.raises(ValueError, match=fetch.SERVICE_URL):
         workspace.run(ingest.feed_fetch_live)
@@ -101,4 +121,5 @@ def test_replay_stops_where_the_client_would_and_skips_landed_calls(workspace):
     expected = {1: (3, "ok"), 2: (1, "refused"), 3: (5, "gave_up"), 4: (1, "gave_up")}
     assert keyed(workspace.run(ingest.feed_fetch_replay), "fetch_id", "attempts", "outcome") == expected
     workspace.add(FEED_RESPONSES, [{"response_id": 90 + call, "fetch_id": call, "http_status": 200} for call in (4, 5)])
-    assert keyed(workspace.run(ingest.feed_fetch_replay), "fetch_id", "attempts", "outcome") == expected | {5: (1, "ok")}
+    expected[5] = (1, "ok")
+    assert keyed(workspace.run(ingest.feed_fetch_replay), "fetch_id", "attempts", "outcome") == expected

@@ -9,7 +9,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from marketlake.operators.retrieval.chunks import text_chunks
-from marketlake.operators.retrieval.encoders import MODEL_DIR, HashEncoder, OnnxEncoder
+from marketlake.operators.retrieval.encoders import MODEL_DIR, HashEncoder, OnnxEncoder, WordEncoder
 from marketlake.plans import indexing, indexing_sql
 from marketlake.schemas import FEED_RESPONSES, NEWS_ARTICLES, NEWS_EMBEDDINGS, VECTOR_LENGTH
 from tests.support import answer, assert_same_rows, keyed, pick, records, run_sql
@@ -17,7 +17,7 @@ from tests.tiny_model import write_tiny_model
 
 
 @dataclass(frozen=True)
-class PickyEncoder(HashEncoder):
+class PickyEncoder(WordEncoder):
     """Fails on the texts that it should not be asked for."""
 
     forbidden: frozenset = frozenset()
@@ -78,7 +78,7 @@ def test_hash_vectors_follow_their_definition(workspace):
 
 
 def test_the_index_holds_every_chunk_with_its_own_vector(spark, data_dir, tmp_path):
-    rows = records(indexing.news_index_build(spark, data_dir, str(tmp_path)))
+    rows = records(indexing.news_index_build(spark, data_dir, str(tmp_path), encoder=HashEncoder()))
     assert_same_rows(without(rows, "embedding", "model_name"), run_sql(data_dir, indexing_sql.ARTICLE_CHUNKS))
     for row in rows[::50]:
         np.testing.assert_allclose(row["embedding"], polar_draws(row["chunk_text"])[1], rtol=1e-6)
@@ -127,6 +127,12 @@ def test_a_sentence_model_pools_over_the_whole_text(workspace, configure, tmp_pa
         assert row["model_name"] == "tiny-model"
 
 
-def test_without_a_model_the_vectors_are_labelled_as_hashes(workspace):
-    workspace.add(NEWS_EMBEDDINGS, [{}])
-    assert pick(workspace.run(indexing.model_embeddings), "model_name") == [HashEncoder().name]
+def test_without_a_model_texts_are_as_close_as_their_words(workspace):
+    texts = ["Turbine orders rose.", "rose TURBINE, orders", "turbine orders fell", "loan growth slowed", "", " ?! "]
+    workspace.add(NEWS_EMBEDDINGS, [{"chunk_text": text} for text in texts])
+    rows = workspace.run(indexing.model_embeddings)
+    vectors = np.array(pick(rows, "embedding"))
+    np.testing.assert_allclose(np.linalg.norm(vectors, axis=1), 1, atol=1e-6)
+    _, reordered, related, unrelated, *_ = vectors @ vectors[0]
+    assert reordered == pytest.approx(1) and 0.5 < related < 1 and abs(unrelated) < 0.1
+    assert set(pick(rows, "model_name")) == {WordEncoder.name}

@@ -1,18 +1,41 @@
-"""Every job that SQL can state gives the same rows as DuckDB, on the sample tables and on empty ones."""
+"""Every job that SQL can state gives the same rows as DuckDB: on the sample tables, damaged ones and empty ones."""
 
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from marketlake.catalog import jobs
+from marketlake.schemas import INPUT_TABLES, LANDED_TABLES
 from tests.support import Workspace, assert_same_rows, records, run_sql, sql_for
 
 STATED = {name: job for name, job in jobs().items() if sql_for(job)}
 
 
-@pytest.fixture(scope="module", params=["sample", "empty"])
-def tables(request, spark, data_dir, tmp_path_factory):
-    return data_dir if request.param == "sample" else Workspace(spark, tmp_path_factory.mktemp("empty")).data_dir
+def damaged(table, rows):
+    """The rows shuffled, with a sixth of the optional values missing and, if the table is landed, with repeats."""
+    generator, places = np.random.default_rng(0), np.arange(rows.num_rows)
+    # Redelivered rows are identical, so they get the gaps of their original.
+    originals = np.unique(rows[0], return_inverse=True)[1] if table in LANDED_TABLES else places
+
+    def with_gaps(column):
+        return column.take(pa.array(places, mask=generator.random(len(places))[originals] < 1 / 6))
+
+    rows = pa.table({name: rows[name] if name in table.required else with_gaps(rows[name]) for name in table.columns})
+    repeats = generator.choice(places, len(places) if table in LANDED_TABLES else 0)
+    return rows.take(generator.permutation(np.concatenate([places, repeats])))
+
+
+@pytest.fixture(scope="module", params=["sample", "damaged", "empty"])
+def tables(request, spark, data_dir, data_root, tmp_path_factory):
+    if request.param == "sample":
+        return data_dir
+    workspace = Workspace(spark, tmp_path_factory.mktemp(request.param))
+    for table in INPUT_TABLES if request.param == "damaged" else ():
+        workspace.add(table, damaged(table, pq.read_table(data_root / "sf0.001" / f"{table.name}.parquet")))
+    return workspace.data_dir
 
 
 @pytest.fixture(scope="module")

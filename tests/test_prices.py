@@ -55,7 +55,7 @@ def test_a_late_bar_is_not_the_latest_quote(workspace):
 
 
 def test_ratings(workspace):
-    moves = {"DEAR": (124.5, 128.9), "NOPE": (124.5, 128.9), "NEW": (124.5, 128.9), "EDGE": (7, 6.93), "FALL": (7, 6.9299)}
+    moves = dict.fromkeys(["DEAR", "NOPE", "NEW"], (124.5, 128.9)) | {"EDGE": (7, 6.93), "FALL": (7, 6.9299)}
     workspace.add(PRICE_SNAPSHOTS, [{"ticker": t, "open_price": o, "close_price": c} for t, (o, c) in moves.items()])
     workspace.add(COMPANIES, [{"ticker": "DEAR", "pe_ratio": 48.2}, {"ticker": "NOPE", "name": ""}])
     assert keyed(workspace.run(screening.stock_screener), "ticker", "rating", "change_pct", "pe_ratio", "sector") == {
@@ -78,8 +78,8 @@ def test_profile_labels(workspace):
 
 def test_featured_tickers_lead_the_selection_list(workspace):
     workspace.add(COMPANIES, [{"ticker": "B", "name": ""}, {"ticker": "A", "name": "Ay"}, {"ticker": "C"}])
-    rows = workspace.run(screening.ticker_universe, featured=["Z", "C", "Z"])
-    assert keyed(rows, "list_position", "label") == {1: "Z — Z Corp", 2: "C — x", 3: "A — Ay", 4: "B — B Corp"}
+    rows = workspace.run(screening.ticker_universe, featured=["Z", "C", "Z"], names={"Z": "Zed", "A": "Unused"})
+    assert keyed(rows, "list_position", "label") == {1: "Z — Zed", 2: "C — x", 3: "A — Ay", 4: "B — B Corp"}
     assert pick(workspace.run(screening.ticker_universe, featured=[]), "list_position") == [1, 2, 3]
 
 
