@@ -15,6 +15,7 @@ from marketlake.operators.series import Series
 STARTING_CAPITAL = 10_000.0
 OVERBOUGHT = 70
 OVERSOLD = 30
+RSI_MEANS = ("avg_gain", "avg_loss")
 
 # Added to the mean loss, so that a series that never falls still has a relative strength.
 _LOSS_FLOOR = 1e-6
@@ -78,18 +79,17 @@ def with_equity(series: Series, returns: Column, capital: float = STARTING_CAPIT
 
 def with_chart_indicators(bars: Series) -> Series:
     """Add the bands, RSI and MACD of the price chart, with their usual periods."""
-    return with_macd(with_rsi(with_bollinger_bands(bars)))
+    return with_macd(with_rsi(with_bollinger_bands(bars)).drop(*RSI_MEANS))
 
 
-def with_flags(bars: DataFrame) -> DataFrame:
-    """Add the candle direction, histogram sign and RSI zone to bars that have `macd_hist` and `rsi_14`."""
+def with_flags(bars: Series) -> Series:
+    """Add `candle_up`, `histogram_positive` and `rsi_zone`, along with the MACD and RSI that they come from."""
     rsi = F.col("rsi_14")
-    zone = F.when(rsi > OVERBOUGHT, "overbought").when(rsi < OVERSOLD, "oversold").otherwise("neutral")
-    return bars.withColumns(
-        {
-            "candle_up": F.col("close_price") >= F.col("open_price"),
-            # Zero to nine places counts as zero, so that floating-point noise cannot flip a flat series.
-            "histogram_positive": F.col("macd_hist") > -0.5e-9,
-            "rsi_zone": zone,
-        }
-    )
+    flags = {
+        "candle_up": F.col("close_price") >= F.col("open_price"),
+        # Zero to nine places counts as zero, so that floating-point noise decides nothing.
+        "histogram_positive": F.col("macd_hist") > -0.5e-9,
+        "rsi_zone": F.when(rsi > OVERBOUGHT, "overbought").when(rsi < OVERSOLD, "oversold").otherwise("neutral"),
+    }
+    measured = with_macd(with_rsi(bars).drop(*RSI_MEANS))
+    return measured.with_rows(measured.rows.withColumns(flags))

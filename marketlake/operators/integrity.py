@@ -21,59 +21,51 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """Each breach of a declared rule: table, rule, the `row_key` as JSON and the number of rows concerned.
-
-    A foreign key is checked if its parent is among `tables`.
-    """
-    return union_all(
-        offending.select(
-            F.lit(table.name).alias("table_name"),
-            F.lit(rule).alias("rule_name"),
-            F.to_json(F.struct(*table.key)).alias("row_key"),
-            F.col("bad_rows").cast("bigint"),
+class ConstraintCheck:
+    """The declared rules of some tables. A foreign key is checked if its parent is among them."""
+
+    def __init__(self, tables: Mapping[Table, DataFrame]) -> None:
+        self.tables = tables
+        self.rules = {table: dict(_rules(table, tables)) for table in tables}
+
+    def violations(self) -> DataFrame:
+        """Each breach: table, rule, the `row_key` as JSON and the number of rows concerned."""
+        return union_all(
+            offending.select(
+                F.lit(table.name).alias("table_name"),
+                F.lit(rule).alias("rule_name"),
+                F.to_json(F.struct(*table.key)).alias("row_key"),
+                F.col("bad_rows").cast("bigint"),
+            )
+            for table, rules in self.rules.items()
+            for rule, offending in rules.items()
         )
-        for table in tables
-        for rule, offending in _rules(table, tables)
-    )
 
-
-def summary(tables: Mapping[Table, DataFrame], found: DataFrame) -> DataFrame:
-    """`checked_rows` and `bad_rows` for every table and rule, given the `violations` found."""
-    rules = union_all(
-        rows.agg(F.count("*").alias("checked_rows")).select(
-            F.lit(table.name).alias("table_name"),
-            F.explode(F.lit(_rule_names(table, tables))).alias("rule_name"),
-            "checked_rows",
+    def summary(self, violations: DataFrame) -> DataFrame:
+        """`checked_rows` and `bad_rows` for every table and rule, given the stored `violations`."""
+        checked = union_all(
+            rows.agg(F.count("*").alias("checked_rows")).select(
+                F.lit(table.name).alias("table_name"),
+                F.explode(F.lit(list(self.rules[table]))).alias("rule_name"),
+                "checked_rows",
+            )
+            for table, rows in self.tables.items()
         )
-        for table, rows in tables.items()
-    )
-    totals = found.groupBy("table_name", "rule_name").agg(F.sum("bad_rows").alias("bad_rows"))
-    return rules.join(totals, ["table_name", "rule_name"], "left").fillna({"bad_rows": 0})
-
-
-def _rule_names(table: Table, tables: Mapping[Table, DataFrame]) -> list[str]:
-    applies = {
-        "primary_key": True,
-        "not_null": True,
-        "unique": bool(table.unique),
-        "foreign_key": any(parent in tables for parent in table.parents),
-        "vector_length": "embedding" in table.required,
-    }
-    return [rule for rule in applies if applies[rule]]
+        totals = violations.groupBy("table_name", "rule_name").agg(F.sum("bad_rows").alias("bad_rows"))
+        return checked.join(totals, ["table_name", "rule_name"], "left").fillna({"bad_rows": 0})
 
 
 def _rules(table: Table, tables: Mapping[Table, DataFrame]) -> Iterator[tuple[str, DataFrame]]:
     """The table's rules by name, each with the rows that break it."""
     rows = tables[table].withColumn("bad_rows", F.lit(1))
-    checks = {
-        "primary_key": lambda: _repeated(rows, table.key),
-        "not_null": lambda: rows.where(reduce(or_, map(F.isnull, table.required))),
-        "unique": lambda: lookup(rows, _repeated(rows, table.unique), table.unique, "left_semi"),
-        "foreign_key": lambda: _orphans(rows, {p: tables[p] for p in table.parents if p in tables}),
-        "vector_length": lambda: rows.where(F.array_size("embedding") != VECTOR_LENGTH),
-    }
-    return ((rule, checks[rule]()) for rule in _rule_names(table, tables))
+    yield "primary_key", _repeated(rows, table.key)
+    yield "not_null", rows.where(reduce(or_, map(F.isnull, table.required)))
+    if table.unique:
+        yield "unique", lookup(rows, _repeated(rows, table.unique), table.unique, "left_semi")
+    if parents := {parent: tables[parent] for parent in table.parents if parent in tables}:
+        yield "foreign_key", _orphans(rows, parents)
+    if "embedding" in table.required:
+        yield "vector_length", rows.where(F.array_size("embedding") != VECTOR_LENGTH)
 
 
 def _repeated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.execution import task_count, union_all
+from marketlake.execution import spread, task_count, union_all
 
 
 def top_per_key(
@@ -67,6 +67,18 @@ def lookup(facts: DataFrame, per_key: DataFrame, key: str | Sequence[str], how:
     return facts.join(per_key.hint("rebalance"), key if isinstance(key, str) else list(key), how)
 
 
+def fan_out(facts: DataFrame, few_per_key: DataFrame, key: str) -> DataFrame:
+    """Inner join of many facts to a table with a bounded number of rows per key, such as one per calendar day.
+
+    A key's rows travel as one array and are unpacked only after the join. That join is an outer one so that Spark
+    never broadcasts the facts, which would leave all the output of a hot key to a single task.
+    """
+    values = [column for column in few_per_key.columns if column != key]
+    packed = few_per_key.groupBy(key).agg(F.collect_list(F.struct(*values)).alias("_rows"))
+    unpacked = lookup(spread(facts), packed, key).select(*facts.columns, F.explode_outer("_rows").alias("_row"))
+    return unpacked.where(F.col("_row").isNotNull()).select(*facts.columns, "_row.*")
+
+
 def within_range_of(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The rows of a large table whose date or time `column` lies within the range that a batch covers.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.numbers import fixed, rounded_percent_change
 from marketlake.functions.text import joined_in_order, non_empty, or_else, render, sentiment_label
 from marketlake.operators import indicators
-from marketlake.operators.keyed import lookup
+from marketlake.operators.keyed import fan_out, lookup
 from marketlake.operators.series import SEGMENT, Series
 from marketlake.schemas import WATCHLIST_TICKERS
 
@@ -99,11 +99,8 @@ def target_checks(entries: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def backtest(entries: DataFrame, returns: DataFrame, capital: float = indicators.STARTING_CAPITAL) -> DataFrame:
     """The daily value of `capital` spread equally over each watchlist and rebalanced every day."""
-    # A ticker's returns travel as one array, at most a calendar long, and fan out only after the join.
-    histories = returns.groupBy("ticker").agg(F.collect_list(F.struct("bar_date", "daily_return")).alias("days"))
     daily = (
-        lookup(entries.select("watchlist_id", "ticker"), histories, "ticker", "inner")
-        .select("watchlist_id", F.inline("days"))
+        fan_out(entries.select("watchlist_id", "ticker"), returns, "ticker")
         .groupBy("watchlist_id", "bar_date")
         .agg(F.count("*").alias("holdings"), F.avg("daily_return").alias("daily_return"))
     )

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, SQLTransformer, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, RegexTokenizer, SQLTransformer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.execution import spread
 from marketlake.functions.text import sentiment_label
 
-_HASHED_WORDS = 2**16
+LABELS = ("NEUTRAL", "BULLISH", "BEARISH")
+
+# The 1% point of the chi-squared distribution with two degrees of freedom.
+_SIGNIFICANT = 9.21
+_MAX_VOCABULARY = 50_000
 
 
 def with_splits(articles: DataFrame, train_before: datetime) -> DataFrame:
@@ -29,19 +34,47 @@ def with_splits(articles: DataFrame, train_before: datetime) -> DataFrame:
 
 
 def train(examples: DataFrame) -> PipelineModel:
-    """Naive Bayes over hashed words, from the 'train' rows. It is one aggregation, and its size is fixed."""
+    """Naive Bayes over the words that tell the labels apart, learned from the 'train' rows in two aggregations.
+
+    If no word does, the model always gives the commonest label.
+    """
     training = examples.where(F.col("data_split") == "train")
-    labels = StringIndexer(inputCol="given_label", outputCol="label", stringOrderType="alphabetAsc").fit(training)
-    if len(labels.labels) < 2:
-        only_label = next(iter(labels.labels), "NEUTRAL")
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, '{only_label}' AS predicted_label FROM __THIS__")])
-    stages = [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\P{L}+"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS, binary=True),
-        NaiveBayes(),
-        IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels.labels),
-    ]
-    return Pipeline(stages=stages).fit(labels.transform(spread(training)))
+    label_counts = dict(zip(LABELS, training.agg(*_count_per_label(LABELS)).first()))
+    labels = [label for label in LABELS if label_counts[label]]
+    tokenizer = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\P{L}+")
+    tokenized = tokenizer.transform(spread(training))
+    vocabulary = _telling_words(tokenized, {label: label_counts[label] for label in labels}) if labels else []
+    if not vocabulary:
+        commonest = max(LABELS, key=label_counts.get)
+        return PipelineModel([SQLTransformer(statement=f"SELECT *, '{commonest}' AS predicted_label FROM __THIS__")])
+
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features", binary=True)
+    label_number = F.array_position(F.lit(labels), F.col("given_label")) - 1
+    classifier = NaiveBayes().fit(counter.transform(tokenized).withColumn("label", label_number))
+    namer = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)
+    return PipelineModel([tokenizer, counter, classifier, namer])
+
+
+def _telling_words(tokenized: DataFrame, label_counts: dict[str, int]) -> list[str]:
+    """The words whose presence depends on the label by a chi-squared test. Names and topics would only add noise."""
+    share = sum(map(F.col, label_counts)) / sum(label_counts.values())
+    chi_squared = sum(
+        F.try_divide((F.col(label) - count * share) ** 2, count * share * (1 - share))
+        for label, count in label_counts.items()
+    )
+    strongest = (
+        tokenized.select("given_label", F.explode_outer(F.array_distinct("words")).alias("word"))
+        .groupBy("word")
+        .agg(*_count_per_label(label_counts))
+        .where(F.col("word").isNotNull() & (chi_squared > _SIGNIFICANT))
+        .orderBy(chi_squared.desc(), "word")
+        .limit(_MAX_VOCABULARY)
+    )
+    return strongest.toArrow()["word"].to_pylist()
+
+
+def _count_per_label(labels: Iterable[str]) -> list[Column]:
+    return [F.count_if(F.col("given_label") == label).alias(label) for label in labels]
 
 
 def predict(model: PipelineModel, examples: DataFrame) -> DataFrame:

@@ -81,6 +81,9 @@ class Series:
         """The same series and cuts, over `rows` that were derived from these one for one."""
         return replace(self, rows=rows)
 
+    def drop(self, *columns: str) -> Series:
+        return self.with_rows(self.rows.drop(*columns))
+
     def result(self) -> DataFrame:
         return self.rows.drop(SEGMENT, _IS_CUT)
 

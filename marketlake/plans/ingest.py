@@ -86,16 +86,23 @@ def feed_page_items(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     return paging.page_items(Lake(spark, data_dir, lake_dir).read(FEED_RESPONSES))
 
 
-def bronze_prices_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Replace `bronze_prices` with the typed bar of every usable quote response."""
+def bronze_prices_ingest(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, fill_gaps: bool = True
+) -> DataFrame:
+    """Replace `bronze_prices` with the typed bar of every usable quote response.
+
+    Unreadable values get fixed stand-ins, or stay null without `fill_gaps`.
+    """
     lake = Lake(spark, data_dir, lake_dir)
-    return lake.replace(BRONZE_PRICES, feed.quotes(lake.read(FEED_RESPONSES)))
+    return lake.replace(BRONZE_PRICES, feed.quotes(lake.read(FEED_RESPONSES), feed.QUOTE_DEFAULTS if fill_gaps else {}))
 
 
-def bronze_news_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def bronze_news_ingest(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, id_layout: str = feed.ID_BY_PLACE
+) -> DataFrame:
     """Replace `bronze_news` with the flattened articles of every usable news response."""
     lake = Lake(spark, data_dir, lake_dir)
-    return lake.replace(BRONZE_NEWS, feed.articles(lake.read(FEED_RESPONSES)))
+    return lake.replace(BRONZE_NEWS, feed.articles(lake.read(FEED_RESPONSES), id_layout))
 
 
 def quote_fallback_fill(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

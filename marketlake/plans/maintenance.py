@@ -69,10 +69,12 @@ def price_snapshot_append(spark: SparkSession, data_dir: str, lake_dir: str | No
     )
 
 
-def news_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def news_upsert(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, id_layout: str = feed.ID_BY_PLACE
+) -> DataFrame:
     """Merge the fetched articles into `news_articles`, and return that table with each row's outcome."""
     lake = Lake(spark, data_dir, lake_dir)
-    fetched = feed.delivered_articles(lake.read(FEED_RESPONSES))
+    fetched = feed.delivered_articles(lake.read(FEED_RESPONSES), id_layout)
     return lake.replace(NEWS_ARTICLES, news.merge_articles(lake.read(NEWS_ARTICLES), fetched))
 
 
@@ -83,8 +85,9 @@ def constraint_check(spark: SparkSession, data_dir: str, lake_dir: str | None =
     """
     lake = Lake(spark, data_dir, lake_dir)
     optional = filter(lake.holds, (USERS, WATCHLIST_HEADERS))
-    tables = {table: lake.read(table) for table in (*COMPANY_TABLES, AGENT_TOOL_CALLS, *LANDED_TABLES, *optional)}
-    return integrity.summary(tables, lake.replace("constraint_violations", integrity.violations(tables)))
+    tables = (*COMPANY_TABLES, AGENT_TOOL_CALLS, *LANDED_TABLES, *optional)
+    check = integrity.ConstraintCheck({table: lake.read(table) for table in tables})
+    return check.summary(lake.replace("constraint_violations", check.violations()))
 
 
 def company_cascade_delete(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -30,6 +30,12 @@ def gold_stock_analytics(spark: SparkSession, data_dir: str, lake_dir: str | Non
     return lake.replace(GOLD, prices.gold_summary(prices.with_features(lake.read(PRICE_SNAPSHOTS))))
 
 
+def moving_averages(spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, period: int = 20) -> DataFrame:
+    """Give the simple and the exponential moving average of the close, over any one period, at every snapshot."""
+    closes = _closes(Lake(spark, data_dir, lake_dir), period)
+    return macd.with_ema(indicators.with_sma(closes, period), period).result()
+
+
 def bollinger_bands(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, period: int = 20, width: float = 2.0
 ) -> DataFrame:
@@ -57,8 +63,8 @@ def ema_macd(
 def indicator_flags(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Tell for every snapshot whether its candle is up, its MACD histogram positive, and which RSI zone it is in."""
     bars = Lake(spark, data_dir, lake_dir).read(PRICE_SNAPSHOTS).select(*_BAR, "open_price", "close_price")
-    measured = macd.with_macd(indicators.with_rsi(prices.price_series(bars))).result()
-    return indicators.with_flags(measured).select(*_BAR, "candle_up", "histogram_positive", "rsi_zone")
+    flagged = indicators.with_flags(prices.price_series(bars))
+    return flagged.result().select(*_BAR, "candle_up", "histogram_positive", "rsi_zone")
 
 
 def equity_curve(
@@ -78,7 +84,7 @@ def technical_indicators(spark: SparkSession, data_dir: str, lake_dir: str | Non
     """Give the price chart's bands, RSI and MACD on each ticker's daily closes."""
     closes = prices.daily_closes(Lake(spark, data_dir, lake_dir).read(PRICE_SNAPSHOTS))
     charted = indicators.with_chart_indicators(Series.uncut(closes, ["ticker"], ["bar_date"]))
-    return charted.result().drop("avg_gain", "avg_loss", "ema_12", "ema_26")
+    return charted.result().drop("ema_12", "ema_26")
 
 
 def latest_quote(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -66,6 +66,17 @@ FROM ({_BARS})
 
 GOLD_STOCK_ANALYTICS = gold_of("FROM price_snapshots")
 
+MOVING_AVERAGES = f"""
+WITH RECURSIVE bars AS MATERIALIZED ({_BARS}), smoothed AS (
+    SELECT ticker, n, close_price AS ema_20 FROM bars WHERE n = 1
+    UNION ALL
+    SELECT bars.ticker, bars.n, ema_20 + 2 / 21 * (close_price - ema_20)
+    FROM smoothed JOIN bars ON bars.ticker = smoothed.ticker AND bars.n = smoothed.n + 1
+)
+SELECT id, ticker, snapshot_time, close_price, avg(close_price) OVER {_last(20)} AS sma_20, ema_20
+FROM bars JOIN smoothed USING (ticker, n)
+"""
+
 BOLLINGER_BANDS = f"""
 SELECT id, ticker, snapshot_time, close_price, ma_20, std_20, upper_band, lower_band FROM ({_with_bands(_BARS)})
 """

@@ -18,6 +18,7 @@ from marketlake.execution import spread
 from marketlake.functions.numbers import to_double, to_long
 from marketlake.functions.text import non_empty, or_else, render
 from marketlake.functions.times import from_epoch_millis, from_iso
+from marketlake.operators.cleaning import cast_prices
 
 QUOTE_BODY = "struct<results: array<struct<t: string, o: string, h: string, l: string, c: string, v: string>>>"
 
@@ -82,13 +83,6 @@ def quotes(responses: DataFrame, stand_ins: Mapping[str, float] = QUOTE_DEFAULTS
     ).distinct()
 
 
-def cast_prices(bars: DataFrame) -> DataFrame:
-    """The four prices as doubles and the volume as a bigint, each null where it cannot be read."""
-    return bars.withColumns(
-        {column: (to_long if column == "volume" else to_double)(F.col(column)) for column in QUOTE_FIELDS}
-    )
-
-
 def articles(responses: DataFrame, id_layout: str = ID_BY_PLACE) -> DataFrame:
     """Bronze news: one row per article of each usable news response."""
     return delivered_articles(responses, id_layout).distinct()
