@@ -9,7 +9,8 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.schemas import Table
 from marketlake.sources import files
@@ -34,6 +35,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_narrow else rows
 
 
+def opaque(value: Column) -> Column:
+    """The value, behind a generator that keeps the optimizer from copying its expression into filters and joins."""
+    return F.explode(F.array(value))
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is meant to keep busy."""
     configured = spark.conf.get("spark.sql.shuffle.partitions")

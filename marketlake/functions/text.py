@@ -23,6 +23,11 @@ def or_else(value: Column | str, placeholder: object) -> Column:
     return F.coalesce(value, F.lit(placeholder))
 
 
+def choose(column: str, cases: Mapping[str, Column]) -> Column:
+    """The case that the column's value names, or null if it names none."""
+    return F.coalesce(*(F.when(F.col(column) == name, value) for name, value in cases.items()))
+
+
 def non_empty(text: Column | str) -> Column:
     """The text, or null where it is empty."""
     return F.nullif(text, F.lit(""))

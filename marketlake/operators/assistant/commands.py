@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlake.execution import union_all
-from marketlake.functions.text import or_else, render
+from marketlake.functions.text import choose, or_else, render
 from marketlake.operators import audit, research, watchlists
 from marketlake.operators.assistant.prompts import ADD, NOTE, OVERVIEW, REMOVE, REPORT, SEARCH, SHOW
 from marketlake.operators.companies import stubs
@@ -132,7 +132,7 @@ def search_statuses(routed: DataFrame, index: DataFrame, articles: DataFrame) ->
 
 def tools_of_route() -> Column:
     """The names of the tools that a row's `route` calls."""
-    return F.coalesce(*(F.when(F.col("route") == route, F.lit(list(tools))) for route, tools in TOOLS.items()))
+    return choose("route", {route: F.lit(list(tools)) for route, tools in TOOLS.items()})
 
 
 def with_status(routed: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -143,25 +143,11 @@ def with_status(routed: DataFrame, statuses: DataFrame) -> DataFrame:
 
 def audit_rows(routed: DataFrame, statuses: DataFrame) -> DataFrame:
     """One audit row per tool call, with its `request_id` and `call_no`."""
-    tool = F.col("tool_name")
-    parameters = (
-        F.when(tool == audit.SEARCH_NEWS, search.call_parameters(F.col("prompt")))
-        .when(tool == audit.GET_WATCHLIST, render("watchlist_id={watchlist_id}"))
-        .when(tool == audit.ADD_ENTRY, render("ticker={ticker}, buy={target_buy_price}", null_as="None"))
-        .when(tool == audit.SAVE_REPORT, render("ticker={ticker}, rec={recommendation}"))
-        .otherwise(render("ticker={ticker}", null_as="None"))
-    )
+    status = F.when(F.col("tool_name") == audit.GET_SNAPSHOT, audit.SUCCESS).otherwise(F.col("status"))
     calls = (
         with_status(routed, statuses)
         .select("*", F.posexplode(tools_of_route()).alias("call_no", "tool_name"))
-        .withColumns(
-            {
-                "call_no": F.col("call_no") + 1,
-                "status": F.when(tool == audit.GET_SNAPSHOT, audit.SUCCESS).otherwise(F.col("status")),
-                "parameters": parameters,
-                "created_at": F.col("requested_at"),
-            }
-        )
-        .withColumn("result_summary", render("{status} in step {call_no} of {route} request {request_id}"))
+        .withColumns({"call_no": F.col("call_no") + 1, "status": status})
+        .withColumnsRenamed({"prompt": "query_text", "requested_at": "created_at"})
     )
-    return audit.log_rows(calls, "request", "request_id", "call_no")
+    return audit.log_rows(calls, audit.CALL_TEXTS, "request", "request_id", "call_no")

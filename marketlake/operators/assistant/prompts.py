@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake import defaults
-from marketlake.operators.requests import of_type, once_each
+from marketlake.operators.user_requests import of_type, once_each
 
 ADD, REMOVE, SHOW, NOTE, REPORT, SEARCH, OVERVIEW = "add", "remove", "show", "note", "report", "search", "overview"
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.execution import materialize, union_all
 from marketlake.functions.numbers import fixed
-from marketlake.functions.text import joined_in_order, or_else, render
+from marketlake.functions.text import choose, joined_in_order, or_else, render
 from marketlake.functions.times import time_label
 from marketlake.operators import audit, portfolio, research, screening
 from marketlake.operators.assistant import commands
@@ -158,4 +158,4 @@ def _answer() -> Column:
         SEARCH: F.col("finding"),
         OVERVIEW: render("{snapshot}\n\n{finding}"),
     }
-    return F.coalesce(*(F.when(F.col("route") == route, text) for route, text in answers.items()))
+    return choose("route", answers)

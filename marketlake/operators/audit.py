@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.text import stable_id
+from marketlake.functions.text import choose, render, stable_id
 from marketlake.functions.times import utc_hour
 from marketlake.operators.keyed import top_overall
 
@@ -22,6 +25,25 @@ REMOVE_ENTRY = "tool_remove_from_watchlist"
 SAVE_NOTE = "tool_save_research_note"
 SAVE_REPORT = "tool_generate_analysis_report"
 
+
+class CallTexts(NamedTuple):
+    """Templates that describe a tool's call: its parameters, and its result with and without success."""
+
+    parameters: str
+    succeeded: str
+    failed: str = "Nothing done"
+
+
+CALL_TEXTS = {
+    SEARCH_NEWS: CallTexts("query={query_text}, ticker={ticker}", "Found matching news", "No matching news"),
+    GET_SNAPSHOT: CallTexts("ticker={ticker}", "Looked up {ticker}"),
+    GET_WATCHLIST: CallTexts("watchlist_id={watchlist_id}", "Listed {watchlist_id}", "{watchlist_id} is empty"),
+    ADD_ENTRY: CallTexts("ticker={ticker}, buy={target_buy_price}", "Put {ticker} on {watchlist_id}"),
+    REMOVE_ENTRY: CallTexts("ticker={ticker}", "Took {ticker} off {watchlist_id}", "No {ticker} on {watchlist_id}"),
+    SAVE_NOTE: CallTexts("ticker={ticker}", "Note on {ticker}", "Unknown company"),
+    SAVE_REPORT: CallTexts("ticker={ticker}, rec={recommendation}", "Report on {ticker}", "Unknown company"),
+}
+
 _TEXT_LENGTH = 255
 _LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
@@ -30,18 +52,23 @@ _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 10_000
 
 
-def log_rows(calls: DataFrame, origin: str, *key: str) -> DataFrame:
-    """Audit rows for `calls`, led by the `key` columns that identify a call among those of its `origin`.
+def log_rows(calls: DataFrame, tools: Collection[str], origin: str, *key: str) -> DataFrame:
+    """Audit rows for `calls` of the given tools, led by the `key` that identifies a call within its `origin`.
 
     Calls that run together in a batch have no latency of their own, so it is left null and out of the averages.
     """
+    parameters, succeeded, failed = (
+        choose("tool_name", {tool: render(getattr(CALL_TEXTS[tool], text), null_as="None") for tool in tools})
+        for text in CallTexts._fields
+    )
+    result = F.when(F.col("status") == SUCCESS, succeeded).otherwise(failed)
     return calls.select(
         *key,
         stable_id("toolcall_", origin, *key).alias("call_id"),
         "user_id",
         "tool_name",
-        F.substring("parameters", 1, _TEXT_LENGTH).alias("parameters"),
-        F.substring("result_summary", 1, _TEXT_LENGTH).alias("result_summary"),
+        F.substring(parameters, 1, _TEXT_LENGTH).alias("parameters"),
+        F.substring(result, 1, _TEXT_LENGTH).alias("result_summary"),
         "status",
         F.lit(None).cast("double").alias("execution_time_ms"),
         "created_at",

@@ -12,7 +12,6 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -135,8 +134,7 @@ def _smooth_segments(bars: Series, rows: DataFrame, spans: Spans) -> DataFrame:
     """The averages that `rows` would have if each segment were a series of its own."""
     ordered = rows.withColumn("_position", F.row_number().over(bars.window))
     ordered = ordered.sortWithinPartitions(*bars.segment_key, *bars.order)
-    schema = StructType([*ordered.schema, *(StructField(name, DoubleType()) for name in _AVERAGES)])
-    return ordered.mapInArrow(partial(_smooth_batches, spans.retained), schema)
+    return ordered.mapInArrow(partial(_smooth_batches, spans.retained), _with_doubles(ordered.schema, _AVERAGES))
 
 
 def _smooth_batches(retained: Averages, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,17 +175,23 @@ def _segment_offsets(bars: Series, spans: Spans) -> DataFrame:
             *(F.max_by(column, "_position").alias(name) for column, name in zip(_AVERAGES, Averages._fields)),
         )
     )
-    segment_key = bars.segment_key
-
-    def chain(segments: pd.DataFrame) -> pd.DataFrame:
-        segments = segments.sort_values(SEGMENT, ignore_index=True)
-        state = np.array([segments.first_close[0], segments.first_close[0], 0.0])
-        offsets = []
-        for segment in segments.itertuples():
-            offsets.append(state - (segment.first_close, segment.first_close, 0.0))
-            faded = spans.fade(Averages(*offsets[-1]), segment.bar_count)
-            state = np.add((segment.fast, segment.slow, segment.signal), faded)
-        return segments[segment_key].join(pd.DataFrame(offsets, columns=_OFFSETS))
-
-    fields = [*summaries.select(*segment_key).schema, *(StructField(name, DoubleType()) for name in _OFFSETS)]
-    return summaries.groupBy(*bars.key).applyInPandas(chain, StructType(fields))
+    ordered = summaries.repartition(*bars.key).sortWithinPartitions(*bars.segment_key)
+    chained = ordered.mapInArrow(partial(_chain_segments, spans), _with_doubles(ordered.schema, _OFFSETS))
+    return chained.select(*bars.segment_key, *_OFFSETS)
+
+
+def _chain_segments(spans: Spans, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Carry the true averages through the summaries of each series' segments, one step per segment."""
+    true_end = None
+    for batch in batches:
+        offsets = np.zeros((batch.num_rows, len(_OFFSETS)))
+        for offset, segment in zip(offsets, batch.to_pylist()):
+            if segment[SEGMENT]:
+                offset[:] = true_end - (segment["first_close"], segment["first_close"], 0.0)
+            faded = spans.fade(Averages(*offset), segment["bar_count"])
+            true_end = np.add([segment[name] for name in Averages._fields], faded)
+        yield pa.record_batch([*batch.columns, *offsets.T], [*batch.schema.names, *_OFFSETS])
+
+
+def _with_doubles(schema: StructType, names: Sequence[str]) -> StructType:
+    return StructType([*schema, *(StructField(name, DoubleType()) for name in names)])

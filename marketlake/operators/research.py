@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.text import DASH, render, stable_id, strip
 from marketlake.functions.times import date_label, time_label
 from marketlake.operators.keyed import top_per_key
-from marketlake.operators.requests import of_type, once_each, split_rejected
+from marketlake.operators.user_requests import of_type, once_each, split_rejected
 
 RECOMMENDATIONS = ("BUY", "HOLD", "SELL")
 REPORT_AUTHOR = "AI_Copilot"

@@ -7,7 +7,7 @@ from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.execution import fetch_if_small
@@ -152,11 +152,6 @@ def with_hit_lists(queries: DataFrame, hits: DataFrame) -> DataFrame:
     return queries.join(lists, "query_id", "left").withColumns({name: F.coalesce(name, F.array()) for name in sources})
 
 
-def call_parameters(query_text: Column) -> Column:
-    """How the audit log describes a search."""
-    return render("query={text}, ticker={ticker}", null_as="None", text=query_text)
-
-
 def audit_rows(digested: DataFrame, user_id: str, now: datetime) -> DataFrame:
     """One audit row for each of the `digests` of a run."""
     calls = digested.withColumns(
@@ -164,12 +159,10 @@ def audit_rows(digested: DataFrame, user_id: str, now: datetime) -> DataFrame:
             "user_id": F.lit(user_id),
             "run": F.lit(f"{user_id} {now.timestamp()}"),
             "tool_name": F.lit(audit.SEARCH_NEWS),
-            "parameters": call_parameters(F.col("query_text")),
-            "result_summary": render("{hit_count} hits for search {query_id}"),
             "created_at": F.lit(now),
         }
     )
-    return audit.log_rows(calls, "search", "run", "query_id").drop("run")
+    return audit.log_rows(calls, [audit.SEARCH_NEWS], "search", "run", "query_id").drop("run")
 
 
 def marginal_relevance_picks(index: DataFrame, queries: DataFrame, relevance_weight: float = 0.7) -> DataFrame:

@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marketlake.execution import fetch_if_small, task_count, union_all
+from marketlake.execution import fetch_if_small, opaque, task_count, union_all
 from marketlake.operators.keyed import top_per_key
 
 # Setting: series up to about this many rows are never cut.
@@ -190,4 +190,6 @@ def _assign_segments(
         step = 2**power
         is_past = F.get("_cuts", F.col(SEGMENT) + (step - 1)) < F.struct(*order)
         located = located.withColumn(SEGMENT, F.col(SEGMENT) + F.when(is_past, step).otherwise(0))
-    return located.select(*rows.columns, SEGMENT, F.col("_cuts").isNotNull().alias(_IS_CUT))
+    located = located.select(*rows.columns, SEGMENT, F.col("_cuts").isNotNull().alias(_IS_CUT))
+    # Written out as one expression, the search doubles in size with every step.
+    return located.withColumn(SEGMENT, opaque(F.col(SEGMENT)))

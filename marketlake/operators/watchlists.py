@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketlake.execution import literal_table
 from marketlake.functions.text import clean_ticker, is_valid_ticker
 from marketlake.operators import keyed
-from marketlake.operators.requests import REQUEST_ORDER, of_type, once_each, split_rejected
+from marketlake.operators.user_requests import REQUEST_ORDER, of_type, once_each, split_rejected
 from marketlake.schemas import WATCHLIST_TICKERS
 
 ENTRY = list(WATCHLIST_TICKERS.key)

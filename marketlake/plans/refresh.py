@@ -28,10 +28,10 @@ from marketlake.plans.watchlists import watchlist_seed
 from marketlake.schemas import (
     COMPANIES,
     FEED_RESPONSES,
-    INPUT_TABLES,
     NEWS_ARTICLES,
     NEWS_EMBEDDINGS,
     PRICE_SNAPSHOTS,
+    STORED_TABLES,
     WATCHLIST_TICKERS,
 )
 from marketlake.sources import feed
@@ -71,7 +71,7 @@ def scheduled_refresh_job(
     lake = Lake(spark, data_dir, lake_dir)
     same_lake = (spark, data_dir, lake.root)
     responses = lake.read(FEED_RESPONSES)
-    lake.create_missing(INPUT_TABLES)
+    lake.create_missing(STORED_TABLES)
 
     def refresh_news() -> None:
         _load_news(lake, responses)

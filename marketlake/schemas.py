@@ -289,8 +289,11 @@ COMPANY_TABLES = (
     ANALYSIS_REPORTS,
 )
 
+# The tables that the jobs maintain.
+STORED_TABLES = (*COMPANY_TABLES, AGENT_TOOL_CALLS, WATCHLIST_CHANGES)
+
 # Tables that outside systems deliver, at least once and in any order.
 LANDED_TABLES = (FEED_RESPONSES, USER_REQUESTS)
 
 # Every table that an input folder holds.
-INPUT_TABLES = (*COMPANY_TABLES, AGENT_TOOL_CALLS, WATCHLIST_CHANGES, *LANDED_TABLES, SEARCH_QUERIES)
+INPUT_TABLES = (*STORED_TABLES, *LANDED_TABLES, SEARCH_QUERIES)

@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.execution import spread
+from marketlake.execution import opaque, spread
 from marketlake.functions.numbers import to_double, to_long
 from marketlake.functions.text import non_empty, or_else, render
 from marketlake.functions.times import from_epoch_millis, from_iso
@@ -161,8 +161,7 @@ def _with_payload(responses: DataFrame, body_schema: str) -> DataFrame:
     # The parser ignores whatever follows the first value; inside an array, such leftovers are an error.
     enclosed = F.concat(F.lit("["), "body", F.lit(",null]"))
     parsed = F.try_variant_get(F.try_parse_json(enclosed), "$", f"array<{body_schema}>")
-    # Behind a generator the parse runs once; from a projection it would be copied into every later filter.
-    once = responses.withColumn("_parsed", F.explode_outer(F.array(parsed)))
+    once = responses.withColumn("_parsed", opaque(parsed))
     return once.withColumn("payload", F.when(F.array_size("_parsed") == 2, F.get("_parsed", 0))).drop("_parsed")
 
 
