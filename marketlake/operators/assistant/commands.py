@@ -92,7 +92,7 @@ def with_turn(events: DataFrame) -> DataFrame:
 
 
 def entry_events(entries: DataFrame, routed: DataFrame) -> DataFrame:
-    """The stored entries and the adds and removes, each with its `growth`: by how much it changes its list's size.
+    """The adds and removes and the stored entries of the prompts' watchlists, with the `growth` each gives its list.
 
     An entry is present after any event but a remove, so each event needs to see only the one before it.
     """
@@ -102,7 +102,8 @@ def entry_events(entries: DataFrame, routed: DataFrame) -> DataFrame:
         return rows.withColumn("growth", present - F.lag(present, default=0).over(window))
 
     commands = entry_commands(routed).withColumn("added_at", F.col("requested_at"))
-    events = with_turn(union_all([entries.withColumn("request_type", F.lit("stored")), commands]))
+    concerned = lookup(entries, routed.select("watchlist_id").distinct(), "watchlist_id", "left_semi")
+    events = with_turn(union_all([concerned.withColumn("request_type", F.lit("stored")), commands]))
     return Series.of(events, ENTRY, TURN).sliding(add_growth, before=1).result()
 
 

@@ -92,7 +92,7 @@ def watchlist_findings(
     totals = listed.groupBy("watchlist_id").agg(F.count("*").alias("show_count"))
     first, last = F.col("from_show") + 1, F.coalesce("to_show", "show_count")
     listings = (
-        lookup(versions, totals, "watchlist_id", "inner")
+        lookup(versions, totals, "watchlist_id")
         .where(first <= last)
         .join(companies.select("ticker", "name"), "ticker", "left")
         .withColumns({"line": portfolio.digest_line(), "place": F.struct(portfolio.entry_age(), "ticker")})

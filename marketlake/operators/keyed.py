@@ -58,13 +58,15 @@ def counts_by(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
 
 
 def lookup(facts: DataFrame, per_key: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join many facts to a table that was just aggregated by the same key.
+    """Join many facts to a table with one row per key, such that Spark can split a hot key over many tasks.
 
-    Adaptive execution splits a hot key over several tasks only if both sides come straight from a shuffle.
-    An aggregate would hand its own partitioning to the join and prevent that, so it is shuffled afresh.
-    Spark still broadcasts it where its measured size allows.
+    Adaptive execution does that only if the join shares its shuffle with no aggregate or window before or after
+    it. A hash of the key, as a further join column, matches the same rows and gives the join a shuffle of its own.
+    Spark still broadcasts a side whose size allows it.
     """
-    return facts.join(per_key.hint("rebalance"), key if isinstance(key, str) else list(key), how)
+    key = [key] if isinstance(key, str) else list(key)
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*key)) for side in (facts, per_key))
+    return left.join(right, [*key, "_key_hash"], how).drop("_key_hash")
 
 
 def fan_out(facts: DataFrame, few_per_key: DataFrame, key: str) -> DataFrame:

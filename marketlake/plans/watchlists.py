@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake import defaults
 from marketlake.execution import concurrently, literal_table
 from marketlake.operators import companies, watchlists
+from marketlake.operators.keyed import lookup
 from marketlake.schemas import APPLIED_REQUESTS, COMPANIES, USER_REQUESTS, USERS, WATCHLIST_HEADERS, WATCHLIST_TICKERS
 from marketlake.sources.lake import Lake
 
@@ -89,7 +90,7 @@ def watchlist_request_replay(spark: SparkSession, data_dir: str, lake_dir: str |
     them is harmless too, because a batch replayed on its own result changes no value.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    pending = lake.read(USER_REQUESTS).join(lake.read_or_empty(APPLIED_REQUESTS), "request_id", "left_anti")
+    pending = lookup(lake.read(USER_REQUESTS), lake.read_or_empty(APPLIED_REQUESTS), "request_id", "left_anti")
     commands = watchlists.form_commands(pending)
     entries = lake.replace(WATCHLIST_TICKERS, watchlists.replay(lake.read(WATCHLIST_TICKERS), commands))
     lake.append(APPLIED_REQUESTS, commands.select("request_id").distinct())

@@ -11,8 +11,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where that costs the next step another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike INT96, this type has min/max statistics, so that time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # JSON allows a repeated key; without this, such a response counts as malformed.

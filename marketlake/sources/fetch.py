@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.text import or_else, render
-from marketlake.operators.keyed import top_per_key
+from marketlake.operators.keyed import lookup, top_per_key
 from marketlake.schemas import FEED_RESPONSES, FETCHED_CALLS
 
 # Setting: the address of the service.
@@ -123,7 +123,7 @@ class RecordedAnswers:
     responses: DataFrame
 
     def answers(self, landed: DataFrame, policy: RetryPolicy) -> DataFrame:
-        return self.responses.join(landed, "fetch_id", "left_anti").distinct()
+        return lookup(self.responses, landed, "fetch_id", "left_anti").distinct()
 
 
 @dataclass(frozen=True)

@@ -70,6 +70,6 @@ def test_a_lookup_splits_its_hot_key(spark, configure, plan_of):
     configure({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000})
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000})
     facts = spark.range(20_000).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(0))
-    joined = keyed.lookup(facts, facts.groupBy("key").count(), "key")
-    assert len(joined.collect()) == 20_000
-    assert "skew=true" in plan_of(joined)
+    totals = keyed.lookup(facts, facts.groupBy("key").count(), "key").groupBy("key").agg(F.sum("count"), F.max("id"))
+    assert (0, 18_001**2, 19_999) in totals.collect()
+    assert "skew=true" in plan_of(totals)
