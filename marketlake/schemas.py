@@ -20,6 +20,8 @@ class Table:
     parents: tuple[Table, ...] = ()
     unique: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    # Delivered by outside systems, at least once and in any order.
+    is_landed: bool = False
 
     @property
     def ddl(self) -> str:
@@ -211,6 +213,7 @@ AGENT_TOOL_CALLS = Table(
 FEED_RESPONSES = Table(
     "feed_responses",
     key=("response_id",),
+    is_landed=True,
     fields=(
         "response_id bigint not null",
         "fetch_id bigint not null",
@@ -243,6 +246,7 @@ FETCHED_CALLS = Table(
 USER_REQUESTS = Table(
     "user_requests",
     key=("request_id",),
+    is_landed=True,
     fields=(
         "request_id bigint not null",
         "user_id string not null",
@@ -292,7 +296,6 @@ COMPANY_TABLES = (
 # The tables that the jobs maintain.
 STORED_TABLES = (*COMPANY_TABLES, AGENT_TOOL_CALLS, WATCHLIST_CHANGES)
 
-# Tables that outside systems deliver, at least once and in any order.
 LANDED_TABLES = (FEED_RESPONSES, USER_REQUESTS)
 
 # Every table that an input folder holds.

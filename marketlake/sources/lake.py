@@ -8,7 +8,8 @@ numbered folder under `<lake_dir>/<table>/` and counts once Spark has left its `
 
 A table is its newest `replace` folder plus the `append` folders after it, or its export as long as it has not
 been written. So a job can read the table that it replaces, a failed write is never seen, and nothing is
-overwritten or deleted. One job at a time may write a given table.
+overwritten or deleted. One job at a time may write a given table. The export of a landed table keeps
+growing, so it is never copied and is always read along with what was appended.
 """
 
 from __future__ import annotations
@@ -66,18 +67,17 @@ class Lake:
     def read(self, table: Table | str) -> DataFrame:
         """The current rows. A declared table has exactly its declared columns, whatever its files add."""
         versions = self.versions(table)
-        declared = isinstance(table, Table)
-        reader = self.spark.read.schema(table.ddl) if declared else self.spark.read
-        if not versions:
-            if not declared:
-                raise FileNotFoundError(f"table {table} has not been written to {self.root}")
-            return reader.parquet(self.export_path(table))
-        reader = reader.format(versions[0].file_format)
         paths = [version.path for version in versions]
-        if declared and table.partition_by:
-            # Named like partitions themselves, any number of folders can be read in one scan.
-            return reader.load(paths, basePath=self._home(table)).select(*table.columns)
-        return reader.load(paths)
+        if not isinstance(table, Table):
+            if not versions:
+                raise FileNotFoundError(f"table {table} has not been written to {self.root}")
+            return self.spark.read.load(paths, versions[0].file_format)
+        if not versions:
+            return self._read_export(table)
+        # Being named like partitions themselves, any number of partitioned folders can be read in one scan.
+        root = {"basePath": self._home(table)} if table.partition_by else {}
+        written = self.spark.read.load(paths, versions[0].file_format, table.ddl, **root).select(*table.columns)
+        return self._read_export(table).union(written) if table.is_landed and self._is_exported(table) else written
 
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table) if self.holds(table) else literal_table(self.spark, table)
@@ -99,8 +99,8 @@ class Lake:
         return self.append(table, rows)
 
     def adopt(self, table: Table | str) -> None:
-        """Copy an exported table into the lake, unless it is there already."""
-        if not self.versions(table) and self._is_exported(table):
+        """Copy an exported table into the lake, unless it is there already or is still being delivered."""
+        if not self.versions(table) and self._is_exported(table) and not table.is_landed:
             self.replace(table, self.read(table))
 
     def create_missing(self, tables: Iterable[Table]) -> None:
@@ -126,6 +126,9 @@ class Lake:
         writer.save(path, partitionBy=list(partition_by) or None)
         return self.spark.read.format(file_format).schema(rows.schema).load(path).select(*rows.columns)
 
+    def _read_export(self, table: Table) -> DataFrame:
+        return self.spark.read.schema(table.ddl).parquet(self.export_path(table))
+
     def _home(self, table: Table | str) -> str:
         return f"{self.root}/{table.name if isinstance(table, Table) else table}"
 

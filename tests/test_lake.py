@@ -5,7 +5,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from marketlake.execution import concurrently, fetch_if_small, materialize
-from marketlake.schemas import COMPANIES, USERS
+from marketlake.schemas import COMPANIES, FEED_RESPONSES, USERS
 from marketlake.sources.lake import Lake
 from tests.support import frame, pick
 
@@ -27,6 +27,13 @@ def test_appending_keeps_the_export_and_rewrites_nothing(workspace, spark):
     assert [spark.read.parquet(version.path).count() for version in workspace.lake.versions(COMPANIES)] == [1, 1, 1]
 
 
+def test_deliveries_to_a_landed_table_count_after_an_append_too(workspace, spark):
+    workspace.add(FEED_RESPONSES, [{"response_id": 1}])
+    workspace.lake.append(FEED_RESPONSES, frame(spark, FEED_RESPONSES, [{"response_id": 2}]))
+    workspace.add(FEED_RESPONSES, [{"response_id": 3}])
+    assert pick(workspace.read(FEED_RESPONSES), "response_id") == [1, 2, 3]
+
+
 def test_replacing_changes_schema_and_format(workspace, spark):
     workspace.lake.replace("t", spark.range(3))
     Lake(spark, workspace.data_dir, workspace.lake.root, "orc").replace("t", spark.range(1).toDF("other"))
