@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -142,13 +143,14 @@ def with_status(routed: DataFrame, statuses: DataFrame) -> DataFrame:
     return routed.join(statuses, "request_id", "left").withColumn("status", F.coalesce("status", unlisted))
 
 
-def audit_rows(routed: DataFrame, statuses: DataFrame) -> DataFrame:
-    """One audit row per tool call, with its `request_id` and `call_no`."""
+def audit_rows(routed: DataFrame, statuses: DataFrame, tools: Collection[str] = tuple(audit.CALL_TEXTS)) -> DataFrame:
+    """One audit row per call of the given `tools`, with its `request_id` and `call_no`."""
     status = F.when(F.col("tool_name") == audit.GET_SNAPSHOT, audit.SUCCESS).otherwise(F.col("status"))
     calls = (
         with_status(routed, statuses)
         .select("*", F.posexplode(tools_of_route()).alias("call_no", "tool_name"))
+        .where(F.col("tool_name").isin(*tools))
         .withColumns({"call_no": F.col("call_no") + 1, "status": status})
         .withColumnsRenamed({"prompt": "query_text", "requested_at": "created_at"})
     )
-    return audit.log_rows(calls, audit.CALL_TEXTS, "request", "request_id", "call_no")
+    return audit.log_rows(calls, tools, "request", "request_id", "call_no")

@@ -15,8 +15,8 @@ from marketlake.operators.assistant.commands import TURN
 from marketlake.operators.assistant.prompts import ADD, NOTE, OVERVIEW, REMOVE, REPORT, SEARCH, SHOW
 from marketlake.operators.keyed import lookup
 from marketlake.operators.prices import OHLCV
-from marketlake.operators.retrieval import chunks, search
-from marketlake.operators.retrieval.encoders import Encoder, encoded
+from marketlake.operators.retrieval import search
+from marketlake.operators.retrieval.encoders import Encoder
 from marketlake.operators.series import Series
 from marketlake.operators.watchlists import EDITABLE, ENTRY
 
@@ -47,9 +47,8 @@ def news_findings(routed: DataFrame, index: DataFrame, articles: DataFrame, enco
         "request_id", F.col("prompt").alias("query_text"), or_else("ticker", "").alias("ticker")
     )
     questions = asked.groupBy("query_text", "ticker").agg(F.min("request_id").alias("query_id"))
-    queries = materialize(questions.withColumn("embedding", encoded("query_text", encoder)), "questions")
-    hits = search.semantic_hits(chunks.in_space_of(index, encoder), articles, queries, search.DIGEST_HITS)
-    answered = lookup(asked, search.digests(queries.drop("embedding"), hits), ["query_text", "ticker"])
+    hits = search.text_hits(index, articles, questions, encoder, search.DIGEST_HITS)
+    answered = lookup(asked, search.digests(questions, hits), ["query_text", "ticker"])
     return answered.select("request_id", "status", F.col("digest").alias("finding"))
 
 

@@ -104,14 +104,15 @@ def with_quote_change(quotes: DataFrame) -> DataFrame:
 def new_snapshots(history: DataFrame, quotes: DataFrame) -> DataFrame:
     """The bronze quotes that the history lacks, as snapshots with fresh ids and their `response_id`.
 
-    One quote per ticker and time is kept, so that loading a batch twice cannot distort the indicators.
+    One quote per ticker and time is kept, so that loading a batch twice cannot distort the indicators. Rows are
+    sorted by time, which lets the next batch skip most of them.
     """
     bar = ["ticker", "snapshot_time"]
     overlapping = keyed.within_range_of(history, quotes, "snapshot_time").select(*bar).distinct()
     unseen = keyed.latest(quotes, bar, ["response_id"]).join(overlapping, bar, "left_anti")
     next_id = history.agg(or_else(F.max("id"), 0) + 1).first()[0]
     numbered = keyed.with_serial_ids(unseen, "id", "response_id", next_id)
-    return numbered.select(*PRICE_SNAPSHOTS.columns, "response_id")
+    return numbered.select(*PRICE_SNAPSHOTS.columns, "response_id").sortWithinPartitions("snapshot_time", "ticker")
 
 
 def reconciliation(bars: DataFrame) -> DataFrame:

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from functools import partial
 from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -35,6 +35,7 @@ _SEARCHES_PER_BUCKET = 512
 _MAX_BUCKETS = 100_000
 _SEARCHES_PER_TILE = 4_096
 _ITEMS_PER_TILE = 16_384
+_SEARCHES_PER_GROUP = 64
 _SCORES_AT_ONCE = 2_000_000
 
 _SEARCH_COLUMNS = ["query_id", "top_k", "wanted"]
@@ -65,22 +66,22 @@ def best_matches(
     """
     spark = items.sparkSession
     searches = searches.where(F.col("wanted") > 0)
-    scan = _Scan(scorer, [item_id, *carry])
+    scan_for = partial(_Scan, scorer, [item_id, *carry])
     schema = StructType(
         [
             *searches.select(*_SEARCH_COLUMNS).schema,
-            *items.select(*scan.item_columns).schema,
+            *items.select(item_id, *carry).schema,
             *(StructField(name, DoubleType()) for name in ("score", "_tie_score")),
         ]
     )
     block = _broadcastable(searches)
     if block is None:
-        leaders = _scan_tiles(items, materialize(searches, "searches"), scan, schema)
+        leaders = _scan_tiles(items, item_id, materialize(searches, "searches"), scan_for, schema)
     else:
         if not block["scope"].null_count:
             items = items.where(F.col("scope").isin(pc.unique(block["scope"]).to_pylist()))
         shared = spark.sparkContext.broadcast(block)
-        leaders = items.mapInArrow(lambda batches: scan.run(shared.value, batches), schema)
+        leaders = items.mapInArrow(lambda batches: scan_for(shared.value).run(batches), schema)
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("_tie_score"), item_id))
     matches = leaders.withColumn("hit_rank", rank).where(F.col("hit_rank") <= F.col("wanted"))
@@ -99,7 +100,9 @@ def _broadcastable(searches: DataFrame) -> pa.Table | None:
     return block if block["wanted"].to_numpy().sum() <= _MAX_BROADCAST_MATCHES else None
 
 
-def _scan_tiles(items: DataFrame, searches: DataFrame, scan: _Scan, schema: StructType) -> DataFrame:
+def _scan_tiles(
+    items: DataFrame, item_id: str, searches: DataFrame, scan_for: Callable[[pa.Table], _Scan], schema: StructType
+) -> DataFrame:
     """Scopes are hashed into buckets, with bucket -1 for searches without one. A busy bucket gets more tiles."""
     buckets = min(math.ceil(searches.count() / _SEARCHES_PER_BUCKET), _MAX_BUCKETS)
     bucket = F.pmod(F.xxhash64("scope"), F.lit(buckets))
@@ -114,70 +117,68 @@ def _scan_tiles(items: DataFrame, searches: DataFrame, scan: _Scan, schema: Stru
     )
     grid = F.broadcast(materialize(grid, "grid"))
 
-    def tiled(side: DataFrame, row_id: str, own: str, other: str):
+    def tiled(side: DataFrame, row_id: str, own: str, other: str) -> GroupedData:
         """A row lies in one tile along its own axis and is repeated along the other."""
         placed = side.join(grid, "_bucket").withColumn(own, F.pmod(F.xxhash64(row_id), F.col(own)))
         placed = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         return placed.groupBy("_bucket", "_row", "_column")
 
     def scan_tile(item_tile: pa.Table, search_tile: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(
-            scan.run(search_tile, item_tile.to_batches()), scan.arrow_schema(search_tile.schema, item_tile.schema)
-        )
+        scan = scan_for(search_tile)
+        return pa.Table.from_batches(scan.run(item_tile.to_batches()), scan.result_schema(item_tile.schema))
 
-    item_tiles = tiled(items, scan.item_columns[0], "_column", "_row")
+    item_tiles = tiled(items, item_id, "_column", "_row")
     return item_tiles.cogroup(tiled(searches, "query_id", "_row", "_column")).applyInArrow(scan_tile, schema)
 
 
-@dataclass(frozen=True)
 class _Scan:
-    """The work of one task. The first of `item_columns` is the item's id."""
-
-    scorer: Callable[[pa.Table], Scorer]
-    item_columns: list[str]
-
-    def arrow_schema(self, searches: pa.Schema, items: pa.Schema) -> pa.Schema:
-        fields = [*map(searches.field, _SEARCH_COLUMNS), *map(items.field, self.item_columns)]
-        return pa.schema([*((field.name, field.type) for field in fields), ("score", "f8"), ("_tie_score", "f8")])
-
-    def run(self, searches: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The work of one task: a block of searches against batches of items. The first item column is the id."""
+
+    def __init__(self, scorer: Callable[[pa.Table], Scorer], item_columns: list[str], searches: pa.Table) -> None:
+        self.scorer = scorer(searches)
+        self.item_columns = item_columns
+        self.searches = searches.select(_SEARCH_COLUMNS)
+        self.wanted = searches["wanted"].to_numpy()
+        self.scopes = pc.unique(searches["scope"].drop_null())
+        self.scope_of_search = self._scope_numbers(searches)
+        # Scopes with few searches share a matrix, which is cheaper than a tiny one each. Group -1 has no scope.
+        sizes = np.bincount(self.scope_of_search + 1, minlength=1)[1:]
+        self.group_of_scope = np.append((np.cumsum(sizes) - sizes) // _SEARCHES_PER_GROUP, -1)
+        group_of_search = self.group_of_scope[self.scope_of_search]
+        self.groups = {group: np.flatnonzero(group_of_search == group) for group in np.unique(group_of_search)}
+
+    def run(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each search's leaders among all the items. Between batches, only those leaders are held."""
-        scorer = self.scorer(searches)
-        scopes = pc.unique(searches["scope"])
-        members = _places_of(scopes, searches["scope"])
-        searches = searches.select(_SEARCH_COLUMNS)
         best: list[pa.Table] = []
         for batch in batches:
             by_id = pc.sort_indices(batch[self.item_columns[0]]).to_numpy()
-            in_scope = _places_of(scopes, batch["scope"].take(by_id))
-            for scope, asking, places in zip(scopes, members, in_scope):
-                rows = by_id[places] if scope.is_valid else by_id
+            group_of_item = self.group_of_scope[self._scope_numbers(batch)[by_id]]
+            for group, asking in self.groups.items():
+                rows = by_id if group < 0 else by_id[group_of_item == group]
                 if len(rows):
-                    best.extend(self._match(scorer, searches, asking, batch.take(rows)))
+                    best.extend(self._match(asking, batch.take(rows)))
             best = [_keep_wanted(pa.concat_tables(best), self.item_columns[0])] if best else []
         for table in best:
             yield from table.to_batches()
 
-    def _match(
-        self, scorer: Scorer, searches: pa.Table, asking: np.ndarray, items: pa.RecordBatch
-    ) -> Iterator[pa.Table]:
+    def result_schema(self, items: pa.Schema) -> pa.Schema:
+        fields = [*self.searches.schema, *map(items.field, self.item_columns)]
+        return pa.schema([*((field.name, field.type) for field in fields), ("score", "f8"), ("_tie_score", "f8")])
+
+    def _match(self, asking: np.ndarray, items: pa.RecordBatch) -> Iterator[pa.Table]:
         """The leaders among `items`, which are in id order, for the searches at the places `asking`."""
-        prepared = scorer.prepare(items)
-        schema = self.arrow_schema(searches.schema, items.schema)
-        wanted = searches["wanted"].to_numpy()
+        prepared, scope_of_item = self.scorer.prepare(items), self._scope_numbers(items)
         for part in np.array_split(asking, math.ceil(len(asking) * items.num_rows / _SCORES_AT_ONCE)):
-            scores = scorer.scores(part, prepared)
-            tie_scores = scores.round(TIE_PLACES)
-            row, column = _leaders(tie_scores, wanted[part])
-            found = [*searches.take(part[row]).columns, *items.select(self.item_columns).take(column).columns]
-            yield pa.table([*found, scores[row, column], tie_scores[row, column]], schema=schema)
-
-
-def _places_of(distinct: pa.Array, values: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
-    """For each of the `distinct` values, its places among `values` in ascending order."""
-    numbers = pc.index_in(values, distinct).fill_null(len(distinct)).to_numpy()
-    ends = np.cumsum(np.bincount(numbers, minlength=len(distinct) + 1))
-    return np.split(np.argsort(numbers, kind="stable"), ends)[: len(distinct)]
+            scores, scope = self.scorer.scores(part, prepared), self.scope_of_search[part, None]
+            tie_scores = np.where((scope < 0) | (scope == scope_of_item), scores.round(TIE_PLACES), -np.inf)
+            row, column = _leaders(tie_scores, self.wanted[part])
+            found = [*self.searches.take(part[row]).columns, *items.select(self.item_columns).take(column).columns]
+            found += [scores[row, column], tie_scores[row, column]]
+            yield pa.table(found, schema=self.result_schema(items.schema))
+
+    def _scope_numbers(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        """Each row's place among the scopes that are searched, or -1."""
+        return pc.index_in(rows["scope"], self.scopes).fill_null(-1).to_numpy()
 
 
 def _leaders(scores: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

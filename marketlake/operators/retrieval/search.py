@@ -10,11 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.execution import fetch_if_small
+from marketlake.execution import fetch_if_small, materialize
 from marketlake.functions.numbers import fixed
 from marketlake.functions.text import joined_in_order, listed_in_order, or_else, render, ticker_filter
 from marketlake.functions.vectors import has_direction, to_matrix, unit_rows
 from marketlake.operators import audit
+from marketlake.operators.retrieval.chunks import in_space_of
+from marketlake.operators.retrieval.encoders import Encoder, encoded
 from marketlake.operators.retrieval.matching import TIE_PLACES, best_matches
 
 DEFAULT_TOP_K = 5
@@ -108,6 +110,14 @@ def semantic_hits(index: DataFrame, articles: DataFrame, queries: DataFrame, top
     )
 
 
+def text_hits(
+    index: DataFrame, articles: DataFrame, queries: DataFrame, encoder: Encoder, top_k: int | None = None
+) -> DataFrame:
+    """`semantic_hits` for queries that have only a `query_text`."""
+    with_vectors = materialize(queries.withColumn("embedding", encoded("query_text", encoder)), "queries")
+    return semantic_hits(in_space_of(index, encoder), articles, with_vectors, top_k)
+
+
 def searchable_tickers(index: DataFrame, articles: DataFrame) -> DataFrame:
     """The tickers for which a search can have hits."""
     chunks = index.where(has_direction("embedding")).select("article_id", "ticker")

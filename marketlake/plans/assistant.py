@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlake import defaults
 from marketlake.execution import concurrently, materialize, union_all
@@ -65,8 +64,8 @@ def prompt_command_job(
 
     def write_audit() -> None:
         removals = commands.removal_statuses(commands.entry_events(entries, routed))
-        calls = commands.audit_rows(routed, removals.unionByName(commands.unsaved_statuses(routed, companies)))
-        lake.append_new(AGENT_TOOL_CALLS, calls.where(F.col("tool_name").isin(*commands.WRITING_TOOLS)))
+        statuses = removals.unionByName(commands.unsaved_statuses(routed, companies))
+        lake.append_new(AGENT_TOOL_CALLS, commands.audit_rows(routed, statuses, commands.WRITING_TOOLS))
 
     concurrently(
         spark,

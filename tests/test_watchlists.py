@@ -1,7 +1,7 @@
 import random
 
 from marketlake.plans import watchlists
-from marketlake.schemas import COMPANIES, USER_REQUESTS, WATCHLIST_TICKERS
+from marketlake.schemas import COMPANIES, USER_REQUESTS, USERS, WATCHLIST_HEADERS, WATCHLIST_TICKERS
 from tests.support import assert_same_rows, at, keyed, pick
 
 STORED = {"ticker": "ZORQ", "target_buy_price": 115.0, "target_sell_price": 145.0, "added_at": at(-5)}
@@ -85,6 +85,10 @@ def test_only_the_first_remove_succeeds(workspace):
 
 def test_seeding_leaves_stored_entries_alone_and_happens_once(workspace):
     workspace.add(WATCHLIST_TICKERS, [{"watchlist_id": "default_watchlist", "ticker": "ZORQ"}])
+    workspace.add(USERS, [])
+    workspace.add(WATCHLIST_HEADERS, [])
     seeded = keyed(workspace.run(watchlists.watchlist_seed), "ticker", "target_buy_price", "seeded")
     assert seeded == {"ZORQ": (None, False), "XULM": (420.0, True), "QVEX": (210.0, True)}
     assert pick(workspace.run(watchlists.watchlist_seed), "seeded") == [False] * 3
+    for table in (USERS, WATCHLIST_HEADERS):
+        assert pick(workspace.read(table), "user_id") == ["default_user"]
