@@ -78,8 +78,9 @@ class Series:
         return self.rows.where(_IS_CUT)
 
     def with_rows(self, rows: DataFrame) -> Series:
-        """The same series and cuts, over `rows` that were derived from these one for one."""
-        return replace(self, rows=rows)
+        """The same series and cuts, over `rows` that were derived from these one for one. New columns come last."""
+        columns = [column for column in dict.fromkeys([*self.rows.columns, *rows.columns]) if column in rows.columns]
+        return replace(self, rows=rows.select(*columns))
 
     def drop(self, *columns: str) -> Series:
         return self.with_rows(self.rows.drop(*columns))
