@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-# Jobs never read the clock, so that a rerun gives the same rows. The command line passes the current
+# The run time is a parameter, so that a rerun gives the same rows. The command line passes the current
 # time; this as-of time applies to library calls that give none.
 RUN_TIME = datetime(2025, 7, 12, tzinfo=UTC)
 

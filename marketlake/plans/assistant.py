@@ -65,7 +65,8 @@ def prompt_command_job(
     def write_audit() -> None:
         removals = commands.removal_statuses(commands.entry_events(entries, routed))
         statuses = removals.unionByName(commands.unsaved_statuses(routed, companies))
-        lake.append_new(AGENT_TOOL_CALLS, commands.audit_rows(routed, statuses, commands.WRITING_TOOLS))
+        calls = commands.audit_rows(routed, statuses, commands.WRITING_TOOLS)
+        lake.append_new(AGENT_TOOL_CALLS, calls, time="created_at")
 
     concurrently(
         spark,
@@ -88,7 +89,8 @@ def prompt_audit_log(
         commands.showings(events, routed).select("request_id", "status"),
         commands.search_statuses(routed, lake.read(NEWS_EMBEDDINGS), lake.read(NEWS_ARTICLES)),
     ]
-    return lake.append_new(AGENT_TOOL_CALLS, commands.audit_rows(routed, union_all(statuses))).drop("execution_time_ms")
+    calls = commands.audit_rows(routed, union_all(statuses))
+    return lake.append_new(AGENT_TOOL_CALLS, calls, time="created_at").drop("execution_time_ms")
 
 
 def prompt_answers(

@@ -20,7 +20,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.execution import literal_table
+from marketlake.execution import literal_table, materialize
+from marketlake.operators.keyed import within_range_of
 from marketlake.schemas import Table
 from marketlake.sources import files
 
@@ -92,11 +93,21 @@ class Lake:
         versions = self.versions(table)
         return self._write(table, rows, "append", versions[0].file_format if versions else self.file_format)
 
-    def append_new(self, table: Table | str, rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-        """Append the rows whose key is not stored yet, so that a rerun adds nothing, and return those."""
-        if self.holds(table):
-            rows = rows.join(self.read(table), list(key or table.key), "left_anti").select(*rows.columns)
-        return self.append(table, rows)
+    def append_new(
+        self, table: Table | str, rows: DataFrame, key: Sequence[str] | None = None, time: str | None = None
+    ) -> DataFrame:
+        """Append the rows whose key is not stored yet, so that a rerun adds nothing, and return those.
+
+        If a key always comes with the same `time`, naming that column limits the comparison to the stretch of the
+        table that the rows fall in.
+        """
+        if not self.holds(table):
+            return self.append(table, rows)
+        stored = self.read(table)
+        if time:
+            rows = materialize(rows, "new-rows")
+            stored = within_range_of(stored, rows, time)
+        return self.append(table, rows.join(stored, list(key or table.key), "left_anti").select(*rows.columns))
 
     def adopt(self, table: Table | str) -> None:
         """Copy an exported table into the lake, unless it is there already or is still being delivered."""

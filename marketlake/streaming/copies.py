@@ -15,7 +15,7 @@ from marketlake.schemas import FEED_RESPONSES, NEWS_ARTICLES, WATCHLIST_CHANGES,
 from marketlake.sources import feed
 from marketlake.sources.lake import Lake
 from marketlake.streaming.live_table import LiveTable
-from marketlake.streaming.sinks import KeyedSink, append_unseen
+from marketlake.streaming.sinks import KeyedSink
 
 
 def bronze_prices(lake: Lake) -> LiveTable:
@@ -23,7 +23,7 @@ def bronze_prices(lake: Lake) -> LiveTable:
     name = "live_bronze_prices"
 
     def store(responses: DataFrame) -> None:
-        append_unseen(lake, name, feed.quotes(responses), "response_id", "snapshot_time")
+        lake.append_new(name, feed.quotes(responses), ["response_id"], time="snapshot_time")
 
     return LiveTable(lake, name, FEED_RESPONSES, store, partial(lake.read, name))
 

@@ -10,7 +10,7 @@ from marketlake.operators import keyed, macd, portfolio, prices
 from marketlake.schemas import PRICE_SNAPSHOTS, WATCHLIST_TICKERS
 from marketlake.sources.lake import Lake
 from marketlake.streaming.live_table import LiveTable
-from marketlake.streaming.sinks import KeyedSink, append_unseen
+from marketlake.streaming.sinks import KeyedSink
 
 
 def current_macd(lake: Lake, spans: macd.Spans = macd.Spans()) -> LiveTable:
@@ -33,7 +33,7 @@ def current_macd(lake: Lake, spans: macd.Spans = macd.Spans()) -> LiveTable:
 
     def store(batch: DataFrame) -> None:
         bars = batch.select("id", "ticker", utc_date("snapshot_time").alias("bar_date"), "snapshot_time", "close_price")
-        append_unseen(lake, bar_log, bars, "id", "bar_date")
+        lake.append_new(bar_log, bars, ["id"], time="bar_date")
         summarised = days.upsert(macd.summarize_stretches(all_bars_of_days_in(bars), day, spans))
         touched = keyed.lookup(days.read(), summarised.select("ticker").distinct(), "ticker", "left_semi")
         current.upsert(macd.latest_from_stretches(touched, spans))

@@ -1,4 +1,4 @@
-"""Sinks that write in proportion to the batch and give the same table when they receive a batch twice."""
+"""A sink that writes in proportion to the batch and gives the same table when it receives a batch twice."""
 
 from __future__ import annotations
 
@@ -8,22 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.execution import materialize
 from marketlake.operators import keyed
 from marketlake.sources.lake import Lake
 
 _WRITE = "_write"
 
 
-def append_unseen(lake: Lake, name: str, batch: DataFrame, key: str, time: str) -> DataFrame:
-    """Append the rows whose `key` is new. Copies of a row share its `time`, so only that stretch is compared."""
-    if lake.holds(name):
-        batch = materialize(batch, "batch")
-        seen = keyed.within_range_of(lake.read(name), batch, time)
-        batch = batch.join(seen, key, "left_anti").select(*batch.columns)
-    return lake.append(name, batch)
-
-
 @dataclass(frozen=True)
 class KeyedSink:
     """A table with one row per `key` that takes changes without being rewritten for each batch.

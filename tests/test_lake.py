@@ -1,4 +1,5 @@
-from pathlib import Path
+from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.execution import concurrently, fetch_if_small, materialize
 from marketlake.schemas import COMPANIES, FEED_RESPONSES, USERS
+from marketlake.sources.files import scratch_path
 from marketlake.sources.lake import Lake
 from tests.support import frame, pick
 
@@ -61,8 +63,15 @@ def test_a_missing_table_is_an_error_unless_it_is_created(workspace):
 
 
 def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark):
-    for file in materialize(spark.range(3), "numbers").inputFiles():
-        assert Path(file.removeprefix("file:")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    written = materialize(spark.range(3), "numbers").inputFiles()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert written and all(urlparse(file).path.startswith(urlparse(shared).path) for file in written)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_path(cluster, "numbers")
 
 
 def test_fetching_is_all_or_nothing(spark):
