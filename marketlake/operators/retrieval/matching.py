@@ -115,6 +115,7 @@ def _scan_tiles(
     grid = tile_counts(searches, _SEARCHES_PER_TILE, "_row").join(
         tile_counts(items, _ITEMS_PER_TILE, "_column"), "_bucket"
     )
+    # One row per bucket, and the buckets are capped.
     grid = F.broadcast(materialize(grid, "grid"))
 
     def tiled(side: DataFrame, row_id: str, own: str, other: str) -> GroupedData:

@@ -126,6 +126,7 @@ class Series:
         aggregate: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
     ) -> Series:
+        """Aggregate within each segment, then `combine` with the total of the earlier ones: one row per segment."""
         so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         rows = self.rows.withColumn(name, aggregate(value).over(so_far))
         if not self.has_cuts:

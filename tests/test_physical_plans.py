@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.operators import keyed
+from marketlake.operators.prices import price_series
+from marketlake.operators.series import MIN_SEGMENT_ROWS, SEGMENT
 from marketlake.plans import changes, news, portfolio, prices, search
 from marketlake.schemas import FEED_RESPONSES, PRICE_SNAPSHOTS
 from marketlake.sources import feed
@@ -65,6 +67,16 @@ def test_a_batchs_time_range_reaches_the_scan_of_the_history(spark, data_dir, pl
     assert "GreaterThanOrEqual(snapshot_time" in plan_of(overlapping)
 
 
+def test_the_search_for_a_segment_is_not_copied_into_later_steps(spark, data_dir, configure, plan_of):
+    configure({MIN_SEGMENT_ROWS: 1})
+    rows = price_series(Lake(spark, data_dir).read(PRICE_SNAPSHOTS).withColumn("ticker", F.lit("HOT"))).rows
+    assert plan_of(rows.where(F.col(SEGMENT) == 3)).count("_cuts#") == plan_of(rows).count("_cuts#") > 0
+
+
+def test_entries_fan_out_where_they_lie(spark, data_dir, plan_of):
+    assert "BuildLeft" not in plan_of(portfolio.watchlist_backtest(spark, data_dir))
+
+
 def test_a_lookup_splits_its_hot_key(spark, configure, plan_of):
     configure(NO_BROADCASTS)
     configure({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000})
