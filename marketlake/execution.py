@@ -17,6 +17,7 @@ from marketlake.sources import files
 
 _FEW_FILES = 64
 _SMALL_FILE = 128 << 20
+MAX_BROADCAST_BYTES = "spark.marketlake.maxBroadcastBytes"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -27,6 +28,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def fits_in_memory(rows: DataFrame) -> bool:
+    """Whether `rows`, measured as JSON, stay within `spark.marketlake.maxBroadcastBytes` (32 MiB)."""
+    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(32 << 20)))
+    (size,) = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return (size or 0) <= limit
+
+
+def lookup_side(rows: DataFrame, label: str) -> DataFrame:
+    """Store one side of a join. It is broadcast if it measures small; if not, Spark can split the join's hot keys."""
+    stored = materialize(rows, label)
+    return F.broadcast(stored) if fits_in_memory(stored) else stored
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share before costly per-row work, if the input is a few files too small to be split."""
     spark = rows.sparkSession

@@ -43,6 +43,15 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ())
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files that Spark has just written to `folder` the extension of their real format."""
+    file_system, parts = _locate(spark, f"{escape_glob(folder)}/part-*{old}")
+    for part in file_system.globStatus(parts) or ():
+        name = part.getPath().toString()
+        if not file_system.rename(part.getPath(), _locate(spark, name.removesuffix(old) + new)[1]):
+            raise OSError(f"could not rename {name}")
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that all executors can reach and that lasts until the application exits.
 
