@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -20,14 +22,32 @@ _SMALL_FILE = 128 << 20
 MAX_BROADCAST_BYTES = "spark.marketlake.maxBroadcastBytes"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute `rows` once, into shared storage, where they outlive the loss of any executor."""
     spark = rows.sparkSession
     path = files.scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def bucketed(rows: DataFrame, key: str, label: str) -> DataFrame:
+    """Like `materialize`, but bucketed, so that joins and groupings on `key` need not shuffle these rows."""
+    spark = rows.sparkSession
+    # Only a catalog can record buckets. The entry is needed just until the table's plan is made; the files stay.
+    name = f"marketlake_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(task_count(spark), key)
+    writer.saveAsTable(name, "parquet", path=files.scratch_path(spark, label), compression="zstd")
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk of finished shuffles now. Spark does so only when it happens to collect its garbage."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def fits_in_memory(rows: DataFrame) -> bool:
     """Whether `rows`, measured as JSON, stay within `spark.marketlake.maxBroadcastBytes` (32 MiB)."""
     limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(32 << 20)))
