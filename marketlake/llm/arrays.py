@@ -63,3 +63,43 @@ def from_binary(rows: pa.Array | pa.ChunkedArray, dtype: type = np.uint8) -> tup
     offsets = np.frombuffer(offsets, np.int64, len(rows) + 1, rows.offset * 8)
     values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
     return values, (offsets - offsets[0]) // values.itemsize
+
+
+def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value per row of unsigned integers, each taking a byte per seven bits."""
+    widths = np.ones(len(values), np.int8)
+    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
+        widths += values >= 1 << bits
+    offsets = bounds_of(widths)
+    data, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
+    while len(values):
+        goes_on = values > 127
+        data[places] = values.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        rest = np.flatnonzero(goes_on)
+        places, values = places[rest] + 1, values[rest] >> 7
+    return to_binary(data, offsets[bounds])
+
+
+def unpack(rows: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = from_binary(rows)
+    ends = np.flatnonzero(data < 128)
+    values, widths = data[ends].astype(np.uint64), np.diff(ends, prepend=-1)
+    longer = np.flatnonzero(widths > 1)
+    for back in range(1, widths.max(initial=0)):
+        values[longer] = values[longer] << 7 | data[ends[longer] - back] & 127
+        longer = longer[widths[longer] > back + 1]
+    return values, np.searchsorted(ends, bounds)
+
+
+def pack_steps(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Like `pack`, but stores the steps between neighbours, which are small in rows that mostly ascend."""
+    steps = np.diff(values, prepend=np.uint64(0))
+    firsts = bounds[:-1][np.diff(bounds) > 0]
+    steps[firsts] = values[firsts]
+    return pack(steps, bounds)
+
+
+def unpack_steps(rows: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    steps, bounds = unpack(rows)
+    totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(steps)])
+    return totals[1:] - np.repeat(totals[bounds[:-1]], np.diff(bounds)), bounds

@@ -9,13 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import classifier, mixing, token_files
+from marketlake.llm.decontamination import benchmark_overlaps
+from marketlake.llm.licenses import with_licenses
+from marketlake.llm.minhash import MinHash
+from marketlake.llm.near_duplicates import near_duplicate_groups
+from marketlake.llm.perplexity import apply_quality_rules
 from marketlake.llm.tables import read_table
+from marketlake.llm.token_counts import read_pieces, with_token_counts
 from marketlake.llm.tokenizing import tokenizer_path
 from marketlake.sources import files
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
+COUNTING_VOCABULARY = "piece_bpe_32k.model"
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and keep those that pass the base rules and their language's perplexity bands."""
+    return apply_quality_rules(read_table(spark, data_dir, "documents"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +38,28 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.with_quality(documents, network).select("doc_id", held_out, "score", "predicted")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 85% of their five-word shingles, and keep the first of each group."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), MinHash(percent=85))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document that holds a passage of the benchmark, once per item that it overlaps."""
+    return benchmark_overlaps(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the license whose wording each document holds, if any."""
+    scanned = with_licenses(read_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "license", "coverage", "license_matches")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every document's tokens, taking the pieces and scores of the counting vocabulary as a unigram model."""
+    pieces = read_pieces(tokenizer_path(COUNTING_VOCABULARY))
+    return with_token_counts(read_table(spark, data_dir, "documents"), pieces).select("doc_id", "n_tokens")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words the training mix takes from every document, and in how many pieces."""
     selection = training_mix(read_table(spark, data_dir, "documents")).selection()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -15,3 +16,8 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+
+
+def row_key(documents: DataFrame) -> Column:
+    """Finds a document again by its id and a hash of its text, so also when the id is null or not unique."""
+    return F.concat_ws(":", documents["doc_id"].cast("string"), F.hex(F.xxhash64(documents["text"])))

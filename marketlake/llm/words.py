@@ -74,7 +74,7 @@ class Words(NamedTuple):
 def split_words(texts: pa.Array, alphabet: bytes = NON_SPACE) -> Words:
     """The runs of bytes of the `alphabet`. A null text has none."""
     # The padding keeps texts apart, ends their last line and lets a whole lane be read at their last word.
-    padding = "\n".rjust(_LANE)
+    padding = "\n" * _LANE
     data, origins = from_binary(pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), padding, ""))
     inside = np.frombuffer(b"\0" + data.tobytes().translate(alphabet), bool)
     starts, ends = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2).T.copy()
