@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import gc
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
@@ -17,9 +18,12 @@ from pyspark.sql import functions as F
 from marketlake.schemas import Table
 from marketlake.sources import files
 
+# Setting: the largest measured side of a join that is broadcast.
+MAX_BROADCAST_BYTES = "spark.marketlake.maxBroadcastBytes"
+
+_DEFAULT_MAX_BROADCAST_BYTES = 32 << 20
 _FEW_FILES = 64
 _SMALL_FILE = 128 << 20
-MAX_BROADCAST_BYTES = "spark.marketlake.maxBroadcastBytes"
 
 
 def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
@@ -48,17 +52,28 @@ def release_shuffles(spark: SparkSession) -> None:
     spark._jvm.System.gc()
 
 
-def fits_in_memory(rows: DataFrame) -> bool:
-    """Whether `rows`, measured as JSON, stay within `spark.marketlake.maxBroadcastBytes` (32 MiB)."""
-    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(32 << 20)))
-    (size,) = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return (size or 0) <= limit
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove a query's shuffle files as soon as it ends, not when it next collects its garbage."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark rows for broadcasting if, measured as JSON, they stay within `MAX_BROADCAST_BYTES`."""
+    limit = int(stored.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES)))
+    (size,) = stored.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(stored) if (size or 0) <= limit else stored
 
 
 def lookup_side(rows: DataFrame, label: str) -> DataFrame:
     """Store one side of a join. It is broadcast if it measures small; if not, Spark can split the join's hot keys."""
-    stored = materialize(rows, label)
-    return F.broadcast(stored) if fits_in_memory(stored) else stored
+    return broadcast_if_small(materialize(rows, label))
 
 
 def spread(rows: DataFrame) -> DataFrame:
