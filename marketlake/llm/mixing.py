@@ -24,6 +24,9 @@ from marketlake.llm.words import WORD, word_count
 Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
 
 _PLAN = "name string, number int, source_size long, target double, quota long, n_buckets long"
+_MIN_BLOCKS = 100
+# Blocks times shards can exceed 64 bits.
+_WIDE = "decimal(20, 0)"
 
 
 def capped_targets(caps: Sequence[int], weights: Sequence[float], total: Fraction) -> list[Fraction]:
@@ -126,11 +129,11 @@ class Mix:
 
     def _blocks_before(self, shard: Column) -> Column:
         """The source's seats in a house of so many shards: its share of the quota, rounded as Sainte-Laguë does."""
-        return _divide(2 * F.col("quota") * shard + self.n_shards - 1, F.lit(2 * self.n_shards))
+        return _divide(2 * F.col("quota").cast(_WIDE) * shard + self.n_shards - 1, F.lit(2 * self.n_shards))
 
     def _shard_of(self, word: Column) -> Column:
         block = _divide(word, F.lit(self.block_words))
-        return _divide((2 * block + 1) * self.n_shards, 2 * F.col("quota"))
+        return _divide((2 * block.cast(_WIDE) + 1) * self.n_shards, 2 * F.col("quota"))
 
 
 def plan_mix(
@@ -139,8 +142,8 @@ def plan_mix(
     *,
     total_share: float = 1.0,
     max_epochs: int = 2,
-    block_words: int = 64,
-    shard_blocks: int = 1 << 20,
+    max_block_words: int = 2048,
+    shard_words: int = 1 << 26,
     seed: int = 0,
     max_sources: int = 200_000,
 ) -> Mix:
@@ -148,8 +151,9 @@ def plan_mix(
 
     `weights` maps sources to weights, an unlisted one getting none, or is a function that is given all sources in
     code point order, null last. No source, and so no document, is taken more than `max_epochs` times; the block that
-    exhausts a source may be short. The apportionment holds one row per source in memory and broadcasts it, so more
-    than `max_sources` raise a ValueError.
+    exhausts a source may be short. Blocks are as large as `max_block_words` allows while every source can still meet
+    its target within about 1%. The apportionment holds one row per source in memory and broadcasts it, so more than
+    `max_sources` raise a ValueError.
 
     A null source is a source of its own. Null and empty texts have size 0 and are never taken. Rows with null or
     repeated ids count like any others, an empty table gives an empty mix, and other columns are ignored.
@@ -165,6 +169,7 @@ def plan_mix(
     shares = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
     caps = [max_epochs * size for size in words]
     targets = capped_targets(caps, shares, Fraction(total_share) * sum(words))
+    block_words = max(1, min([max_block_words, *(target // _MIN_BLOCKS for target in targets if target)]))
     quotas = sainte_lague(targets, round(sum(targets) / block_words), [-(-cap // block_words) for cap in caps])
     plan = {
         "name": names,
@@ -176,7 +181,7 @@ def plan_mix(
         "n_buckets": [math.isqrt(count) for count in counts],
     }
     sources = documents.sparkSession.createDataFrame(pa.table(plan), _PLAN)
-    return Mix(sizes, sources, max(1, -(-sum(quotas) // shard_blocks)), max_epochs, block_words, seed)
+    return Mix(sizes, sources, max(1, math.ceil(sum(targets) / shard_words)), max_epochs, block_words, seed)
 
 
 def _draw(doc_id: Column, text: Column, seed: int) -> Column:
