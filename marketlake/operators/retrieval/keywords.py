@@ -2,27 +2,25 @@
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
-from itertools import groupby
-from typing import NamedTuple
-
-import ahocorasick
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.execution import opaque, spread
 from marketlake.functions.text import or_else, ticker_filter
-from marketlake.operators.retrieval.matching import best_matches
-from marketlake.operators.retrieval.search import DEFAULT_TOP_K
+from marketlake.operators.keyed import top_per_key
+from marketlake.operators.retrieval.matching import may_broadcast
+from marketlake.operators.retrieval.search import CITATION, DEFAULT_TOP_K
 
 # A text match has no degree; every hit reports this score.
 MATCH_SCORE = 0.88
 
 _FIELDS = ("title", "description")
-_WILDCARDS = {"%": ".*", "_": "."}
+_ANY_TICKER = ""
+
+# Each stretch between two `%` is an atomic group that stays where it first fits, so that matching never backtracks
+# however many wildcards a pattern has.
+_WILDCARDS = {"%": ")(?>.*?", "_": "."}
+_BYTES_PER_CHARACTER = 16
 
 
 def keyword_hits(articles: DataFrame, queries: DataFrame, within_ticker: bool = False) -> DataFrame:
@@ -30,78 +28,52 @@ def keyword_hits(articles: DataFrame, queries: DataFrame, within_ticker: bool =
 
     Case is ignored. `%` stands for any run of characters and `_` for one, unless a backslash precedes them.
     """
-    top_k = or_else("top_k", DEFAULT_TOP_K)
-    searches = queries.select(
-        "query_id",
-        top_k.alias("top_k"),
-        top_k.alias("wanted"),
-        (ticker_filter("ticker") if within_ticker else F.lit(None).cast("string")).alias("scope"),
-        F.concat(F.lit("%"), F.lower("query_text"), F.lit("%")).alias("pattern"),
-    )
-    texts = articles.select(
-        "article_id", F.col("ticker").alias("scope"), *(F.lower(field).alias(field) for field in _FIELDS)
-    )
-    return best_matches(texts, searches, PatternScorer, "article_id", details=articles).select(
+    queries = queries.withColumn("top_k", or_else("top_k", DEFAULT_TOP_K)).where("top_k > 0")
+    sizes = F.count("*"), F.sum(F.length("query_text")) * _BYTES_PER_CHARACTER, F.sum("top_k"), F.max("top_k")
+    *load, most_hits = (size or 0 for size in queries.agg(*sizes).first())
+    shared = F.broadcast if may_broadcast(queries.sparkSession, *load) else lambda rows: rows
+
+    scope = or_else(ticker_filter("ticker"), _ANY_TICKER) if within_ticker else F.lit(_ANY_TICKER)
+    scopes = F.array_distinct(F.array(F.lit(_ANY_TICKER), *(["ticker"] if within_ticker else [])))
+    searches = queries.select("query_id", "top_k", opaque(scope).alias("scope"), opaque(_pattern()).alias("pattern"))
+    texts = spread(articles.select("article_id", "ticker", *_FIELDS))
+    texts = texts.withColumn("text", opaque(F.struct(*(F.lower(field).alias(field) for field in _FIELDS))))
+    texts = texts.select("article_id", "text", F.explode(scopes).alias("scope"))
+
+    matches = texts.join(shared(searches), "scope").where(_fits("text.title") | _fits("text.description"))
+    matches = matches.select("query_id", "top_k", "article_id")
+    hits = top_per_key(matches, ["query_id"], ["article_id"], most_hits, "hit_rank").where("hit_rank <= top_k")
+    score = F.lit(MATCH_SCORE)
+    return articles.join(shared(hits), "article_id").select(
         "query_id",
         "hit_rank",
         "article_id",
         "ticker",
         "title",
         F.col("description").alias("chunk_text"),
-        F.col("score").alias("similarity_score"),
-        F.col("score").alias("reranked_score"),
-        "article_url",
-        "publisher",
-        "published_utc",
-        "sentiment",
+        score.alias("similarity_score"),
+        score.alias("reranked_score"),
+        *CITATION[1:],
     )
 
 
-class Pattern(NamedTuple):
-    """A LIKE pattern's longest stretch of `literal` text and, unless holding that is enough, a `regex` to test."""
+def _pattern() -> Column:
+    """A query's longest stretch of `literal` text and, unless holding that is enough, a `regex` to test."""
+    like = F.concat(F.lit("%"), F.lower("query_text"), F.lit("%"))
+    tokens = F.regexp_extract_all(like, F.lit(r"(?s)\\?."), 0)
+    stretches = F.regexp_extract_all(like, F.lit(r"(?s)(?:\\.|[^%_\\])++"), 0)
+    longest = F.get(F.array_sort(stretches, lambda one, other: F.length(other) - F.length(one)), 0)
 
-    literal: str
-    regex: str | None
+    def translate(token: Column) -> Column:
+        wildcards = (F.when(token == wildcard, regex) for wildcard, regex in _WILDCARDS.items())
+        return F.coalesce(*wildcards, F.format_string(r"\x{%x}", F.ascii(F.right(token, F.lit(1)))))
 
-    @classmethod
-    def of(cls, like: str) -> Pattern:
-        tokens = re.findall(r"\\?.", like, flags=re.DOTALL)
-        runs = groupby(tokens, key=lambda token: token in _WILDCARDS)
-        literals = ["".join(token[-1] for token in run) for is_wild, run in runs if not is_wild]
-        is_plain = len(literals) <= 1 and "_" not in tokens and tokens[0] == tokens[-1] == "%"
-        regex = "".join(_WILDCARDS.get(token, rf"\x{{{ord(token[-1]):x}}}") for token in tokens)
-        return cls(max(literals, key=len, default=""), None if is_plain else rf"(?s)\A{regex}\z")
+    regex = F.concat(F.lit(r"(?s)\A(?>"), F.array_join(F.transform(tokens, translate), ""), F.lit(r"\z)"))
+    is_plain = (F.size(stretches) <= 1) & ~F.array_contains(tokens, "_") & (F.element_at(tokens, -1) == "%")
+    literal = F.regexp_replace(or_else(longest, ""), r"(?s)\\(.)", "$1")
+    return F.struct(literal.alias("literal"), F.when(~is_plain, regex).alias("regex"))
 
 
-class PatternScorer:
-    """One Aho-Corasick pass finds the texts that hold each pattern's literal, and only those are tested in full.
-
-    Arrow tests them with RE2, whose time is linear however many wildcards a pattern has.
-    """
-
-    def __init__(self, searches: pa.Table) -> None:
-        self.patterns = [Pattern.of(like) for like in searches["pattern"].to_pylist()]
-        self.literals = ahocorasick.Automaton()
-        for pattern in self.patterns:
-            self.literals.add_word(pattern.literal, pattern.literal)
-        self.literals.make_automaton()
-
-    def prepare(self, items: pa.RecordBatch) -> tuple[pa.RecordBatch, dict[str, set[int]]]:
-        holders = defaultdict(set, {"": set(range(items.num_rows))})
-        for field in _FIELDS if len(self.literals) else ():
-            for row, text in enumerate(items[field].to_numpy(zero_copy_only=False)):
-                for _, literal in self.literals.iter(text or ""):
-                    holders[literal].add(row)
-        return items.select(_FIELDS), holders
-
-    def scores(self, searches: np.ndarray, prepared: tuple[pa.RecordBatch, dict[str, set[int]]]) -> np.ndarray:
-        texts, holders = prepared
-        scores = np.full((len(searches), texts.num_rows), -np.inf)
-        for line, search in zip(scores, searches):
-            literal, regex = self.patterns[search]
-            rows = np.fromiter(holders[literal], dtype=np.int64)
-            if regex:
-                fits = pc.or_kleene(*(pc.match_substring_regex(text, regex) for text in texts.take(rows).columns))
-                rows = rows[fits.fill_null(False).to_numpy(zero_copy_only=False)]
-            line[rows] = MATCH_SCORE
-        return scores
+def _fits(text: str) -> Column:
+    regex = F.col("pattern.regex")
+    return F.when(F.contains(text, "pattern.literal"), regex.isNull() | F.rlike(text, regex))

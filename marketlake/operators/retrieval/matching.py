@@ -15,7 +15,7 @@ from typing import Any, Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -30,6 +30,8 @@ TIE_PLACES = 9
 _DEFAULT_MAX_BROADCAST_SEARCHES = 20_000
 _MAX_BROADCAST_BYTES = 64 << 20
 _MAX_BROADCAST_MATCHES = 300_000
+# A longer list of scopes would slow planning and let the scan skip little.
+_MAX_FILTERED_SCOPES = 2_000
 
 _SEARCHES_PER_BUCKET = 512
 _MAX_BUCKETS = 100_000
@@ -78,8 +80,9 @@ def best_matches(
     if block is None:
         leaders = _scan_tiles(items, item_id, materialize(searches, "searches"), scan_for, schema)
     else:
-        if not block["scope"].null_count:
-            items = items.where(F.col("scope").isin(pc.unique(block["scope"]).to_pylist()))
+        scopes = pc.unique(block["scope"])
+        if not scopes.null_count and len(scopes) <= _MAX_FILTERED_SCOPES:
+            items = items.where(F.col("scope").isin(scopes.to_pylist()))
         shared = spark.sparkContext.broadcast(block)
         leaders = items.mapInArrow(lambda batches: scan_for(shared.value).run(batches), schema)
 
@@ -91,13 +94,21 @@ def best_matches(
     return (matches if block is None else F.broadcast(matches)).join(details, details.columns[0])
 
 
+def may_broadcast(spark: SparkSession, searches: int, search_bytes: int, matches: int) -> bool:
+    """Whether so many searches of this total size, and the matches they can have, are few enough to broadcast."""
+    are_few = searches <= _max_searches(spark) and matches <= _MAX_BROADCAST_MATCHES
+    return are_few and search_bytes <= _MAX_BROADCAST_BYTES
+
+
+def _max_searches(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_BROADCAST_SEARCHES, str(_DEFAULT_MAX_BROADCAST_SEARCHES)))
+
+
 def _broadcastable(searches: DataFrame) -> pa.Table | None:
-    """The searches, if both they and the matches they can have are few enough to broadcast."""
-    limit = int(searches.sparkSession.conf.get(MAX_BROADCAST_SEARCHES, str(_DEFAULT_MAX_BROADCAST_SEARCHES)))
-    block = fetch_if_small(searches, limit)
-    if block is None or block.nbytes > _MAX_BROADCAST_BYTES:
-        return None
-    return block if block["wanted"].to_numpy().sum() <= _MAX_BROADCAST_MATCHES else None
+    spark = searches.sparkSession
+    block = fetch_if_small(searches, _max_searches(spark))
+    is_small = block is not None and may_broadcast(spark, len(block), block.nbytes, block["wanted"].to_numpy().sum())
+    return block if is_small else None
 
 
 def _scan_tiles(
@@ -185,7 +196,7 @@ class _Scan:
 def _leaders(scores: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row and column of each row's `wanted` best finite scores. Of tied columns, the leftmost win."""
     places = np.maximum(scores.shape[1] - wanted, 0)
-    cutoffs = np.take_along_axis(np.sort(scores, axis=1), places[:, None], axis=1)
+    cutoffs = np.take_along_axis(np.partition(scores, np.unique(places), axis=1), places[:, None], axis=1)
     above, tied = scores > cutoffs, (scores == cutoffs) & np.isfinite(cutoffs)
     room = wanted - np.count_nonzero(above, axis=1)
     crowded = np.count_nonzero(tied, axis=1) > room

@@ -10,13 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.execution import fetch_if_small, materialize
+from marketlake.execution import fetch_if_small
 from marketlake.functions.numbers import fixed
 from marketlake.functions.text import joined_in_order, listed_in_order, or_else, render, ticker_filter
 from marketlake.functions.vectors import has_direction, to_matrix, unit_rows
 from marketlake.operators import audit
-from marketlake.operators.retrieval.chunks import in_space_of
-from marketlake.operators.retrieval.encoders import Encoder, encoded
 from marketlake.operators.retrieval.matching import TIE_PLACES, best_matches
 
 DEFAULT_TOP_K = 5
@@ -29,6 +27,7 @@ MIN_CANDIDATES = 15
 # What is left of the score of an article's second and later chunks.
 REPEAT_FACTOR = 0.925
 
+CHUNK = ("article_id", "ticker", "chunk_index", "chunk_text")
 CITATION = ("title", "article_url", "publisher", "published_utc", "sentiment")
 
 NO_HITS = "No news articles found matching query '{query_text}'."
@@ -39,7 +38,6 @@ HIT_LINES = (
     "  Snippet: {snippet}..."
 )
 
-_CHUNK = ("article_id", "ticker", "chunk_index", "chunk_text")
 _SNIPPET_LENGTH = 200
 _MAX_BROADCAST_ORPHANS = 200_000
 
@@ -57,6 +55,18 @@ class CosineScorer:
         return self.directions[searches] @ prepared.T
 
 
+def as_searches(queries: DataFrame, within_ticker: bool = True) -> DataFrame:
+    """The queries that have a direction, with their `scope` and the number of candidates `wanted`."""
+    top_k = or_else("top_k", DEFAULT_TOP_K)
+    return queries.where(has_direction("embedding")).select(
+        "query_id",
+        top_k.alias("top_k"),
+        F.greatest(top_k.cast("bigint") * CANDIDATES_PER_HIT, F.lit(MIN_CANDIDATES)).alias("wanted"),
+        (ticker_filter("ticker") if within_ticker else F.lit(None).cast("string")).alias("scope"),
+        "embedding",
+    )
+
+
 def candidates(
     index: DataFrame,
     queries: DataFrame,
@@ -65,17 +75,9 @@ def candidates(
     details: DataFrame | None = None,
 ) -> DataFrame:
     """Each query's nearest chunks, ranked by `hit_rank`. Queries and chunks without a direction take no part."""
-    top_k = or_else("top_k", DEFAULT_TOP_K)
-    searches = queries.where(has_direction("embedding")).select(
-        "query_id",
-        top_k.alias("top_k"),
-        F.greatest(top_k.cast("bigint") * CANDIDATES_PER_HIT, F.lit(MIN_CANDIDATES)).alias("wanted"),
-        (ticker_filter("ticker") if within_ticker else F.lit(None).cast("string")).alias("scope"),
-        "embedding",
-    )
     columns = dict.fromkeys(["embedding_id", "embedding", *carry])
     chunks = index.where(has_direction("embedding")).select(*columns, F.col("ticker").alias("scope"))
-    matches = best_matches(chunks, searches, CosineScorer, "embedding_id", carry, details)
+    matches = best_matches(chunks, as_searches(queries, within_ticker), CosineScorer, "embedding_id", carry, details)
     return matches.withColumnRenamed("score", "similarity_score")
 
 
@@ -104,27 +106,19 @@ def semantic_hits(index: DataFrame, articles: DataFrame, queries: DataFrame, top
     if top_k is not None:
         queries = queries.withColumn("top_k", F.lit(top_k))
     citations = articles.select("article_id", *CITATION)
-    cited = candidates(_without_orphans(index, articles), queries, carry=_CHUNK, details=citations)
+    cited = candidates(without_orphans(index, articles), queries, carry=CHUNK, details=citations)
     return rerank(cited.repartition("query_id")).select(
-        "query_id", "hit_rank", "embedding_id", *_CHUNK, "similarity_score", "reranked_score", *CITATION
+        "query_id", "hit_rank", "embedding_id", *CHUNK, "similarity_score", "reranked_score", *CITATION
     )
 
 
-def text_hits(
-    index: DataFrame, articles: DataFrame, queries: DataFrame, encoder: Encoder, top_k: int | None = None
-) -> DataFrame:
-    """`semantic_hits` for queries that have only a `query_text`."""
-    with_vectors = materialize(queries.withColumn("embedding", encoded("query_text", encoder)), "queries")
-    return semantic_hits(in_space_of(index, encoder), articles, with_vectors, top_k)
-
-
 def searchable_tickers(index: DataFrame, articles: DataFrame) -> DataFrame:
     """The tickers for which a search can have hits."""
     chunks = index.where(has_direction("embedding")).select("article_id", "ticker")
     return chunks.join(articles, "article_id", "left_semi").select("ticker").distinct()
 
 
-def _without_orphans(index: DataFrame, articles: DataFrame) -> DataFrame:
+def without_orphans(index: DataFrame, articles: DataFrame) -> DataFrame:
     """The chunks whose article exists. Missing articles are normally few, and then only ids are shuffled."""
     missing = index.select("article_id").join(articles, "article_id", "left_anti")
     few = fetch_if_small(missing, _MAX_BROADCAST_ORPHANS)

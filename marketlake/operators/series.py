@@ -31,6 +31,8 @@ _SAMPLES_PER_SEGMENT = 64
 
 # Bounds all that is collected or broadcast here, which is one short row per segment.
 _MAX_CUTS = 400_000
+# A longer list of keys would slow planning and let a scan skip little.
+_MAX_FILTERED_KEYS = 200
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,8 @@ class Series:
     key: tuple[str, ...]
     order: tuple[str, ...]
     reach: int | None
+    # Holds for all rows of cut series, and can be pushed into a scan.
+    may_be_cut: Column | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], reach: int = 1) -> Series:
@@ -53,7 +57,8 @@ class Series:
         found = _find_cuts(rows, key, order, reach)
         if found is None:
             return cls.uncut(rows, key, order)
-        return cls(_assign_segments(rows, key, order, *found), tuple(key), tuple(order), reach)
+        cuts, most_cuts, may_be_cut = found
+        return cls(_assign_segments(rows, key, order, cuts, most_cuts), tuple(key), tuple(order), reach, may_be_cut)
 
     @classmethod
     def uncut(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Series:
@@ -75,7 +80,7 @@ class Series:
     @property
     def cut_rows(self) -> DataFrame:
         """The rows of the series that were cut."""
-        return self.rows.where(_IS_CUT)
+        return self.rows.where(_IS_CUT).where(self.may_be_cut if self.has_cuts else F.lit(False))
 
     def with_rows(self, rows: DataFrame) -> Series:
         """The same series and cuts, over `rows` that were derived from these one for one. New columns come last."""
@@ -150,8 +155,8 @@ class Series:
 
 def _find_cuts(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], stride: int
-) -> tuple[DataFrame, int] | None:
-    """The sorted `_cuts` of each long series and the most that one has, or None if no series is long.
+) -> tuple[DataFrame, int, Column] | None:
+    """The sorted `_cuts` of each long series, the most that one has and a filter on their keys; None without any.
 
     Every `stride`-th row of a sample ends a segment, so each segment but the last has at least `stride` rows.
     The sample only balances the work; results are the same wherever the cuts fall. The cuts are fetched once, so
@@ -180,7 +185,11 @@ def _find_cuts(
         raise RuntimeError("the rows to cut grew between counting and sampling them")
     if not fetched.num_rows:
         return None
-    return spark.createDataFrame(fetched, cuts.schema).drop("_count"), max(fetched["_count"].to_pylist())
+    may_be_cut = F.lit(True)
+    for name, kind in rows.select(*key).dtypes:
+        if kind == "string" and fetched.num_rows <= _MAX_FILTERED_KEYS:
+            may_be_cut &= F.col(name).isin(fetched[name].unique().to_pylist())
+    return spark.createDataFrame(fetched, cuts.schema).drop("_count"), max(fetched["_count"].to_pylist()), may_be_cut
 
 
 def _assign_segments(

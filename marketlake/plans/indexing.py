@@ -17,8 +17,9 @@ from marketlake.functions.vectors import has_direction, normalized
 from marketlake.operators.retrieval import chunks, learning, search
 from marketlake.operators.retrieval.encoders import Encoder, HashEncoder, configured_encoder, encoded
 from marketlake.plans.maintenance import news_upsert
-from marketlake.schemas import NEWS_ARTICLES, NEWS_EMBEDDINGS, SEARCH_QUERIES
+from marketlake.schemas import NEWS_ARTICLES, NEWS_EMBEDDINGS
 from marketlake.sources.lake import Lake
+from marketlake.sources.search_index import SearchSpace
 
 MAP_PROJECTION = "map_projection"
 
@@ -127,7 +128,7 @@ def chunk_citations(spark: SparkSession, data_dir: str, lake_dir: str | None = N
 def chunk_clusters(spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, clusters: int = 16) -> DataFrame:
     """Group the chunks into topics, store the centres in `cluster_centres` and return each chunk's cluster."""
     lake = Lake(spark, data_dir, lake_dir)
-    vectors = lake.read(NEWS_EMBEDDINGS).where(has_direction("embedding"))
+    vectors = SearchSpace.of_saved_searches(lake).chunks().where(has_direction("embedding"))
     clustering = learning.fit_clusters(vectors, clusters)
     lake.replace("cluster_centres", learning.centres_table(spark, clustering))
     assigned = vectors.withColumn("cluster", learning.membership(spark, "embedding", clustering))
@@ -137,18 +138,20 @@ def chunk_clusters(spark: SparkSession, data_dir: str, lake_dir: str | None = No
 def embedding_map(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Place every chunk on the first two principal axes, which `map_projection` keeps for placing later searches."""
     lake = Lake(spark, data_dir, lake_dir)
-    vectors = lake.read(NEWS_EMBEDDINGS).where(has_direction("embedding"))
+    space = SearchSpace.of_saved_searches(lake)
+    vectors = space.chunks().where(has_direction("embedding"))
     projection = learning.fit_projection(vectors)
-    lake.replace(MAP_PROJECTION, learning.projection_table(spark, projection))
+    lake.replace(MAP_PROJECTION, learning.projection_table(spark, projection).withColumn("space", F.lit(space.name)))
     placed = vectors.withColumn("point", learning.coordinates("embedding", projection))
     return placed.select("embedding_id", "ticker", "point.*")
 
 
 def search_map_points(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Place every saved search on the chunks' map, which is learned first if the lake has none."""
+    """Place every saved search on the chunks' map, which is learned first if the lake has none for their encoder."""
     lake = Lake(spark, data_dir, lake_dir)
-    if not lake.holds(MAP_PROJECTION):
+    space = SearchSpace.of_saved_searches(lake)
+    if not lake.holds(MAP_PROJECTION) or lake.read(MAP_PROJECTION).first()["space"] != space.name:
         embedding_map(spark, data_dir, lake.root)
     point = learning.coordinates("embedding", learning.stored_projection(lake.read(MAP_PROJECTION)))
-    searches = lake.read(SEARCH_QUERIES).where(has_direction("embedding"))
+    searches = space.saved_searches().where(has_direction("embedding"))
     return searches.withColumn("point", point).select("query_id", "query_text", "point.*")

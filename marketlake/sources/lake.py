@@ -3,22 +3,25 @@
 Input tables are read-only Parquet exports at `<data_dir>/<table>.parquet`. Every write goes to a new,
 numbered folder under `<lake_dir>/<table>/` and counts once Spark has left its `_SUCCESS` marker there:
 
-    companies/write=00000000-replace-5f1c09aa.parquet
-    companies/write=00000001-append-b27e4410.parquet
+    companies/write=00000000/attempt=replace-5f1c09aa.parquet
+    companies/write=00000001/attempt=append-b27e4410.parquet
 
-A table is its newest `replace` folder plus the `append` folders after it, or its export as long as it has not
-been written. So a job can read the table that it replaces, a failed write is never seen, and nothing is
-overwritten or deleted. One job at a time may write a given table. The export of a landed table keeps
-growing, so it is never copied and is always read along with what was appended.
+A table is its newest `replace` folder, or its export if it has none, plus the `append` folders after it. So a job
+can read the table that it replaces, a failed write is never seen, an append copies nothing, and nothing is
+overwritten or deleted. One job at a time may write a given table. The export of a landed table keeps growing, so
+it is always read.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.execution import literal_table, materialize
 from marketlake.operators.keyed import within_range_of
@@ -51,19 +54,33 @@ class Lake:
         return f"{self.data_dir}/{table.name}.parquet"
 
     def versions(self, table: Table | str) -> list[Version]:
-        """The folders that make up the table now, oldest first; none if it was never written."""
-        home = self._home(table)
+        """The folders that make up the table now, oldest first; none if it was never written.
+
+        Numbers have no gaps, so the newest is found by bisection and the table's history is never listed.
+        """
+
+        def is_unused(number: int) -> bool:
+            return not files.exists(self.spark, self._numbered(table, number))
+
+        bound = 1
+        while not is_unused(bound - 1):
+            bound *= 2
         current: list[Version] = []
-        for folder in files.finished_folders(self.spark, home):
-            number, mode, rest = folder.removeprefix("write=").split("-", 2)
-            if mode == "replace":
-                current.clear()
-            current.append(Version(int(number), mode, rest.partition(".")[2], f"{home}/{folder}"))
+        for number in reversed(range(bisect_left(range(bound - 1), True, bound // 2, key=is_unused))):
+            folder = self._numbered(table, number)
+            for attempt in files.finished_folders(self.spark, folder):
+                mode, rest = attempt.removeprefix("attempt=").split("-", 1)
+                current.insert(0, Version(number, mode, rest.partition(".")[2], f"{folder}/{attempt}"))
+                if mode == "replace":
+                    return current
         return current
 
+    def is_exported(self, table: Table | str) -> bool:
+        return isinstance(table, Table) and files.exists(self.spark, self.export_path(table))
+
     def holds(self, table: Table | str) -> bool:
         """Whether `read` would find the table, written or exported."""
-        return bool(self.versions(table)) or self._is_exported(table)
+        return bool(self.versions(table)) or self.is_exported(table)
 
     def read(self, table: Table | str) -> DataFrame:
         """The current rows. A declared table has exactly its declared columns, whatever its files add."""
@@ -74,11 +91,19 @@ class Lake:
                 raise FileNotFoundError(f"table {table} has not been written to {self.root}")
             return self.spark.read.load(paths, versions[0].file_format)
         if not versions:
-            return self._read_export(table)
+            return self.read_export(table)
         # Being named like partitions themselves, any number of partitioned folders can be read in one scan.
         root = {"basePath": self._home(table)} if table.partition_by else {}
         written = self.spark.read.load(paths, versions[0].file_format, table.ddl, **root).select(*table.columns)
-        return self._read_export(table).union(written) if table.is_landed and self._is_exported(table) else written
+        return self.read_export(table).union(written) if self._includes_export(table, versions) else written
+
+    def read_export(self, table: Table) -> DataFrame:
+        """The rows that the input folder holds, whatever has been written since."""
+        return self.spark.read.schema(table.ddl).parquet(self.export_path(table))
+
+    def read_version(self, version: Version) -> DataFrame:
+        """The rows of one write."""
+        return self.spark.read.load(version.path, version.file_format)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table) if self.holds(table) else literal_table(self.spark, table)
@@ -89,7 +114,6 @@ class Lake:
 
     def append(self, table: Table | str, rows: DataFrame) -> DataFrame:
         """Add `rows` without rewriting the table, and return them as read back."""
-        self.adopt(table)
         versions = self.versions(table)
         return self._write(table, rows, "append", versions[0].file_format if versions else self.file_format)
 
@@ -110,10 +134,21 @@ class Lake:
         return self.append(table, rows.join(stored, list(key or table.key), "left_anti").select(*rows.columns))
 
     def adopt(self, table: Table | str) -> None:
-        """Copy an exported table into the lake, unless it is there already or is still being delivered."""
-        if not self.versions(table) and self._is_exported(table) and not table.is_landed:
+        """Copy an exported table into the lake, to have it in its declared partitions, unless that was done."""
+        if self._includes_export(table, self.versions(table)) and not table.is_landed:
             self.replace(table, self.read(table))
 
+    def derived_name(self, name: str, sources: Iterable[Table], *settings: object) -> str:
+        """A name for a table that is computed from `sources` with `settings`. It changes whenever any of them does."""
+        state = list(settings)
+        for table in sources:
+            versions = self.versions(table)
+            state += [version.path.rpartition("/")[2] for version in versions]
+            if self._includes_export(table, versions):
+                file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+                state += self.read_export(table).select(file.alias("file")).distinct().agg(F.bit_xor("file")).first()
+        return f"{name}/{hashlib.sha256(repr(state).encode()).hexdigest()[:16]}"
+
     def create_missing(self, tables: Iterable[Table]) -> None:
         """Create the tables that are neither written nor exported, empty."""
         for table in tables:
@@ -130,18 +165,18 @@ class Lake:
 
     def _write(self, table: Table | str, rows: DataFrame, mode: str, file_format: str) -> DataFrame:
         # The random part keeps a write clear of whatever a failed one with the same number left behind.
-        folder = f"write={self.next_number(table):08d}-{mode}-{uuid.uuid4().hex[:8]}.{file_format}"
-        path = f"{self._home(table)}/{folder}"
+        attempt = f"attempt={mode}-{uuid.uuid4().hex[:8]}.{file_format}"
+        path = f"{self._numbered(table, self.next_number(table))}/{attempt}"
         partition_by = table.partition_by if isinstance(table, Table) else ()
         writer = rows.write.format(file_format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(path, partitionBy=list(partition_by) or None)
         return self.spark.read.format(file_format).schema(rows.schema).load(path).select(*rows.columns)
 
-    def _read_export(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(self.export_path(table))
+    def _numbered(self, table: Table | str, number: int) -> str:
+        return f"{self._home(table)}/write={number:08d}"
+
+    def _includes_export(self, table: Table | str, versions: Sequence[Version]) -> bool:
+        return self.is_exported(table) and (table.is_landed or not versions or versions[0].mode == "append")
 
     def _home(self, table: Table | str) -> str:
         return f"{self.root}/{table.name if isinstance(table, Table) else table}"
-
-    def _is_exported(self, table: Table | str) -> bool:
-        return isinstance(table, Table) and files.exists(self.spark, self.export_path(table))

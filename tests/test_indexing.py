@@ -12,6 +12,7 @@ from marketlake.operators.retrieval.chunks import text_chunks
 from marketlake.operators.retrieval.encoders import MODEL_DIR, HashEncoder, OnnxEncoder, WordEncoder
 from marketlake.plans import indexing, indexing_sql
 from marketlake.schemas import FEED_RESPONSES, NEWS_ARTICLES, NEWS_EMBEDDINGS, VECTOR_LENGTH
+from marketlake.sources.lake import Lake
 from tests.support import answer, assert_same_rows, keyed, pick, records, run_sql
 from tests.tiny_model import write_tiny_model
 
@@ -82,7 +83,7 @@ def test_the_index_holds_every_chunk_with_its_own_vector(spark, data_dir, tmp_pa
     assert_same_rows(without(rows, "embedding", "model_name"), run_sql(data_dir, indexing_sql.ARTICLE_CHUNKS))
     for row in rows[::50]:
         np.testing.assert_allclose(row["embedding"], polar_draws(row["chunk_text"])[1], rtol=1e-6)
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/news_chunks/*"), without(rows, "embedding"))
+    assert_same_rows(Lake(spark, data_dir, str(tmp_path)).read("news_chunks"), without(rows, "embedding"))
 
 
 def test_merging_keeps_stale_chunks_and_a_second_run_encodes_nothing(spark, data_dir, tmp_path):

@@ -21,12 +21,12 @@ def test_a_table_is_its_export_until_it_is_written(workspace):
     assert Lake(workspace.spark, workspace.data_dir).read(COMPANIES).count() == 2
 
 
-def test_appending_keeps_the_export_and_rewrites_nothing(workspace, spark):
+def test_appending_keeps_the_export_and_copies_nothing(workspace, spark):
     workspace.add(COMPANIES, [{"ticker": "A"}])
     for tickers in ("AB", "BC"):
         workspace.lake.append_new(COMPANIES, frame(spark, COMPANIES, [{"ticker": ticker} for ticker in tickers]))
     assert pick(workspace.read(COMPANIES), "ticker") == ["A", "B", "C"]
-    assert [spark.read.parquet(version.path).count() for version in workspace.lake.versions(COMPANIES)] == [1, 1, 1]
+    assert [spark.read.parquet(version.path).count() for version in workspace.lake.versions(COMPANIES)] == [1, 1]
 
 
 def test_deliveries_to_a_landed_table_count_after_an_append_too(workspace, spark):
@@ -53,6 +53,13 @@ def test_a_failed_write_leaves_the_table_as_it_was(workspace, spark):
     assert pick(workspace.read("t"), "id") == [0, 1, 2]
 
 
+def test_every_number_of_writes_is_found(workspace, spark):
+    for number in range(10):
+        assert workspace.lake.next_number("t") == number
+        (workspace.lake.replace if number == 6 else workspace.lake.append)("t", spark.range(number, number + 1))
+    assert pick(workspace.read("t"), "id") == [6, 7, 8, 9]
+
+
 def test_a_missing_table_is_an_error_unless_it_is_created(workspace):
     with pytest.raises(AnalysisException):
         workspace.lake.read(USERS)

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import keyed
 from marketlake.operators.prices import price_series
+from marketlake.operators.retrieval import chunks
+from marketlake.operators.retrieval.encoders import WordEncoder
 from marketlake.operators.series import MIN_SEGMENT_ROWS, SEGMENT
 from marketlake.plans import changes, news, portfolio, prices, search
-from marketlake.schemas import FEED_RESPONSES, PRICE_SNAPSHOTS
+from marketlake.schemas import FEED_RESPONSES, NEWS_ARTICLES, NEWS_EMBEDDINGS, PRICE_SNAPSHOTS
 from marketlake.sources import feed
 from marketlake.sources.lake import Lake
+from tests.support import START
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -34,6 +37,24 @@ def test_no_pairs_are_enumerated_and_no_python_runs_row_by_row(spark, data_dir,
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(job(spark, data_dir)))
 
 
+def test_a_keyword_search_runs_no_python(spark, data_dir, plan_of):
+    assert not re.search("Python|Arrow", plan_of(search.keyword_search(spark, data_dir)))
+
+
+def test_updating_the_index_shuffles_no_stored_vector(spark, data_dir, configure, plan_of):
+    configure(NO_BROADCASTS)
+    index, articles = map(Lake(spark, data_dir).read, (NEWS_EMBEDDINGS, NEWS_ARTICLES))
+    for update in (chunks.merge_into_index, chunks.refresh_index):
+        updated = update(index, chunks.article_chunks(articles), WordEncoder(), START)
+        assert "hashpartitioning" not in plan_of(updated)
+
+
+def test_the_extra_scans_of_cut_series_are_filtered_by_their_keys(workspace, configure, plan_of):
+    configure({MIN_SEGMENT_ROWS: 1})
+    workspace.add(PRICE_SNAPSHOTS, [{"ticker": "HOT"}] * 500 + [{"ticker": "COLD"}])
+    assert "EqualTo(ticker,HOT)" in plan_of(price_series(workspace.lake.read(PRICE_SNAPSHOTS)).cut_rows)
+
+
 def test_several_indicators_share_one_shuffle_and_one_sort(spark, data_dir, plan_of):
     plan = plan_of(prices.indicator_flags(spark, data_dir))
     assert (plan.count("Exchange"), plan.count("Sort ")) == (1, 1)
