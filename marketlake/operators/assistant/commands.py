@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from marketlake.execution import union_all
+from marketlake.execution import materialize, union_all
 from marketlake.functions.text import choose, or_else, render
 from marketlake.operators import audit, research, watchlists
 from marketlake.operators.assistant.prompts import ADD, NOTE, OVERVIEW, REMOVE, REPORT, SEARCH, SHOW
@@ -16,6 +16,7 @@ from marketlake.operators.companies import stubs
 from marketlake.operators.keyed import lookup
 from marketlake.operators.retrieval import search
 from marketlake.operators.series import Series
+from marketlake.operators.user_requests import REQUEST_ORDER
 from marketlake.operators.watchlists import ENTRY
 
 # The tools that each route calls, in order.
@@ -34,6 +35,9 @@ ENTRY_REMARK = "Added by the assistant"
 NOTE_FIELDS = {"title": "Assistant note on {ticker}", "content": "{prompt}", "tags": "Assistant,AI,Research"}
 REPORT_SUMMARY = "{recommendation} on {ticker}, as asked for in: {prompt}"
 
+# A watchlist as one batch of prompts meets it.
+LIST = ("batch", "watchlist_id")
+
 # The order of events: stored entries first, then the prompts by time and id.
 TURN = ("_turn_time", "_turn_id")
 _BEFORE_ALL = -(2**63)
@@ -52,23 +56,34 @@ def entry_commands(routed: DataFrame) -> DataFrame:
     )
 
 
-def apply_to_entries(entries: DataFrame, routed: DataFrame) -> DataFrame:
-    """The entries after all adds and removes. Those that an add wrote are flagged `touched`."""
-    replayed = watchlists.replay(entries, entry_commands(routed))
-    return replayed.withColumn("touched", F.col("last_request_id").isNotNull()).drop("last_request_id")
+def with_touched(entries: DataFrame, routed: DataFrame) -> DataFrame:
+    """Flag the entries that hold what an add among these prompts wrote."""
+    added = routed.where(F.col("route") == ADD).select(*ENTRY, F.lit(ENTRY_REMARK).alias("remark")).distinct()
+    touched = or_else(F.col("notes") == F.col("remark"), False)
+    return entries.join(added, ENTRY, "left").select(*entries.columns, touched.alias("touched"))
+
+
+def with_known_companies(routed: DataFrame, companies: DataFrame) -> DataFrame:
+    """Tell of each note and report prompt whether its ticker `is_listed`: a company, or added by an earlier prompt."""
+    step, saves = F.struct(*REQUEST_ORDER), F.col("route").isin(NOTE, REPORT)
+    # A company has no request time, which sorts it before every prompt.
+    mentions = union_all([routed.where(F.col("route") == ADD), companies.select("ticker")])
+    saving = lookup(routed.where(saves), mentions.groupBy("ticker").agg(F.min(step).alias("since")), "ticker")
+    saving = saving.withColumn("is_listed", or_else(F.col("since") < step, False)).drop("since")
+    return union_all([routed.where(~saves), saving])
 
 
-def notes(routed: DataFrame, companies: DataFrame) -> DataFrame:
+def notes(routed: DataFrame) -> DataFrame:
     """A note for each note prompt on a known company."""
-    asked = _on_known_companies(routed, NOTE, companies)
+    asked = routed.where((F.col("route") == NOTE) & F.col("is_listed"))
     return research.notes_from(asked.withColumns({name: render(text) for name, text in NOTE_FIELDS.items()}))
 
 
-def reports(routed: DataFrame, companies: DataFrame) -> DataFrame:
+def reports(routed: DataFrame) -> DataFrame:
     """A report for each report prompt on a known company. Its cases are left for an analyst to write."""
     unwritten = F.lit(None).cast("string")
     texts = {"summary": render(REPORT_SUMMARY), "bull_case": unwritten, "bear_case": unwritten}
-    return research.reports_from(_on_known_companies(routed, REPORT, companies).withColumns(texts))
+    return research.reports_from(routed.where((F.col("route") == REPORT) & F.col("is_listed")).withColumns(texts))
 
 
 def company_stubs(routed: DataFrame, now: datetime) -> DataFrame:
@@ -76,24 +91,14 @@ def company_stubs(routed: DataFrame, now: datetime) -> DataFrame:
     return stubs(routed.where(F.col("route") == ADD), now)
 
 
-def unsaved_statuses(routed: DataFrame, companies: DataFrame) -> DataFrame:
-    """The `status` of the note and report prompts that save nothing because their company is unknown."""
-    unknown = routed.where(F.col("route").isin(NOTE, REPORT)).join(companies, "ticker", "left_anti")
-    return unknown.select("request_id", F.lit(audit.NOT_FOUND).alias("status"))
-
-
-def _on_known_companies(routed: DataFrame, route: str, companies: DataFrame) -> DataFrame:
-    return routed.where(F.col("route") == route).join(companies, "ticker", "left_semi")
-
-
 def with_turn(events: DataFrame) -> DataFrame:
     """Add the `TURN` columns. Rows without a request are stored entries."""
     sources = (F.unix_micros("requested_at"), F.col("request_id"))
     return events.withColumns({name: or_else(source, _BEFORE_ALL) for name, source in zip(TURN, sources)})
 
 
-def entry_events(entries: DataFrame, routed: DataFrame) -> DataFrame:
-    """The adds and removes and the stored entries of the prompts' watchlists, with the `growth` each gives its list.
+def entry_events(entries: DataFrame, routed: DataFrame, commands: DataFrame) -> DataFrame:
+    """The `entry_commands` and the stored entries of the prompts' watchlists, with the `growth` each gives its list.
 
     An entry is present after any event but a remove, so each event needs to see only the one before it.
     """
@@ -102,10 +107,10 @@ def entry_events(entries: DataFrame, routed: DataFrame) -> DataFrame:
     def add_growth(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumn("growth", present - F.lag(present, default=0).over(window))
 
-    commands = entry_commands(routed).withColumn("added_at", F.col("requested_at"))
+    commands = commands.withColumn("added_at", F.col("requested_at"))
     concerned = lookup(entries, routed.select("watchlist_id").distinct(), "watchlist_id", "left_semi")
     events = with_turn(union_all([concerned.withColumn("request_type", F.lit("stored")), commands]))
-    return Series.of(events, ENTRY, TURN).sliding(add_growth, before=1).result()
+    return Series.of(materialize(events, "events"), ENTRY, TURN).sliding(add_growth, before=1).result()
 
 
 def removal_statuses(events: DataFrame) -> DataFrame:
@@ -116,9 +121,9 @@ def removal_statuses(events: DataFrame) -> DataFrame:
 
 def showings(events: DataFrame, routed: DataFrame) -> DataFrame:
     """Each show prompt with the `entry_count` of its watchlist in its turn, and its `status`."""
-    shows = with_turn(routed.where(F.col("route") == SHOW)).select("watchlist_id", *TURN, "request_id")
-    growths = events.where(F.col("growth") != 0).groupBy("watchlist_id", *TURN).agg(F.sum("growth").alias("growth"))
-    timeline = Series.of(union_all([shows, growths]), ["watchlist_id"], TURN)
+    shows = with_turn(routed.where(F.col("route") == SHOW)).select(*LIST, *TURN, "request_id")
+    growths = events.where(F.col("growth") != 0).groupBy(*LIST, *TURN).agg(F.sum("growth").alias("growth"))
+    timeline = Series.of(materialize(union_all([shows, growths]), "timeline"), LIST, TURN)
     sized = timeline.running_sum("entry_count", or_else("growth", 0)).result()
     status = F.when(F.col("entry_count") > 0, audit.SUCCESS).otherwise(audit.EMPTY)
     return sized.where(F.col("request_id").isNotNull()).drop("growth").withColumn("status", status)
@@ -138,8 +143,11 @@ def tools_of_route() -> Column:
 
 
 def with_status(routed: DataFrame, statuses: DataFrame) -> DataFrame:
-    """The prompts with the `status` of their last tool. Those not in `statuses` succeed, unless they remove."""
-    unlisted = F.when(F.col("route") == REMOVE, audit.NOT_FOUND).otherwise(audit.SUCCESS)
+    """The prompts with the `status` of their last tool.
+
+    Those not in `statuses` succeed, unless they remove or would save something on an unknown company.
+    """
+    unlisted = F.when((F.col("route") == REMOVE) | ~F.col("is_listed"), audit.NOT_FOUND).otherwise(audit.SUCCESS)
     return routed.join(statuses, "request_id", "left").withColumn("status", F.coalesce("status", unlisted))
 
 

@@ -11,18 +11,16 @@ from marketlake.functions.text import choose, joined_in_order, or_else, render
 from marketlake.functions.times import time_label
 from marketlake.operators import audit, portfolio, research, screening
 from marketlake.operators.assistant import commands
-from marketlake.operators.assistant.commands import TURN
+from marketlake.operators.assistant.commands import LIST, TURN
 from marketlake.operators.assistant.prompts import ADD, NOTE, OVERVIEW, REMOVE, REPORT, SEARCH, SHOW
 from marketlake.operators.keyed import lookup
 from marketlake.operators.prices import OHLCV
-from marketlake.operators.retrieval import search
-from marketlake.operators.retrieval.encoders import Encoder
+from marketlake.operators.retrieval import approximate, search
 from marketlake.operators.series import Series
-from marketlake.operators.watchlists import EDITABLE, ENTRY
+from marketlake.operators.watchlists import EDITABLE
 
-# A longer watchlist does not fit in a chat message. Its reply refers to the table of entry versions instead.
-MAX_LISTED_ENTRIES = 500
-VERSIONS_TABLE = "watchlist_entry_versions"
+# A longer watchlist is listed in several messages.
+PART_LINES = 200
 
 SNAPSHOT = (
     "{company_name} ({ticker}), {sector}, P/E {pe_ratio}\n"
@@ -32,101 +30,94 @@ ADDED = "{ticker} is on your watchlist, with buy target {buy}."
 REMOVED = "{ticker} is off your watchlist."
 NOT_ON_LIST = "{ticker} was not on your watchlist."
 EMPTY_LIST = "Your watchlist is empty."
-LONG_LIST = "Your watchlist has {entry_count} entries, too many for one message. See table " + VERSIONS_TABLE + "."
 NOTE_SAVED = "Saved your note on {ticker} as {note_id}."
 REPORT_SAVED = "Saved a {recommendation} report on {ticker} as {report_id}.\n\n{snapshot}"
 NOT_SAVED = "Nothing was saved, because {ticker} is not a known company."
 
 
-def news_findings(routed: DataFrame, index: DataFrame, articles: DataFrame, encoder: Encoder) -> DataFrame:
-    """The `status` and the citation list, `finding`, of each prompt that searches the news.
+def questions(routed: DataFrame) -> DataFrame:
+    """The news searches of the prompts. People ask the same things again and again, so each comes once."""
+    return _searching(routed).groupBy("query_text", "ticker").agg(F.min("request_id").alias("query_id"))
 
-    People ask the same things again and again, so each distinct question is encoded and searched once.
-    """
-    asked = routed.where(F.col("route").isin(SEARCH, OVERVIEW)).select(
+
+def news_findings(
+    routed: DataFrame, encoded_questions: DataFrame, index: approximate.CellIndex, articles: DataFrame, probes: int
+) -> DataFrame:
+    """The `status` and the citation list, `finding`, of each prompt that searches the news."""
+    searches = search.as_searches(encoded_questions.withColumn("top_k", F.lit(search.DIGEST_HITS)))
+    citations = articles.select("article_id", *search.CITATION)
+    nearest = approximate.nearest(index, searches, probes, search.CHUNK, citations)
+    hits = search.rerank(nearest.withColumnRenamed("score", "similarity_score").repartition("query_id"))
+    digests = search.digests(encoded_questions.drop("embedding"), hits)
+    answered = lookup(_searching(routed), digests, ["query_text", "ticker"])
+    return answered.select("request_id", "status", F.col("digest").alias("finding"))
+
+
+def _searching(routed: DataFrame) -> DataFrame:
+    return routed.where(F.col("route").isin(SEARCH, OVERVIEW)).select(
         "request_id", F.col("prompt").alias("query_text"), or_else("ticker", "").alias("ticker")
     )
-    questions = asked.groupBy("query_text", "ticker").agg(F.min("request_id").alias("query_id"))
-    hits = search.text_hits(index, articles, questions, encoder, search.DIGEST_HITS)
-    answered = lookup(asked, search.digests(questions, hits), ["query_text", "ticker"])
-    return answered.select("request_id", "status", F.col("digest").alias("finding"))
 
 
-def entry_versions(events: DataFrame, showings: DataFrame, max_listed: int = MAX_LISTED_ENTRIES) -> DataFrame:
-    """Every state that an entry has during the batch, from the request that gives it to the one that ends it.
+def shown_entries(events: DataFrame, showings: DataFrame) -> DataFrame:
+    """For each show prompt, every entry that its watchlist has in its turn, with its `line_no` from the newest.
 
-    The start is null for a stored entry, and the end for a state that lasts. Of the shows that list their watchlist
-    in full, a version appears in those numbered above `from_show` and up to `to_show`.
+    Each state of an entry is repeated for the run of shows that it lasts through, so the work is in proportion to
+    the lines produced.
     """
-    ends = {"valid_from": "valid_to", "from_request_id": "to_request_id", "from_show": "to_show"}
 
-    def close_versions(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return rows.withColumns({end: F.lead(start).over(window) for start, end in ends.items()})
+    def add_end(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return rows.withColumn("last_show", F.lead("show_no").over(window))
 
-    marks = _listed(showings, max_listed).select("watchlist_id", *TURN, F.lit(1).alias("is_show"))
-    starts = (
-        Series.of(union_all([events, marks]), ["watchlist_id"], TURN)
-        .running_sum("from_show", or_else("is_show", 0))
-        .result()
-        .where(F.col("is_show").isNull())
-        .withColumnsRenamed({"requested_at": "valid_from", "request_id": "from_request_id"})
-    )
+    marks = showings.select(*LIST, *TURN, "request_id", F.lit(1).alias("is_show"))
+    counted = Series.of(union_all([events, marks]), LIST, TURN).running_sum("show_no", or_else("is_show", 0)).result()
+    counted = materialize(counted, "counted-shows")
+    shows = counted.where("is_show = 1").select(*LIST, "show_no", "request_id")
     # An add to a present entry keeps the time of the add that brought it about.
     arrival = F.when(F.col("growth") > 0, F.struct(*TURN, "added_at"))
-    return (
-        Series.of(materialize(starts, "starts"), ENTRY, TURN)
+    states = (
+        Series.of(counted.where("is_show IS NULL"), [*LIST, "ticker"], TURN)
         .running_max("arrival", arrival)
-        .sliding(close_versions, after=1)
+        .sliding(add_end, after=1)
         .result()
         .where(F.col("request_type") != REMOVE)
-        .select(*ENTRY, *EDITABLE, "arrival.added_at", *ends, *ends.values())
+        .select(*LIST, "ticker", *EDITABLE, "arrival.added_at", "show_no", "last_show")
     )
+    first, last = F.col("show_no") + 1, F.coalesce("last_show", "show_count")
+    lasting = lookup(states, shows.groupBy(*LIST).agg(F.count("*").alias("show_count")), LIST).where(first <= last)
+    lines = lasting.repartition(*LIST, "ticker").withColumn("show_no", F.explode(F.sequence(first, last)))
+    lines = lookup(lines, shows, [*LIST, "show_no"]).withColumn("age", portfolio.entry_age())
+    lines = materialize(lines.select("request_id", "age", "ticker", *EDITABLE), "shown-entries")
+    return Series.of(lines, ["request_id"], ["age", "ticker"]).numbered("line_no").result()
 
 
 def watchlist_findings(
-    showings: DataFrame, versions: DataFrame, companies: DataFrame, max_listed: int = MAX_LISTED_ENTRIES
+    showings: DataFrame, shown: DataFrame, companies: DataFrame, part_lines: int = PART_LINES
 ) -> DataFrame:
-    """The `status` and the listing, `finding`, of each show prompt. Work is in proportion to the text produced."""
-    listed = Series.of(_listed(showings, max_listed), ["watchlist_id"], TURN).numbered("show_no").result()
-    totals = listed.groupBy("watchlist_id").agg(F.count("*").alias("show_count"))
-    first, last = F.col("from_show") + 1, F.coalesce("to_show", "show_count")
-    listings = (
-        lookup(versions, totals, "watchlist_id")
-        .where(first <= last)
-        .join(companies.select("ticker", "name"), "ticker", "left")
-        .withColumns({"line": portfolio.digest_line(), "place": F.struct(portfolio.entry_age(), "ticker")})
-        .select("watchlist_id", "line", "place", F.explode(F.sequence(first, last)).alias("show_no"))
-        .groupBy("watchlist_id", "show_no")
-        .agg(joined_in_order("line", "place").alias("lines"))
-        .join(listed, ["watchlist_id", "show_no"])
-        .select("request_id", "lines")
-    )
-    finding = (
-        F.when(F.col("lines").isNotNull(), render(portfolio.DIGEST_HEADING + "\n{lines}"))
-        .when(F.col("entry_count") == 0, EMPTY_LIST)
-        .otherwise(render(LONG_LIST))
+    """The `status` of each show prompt and its whole listing, `finding`, in parts of at most `part_lines` entries."""
+    parts = (
+        lookup(shown, companies.select("ticker", "name"), "ticker")
+        .groupBy("request_id", F.ceil(F.col("line_no") / part_lines).cast("int").alias("part_no"))
+        .agg(joined_in_order(portfolio.digest_line(), "line_no").alias("lines"))
     )
-    return showings.join(listings, "request_id", "left").select("request_id", "status", finding.alias("finding"))
-
-
-def _listed(showings: DataFrame, max_listed: int) -> DataFrame:
-    return showings.where(F.col("entry_count").between(1, max_listed))
+    opening = render(portfolio.DIGEST_HEADING + "\n{lines}")
+    finding = F.when(F.col("part_no") == 1, opening).otherwise(or_else("lines", EMPTY_LIST))
+    listed = showings.join(parts, "request_id", "left")
+    return listed.select("request_id", "part_no", "status", finding.alias("finding"))
 
 
 def snapshot_texts(routed: DataFrame, quotes: DataFrame, companies: DataFrame) -> DataFrame:
-    """For each ticker that a prompt is about: its `snapshot` text, and whether it `is_listed` as a company."""
+    """The `snapshot` text of each ticker that a prompt is about."""
     tickers = routed.select("ticker").distinct().join(quotes, "ticker", "left")
-    listed = companies.select("ticker", F.lit(True).alias("is_listed"))
     figures = {name: fixed(F.col(name), 2) for name in (*OHLCV[:-1], "pe_ratio")}
     text = render(
         SNAPSHOT, null_as="N/A", volume=F.format_number("volume", 0), time=time_label("snapshot_time"), **figures
     )
-    described = screening.with_company_facts(tickers, companies).join(listed, "ticker", "left")
-    return described.select("ticker", "is_listed", text.alias("snapshot"))
+    return screening.with_company_facts(tickers, companies).select("ticker", text.alias("snapshot"))
 
 
 def compose(routed: DataFrame, outcomes: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Each prompt's `answer`, with the `tools` that it called, their last `status` and a `trace` of the steps."""
+    """The parts of each prompt's `answer`, with the `tools` that it called, their last `status` and a `trace`."""
     known = lookup(commands.with_status(routed, outcomes), snapshots, "ticker")
     subject = (
         F.when(F.col("ticker").isNull(), "no particular ticker")
@@ -138,9 +129,9 @@ def compose(routed: DataFrame, outcomes: DataFrame, snapshots: DataFrame) -> Dat
         F.transform("tools", lambda tool: render("Called {tool}.", tool=tool)),
         F.array(render("Finished with {status}.")),
     )
-    return known.withColumn("tools", commands.tools_of_route()).select(
-        "request_id", "user_id", "route", "ticker", "tools", "status", trace.alias("trace"), _answer().alias("answer")
-    )
+    described = known.withColumns({"tools": commands.tools_of_route(), "part_no": or_else("part_no", 1)})
+    about = ("request_id", "part_no", "user_id", "route", "ticker", "tools", "status")
+    return described.select(*about, trace.alias("trace"), _answer().alias("answer"))
 
 
 def _answer() -> Column:

@@ -62,9 +62,17 @@ def apply_adds(entries: DataFrame, adds: DataFrame) -> DataFrame:
     return keyed.upsert(entries, incoming, ENTRY, update=EDITABLE)
 
 
-def apply_edits(entries: DataFrame, requests: DataFrame) -> DataFrame:
+def edit_requests(requests: DataFrame) -> DataFrame:
+    return _cleaned(requests, "edit").fillna(BLANKS)
+
+
+def remove_requests(requests: DataFrame) -> DataFrame:
+    return once_each(_cleaned(requests, "remove"), "requested_at", "request_type", *ENTRY)
+
+
+def apply_edits(entries: DataFrame, edits: DataFrame) -> DataFrame:
     """Apply each entry's last edit and flag it `edited`. Edits never insert."""
-    edits = keyed.collapse(_edits(requests), ENTRY, REQUEST_ORDER, last=EDITABLE)
+    edits = keyed.collapse(edits, ENTRY, REQUEST_ORDER, last=EDITABLE)
     edit = F.col("_edit")
     edited = edit.isNotNull()
     return (
@@ -74,19 +82,18 @@ def apply_edits(entries: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def apply_removes(entries: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The remaining entries, and each remove request's `status`: only the first on a stored entry succeeds."""
-    removes = once_each(_cleaned(requests, "remove"), *ENTRY, "requested_at")
-    firsts = removes.groupBy(*ENTRY).agg(F.min_by("request_id", F.struct(*REQUEST_ORDER)).alias("request_id"))
+def removal_outcomes(entries: DataFrame, removes: DataFrame, effective: DataFrame) -> DataFrame:
+    """The `status` of each of the `removes`: of the `effective` ones on a stored entry, the first succeeds."""
+    firsts = effective.groupBy(*ENTRY).agg(F.min_by("request_id", F.struct(*REQUEST_ORDER)).alias("request_id"))
     successes = firsts.join(entries, ENTRY, "left_semi").select("request_id", F.lit("SUCCESS").alias("status"))
     outcomes = removes.join(successes, "request_id", "left").fillna({"status": "NOT_FOUND"})
-    return entries.join(firsts, ENTRY, "left_anti"), outcomes.select("request_id", *ENTRY, "status")
+    return outcomes.select("request_id", *ENTRY, "status")
 
 
 def form_commands(requests: DataFrame) -> DataFrame:
     """The add, edit and remove requests that can have an effect, ready for `replay`."""
     adds, _ = screen_adds(requests)
-    commands = adds.unionByName(_edits(requests)).unionByName(_cleaned(requests, "remove"))
+    commands = adds.unionByName(edit_requests(requests)).unionByName(_cleaned(requests, "remove"))
     return commands.where(F.col("ticker").isNotNull())
 
 
@@ -122,7 +129,3 @@ def replay(entries: DataFrame, commands: DataFrame) -> DataFrame:
 def _cleaned(requests: DataFrame, request_type: str) -> DataFrame:
     typed = of_type(requests, request_type).select(*REQUEST_ORDER, "request_type", "user_id", *ENTRY, *EDITABLE)
     return typed.withColumn("ticker", clean_ticker("ticker"))
-
-
-def _edits(requests: DataFrame) -> DataFrame:
-    return _cleaned(requests, "edit").fillna(BLANKS)

@@ -1,4 +1,7 @@
-"""Jobs that handle the chat prompts among the user requests, as if one by one in the order they were made."""
+"""Jobs that handle the chat prompts among the user requests, as if one by one in the order they were made.
+
+The last three can run in any order and any number of times; see `sources.chat_log`.
+"""
 
 from __future__ import annotations
 
@@ -10,21 +13,23 @@ from marketlake import defaults
 from marketlake.execution import concurrently, materialize, union_all
 from marketlake.operators.assistant import commands, prompts, replies
 from marketlake.operators.assistant.prompts import TickerRules
-from marketlake.operators.keyed import insert_missing
+from marketlake.operators.keyed import within_range_of
 from marketlake.operators.prices import latest_quotes
+from marketlake.operators.retrieval.approximate import DEFAULT_PROBES
 from marketlake.operators.retrieval.encoders import Encoder, configured_encoder
 from marketlake.schemas import (
     AGENT_TOOL_CALLS,
-    ANALYSIS_REPORTS,
     COMPANIES,
     NEWS_ARTICLES,
     NEWS_EMBEDDINGS,
     PRICE_SNAPSHOTS,
-    RESEARCH_NOTES,
     USER_REQUESTS,
-    WATCHLIST_TICKERS,
 )
+from marketlake.sources import chat_log
 from marketlake.sources.lake import Lake
+from marketlake.sources.search_index import SearchSpace
+
+ANSWERS = "prompt_answers"
 
 
 def prompt_tickers(
@@ -39,7 +44,7 @@ def prompt_routes(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, rules: TickerRules = TickerRules()
 ) -> DataFrame:
     """Give each prompt's route, of seven, and the arguments that the route takes from it."""
-    routed = _routed(Lake(spark, data_dir, lake_dir), rules)
+    routed = prompts.with_routes(prompts.chats(Lake(spark, data_dir, lake_dir).read(USER_REQUESTS)), rules)
     return routed.select("request_id", "route", "ticker", "ticker_defaulted", "target_buy_price", "recommendation")
 
 
@@ -51,46 +56,28 @@ def prompt_command_job(
     run_time: datetime = defaults.RUN_TIME,
     rules: TickerRules = TickerRules(),
 ) -> DataFrame:
-    """Carry out the prompts that add, remove, note or report, audit each, and return the final watchlist entries.
-
-    The entries are written last. A run that stops earlier therefore starts again from the same entries, and the ids
-    of notes, reports and audit rows keep it from appending any twice.
-    """
+    """Carry out the prompts that add, remove, note or report, audit each, and return the final watchlist entries."""
     lake = Lake(spark, data_dir, lake_dir)
-    routed = materialize(_routed(lake, rules), "routed")
-    entries = lake.read(WATCHLIST_TICKERS)
-    lake.append_new(COMPANIES, commands.company_stubs(routed, run_time))
-    companies = lake.read(COMPANIES)
-
-    def write_audit() -> None:
-        removals = commands.removal_statuses(commands.entry_events(entries, routed))
-        statuses = removals.unionByName(commands.unsaved_statuses(routed, companies))
-        calls = commands.audit_rows(routed, statuses, commands.WRITING_TOOLS)
-        lake.append_new(AGENT_TOOL_CALLS, calls, time="created_at")
-
-    concurrently(
-        spark,
-        write_audit,
-        lambda: lake.append_new(RESEARCH_NOTES, commands.notes(routed, companies)),
-        lambda: lake.append_new(ANALYSIS_REPORTS, commands.reports(routed, companies)),
-    )
-    return lake.replace(WATCHLIST_TICKERS, commands.apply_to_entries(entries, routed))
+    log = chat_log.take_in(lake, rules)
+    return commands.with_touched(chat_log.carry_out(lake, log, run_time), log.turns)
 
 
 def prompt_audit_log(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, rules: TickerRules = TickerRules()
 ) -> DataFrame:
-    """Append an audit row for every tool call that the prompts cause and the log lacks, and return the new rows."""
+    """Append an audit row for every tool call that the prompts cause and the log lacks, and return those of all."""
     lake = Lake(spark, data_dir, lake_dir)
-    routed = materialize(_routed(lake, rules), "routed")
-    events = materialize(commands.entry_events(lake.read(WATCHLIST_TICKERS), routed), "events")
+    turns, events = chat_log.take_in(lake, rules)
     statuses = [
         commands.removal_statuses(events),
-        commands.showings(events, routed).select("request_id", "status"),
-        commands.search_statuses(routed, lake.read(NEWS_EMBEDDINGS), lake.read(NEWS_ARTICLES)),
+        commands.showings(events, turns).select("request_id", "status"),
+        commands.search_statuses(turns, lake.read(NEWS_EMBEDDINGS), lake.read(NEWS_ARTICLES)),
     ]
-    calls = commands.audit_rows(routed, union_all(statuses))
-    return lake.append_new(AGENT_TOOL_CALLS, calls, time="created_at").drop("execution_time_ms")
+    calls = materialize(commands.audit_rows(turns, union_all(statuses)), "calls")
+    lake.append_new(AGENT_TOOL_CALLS, calls, time="created_at")
+    logged = within_range_of(lake.read(AGENT_TOOL_CALLS), calls, "created_at")
+    numbered = calls.select("request_id", "call_no", "call_id").join(logged, "call_id")
+    return numbered.select(*calls.drop("execution_time_ms").columns)
 
 
 def prompt_answers(
@@ -101,35 +88,38 @@ def prompt_answers(
     run_time: datetime = defaults.RUN_TIME,
     rules: TickerRules = TickerRules(),
     encoder: Encoder | None = None,
-    max_listed: int = replies.MAX_LISTED_ENTRIES,
+    probes: int = DEFAULT_PROBES,
+    part_lines: int = replies.PART_LINES,
 ) -> DataFrame:
-    """Replace `prompt_answers` with the reply to every prompt and a trace of the tools behind it.
+    """Carry out, audit and answer every prompt that has no reply yet, and return all replies with their traces.
 
-    A reply sees the adds and removes of all earlier prompts. It changes no stored table, so run it before
-    `prompt_command_job`, which does. Chunks that `encoder` did not index are encoded again for the run.
+    A reply comes in parts, numbered by `part_no`; only a watchlist of more than `part_lines` entries needs several.
+    News is searched in a stored cell index, `probes` cells per question, so the work does not grow as prompts times
+    chunks.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    routed = materialize(_routed(lake, rules), "routed")
-    companies = insert_missing(lake.read(COMPANIES), commands.company_stubs(routed, run_time), ["ticker"], "is_stub")
-
-    def from_watchlists() -> DataFrame:
-        events = materialize(commands.entry_events(lake.read(WATCHLIST_TICKERS), routed), "events")
-        showings = materialize(commands.showings(events, routed), "showings")
-        versions = lake.replace(replies.VERSIONS_TABLE, replies.entry_versions(events, showings, max_listed))
-        listings = replies.watchlist_findings(showings, versions, companies, max_listed)
-        return union_all([listings, commands.removal_statuses(events)])
-
-    def from_news() -> DataFrame:
-        index, articles = lake.read(NEWS_EMBEDDINGS), lake.read(NEWS_ARTICLES)
-        return materialize(replies.news_findings(routed, index, articles, encoder or configured_encoder(spark)), "news")
-
-    def from_quotes() -> DataFrame:
-        quotes = latest_quotes(lake.read(PRICE_SNAPSHOTS))
-        return materialize(replies.snapshot_texts(routed, quotes, companies), "snapshots")
-
-    *outcomes, snapshots = concurrently(spark, from_watchlists, from_news, from_quotes)
-    return lake.replace("prompt_answers", replies.compose(routed, union_all(outcomes), snapshots))
-
-
-def _routed(lake: Lake, rules: TickerRules) -> DataFrame:
-    return prompts.with_routes(prompts.chats(lake.read(USER_REQUESTS)), rules)
+    log = chat_log.take_in(lake, rules)
+    turns, events = log.without(lake.read(ANSWERS)) if lake.holds(ANSWERS) else log
+
+    def act_and_look_up() -> tuple[DataFrame, DataFrame]:
+        chat_log.carry_out(lake, log, run_time)
+        companies, quotes = lake.read(COMPANIES), latest_quotes(lake.read(PRICE_SNAPSHOTS))
+        return companies, materialize(replies.snapshot_texts(turns, quotes, companies), "snapshots")
+
+    def show() -> tuple[DataFrame, DataFrame]:
+        showings = materialize(commands.showings(events, turns), "showings")
+        return showings, replies.shown_entries(events, showings)
+
+    def search_news() -> DataFrame:
+        space = SearchSpace(lake, encoder or configured_encoder(spark))
+        questions, index = space.with_vectors(replies.questions(turns)), space.cell_index(citable=True)
+        return materialize(replies.news_findings(turns, questions, index, lake.read(NEWS_ARTICLES), probes), "news")
+
+    (companies, snapshots), (showings, shown), news = concurrently(spark, act_and_look_up, show, search_news)
+    listings = replies.watchlist_findings(showings, shown, companies, part_lines)
+    outcomes = union_all([listings, news, commands.removal_statuses(events)])
+    answers = materialize(replies.compose(turns, outcomes, snapshots), "answers")
+    statuses = answers.where("part_no = 1").select("request_id", "status")
+    lake.append_new(AGENT_TOOL_CALLS, commands.audit_rows(turns, statuses), time="created_at")
+    lake.append(ANSWERS, answers)
+    return lake.read(ANSWERS)

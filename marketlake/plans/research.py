@@ -16,33 +16,33 @@ log = logging.getLogger(__name__)
 
 
 def note_append(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Append a note for each valid note request that has none yet, and return the new notes.
+    """Append a note for each valid note request that has none yet, and return the notes of all of them.
 
     Invalid requests go to `rejected_note_requests`, with the reason.
     """
     lake = Lake(spark, data_dir, lake_dir)
     accepted, rejected = research.screen_note_requests(lake.read(USER_REQUESTS), lake.read(COMPANIES))
-    added, _ = concurrently(
-        spark,
-        lambda: lake.append_new(RESEARCH_NOTES, research.notes_from(accepted)),
-        lambda: lake.replace("rejected_note_requests", rejected),
+    notes = research.notes_from(accepted)
+    concurrently(
+        spark, lambda: lake.append_new(RESEARCH_NOTES, notes), lambda: lake.replace("rejected_note_requests", rejected)
     )
-    return added
+    return notes
 
 
 def report_append(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Append a report for each valid report request that has none yet, and return the new reports.
+    """Append a report for each valid report request that has none yet, and return the reports of all of them.
 
     Invalid requests go to `rejected_report_requests`, with the reason.
     """
     lake = Lake(spark, data_dir, lake_dir)
     accepted, rejected = research.screen_report_requests(lake.read(USER_REQUESTS), lake.read(COMPANIES))
-    added, _ = concurrently(
+    reports = research.reports_from(accepted)
+    concurrently(
         spark,
-        lambda: lake.append_new(ANALYSIS_REPORTS, research.reports_from(accepted)),
+        lambda: lake.append_new(ANALYSIS_REPORTS, reports),
         lambda: lake.replace("rejected_report_requests", rejected),
     )
-    return added.drop("generated_by")
+    return reports.drop("generated_by")
 
 
 def recent_notes(spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, count: int = 6) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Jobs that apply users' form requests to the watchlist entries."""
+"""Jobs that apply users' form requests to the watchlist entries, each request once; see `sources.ledger`."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake import defaults
 from marketlake.execution import concurrently, literal_table
 from marketlake.operators import companies, watchlists
-from marketlake.operators.keyed import lookup
-from marketlake.schemas import APPLIED_REQUESTS, COMPANIES, USER_REQUESTS, USERS, WATCHLIST_HEADERS, WATCHLIST_TICKERS
+from marketlake.schemas import COMPANIES, USER_REQUESTS, USERS, WATCHLIST_HEADERS, WATCHLIST_TICKERS
+from marketlake.sources import ledger
 from marketlake.sources.lake import Lake
 
+REMOVAL_OUTCOMES = "remove_request_outcomes"
+
 log = logging.getLogger(__name__)
 
 
@@ -58,40 +60,45 @@ def watchlist_upsert(
     """
     lake = Lake(spark, data_dir, lake_dir)
     accepted, rejected = watchlists.screen_adds(lake.read(USER_REQUESTS))
+    adds = ledger.pending(lake, accepted)
     concurrently(
         spark,
         lambda: lake.replace("rejected_add_requests", rejected.distinct()),
-        lambda: lake.append_new(COMPANIES, companies.stubs(accepted, run_time)),
+        lambda: lake.append_new(COMPANIES, companies.stubs(adds, run_time)),
     )
-    return lake.replace(WATCHLIST_TICKERS, watchlists.apply_adds(lake.read(WATCHLIST_TICKERS), accepted))
+    return _apply(lake, watchlists.apply_adds, adds)
 
 
 def watchlist_bulk_update(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Apply the edit requests to the entries that exist, and return all entries."""
     lake = Lake(spark, data_dir, lake_dir)
-    edited = watchlists.apply_edits(lake.read(WATCHLIST_TICKERS), lake.read(USER_REQUESTS))
-    entries = lake.replace(WATCHLIST_TICKERS, edited)
+    edits = watchlists.edit_requests(ledger.pending(lake, lake.read(USER_REQUESTS)))
+    entries = _apply(lake, watchlists.apply_edits, edits)
     log.info("updated %d watchlist entries", entries.where("edited").count())
     return entries
 
 
 def watchlist_delete(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Apply the remove requests and return each one's status, SUCCESS or NOT_FOUND."""
+    """Apply the remove requests and return each one's status, SUCCESS or NOT_FOUND.
+
+    The statuses are stored before the entries change, so every later run returns them as they were.
+    """
     lake = Lake(spark, data_dir, lake_dir)
-    remaining, outcomes = watchlists.apply_removes(lake.read(WATCHLIST_TICKERS), lake.read(USER_REQUESTS))
-    lake.replace(WATCHLIST_TICKERS, remaining)
-    return outcomes
+    removes = watchlists.remove_requests(ledger.pending(lake, lake.read(USER_REQUESTS)))
+    outcomes = watchlists.removal_outcomes(lake.read(WATCHLIST_TICKERS), removes, ledger.not_overtaken(lake, removes))
+    lake.append_new(REMOVAL_OUTCOMES, outcomes, ["request_id"])
+    _apply(lake, lambda entries, effective: entries.join(effective, watchlists.ENTRY, "left_anti"), removes)
+    return lake.read(REMOVAL_OUTCOMES)
 
 
 def watchlist_request_replay(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Apply adds, edits and removes in the order they were made, and return the final entries.
-
-    Applied requests are noted in `applied_requests` and skipped from then on. A run that stops before it has noted
-    them is harmless too, because a batch replayed on its own result changes no value.
-    """
+    """Apply adds, edits and removes in the order they were made, and return the final entries."""
     lake = Lake(spark, data_dir, lake_dir)
-    pending = lookup(lake.read(USER_REQUESTS), lake.read_or_empty(APPLIED_REQUESTS), "request_id", "left_anti")
-    commands = watchlists.form_commands(pending)
-    entries = lake.replace(WATCHLIST_TICKERS, watchlists.replay(lake.read(WATCHLIST_TICKERS), commands))
-    lake.append(APPLIED_REQUESTS, commands.select("request_id").distinct())
+    return _apply(lake, watchlists.replay, watchlists.form_commands(ledger.pending(lake, lake.read(USER_REQUESTS))))
+
+
+def _apply(lake: Lake, change: Callable[[DataFrame, DataFrame], DataFrame], commands: DataFrame) -> DataFrame:
+    changed = change(lake.read(WATCHLIST_TICKERS), ledger.not_overtaken(lake, commands))
+    entries = lake.replace(WATCHLIST_TICKERS, changed)
+    ledger.record(lake, commands)
     return entries

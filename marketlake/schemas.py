@@ -268,7 +268,18 @@ USER_REQUESTS = Table(
     ),
 )
 
-APPLIED_REQUESTS = Table("applied_requests", key=("request_id",), fields=("request_id bigint not null",))
+# The requests that have had their effect. `ticker` is set for those that add, edit or remove an entry.
+APPLIED_REQUESTS = Table(
+    "applied_requests",
+    key=("request_id",),
+    fields=(
+        "request_id bigint not null",
+        "requested_at timestamp not null",
+        "request_type string not null",
+        "watchlist_id string not null",
+        "ticker string",
+    ),
+)
 
 SEARCH_QUERIES = Table(
     "search_queries",

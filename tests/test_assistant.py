@@ -5,13 +5,13 @@ import random
 import pytest
 
 from marketlake.operators.assistant.prompts import TickerRules
-from marketlake.operators.assistant.replies import VERSIONS_TABLE
 from marketlake.operators.retrieval.encoders import WordEncoder
 from marketlake.operators.series import MIN_SEGMENT_ROWS
 from marketlake.plans import assistant
 from marketlake.schemas import (
     AGENT_TOOL_CALLS,
     ANALYSIS_REPORTS,
+    APPLIED_REQUESTS,
     COMPANIES,
     NEWS_ARTICLES,
     NEWS_EMBEDDINGS,
@@ -20,6 +20,8 @@ from marketlake.schemas import (
     USER_REQUESTS,
     WATCHLIST_TICKERS,
 )
+from marketlake.sources import chat_log
+from marketlake.sources.lake import Lake
 from tests.support import at, keyed, pick, vector
 
 
@@ -87,32 +89,32 @@ def conversation(workspace, configure):
     return expected
 
 
-def test_audit_statuses_are_those_of_running_the_prompts_in_turn(workspace, conversation):
+@pytest.mark.parametrize("carried_out", [False, True])
+def test_audit_statuses_are_those_of_running_the_prompts_in_turn(workspace, conversation, carried_out):
+    if carried_out:
+        workspace.run(assistant.prompt_command_job)
     statuses = keyed(workspace.run(assistant.prompt_audit_log), "request_id", "status")
     assert statuses == {number: status for number, (status, _) in conversation.items()}
 
 
 def test_a_shown_watchlist_is_the_one_of_that_moment(workspace, conversation):
-    rows = keyed(workspace.run(assistant.prompt_answers, max_listed=2), "request_id", "status", "answer")
-    requests = {row["request_id"]: row for row in workspace.read(USER_REQUESTS)}
-    versions = workspace.read(VERSIONS_TABLE)
+    rows = workspace.run(assistant.prompt_answers, part_lines=2)
     assert {len(shown) for _, shown in conversation.values() if shown is not None} == {0, 1, 2, 3}
     for number, (status, shown) in conversation.items():
-        assert rows[number][0] == status
-        if shown is None:
-            continue
-        lines = [line.split(", Target Sell")[0] for line in rows[number][1].splitlines()[1:]]
-        listing = [f"- {ticker} ({ticker} Corp): Target Buy: ${buy}.00" for ticker, buy in shown]
-        assert lines == listing if len(shown) <= 2 else "has 3 entries" in rows[number][1]
-        turn = (requests[number]["requested_at"], number)
-        valid = [
-            version
-            for version in versions
-            if version["watchlist_id"] == requests[number]["watchlist_id"]
-            and (version["from_request_id"] is None or (version["valid_from"], version["from_request_id"]) < turn)
-            and (version["to_request_id"] is None or (version["valid_to"], version["to_request_id"]) > turn)
-        ]
-        assert sorted(pick(valid, "ticker", "target_buy_price")) == sorted(shown)
+        parts = [row for row in rows if row["request_id"] == number]
+        assert pick(parts, "part_no", "status") == [(1, status), (2, status)][: 1 + (len(shown or ()) > 2)]
+        if shown is not None:
+            lines = [line.split(", Target Sell")[0] for part in parts for line in part["answer"].splitlines()]
+            assert lines[1:] == [f"- {ticker} ({ticker} Corp): Target Buy: ${buy}.00" for ticker, buy in shown]
+
+
+def test_a_long_watchlist_is_listed_whole_and_in_order(workspace):
+    workspace.add(WATCHLIST_TICKERS, [{"ticker": f"T{n}", "added_at": at(-n)} for n in range(2000)])
+    workspace.add(USER_REQUESTS, chats("show my watchlist"))
+    parts = workspace.run(assistant.prompt_answers)
+    _, *lines = "\n".join(pick(parts, "answer")).splitlines()
+    assert pick(parts, "part_no") == list(range(1, 11))
+    assert [line.split()[1] for line in lines] == [f"T{n}" for n in range(2000)]
 
 
 @pytest.fixture
@@ -128,7 +130,7 @@ def market(workspace):
 
 def test_every_tool_call_is_audited_once(market):
     market.add(AGENT_TOOL_CALLS, [{}])
-    market.add(USER_REQUESTS, chats("AA?", "BB?", "news " + "🚀" * 300, "report on BB", "note"))
+    market.add(USER_REQUESTS, chats("AA?", "BB?", "news " + "🚀" * 300, "report on BB", "note", "add BB", "note BB"))
     rows = market.run(assistant.prompt_audit_log)
     assert pick(rows, "request_id", "call_no", "tool_name", "status") == [
         (1, 1, "tool_get_ticker_snapshot", "SUCCESS"),
@@ -137,21 +139,25 @@ def test_every_tool_call_is_audited_once(market):
         (2, 2, "tool_search_news_rag", "EMPTY"),
         (3, 1, "tool_search_news_rag", "SUCCESS"),
         (4, 1, "tool_get_ticker_snapshot", "SUCCESS"),
-        (4, 2, "tool_generate_analysis_report", "SUCCESS"),
-        (5, 1, "tool_save_research_note", "SUCCESS"),
+        (4, 2, "tool_generate_analysis_report", "NOT_FOUND"),
+        (5, 1, "tool_save_research_note", "NOT_FOUND"),
+        (6, 1, "tool_add_to_watchlist", "SUCCESS"),
+        (7, 1, "tool_save_research_note", "SUCCESS"),
     ]
     assert len(rows[4]["parameters"]) == 255
-    assert market.run(assistant.prompt_audit_log) == []
-    assert len(set(pick(market.read(AGENT_TOOL_CALLS), "call_id"))) == len(market.read(AGENT_TOOL_CALLS)) == 9
+    assert market.run(assistant.prompt_audit_log) == rows
+    assert len(set(pick(market.read(AGENT_TOOL_CALLS), "call_id"))) == len(market.read(AGENT_TOOL_CALLS)) == 11
 
 
 def test_replies_agree_with_what_the_commands_store(market):
     prompts = ("add NEW at 5", "note on NEW", "buy AA? report", "note on ZZ", "AA turbine news", "BB?", "remove AA")
     market.add(USER_REQUESTS, chats(*prompts))
-    added, noted, reported, unknown, found, overview, removed = pick(market.run(assistant.prompt_answers), "answer")
-    for _ in range(2):
-        entries = market.run(assistant.prompt_command_job)
-    [note], [report] = market.read(RESEARCH_NOTES), market.read(ANALYSIS_REPORTS)
+    replies = market.run(assistant.prompt_answers)
+    added, noted, reported, unknown, found, overview, removed = pick(replies, "answer")
+    tables = (RESEARCH_NOTES, ANALYSIS_REPORTS, AGENT_TOOL_CALLS, WATCHLIST_TICKERS)
+    [note], [report], calls, _ = stored = list(map(market.read, tables))
+    entries = market.run(assistant.prompt_command_job)
+    assert market.run(assistant.prompt_answers) == replies and list(map(market.read, tables)) == stored
     assert pick(entries, "ticker", "target_buy_price", "touched") == [("NEW", 5.0, True)] and "5.00" in added
     assert pick(market.read(COMPANIES), "name") == ["Ay Ay", "NEW Corp"]
     assert note["note_id"] in noted and report["report_id"] in reported and report["recommendation"] == "BUY"
@@ -159,8 +165,28 @@ def test_replies_agree_with_what_the_commands_store(market):
     assert "not a known company" in unknown and "was not on your watchlist" in removed
     assert found.index("Turbine orders rose") < found.index("Loans are growing")
     assert "[AA] Turbines sell (MMR Score: " in found and "No news articles found" in overview
-    audited = keyed(market.read(AGENT_TOOL_CALLS), "created_at", "status")
-    assert audited == {at(0): "SUCCESS", at(1): "SUCCESS", at(2): "SUCCESS", at(3): "NOT_FOUND", at(6): "NOT_FOUND"}
+    audited = keyed((call for call in calls if call["tool_name"] != "tool_get_ticker_snapshot"), "created_at", "status")
+    statuses = ["SUCCESS", "SUCCESS", "SUCCESS", "NOT_FOUND", "SUCCESS", "EMPTY", "NOT_FOUND"]
+    assert [audited[at(n)] for n in range(7)] == pick(replies, "status") == statuses
+
+
+@pytest.mark.parametrize("failing", [chat_log.TURNS, APPLIED_REQUESTS])
+def test_a_later_batch_continues_from_a_run_that_stopped(workspace, monkeypatch, failing):
+    append, prompts = Lake.append, chats("remove AA", "add BB", "remove BB", "note on BB", "show my watchlist")
+
+    def fail_on_one_table(lake, table, rows):
+        if table == failing:
+            raise OSError("storage is away")
+        return append(lake, table, rows)
+
+    workspace.add(WATCHLIST_TICKERS, [{"ticker": "AA"}])
+    workspace.add(USER_REQUESTS, prompts[:2])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="away"):
+        patch.setattr(Lake, "append", fail_on_one_table)
+        workspace.run(assistant.prompt_command_job)
+    workspace.add(USER_REQUESTS, prompts)
+    assert workspace.run(assistant.prompt_command_job) == []
+    assert pick(workspace.run(assistant.prompt_audit_log), "status") == ["SUCCESS"] * 4 + ["EMPTY"]
 
 
 def test_a_removal_without_a_ticker_can_be_made_harmless(workspace):

@@ -1,6 +1,8 @@
 import random
 
-from marketlake.plans import watchlists
+import pytest
+
+from marketlake.plans import assistant, watchlists
 from marketlake.schemas import COMPANIES, USER_REQUESTS, USERS, WATCHLIST_HEADERS, WATCHLIST_TICKERS
 from tests.support import assert_same_rows, at, keyed, pick
 
@@ -54,6 +56,19 @@ def test_replayed_requests_are_not_applied_again(workspace):
     assert pick(workspace.run(watchlists.watchlist_request_replay), "ticker") == ["B"]
 
 
+@pytest.mark.parametrize("in_time", [True, False])
+def test_older_requests_never_undo_a_later_add(workspace, in_time):
+    older = [{"request_type": kind, "ticker": "ZORQ", "target_buy_price": 1.0} for kind in ("add", "edit", "remove")]
+    older.append({"request_type": "chat", "prompt": "remove ZORQ"})
+    later = {"request_id": 9, "request_type": "add", "ticker": "ZORQ", "target_buy_price": 5.0, "requested_at": at(5)}
+    forms = (watchlists.watchlist_upsert, watchlists.watchlist_bulk_update, watchlists.watchlist_delete)
+    for requests in (older, [later]) if in_time else ([later], older):
+        workspace.add(USER_REQUESTS, requests)
+        for job in (*forms, assistant.prompt_command_job):
+            workspace.run(job)
+    assert pick(workspace.run(watchlists.watchlist_request_replay), "target_buy_price", "added_at") == [(5.0, at(5))]
+
+
 def test_an_add_overwrites_with_null_and_keeps_the_time(workspace):
     workspace.add(WATCHLIST_TICKERS, [STORED])
     workspace.add(COMPANIES, [{"ticker": "ZORQ", "name": "Known"}])
@@ -78,8 +93,9 @@ def test_only_the_first_remove_succeeds(workspace):
     workspace.add(WATCHLIST_TICKERS, [STORED, {"ticker": "KEPT"}])
     removes = [("ZORQ", 2), (" zorq", 1), ("OTHER", 1), (None, 1)]
     workspace.add(USER_REQUESTS, [{"request_type": "remove", "ticker": t, "requested_at": at(h)} for t, h in removes])
-    statuses = pick(workspace.run(watchlists.watchlist_delete), "status")
-    assert statuses == ["NOT_FOUND", "SUCCESS", "NOT_FOUND", "NOT_FOUND"]
+    for _ in range(2):
+        statuses = pick(workspace.run(watchlists.watchlist_delete), "status")
+        assert statuses == ["NOT_FOUND", "SUCCESS", "NOT_FOUND", "NOT_FOUND"]
     assert pick(workspace.read(WATCHLIST_TICKERS), "ticker") == ["KEPT"]
 
 
