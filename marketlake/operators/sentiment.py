@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, RegexTokenizer, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.execution import spread
+from marketlake.execution import materialize, spread
 from marketlake.functions.text import sentiment_label
+from marketlake.operators.keyed import lookup
 
 LABELS = ("NEUTRAL", "BULLISH", "BEARISH")
 
 # The 1% point of the chi-squared distribution with two degrees of freedom.
 _SIGNIFICANT = 9.21
-_MAX_VOCABULARY = 50_000
+
+# A word that every text has, so that its weights are the priors.
+_PRIOR = ""
+# Weights are whole millionths, so that a sum does not depend on the order of its terms.
+_SCALE = 1e6
 
 
 def with_splits(articles: DataFrame, train_before: datetime) -> DataFrame:
@@ -33,53 +34,48 @@ def with_splits(articles: DataFrame, train_before: datetime) -> DataFrame:
     )
 
 
-def train(examples: DataFrame) -> PipelineModel:
-    """Naive Bayes over the words that tell the labels apart, learned from the 'train' rows in two aggregations.
+def train(examples: DataFrame) -> DataFrame:
+    """Naive Bayes, learned from the 'train' rows: each telling `word` with its log weight under each label.
 
-    If no word does, the model always gives the commonest label.
+    The model is a table, so it can have any number of words. A label that training never saw has no weights.
     """
-    training = examples.where(F.col("data_split") == "train")
-    label_counts = dict(zip(LABELS, training.agg(*_count_per_label(LABELS)).first()))
-    labels = [label for label in LABELS if label_counts[label]]
-    tokenizer = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\P{L}+")
-    tokenized = tokenizer.transform(spread(training))
-    vocabulary = _telling_words(tokenized, {label: label_counts[label] for label in labels}) if labels else []
-    if not vocabulary:
-        commonest = max(LABELS, key=label_counts.get)
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, '{commonest}' AS predicted_label FROM __THIS__")])
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features", binary=True)
-    label_number = F.array_position(F.lit(labels), F.col("given_label")) - 1
-    classifier = NaiveBayes().fit(counter.transform(tokenized).withColumn("label", label_number))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)
-    return PipelineModel([tokenizer, counter, classifier, namer])
-
-
-def _telling_words(tokenized: DataFrame, label_counts: dict[str, int]) -> list[str]:
-    """The words whose presence depends on the label by a chi-squared test. Names and topics would only add noise."""
-    share = sum(map(F.col, label_counts)) / sum(label_counts.values())
-    chi_squared = sum(
-        F.try_divide((F.col(label) - count * share) ** 2, count * share * (1 - share))
-        for label, count in label_counts.items()
-    )
-    strongest = (
-        tokenized.select("given_label", F.explode_outer(F.array_distinct("words")).alias("word"))
+    counts = materialize(
+        _words(examples.where(F.col("data_split") == "train"))
         .groupBy("word")
-        .agg(*_count_per_label(label_counts))
-        .where(F.col("word").isNotNull() & (chi_squared > _SIGNIFICANT))
-        .orderBy(chi_squared.desc(), "word")
-        .limit(_MAX_VOCABULARY)
+        .agg(*(F.count_if(F.col("given_label") == label).alias(label) for label in LABELS)),
+        "word-counts",
     )
-    return strongest.toArrow()["word"].to_pylist()
+    is_prior = F.col("word") == _PRIOR
+    articles = {label: n for label, n in zip(LABELS, counts.where(is_prior).drop("word").first() or ()) if n}
+    telling = counts.where(~is_prior & (_chi_squared(articles) > _SIGNIFICANT))
+    totals = telling.agg(*(F.sum(F.col(label) + 1).alias(label) for label in LABELS)).first()
+
+    def weight(label: str) -> Column:
+        likelihood = F.when(is_prior, F.col(label)).otherwise((F.col(label) + 1) / totals[label])
+        return F.when(F.lit(label in articles), F.log(likelihood) * _SCALE).cast("long").alias(label)
+
+    return telling.union(counts.where(is_prior)).select("word", *map(weight, LABELS))
+
+
+def _chi_squared(articles: dict[str, int]) -> Column:
+    """How much a word's presence depends on the label. Names and topics do not, and would only add noise."""
+    share = sum(map(F.col, articles), F.lit(0)) / max(sum(articles.values()), 1)
+    terms = (F.try_divide((F.col(label) - n * share) ** 2, n * share * (1 - share)) for label, n in articles.items())
+    return sum(terms, F.lit(0))
 
 
-def _count_per_label(labels: Iterable[str]) -> list[Column]:
-    return [F.count_if(F.col("given_label") == label).alias(label) for label in labels]
+def _words(examples: DataFrame) -> DataFrame:
+    words = F.array_distinct(F.array_append(F.split(F.lower("text"), r"\P{L}+"), _PRIOR))
+    return spread(examples).select("article_id", "given_label", "data_split", F.explode_outer(words).alias("word"))
 
 
-def predict(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    """Each article's `predicted_label`, from its text alone."""
-    return model.transform(spread(examples)).select("article_id", "given_label", "data_split", "predicted_label")
+def predict(model: DataFrame, examples: DataFrame) -> DataFrame:
+    """Each article's `predicted_label`, from its text alone. A tie goes to the earlier of the `LABELS`."""
+    article = ("article_id", "given_label", "data_split")
+    sums = (F.sum(label).alias(label) for label in LABELS)
+    best = F.coalesce(*(F.when(F.col(label) == F.greatest(*LABELS), label) for label in LABELS), F.lit(LABELS[0]))
+    scores = lookup(_words(examples), model, "word").groupBy(*article).agg(*sums)
+    return scores.select(*article, best.alias("predicted_label"))
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:

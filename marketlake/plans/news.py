@@ -8,7 +8,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.execution import concurrently
 from marketlake.operators import news, sentiment
 from marketlake.schemas import NEWS_ARTICLES, PRICE_SNAPSHOTS, WATCHLIST_TICKERS
 from marketlake.sources.lake import Lake
@@ -52,18 +51,13 @@ def news_sentiment_model(
 ) -> DataFrame:
     """Learn sentiment from the labelled articles before a date, and return a prediction for every article.
 
-    `sentiment_accuracy` receives the train and test accuracy and the folder of the saved `PipelineModel`.
+    `sentiment_model` receives the weights of the words, and `sentiment_accuracy` the train and test accuracy.
     """
     lake = Lake(spark, data_dir, lake_dir)
     examples = sentiment.with_splits(lake.read(NEWS_ARTICLES), train_before)
-    model = sentiment.train(examples)
-    model_dir = lake.new_folder("sentiment_models")
-    predictions, _ = concurrently(
-        spark,
-        lambda: lake.replace("sentiment_predictions", sentiment.predict(model, examples)),
-        lambda: model.save(model_dir),
-    )
-    scores = sentiment.accuracy(predictions).withColumn("model_dir", F.lit(model_dir))
+    model = lake.replace("sentiment_model", sentiment.train(examples))
+    predictions = lake.replace("sentiment_predictions", sentiment.predict(model, examples))
+    scores = sentiment.accuracy(predictions)
     held_out = lake.replace("sentiment_accuracy", scores).where(F.col("data_split") == "test").first()
     log.info("sentiment accuracy on the test split: %s", held_out and held_out.accuracy)
     return predictions

@@ -1,11 +1,11 @@
 """Jobs whose output is learned or estimated, checked against exact computations or held-out data."""
 
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml import PipelineModel
 
 from marketlake.operators import sentiment
 from marketlake.plans import audit, indexing, news
@@ -85,13 +85,23 @@ def test_the_sentiment_model_beats_guessing_on_later_articles(spark, data_root,
     [(commonest, _)] = Counter(pick(train, "given_label")).most_common(1)
     accuracy = np.mean([row["predicted_label"] == row["given_label"] for row in test])
     assert accuracy >= np.mean([row["given_label"] == commonest for row in test]) + 0.2
-    reported, model_dir = keyed(records(lake.read("sentiment_accuracy")), "data_split", "accuracy", "model_dir")["test"]
-    assert reported == pytest.approx(accuracy)
+    assert keyed(records(lake.read("sentiment_accuracy")), "data_split", "accuracy")["test"] == pytest.approx(accuracy)
     unlabelled = sentiment.with_splits(lake.read(NEWS_ARTICLES), at(0))
-    reloaded = records(sentiment.predict(PipelineModel.load(model_dir), unlabelled))
+    reloaded = records(sentiment.predict(lake.read("sentiment_model"), unlabelled))
     assert pick(reloaded, "predicted_label") == pick(rows, "predicted_label")
 
 
+def test_the_weakest_of_very_many_telling_words_still_counts(workspace):
+    stronger = " ".join(map("".join, product("abcdefghijklmnop", repeat=4)))
+    bearish = [{"sentiment": "bearish", "description": stronger, "published_utc": at(0)}] * 14
+    bullish = [{"sentiment": "bullish", "title": title, "published_utc": at(0)} for title in ["soars"] * 9 + ["x"]]
+    unlabelled = [{"article_id": "new", "title": "Soars!"}, {"article_id": "plain"}]
+    workspace.add(NEWS_ARTICLES, bearish + bullish + unlabelled)
+    predicted = keyed(workspace.run(news.news_sentiment_model), "article_id", "predicted_label")
+    assert (predicted["new"], predicted["plain"]) == ("BULLISH", "BEARISH")
+    assert workspace.lake.read("sentiment_model").count() > 65_536
+
+
 def test_only_train_labels_are_learned(workspace):
     later = [{"sentiment": "bullish", "published_utc": time} for time in (None, at(9_000), at(9_001))]
     workspace.add(NEWS_ARTICLES, [{"sentiment": "bearish", "published_utc": at(0)}, *later, {}])
