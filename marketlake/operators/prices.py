@@ -43,7 +43,7 @@ def gold_summary(silver: DataFrame) -> DataFrame:
         F.avg("close_price").alias("avg_close"),
         F.max("high_price").alias("max_high"),
         F.min("low_price").alias("min_low"),
-        F.try_sum("volume").alias("total_volume"),
+        F.sum("volume").alias("total_volume"),
         F.avg("price_change_pct").alias("avg_daily_return_pct"),
         F.count("*").alias("snapshot_count"),
     )
@@ -65,7 +65,7 @@ def daily_candles(bars: DataFrame) -> DataFrame:
         F.max("high_price").alias("high_price"),
         F.min("low_price").alias("low_price"),
         F.max_by("close_price", "snapshot_time").alias("close_price"),
-        F.try_sum("volume").alias("volume"),
+        F.sum("volume").alias("volume"),
         F.count("*").alias("bar_count"),
     )
 
@@ -101,8 +101,8 @@ def with_quote_change(quotes: DataFrame) -> DataFrame:
     )
 
 
-def new_snapshots(history: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The bronze quotes that the history lacks, as snapshots with fresh ids and their `response_id`.
+def new_snapshots(history: DataFrame, quotes: DataFrame, next_id: int) -> DataFrame:
+    """The bronze quotes that the history lacks, as snapshots with ids from `next_id` and their `response_id`.
 
     One quote per ticker and time is kept, so that loading a batch twice cannot distort the indicators. Rows are
     sorted by time, which lets the next batch skip most of them.
@@ -110,7 +110,6 @@ def new_snapshots(history: DataFrame, quotes: DataFrame) -> DataFrame:
     bar = ["ticker", "snapshot_time"]
     overlapping = keyed.within_range_of(history, quotes, "snapshot_time").select(*bar).distinct()
     unseen = keyed.latest(quotes, bar, ["response_id"]).join(overlapping, bar, "left_anti")
-    next_id = history.agg(or_else(F.max("id"), 0) + 1).first()[0]
     numbered = keyed.with_serial_ids(unseen, "id", "response_id", next_id)
     return numbered.select(*PRICE_SNAPSHOTS.columns, "response_id").sortWithinPartitions("snapshot_time", "ticker")
 
@@ -120,7 +119,7 @@ def reconciliation(bars: DataFrame) -> DataFrame:
     return bars.groupBy("ticker").agg(
         F.count("*").alias("row_count"),
         F.count_if(F.col("open_price").isNull()).alias("null_open_count"),
-        F.try_sum("volume").alias("total_volume"),
+        F.sum("volume").alias("total_volume"),
         F.max("close_price").alias("max_close"),
         F.min("snapshot_time").alias("first_time"),
         F.max("snapshot_time").alias("last_time"),

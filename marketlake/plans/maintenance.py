@@ -27,6 +27,7 @@ from marketlake.schemas import (
 )
 from marketlake.sources import feed
 from marketlake.sources.lake import Lake
+from marketlake.sources.price_history import append_quotes
 
 
 def company_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -55,13 +56,8 @@ def company_ensure(
 def price_snapshot_append(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Append the fetched quotes that the price history lacks, and return the history with each row's origin."""
     lake = Lake(spark, data_dir, lake_dir)
-    quotes, _ = concurrently(
-        spark,
-        lambda: materialize(feed.quotes(lake.read(FEED_RESPONSES)), "quotes"),
-        lambda: lake.adopt(PRICE_SNAPSHOTS),
-    )
     stored = lake.read(PRICE_SNAPSHOTS)
-    added = lake.append(PRICE_SNAPSHOTS, prices.new_snapshots(stored, quotes))
+    added = append_quotes(lake, materialize(feed.quotes(lake.read(FEED_RESPONSES)), "quotes"))
     bar = ("ticker", *prices.OHLCV, "snapshot_time")
     return union_all(
         rows.select(F.lit(origin).alias("origin"), F.col(source_id).alias("source_id"), *bar)

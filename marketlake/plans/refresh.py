@@ -6,15 +6,16 @@ Stages that do not depend on each other run side by side.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import defaults
-from marketlake.execution import concurrently, literal_table, materialize
+from marketlake.execution import concurrently, lookup_side, union_all
 from marketlake.operators import integrity, keyed, news, prices
 from marketlake.operators.retrieval import chunks
 from marketlake.operators.retrieval.encoders import Encoder, configured_encoder
@@ -33,10 +34,18 @@ from marketlake.schemas import (
     PRICE_SNAPSHOTS,
     STORED_TABLES,
     WATCHLIST_TICKERS,
+    Table,
 )
 from marketlake.sources import feed
-from marketlake.sources.change_feed import record_changes
+from marketlake.sources.change_feed import overwrite_feed, record_changes, replace_and_record
 from marketlake.sources.lake import Lake
+from marketlake.sources.price_history import append_quotes
+
+# Writes the rows of a table and returns them as read back.
+Store = Callable[[Table | str, DataFrame], DataFrame]
+
+# The tables whose overwrites the scheduled refresh records, each with the column that, beside the ticker, names a row.
+TRACKED = {SILVER: "response_id", GOLD: "ticker", WATCHLIST_COPY: "watchlist_id"}
 
 
 def quotes_to_gold_job(
@@ -47,7 +56,7 @@ def quotes_to_gold_job(
     What changed in silver and gold is committed to feeds of the same names with `_changes` appended.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    _, silver, gold = _write_price_layers(lake, lake.read(FEED_RESPONSES))
+    _, silver, gold = _write_price_layers(lake.replace, lake.read(FEED_RESPONSES))
     concurrently(
         spark,
         lambda: record_changes(lake, f"{SILVER}_changes", silver, ["response_id"], run_time),
@@ -66,7 +75,8 @@ def scheduled_refresh_job(
 ) -> DataFrame:
     """Run the whole refresh over the landed responses, and return the size of each table that it maintains.
 
-    Only `feed_responses` has to exist; other tables that are missing start empty.
+    Only `feed_responses` has to exist; other tables that are missing start empty. Every run adds a version to the
+    feeds of silver, gold and the watchlist copy, which have the same names with `_overwrites` appended.
     """
     lake = Lake(spark, data_dir, lake_dir)
     same_lake = (spark, data_dir, lake.root)
@@ -74,15 +84,14 @@ def scheduled_refresh_job(
     lake.create_missing(STORED_TABLES)
 
     def refresh_news() -> None:
-        _load_news(lake, responses)
+        _load_news(lake, lake.replace, responses)
         embedding_upsert(*same_lake, run_time=run_time, encoder=encoder)
 
     concurrently(
         spark,
         refresh_news,
-        lambda: _load_prices(lake, responses),
+        lambda: append_quotes(lake, _overwrite_tracked(lake, responses, run_time)),
         lambda: company_upsert(*same_lake),
-        lambda: lake.replace(WATCHLIST_COPY, watchlist_seed(*same_lake, run_time=run_time).drop("seeded")),
         lambda: watchlist_change_counts(*same_lake),
         lambda: tool_call_metrics(*same_lake),
     )
@@ -93,6 +102,32 @@ def scheduled_refresh_job(
     )
 
 
+def refresh_change_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    *,
+    second_run_from: datetime = datetime(2025, 7, 7, tzinfo=UTC),
+    run_time: datetime = defaults.RUN_TIME,
+) -> DataFrame:
+    """Replay the landed quotes as two scheduled refreshes, and return the feeds of silver, gold and the watchlists.
+
+    The first takes the responses fetched before `second_run_from`. A change has the columns of its own table, and
+    null in those of the others.
+    """
+    lake = Lake(spark, data_dir, lake_dir)
+    is_early = F.col("fetched_at") < second_run_from
+    for in_run in (is_early, ~is_early):
+        _overwrite_tracked(lake, lake.read(FEED_RESPONSES).where(in_run), run_time)
+    feeds = union_all(
+        lake.read(overwrite_feed(table)).withColumns({"table_name": F.lit(table), "row_key": F.col(key).cast("string")})
+        for table, key in TRACKED.items()
+    )
+    leading = ("table_name", "commit_version", "change_type", "row_key", "ticker", "snapshot_time")
+    bookkeeping = (*TRACKED.values(), "commit_timestamp", "defaulted", "bar_time", "api_status")
+    return feeds.select(*leading, *feeds.drop(*leading, *bookkeeping).columns)
+
+
 def on_demand_refresh_job(
     spark: SparkSession,
     data_dir: str,
@@ -105,22 +140,30 @@ def on_demand_refresh_job(
     """Load the quotes and news of the given `tickers`, by default all watched ones, and update the index.
 
     Returns per ticker how many snapshots and articles were added, and how many of them and of chunks it now has.
+    The rows of other tickers stay as they are in every table.
     """
     lake = Lake(spark, data_dir, lake_dir)
     if tickers is None:
-        listed = materialize(lake.read(WATCHLIST_TICKERS).select("ticker").distinct(), "tickers")
+        listed = lake.read(WATCHLIST_TICKERS).select("ticker").distinct()
     else:
         listed = spark.createDataFrame(pa.table({"ticker": sorted(set(map(str.upper, tickers)))}), "ticker string")
-    responses = lake.read(FEED_RESPONSES).withColumn("ticker", F.upper("ticker")).join(listed, "ticker", "left_semi")
+    listed = lookup_side(listed, "tickers")
+    responses = _of_tickers(lake.read(FEED_RESPONSES).withColumn("ticker", F.upper("ticker")), listed)
+    store = partial(_replace_tickers, lake, listed)
+    encoder = encoder or configured_encoder(spark)
 
     def refresh_news() -> tuple[DataFrame, DataFrame]:
-        articles = _load_news(lake, responses)
-        # An exported index was cut by other rules, so only the lake's own can have vectors to reuse.
-        old = lake.read(NEWS_EMBEDDINGS) if lake.versions(NEWS_EMBEDDINGS) else literal_table(spark, NEWS_EMBEDDINGS)
-        new = chunks.refresh_index(old, chunks.article_chunks(articles), encoder or configured_encoder(spark), run_time)
-        return articles, lake.replace(NEWS_EMBEDDINGS, new)
+        articles = _load_news(lake, store, responses)
+        # An exported index was cut by other rules, so only the lake's own has rows to keep.
+        if not lake.versions(NEWS_EMBEDDINGS):
+            return articles, lake.replace(NEWS_EMBEDDINGS, chunks.build_index(articles, encoder, run_time))
+        old, new = _of_tickers(lake.read(NEWS_EMBEDDINGS), listed), chunks.article_chunks(_of_tickers(articles, listed))
+        return articles, store(NEWS_EMBEDDINGS, chunks.refresh_index(old, new, encoder, run_time))
 
-    (articles, index), added = concurrently(spark, refresh_news, lambda: _load_prices(lake, responses))
+    def refresh_prices() -> DataFrame:
+        return append_quotes(lake, _write_price_layers(store, responses)[0])
+
+    (articles, index), added = concurrently(spark, refresh_news, refresh_prices)
     counted = {
         "snapshots_added": added,
         "snapshot_count": lake.read(PRICE_SNAPSHOTS),
@@ -128,22 +171,40 @@ def on_demand_refresh_job(
         "article_count": articles,
         "chunk_count": index,
     }
-    return listed.join(keyed.counts_by(counted, "ticker"), "ticker", "left").fillna(0)
+    return keyed.counts_by(counted | {"listed": listed}, "ticker").where("listed > 0").drop("listed")
+
+
+def _write_price_layers(store: Store, responses: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    bronze = store(BRONZE_PRICES, feed.quotes(responses))
+    silver = store(SILVER, prices.silver_metrics(bronze, "response_id"))
+    return bronze, silver, store(GOLD, prices.gold_summary(silver))
 
 
-def _write_price_layers(lake: Lake, responses: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    bronze = lake.replace(BRONZE_PRICES, feed.quotes(responses))
-    silver = lake.replace(SILVER, prices.silver_metrics(bronze, "response_id"))
-    return bronze, silver, lake.replace(GOLD, prices.gold_summary(silver))
+def _overwrite_tracked(lake: Lake, responses: DataFrame, run_time: datetime) -> DataFrame:
+    """The scheduled refresh's price and watchlist stages. Returns the bronze prices."""
 
+    def store(table: str, rows: DataFrame) -> DataFrame:
+        return replace_and_record(lake, table, rows, run_time) if table in TRACKED else lake.replace(table, rows)
 
-def _load_prices(lake: Lake, responses: DataFrame) -> DataFrame:
-    """Write the three layers, extend the history and return the added snapshots."""
-    bronze, _, _ = _write_price_layers(lake, responses)
-    return lake.append(PRICE_SNAPSHOTS, prices.new_snapshots(lake.read(PRICE_SNAPSHOTS), bronze))
+    def copy_watchlists() -> None:
+        store(WATCHLIST_COPY, watchlist_seed(lake.spark, lake.data_dir, lake.root, run_time=run_time).drop("seeded"))
 
+    (bronze, _, _), _ = concurrently(lake.spark, lambda: _write_price_layers(store, responses), copy_watchlists)
+    return bronze
 
-def _load_news(lake: Lake, responses: DataFrame) -> DataFrame:
+
+def _load_news(lake: Lake, store: Store, responses: DataFrame) -> DataFrame:
     """Write bronze news, merge it into the articles and return those with their outcomes."""
-    bronze = lake.replace(BRONZE_NEWS, feed.articles(responses))
+    bronze = store(BRONZE_NEWS, feed.articles(responses))
     return lake.replace(NEWS_ARTICLES, news.merge_articles(lake.read(NEWS_ARTICLES), bronze))
+
+
+def _replace_tickers(lake: Lake, tickers: DataFrame, table: Table | str, rows: DataFrame) -> DataFrame:
+    if not lake.versions(table):
+        return lake.replace(table, rows)
+    others = lake.read(table).join(tickers, "ticker", "left_anti")
+    return _of_tickers(lake.replace(table, union_all([rows, others])), tickers).select(*rows.columns)
+
+
+def _of_tickers(rows: DataFrame, tickers: DataFrame) -> DataFrame:
+    return rows.join(tickers, "ticker", "left_semi")

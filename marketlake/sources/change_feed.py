@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketlake.operators import changes
 from marketlake.schemas import Table
@@ -22,6 +23,23 @@ def record_changes(lake: Lake, feed: Table | str, rows: DataFrame, key: Sequence
     return append_commit(lake, feed, changes.diff(known, rows, key), now)
 
 
+def replace_and_record(lake: Lake, table: str, rows: DataFrame, now: datetime) -> DataFrame:
+    """Replace a table and return it. Its `overwrite_feed` gets a version that deletes all old rows and inserts these.
+
+    The old rows are those that the feed's last version inserted, so the feed adds up even if a run stopped between
+    the two writes, and no earlier version is read.
+    """
+    new, feed = lake.replace(table, rows), overwrite_feed(table)
+    earlier = lake.versions(feed)
+    old = lake.read_version(earlier[-1]).where(F.col("change_type") == changes.INSERT) if earlier else new.limit(0)
+    lake.append(feed, changes.as_commit(changes.overwrite(old.select(*new.columns), new), len(earlier), now))
+    return new
+
+
+def overwrite_feed(table: str) -> str:
+    return f"{table}_overwrites"
+
+
 def append_commit(lake: Lake, feed: Table | str, commit: DataFrame, now: datetime) -> DataFrame:
     """Append changes to the feed as its next version, and return them."""
     version = changes.next_version(lake.read(feed)) if lake.holds(feed) else 0

@@ -44,6 +44,35 @@ def test_an_on_demand_refresh_loads_only_its_tickers_and_only_once(workspace):
     assert sorted(pick(workspace.read(NEWS_ARTICLES), "ticker")) == ["ABC", "OTHER"]
 
 
+def test_an_on_demand_refresh_keeps_what_the_scheduled_one_wrote_for_other_tickers(workspace):
+    fetched = [quote(BAR), answer("news", {"results": [{"title": "old"}]})]
+    workspace.add(FEED_RESPONSES, [response | {"ticker": t} for response in fetched for t in ("ABC", "OTHER")])
+    workspace.run(refresh.scheduled_refresh_job)
+    tables = ("bronze_prices", "bronze_news", "silver_price_metrics", "gold_stock_analytics", NEWS_EMBEDDINGS)
+
+    def rows_of(ticker):
+        return [[row for row in workspace.read(table) if row["ticker"] == ticker] for table in tables]
+
+    before = rows_of("OTHER")
+    revised = [quote(BAR, response_id=8), answer("news", {"results": [{"title": "new"}]}, response_id=9)]
+    workspace.add(FEED_RESPONSES, [response | {"fetched_at": at(1)} for response in revised])
+    workspace.run(refresh.on_demand_refresh_job, tickers=["ABC"])
+    *_, [gold], [chunk] = rows_of("ABC")
+    assert all(before) and rows_of("OTHER") == before
+    assert gold["snapshot_count"] == 2 and "Title: new" in chunk["chunk_text"]
+
+    workspace.run(refresh.scheduled_refresh_job)
+    feed = [row for row in workspace.read("gold_stock_analytics_overwrites") if row["ticker"] == "ABC"]
+    recorded = sorted(pick(feed, "commit_version", "change_type", "snapshot_count"))
+    assert recorded == [(0, "insert", 1), (1, "delete", 1), (1, "insert", 2)]
+
+
+def test_a_refresh_without_quotes_still_takes_a_version(workspace):
+    workspace.add(FEED_RESPONSES, [quote(BAR)])
+    changes = [row for row in workspace.run(refresh.refresh_change_feeds, second_run_from=at(0)) if row["sma_5"]]
+    assert pick(changes, "commit_version", "change_type", "row_key") == [(1, "insert", "1")]
+
+
 def test_changes_to_silver_and_gold_are_recorded(workspace):
     for number in (1, 2):
         workspace.add(FEED_RESPONSES, [quote(BAR, response_id=number, fetched_at=at(number))])
