@@ -33,15 +33,15 @@ def feed_fetch_live(
     """Ask the service for every company's previous bar and newest articles, and for the listing at `listing_path`.
 
     Every attempt is appended to `feed_responses`, and each call's final answer is returned. A second run with the
-    same `run_time` makes no call again.
+    same `run_time` makes no call again and returns the same answers.
     """
     lake = Lake(spark, data_dir, lake_dir)
     calls = fetch.plan_calls(lake.read(COMPANIES), run_time)
     if listing_path:
         calls = calls.unionByName(fetch.plan_listing(spark, listing_path, run_time))
     service = fetch.LiveAnswers(calls, transport or fetch.HttpTransport.configured(spark), concurrency)
-    attempts = lake.append(FEED_RESPONSES, service.answers(lake.read_or_empty(FEED_RESPONSES), policy))
-    return fetch.final_answers(attempts, policy)
+    lake.append(FEED_RESPONSES, service.answers(lake.read_or_empty(FEED_RESPONSES), policy))
+    return fetch.final_answers(fetch.of_run(lake.read(FEED_RESPONSES), run_time), policy)
 
 
 def feed_fetch_replay(

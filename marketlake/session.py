@@ -18,8 +18,6 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # JSON allows a repeated key; without this, such a response counts as malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every expression takes several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -158,11 +158,16 @@ def _answers(responses: DataFrame, endpoint: str, body_schema: str) -> DataFrame
 
 def _with_payload(responses: DataFrame, body_schema: str) -> DataFrame:
     """Add the parsed `payload`, null unless the body is exactly one well-formed JSON object."""
-    # The parser ignores whatever follows the first value; inside an array, such leftovers are an error.
-    enclosed = F.concat(F.lit("["), "body", F.lit(",null]"))
-    parsed = F.try_variant_get(F.try_parse_json(enclosed), "$", f"array<{body_schema}>")
-    once = responses.withColumn("_parsed", opaque(parsed))
-    return once.withColumn("payload", F.when(F.array_size("_parsed") == 2, F.get("_parsed", 0))).drop("_parsed")
+    # JSON allows a repeated key, and Spark's parser can be told so only through the session.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser ignores whatever follows the first value. So the body goes into an array, and counts only if the next
+    # element is the one put after it: its own hash, which it cannot have supplied itself.
+    seal = F.xxhash64("body").cast("string")
+    enclosed = F.concat(F.lit("["), "body", F.lit(',"'), seal, F.lit('"]'))
+    once = responses.withColumn("_parsed", opaque(F.try_parse_json(enclosed)))
+    is_whole = F.try_variant_get("_parsed", "$[1]", "string") == seal
+    payload = F.when(is_whole, F.try_variant_get("_parsed", "$[0]", body_schema))
+    return once.withColumn("payload", opaque(payload)).drop("_parsed")
 
 
 def _items(answers: DataFrame, field: str, *kept: Column) -> DataFrame:

@@ -141,10 +141,9 @@ class LiveAnswers:
     def answers(self, landed: DataFrame, policy: RetryPolicy) -> DataFrame:
         pending = self.calls.join(landed, "fetch_id", "left_anti").repartition(self.concurrency, "path")
         schema = ", ".join(f"{name} {FEED_RESPONSES.types[name]}" for name in _ATTEMPT.names)
-        cursor, first_call = F.col("page_cursor"), F.col("fetch_id")
         return (
             pending.mapInArrow(partial(_ask_all, self.transport, policy), schema)
-            .withColumn("fetch_id", F.when(cursor.isNull(), first_call).otherwise(F.xxhash64(first_call, cursor)))
+            .withColumn("fetch_id", _page_id(F.col("fetch_id")))
             .withColumn("response_id", F.xxhash64("fetch_id", "attempt"))
             .select(*FEED_RESPONSES.columns)
         )
@@ -179,9 +178,9 @@ def _next_cursor(body: str | None) -> str | None:
 
 def plan_listing(spark: SparkSession, path: str, now: datetime, page_size: int = 200) -> DataFrame:
     """The call for the first page of the company listing at `path`."""
-    first_page = f"{path}{'&' if '?' in path else '?'}limit={page_size}"
+    first_page = f"{path}{'&' if '?' in path else '?'}page_size={page_size}"
     call = {"ticker": F.lit(None).cast("string"), "endpoint": F.lit("companies"), "path": F.lit(first_page)}
-    return _with_fetch_id(spark.range(1).withColumns(call).drop("id"), now)
+    return spark.range(1).withColumns(call).drop("id").withColumn("fetch_id", _call_id(now))
 
 
 def plan_calls(tickers: DataFrame, now: datetime, paths: Mapping[str, str] = ENDPOINT_PATHS) -> DataFrame:
@@ -191,12 +190,22 @@ def plan_calls(tickers: DataFrame, now: datetime, paths: Mapping[str, str] = END
         for endpoint, path in paths.items()
     )
     symbols = tickers.select(F.upper("ticker").alias("ticker")).distinct()
-    return _with_fetch_id(symbols.select("ticker", F.inline(F.array(*calls))), now)
+    return symbols.select("ticker", F.inline(F.array(*calls))).withColumn("fetch_id", _call_id(now))
 
 
-def _with_fetch_id(calls: DataFrame, now: datetime) -> DataFrame:
+def of_run(responses: DataFrame, now: datetime) -> DataFrame:
+    """The responses to the calls planned for this run time."""
+    return responses.where(F.col("fetch_id") == _page_id(_call_id(now)))
+
+
+def _call_id(now: datetime) -> Column:
     """Ids derive from the run time, so a restarted run recognises its own calls."""
-    return calls.withColumn("fetch_id", F.xxhash64(F.lit(now), "endpoint", "ticker"))
+    return F.xxhash64(F.lit(now), "endpoint", "ticker")
+
+
+def _page_id(call_id: Column) -> Column:
+    cursor = F.col("page_cursor")
+    return F.when(cursor.isNull(), call_id).otherwise(F.xxhash64(call_id, cursor))
 
 
 def final_answers(attempts: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:

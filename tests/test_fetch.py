@@ -4,6 +4,7 @@ import io
 import json
 from collections import Counter
 from contextlib import contextmanager
+from dataclasses import replace
 
 import pytest
 import requests
@@ -16,6 +17,7 @@ from tests.support import at, keyed, pick
 
 # The statuses with which each ticker is answered in turn; None is a timeout.
 SCRIPTS = {"FINE": [200], "A.B&C": [200], "BUSY": [429, None, 200], "DOWN": [503] * 9, "GONE": [404, 200]}
+SCRIPTS["SLOW"] = [None, 200]
 
 
 class ScriptedService(requests.adapters.BaseAdapter):
@@ -73,15 +75,27 @@ def test_live_fetch_lands_every_attempt_for_the_ingest_jobs(workspace):
             "BUSY": (3, "ok"),
             "DOWN": (5, "gave_up"),
             "GONE": (1, "refused"),
+            "SLOW": (2, "ok"),
         }
-    assert pick(workspace.run(ingest.fetch_telemetry), "total_calls", "status_200", "retries") == [(10, 6, 12)]
-    assert set(pick(workspace.run(ingest.bronze_prices_ingest), "ticker")) == {"FINE", "A.B&C", "BUSY"}
+    assert pick(workspace.run(ingest.fetch_telemetry), "total_calls", "status_200", "retries") == [(12, 8, 14)]
+    assert set(pick(workspace.run(ingest.bronze_prices_ingest), "ticker")) == {"FINE", "A.B&C", "BUSY", "SLOW"}
 
 
 def test_a_restarted_fetch_repeats_no_call_but_a_later_run_does(workspace):
     workspace.add(COMPANIES, [{"ticker": "FINE"}])
-    made = [len(workspace.run(ingest.feed_fetch_live, run_time=at(hour), **LIVE)) for hour in (0, 0, 1)]
-    assert made == [2, 0, 2]
+    first, restarted, later = (workspace.run(ingest.feed_fetch_live, run_time=at(hour), **LIVE) for hour in (0, 0, 1))
+    assert restarted == first and len(first) == len(later) == 2
+    assert len(set(pick(first + later, "fetch_id"))) == len(workspace.read(FEED_RESPONSES)) == 4
+
+
+def test_a_configured_service_is_called_with_the_default_backoff(workspace, configure, monkeypatch):
+    configured = HttpTransport.configured
+    configure({fetch.SERVICE_URL: "https://configured.example"})
+    monkeypatch.setattr(HttpTransport, "configured", lambda s: replace(configured(s), new_session=scripted_session))
+    workspace.add(COMPANIES, [{"ticker": "SLOW"}])
+    assert all("https://configured.example/v2/" in call["body"] for call in workspace.run(ingest.feed_fetch_live))
+    first, second = sorted(row["fetched_at"] for row in workspace.read(FEED_RESPONSES) if row["endpoint"] == "quote")
+    assert (second - first).total_seconds() >= 1.5
 
 
 class LoopingListing:
@@ -92,7 +106,7 @@ class LoopingListing:
         following = {"": ("A", "b"), "b": ("B", "c"), "c": ("C", "b")}
 
         def get(path):
-            ticker, cursor = following[path.partition("&cursor=")[2]]
+            ticker, cursor = following[path.removeprefix("/companies?page_size=200").removeprefix("&cursor=")]
             return 200, json.dumps({"items": [{"ticker": ticker}], "next_cursor": cursor})
 
         yield get
