@@ -10,22 +10,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.execution import literal_table
 from marketlake.operators import changes, news
 from marketlake.schemas import FEED_RESPONSES, NEWS_ARTICLES, WATCHLIST_CHANGES, WATCHLIST_TICKERS
 from marketlake.sources import feed
 from marketlake.sources.lake import Lake
 from marketlake.streaming.live_table import LiveTable
-from marketlake.streaming.sinks import KeyedSink
+from marketlake.streaming.sinks import DailyLog, KeyedSink
 
 
 def bronze_prices(lake: Lake) -> LiveTable:
     """Every usable quote once, however much later it is redelivered."""
-    name = "live_bronze_prices"
-
-    def store(responses: DataFrame) -> None:
-        lake.append_new(name, feed.quotes(responses), ["response_id"], time="snapshot_time")
-
-    return LiveTable(lake, name, FEED_RESPONSES, store, partial(lake.read, name))
+    schema = feed.quotes(literal_table(lake.spark, FEED_RESPONSES)).schema
+    log = DailyLog(lake, "live_bronze_prices", schema, ["response_id"], "snapshot_time")
+    return LiveTable(lake, log.name, FEED_RESPONSES, lambda responses: log.append_new(feed.quotes(responses)), log.read)
 
 
 def news_articles(lake: Lake) -> LiveTable:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from marketlake.execution import materialize
 from marketlake.functions.times import utc_date
@@ -10,7 +11,7 @@ from marketlake.operators import keyed, macd, portfolio, prices
 from marketlake.schemas import PRICE_SNAPSHOTS, WATCHLIST_TICKERS
 from marketlake.sources.lake import Lake
 from marketlake.streaming.live_table import LiveTable
-from marketlake.streaming.sinks import KeyedSink
+from marketlake.streaming.sinks import DailyLog, KeyedSink
 
 
 def current_macd(lake: Lake, spans: macd.Spans = macd.Spans()) -> LiveTable:
@@ -20,21 +21,15 @@ def current_macd(lake: Lake, spans: macd.Spans = macd.Spans()) -> LiveTable:
     other days are only weighed anew.
     """
     day = ["ticker", "bar_date"]
-    bar_log = "live_macd_bars"
+    bar = StructType.fromDDL("id bigint, ticker string, bar_date date, snapshot_time timestamp, close_price double")
+    bar_log = DailyLog(lake, "live_macd_bars", bar, ["id"], "snapshot_time")
     days = KeyedSink(lake, "live_macd_days", day)
     current = KeyedSink(lake, "live_macd", ["ticker"])
 
-    def all_bars_of_days_in(bars: DataFrame) -> DataFrame:
-        logged = lake.read(bar_log)
-        if len(lake.versions(bar_log)) == 1:
-            return logged
-        nearby = keyed.within_range_of(logged, bars, "bar_date")
-        return materialize(keyed.lookup(nearby, bars.select(*day).distinct(), day, "left_semi"), "bars")
-
     def store(batch: DataFrame) -> None:
-        bars = batch.select("id", "ticker", utc_date("snapshot_time").alias("bar_date"), "snapshot_time", "close_price")
-        lake.append_new(bar_log, bars, ["id"], time="bar_date")
-        summarised = days.upsert(macd.summarize_stretches(all_bars_of_days_in(bars), day, spans))
+        bars = batch.withColumn("bar_date", utc_date("snapshot_time")).select(*bar.names)
+        whole_days = keyed.lookup(bar_log.append_new(bars), bars.select(*day).distinct(), day, "left_semi")
+        summarised = days.upsert(macd.summarize_stretches(materialize(whole_days, "bars"), day, spans))
         touched = keyed.lookup(days.read(), summarised.select("ticker").distinct(), "ticker", "left_semi")
         current.upsert(macd.latest_from_stretches(touched, spans))
 
@@ -42,13 +37,23 @@ def current_macd(lake: Lake, spans: macd.Spans = macd.Spans()) -> LiveTable:
 
 
 def target_alerts(lake: Lake) -> LiveTable:
-    """The watchlist targets that the newest close has reached. A newer quote can withdraw an alert."""
+    """The watchlist targets that the newest close has reached. A newer quote can withdraw an alert.
+
+    A batch writes only the alerts that stand and those that it withdraws, not the many targets that stay unreached.
+    """
     quotes = KeyedSink(lake, "live_quotes", ["ticker"], prices.latest_quotes)
     checks = KeyedSink(lake, "live_target_checks", [*WATCHLIST_TICKERS.key, "side"])
 
     def store(batch: DataFrame) -> None:
         touched = quotes.upsert(prices.latest_quotes(batch)).select("ticker")
         newest = quotes.read().join(touched, "ticker", "left_semi")
-        checks.upsert(portfolio.target_checks(lake.read(WATCHLIST_TICKERS), newest))
+        checked = portfolio.target_checks(lake.read(WATCHLIST_TICKERS), newest)
+        alerts = checked.where("reached")
+        if lake.holds(checks.name):
+            alerts = alerts.unionByName(checked.where("NOT reached").join(standing(), checks.key, "left_semi"))
+        checks.upsert(alerts)
+
+    def standing() -> DataFrame:
+        return checks.read().where("reached").drop("reached")
 
-    return LiveTable(lake, checks.name, PRICE_SNAPSHOTS, store, lambda: checks.read().where("reached").drop("reached"))
+    return LiveTable(lake, checks.name, PRICE_SNAPSHOTS, store, standing)

@@ -1,4 +1,4 @@
-"""A sink that writes in proportion to the batch and gives the same table when it receives a batch twice."""
+"""Sinks that work in proportion to the batch and give the same table when they receive a batch twice."""
 
 from __future__ import annotations
 
@@ -7,11 +7,51 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from marketlake.execution import materialize
+from marketlake.functions.times import utc_date
 from marketlake.operators import keyed
+from marketlake.sources import files
 from marketlake.sources.lake import Lake
 
 _WRITE = "_write"
+_DAY = "log_day"
+
+
+@dataclass(frozen=True)
+class DailyLog:
+    """An append-only Parquet table with one row per `key` and a folder for each UTC day of its `time` column.
+
+    A key always comes with the same time, so a batch is compared only with the days that it touches. A write that
+    stops may leave some of its files behind, each of them whole; the repeated batch then adds the rest.
+    """
+
+    lake: Lake
+    name: str
+    schema: StructType
+    key: Sequence[str]
+    time: str
+
+    def append_new(self, batch: DataFrame) -> DataFrame:
+        """Store the rows that the log lacks, and return all that it then holds of the batch's days."""
+        dated = materialize(batch.withColumn(_DAY, utc_date(self.time).cast("string")), "batch")
+        days = [f"{self._home}/{_DAY}={day}" for (day,) in dated.select(_DAY).distinct().collect()]
+        unseen = dated.join(self._read(days), list(self.key), "left_anti")
+        unseen.hint("rebalance", _DAY).write.parquet(self._home, "append", _DAY)
+        return self._read(days)
+
+    def read(self) -> DataFrame:
+        return self._read([self._home])
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        spark = self.lake.spark
+        present = [folder for folder in folders if files.exists(spark, folder)]
+        return spark.read.schema(self.schema).parquet(*present).select(*self.schema.names)
+
+    @property
+    def _home(self) -> str:
+        return f"{self.lake.root}/{self.name}"
 
 
 @dataclass(frozen=True)

@@ -15,11 +15,12 @@ from marketlake.schemas import (
     WATCHLIST_CHANGES,
     WATCHLIST_TICKERS,
 )
+from marketlake.sources import files
 from marketlake.sources.lake import Lake
 from marketlake.streaming import summaries
 from marketlake.streaming.live_table import MAX_FILES_PER_BATCH
-from marketlake.streaming.sinks import KeyedSink
-from tests.support import assert_same_rows, at, pick, records, run_sql, sql_for
+from marketlake.streaming.sinks import DailyLog, KeyedSink
+from tests.support import assert_same_rows, at, frame, pick, records, run_sql, sql_for
 
 SOURCES = {
     streams.stream_bronze_prices: FEED_RESPONSES,
@@ -41,17 +42,20 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(workspace, data_root, conf
     rows = pq.read_table(sample / f"{source.name}.parquet")
     first, second, third = map(rows.take, np.array_split(np.random.default_rng(4).permutation(rows.num_rows), 3))
     configure({MAX_FILES_PER_BATCH: 1})
-    append = Lake.append
 
-    def crash_after_writing(lake, table, batch):
-        append(lake, table, batch)
-        raise OSError("power cut")
+    def crash_after(write):
+        def crashing(*arguments):
+            write(*arguments)
+            raise OSError("power cut")
+
+        return crashing
 
     workspace.add(source, first)
     workspace.run(job)
     workspace.add(source, second)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(Lake, "append", crash_after_writing)
+        patch.setattr(Lake, "append", crash_after(Lake.append))
+        patch.setattr(DailyLog, "append_new", crash_after(DailyLog.append_new))
         workspace.run(job)
     # The feed may deliver everything again.
     workspace.add(source, rows if source is FEED_RESPONSES else third)
@@ -71,10 +75,12 @@ def test_a_very_late_bar_reaches_the_macd_of_a_dense_day(workspace, configure):
 def test_an_alert_ends_with_a_newer_quote_but_not_with_a_late_one(workspace):
     workspace.add(WATCHLIST_TICKERS, [{"target_buy_price": 10.0, "target_sell_price": 20.0}])
     sides = []
-    for number, (hour, close) in enumerate([(5, 10.0), (1, 15.0), (6, 20.0), (7, 0.0)]):
+    for number, (hour, close) in enumerate([(5, 10.0), (1, 15.0), (6, 20.0), (7, 0.0), (8, 15.0)]):
         workspace.add(PRICE_SNAPSHOTS, [{"id": number, "snapshot_time": at(hour), "close_price": close}])
         sides.append(pick(workspace.run(streams.stream_target_alerts), "side"))
-    assert sides == [["buy"], ["buy"], ["sell"], []]
+    assert sides == [["buy"], ["buy"], ["sell"], [], []]
+    written = map(workspace.lake.read_version, workspace.lake.versions("live_target_checks"))
+    assert [rows.count() for rows in written] == [1, 1, 2, 1, 0]
 
 
 def test_a_stream_can_keep_running(workspace):
@@ -99,3 +105,29 @@ def test_compaction_keeps_the_latest_rows_and_few_folders(workspace, spark):
         sink.upsert(spark.range(batch, batch + 2).selectExpr("id", f"{batch} as batch"))
         assert len(workspace.lake.versions("t")) <= 3
     assert pick(records(sink.read()), "batch") == [0, 1, 2, 3, 4, 5, 5]
+
+
+def test_a_late_batch_lists_no_more_folders_than_an_early_one(workspace, spark, monkeypatch):
+    list_folder, listings = files.finished_folders, []
+
+    def counting(*arguments):
+        listings[-1] += 1
+        return list_folder(*arguments)
+
+    monkeypatch.setattr(files, "finished_folders", counting)
+    sink = KeyedSink(workspace.lake, "t", ["id"], compact_after=3)
+    for _ in range(12):
+        listings.append(0)
+        sink.upsert(spark.range(1))
+    assert max(listings[-4:]) <= max(listings[:4])
+
+
+def test_a_batch_opens_only_the_days_of_the_log_that_it_touches(workspace, spark):
+    def bars(*hours):
+        return frame(spark, PRICE_SNAPSHOTS, [{"id": hour, "snapshot_time": at(hour)} for hour in hours])
+
+    log = DailyLog(workspace.lake, "log", bars().schema, ["id"], "snapshot_time")
+    log.append_new(bars(0, 24, 48, 72))
+    touched = log.append_new(bars(0, 1, 72))
+    assert pick(records(touched), "id") == [0, 1, 72] and len(touched.inputFiles()) == 3
+    assert pick(records(log.read()), "id") == [0, 1, 24, 48, 72]
