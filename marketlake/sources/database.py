@@ -6,9 +6,10 @@ DDL is written for PostgreSQL and for Apache Derby, which ships with Spark.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager, suppress
-from dataclasses import dataclass, field
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
+from dataclasses import dataclass, field, replace
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
@@ -52,6 +53,7 @@ class Database:
         if low is not None:
             reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.connections)
         rows = reader.load().withColumns({name: F.timestamp_micros(name) for name in self._micros_columns(table)})
+        rows = rows.withColumns({name: F.left(name, F.length(name) - 1) for name in self._sealed_columns(table)})
         return rows.select(*(F.col(name).cast(kind) for name, kind in table.types.items()))
 
     def publish(self, table: Table, rows: DataFrame, split_by: str) -> None:
@@ -71,6 +73,30 @@ class Database:
                 log.warning("writing %s failed; continuing with the rows that did not arrive", table.name)
                 is_new = False
 
+    def upsert(self, table: Table, rows: DataFrame, update: Sequence[str], split_by: str) -> None:
+        """Insert the `rows` with a new key, and set the columns `update` of the others. Keys must not repeat.
+
+        The matching rows go to a staging table in parallel and are merged by one statement, so readers see all the
+        updates or none. Repeating it, also after an interruption, gives the same table.
+        """
+        self.create_if_missing(table)
+        key = list(table.key)
+        stored = self.read(table, split_by).select(*key, F.lit(True).alias("_is_stored"))
+        rows = materialize(rows.join(stored, key, "left"), "upserts")
+        staging = replace(table, name=f"{table.name}_staged_{uuid.uuid4().hex[:12]}")
+        same_key = " AND ".join(f"t.{name} = s.{name}" for name in map(_quoted, key))
+        assignments = ", ".join(f"{name} = s.{name}" for name in map(_quoted, update))
+        self.create_if_missing(staging)
+        try:
+            self.publish(staging, rows.where("_is_stored"), split_by)
+            self._execute(
+                f"MERGE INTO {_quoted(table.name)} t USING {_quoted(staging.name)} s ON {same_key} "
+                f"WHEN MATCHED THEN UPDATE SET {assignments}"
+            )
+        finally:
+            self._execute(f"DROP TABLE {_quoted(staging.name)}")
+        self.publish(table, rows.where("_is_stored IS NULL"), split_by)
+
     def create_if_missing(self, table: Table) -> bool:
         """Create the table with its primary key, and tell whether that was necessary."""
         columns = [
@@ -84,12 +110,17 @@ class Database:
             connection.createStatement().execute(f"CREATE TABLE {_quoted(table.name)} ({', '.join([*columns, key])})")
         return True
 
+    def _execute(self, statement: str) -> None:
+        with closing(_connect(self.spark, self.url, self.properties)) as connection:
+            connection.createStatement().execute(statement)
+
     def _missing(self, table: Table, rows: DataFrame, split_by: str) -> DataFrame:
         # Stored first, so that no task is still reading the table while others lock it to write.
         return materialize(rows.join(self.read(table, split_by), list(table.key), "left_anti"), "unpublished")
 
     def _insert(self, table: Table, rows: DataFrame) -> None:
         encoded = rows.withColumns({name: F.unix_micros(name) for name in self._micros_columns(table)})
+        encoded = encoded.withColumns({name: F.concat(name, F.lit("|")) for name in self._sealed_columns(table)})
         # With a key range of its own, each connection fills its own part of the primary key's index.
         ranges = encoded.repartitionByRange(self.connections, *table.key).sortWithinPartitions(*table.key)
         writer = ranges.select(*table.columns).write.format("jdbc").mode("append").options(**self.properties)
@@ -107,6 +138,10 @@ class Database:
         """Derby's timestamps have no zone and are ambiguous when clocks go back, so it gets epoch microseconds."""
         return [name for name, kind in table.types.items() if kind == "timestamp" and self._is_derby]
 
+    def _sealed_columns(self, table: Table) -> list[str]:
+        """Derby ignores trailing spaces when it compares texts, so its text keys get a closing mark."""
+        return [name for name in table.key if table.types[name] == "string" and self._is_derby]
+
     def _column_type(self, table: Table, name: str) -> str:
         # Derby cannot index a CLOB, and Spark can write a null text only to one.
         derby_types = {"string": "VARCHAR(32672)" if name in (*table.key, "ticker") else "CLOB", "timestamp": "BIGINT"}
@@ -123,6 +158,12 @@ def configured_database(spark: SparkSession) -> Database | None:
     return Database(spark, settings.pop("url"), settings) if "url" in settings else None
 
 
+def configured_or_trial(spark: SparkSession, given: Database | None = None) -> AbstractContextManager[Database]:
+    """The given or configured database or, without one, an embedded one that a local run can try things out on."""
+    database = given or configured_database(spark)
+    return nullcontext(database) if database else trial_database(spark)
+
+
 @contextmanager
 def trial_database(spark: SparkSession) -> Iterator[Database]:
     """An empty Derby database inside this process, for trials and tests. No other process can see it."""
