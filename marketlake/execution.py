@@ -22,6 +22,7 @@ from marketlake.sources import files
 MAX_BROADCAST_BYTES = "spark.marketlake.maxBroadcastBytes"
 
 _DEFAULT_MAX_BROADCAST_BYTES = 32 << 20
+_MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 _FEW_FILES = 64
 _SMALL_FILE = 128 << 20
 
@@ -39,7 +40,7 @@ def bucketed(rows: DataFrame, key: str, label: str) -> DataFrame:
     spark = rows.sparkSession
     # Only a catalog can record buckets. The entry is needed just until the table's plan is made; the files stay.
     name = f"marketlake_{uuid.uuid4().hex}"
-    writer = rows.write.bucketBy(task_count(spark), key)
+    writer = rows.write.bucketBy(min(task_count(spark), int(spark.conf.get(_MAX_BUCKETS))), key)
     writer.saveAsTable(name, "parquet", path=files.scratch_path(spark, label), compression="zstd")
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")

@@ -23,7 +23,7 @@ from marketlake.operators.keyed import top_per_key
 MIN_SEGMENT_ROWS = "spark.marketlake.series.minSegmentRows"
 
 SEGMENT = "_segment"
-_IS_CUT = "_is_cut"
+IS_CUT = "_is_cut"
 
 _DEFAULT_MIN_SEGMENT_ROWS = 50_000
 _PREFERRED_MAX_SEGMENT_ROWS = 5_000_000
@@ -63,7 +63,7 @@ class Series:
     @classmethod
     def uncut(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Series:
         """Series that are short by construction, such as those with one row per calendar day."""
-        return cls(rows.withColumns({SEGMENT: F.lit(0), _IS_CUT: F.lit(False)}), tuple(key), tuple(order), None)
+        return cls(rows.withColumns({SEGMENT: F.lit(0), IS_CUT: F.lit(False)}), tuple(key), tuple(order), None)
 
     @property
     def has_cuts(self) -> bool:
@@ -80,7 +80,7 @@ class Series:
     @property
     def cut_rows(self) -> DataFrame:
         """The rows of the series that were cut."""
-        return self.rows.where(_IS_CUT).where(self.may_be_cut if self.has_cuts else F.lit(False))
+        return self.rows.where(IS_CUT).where(self.may_be_cut if self.has_cuts else F.lit(False))
 
     def with_rows(self, rows: DataFrame) -> Series:
         """The same series and cuts, over `rows` that were derived from these one for one. New columns come last."""
@@ -91,7 +91,7 @@ class Series:
         return self.with_rows(self.rows.drop(*columns))
 
     def result(self) -> DataFrame:
-        return self.rows.drop(SEGMENT, _IS_CUT)
+        return self.rows.drop(SEGMENT, IS_CUT)
 
     def sliding(
         self, compute: Callable[[DataFrame, WindowSpec], DataFrame], before: int = 0, after: int = 0
@@ -201,6 +201,6 @@ def _assign_segments(
         step = 2**power
         is_past = F.get("_cuts", F.col(SEGMENT) + (step - 1)) < F.struct(*order)
         located = located.withColumn(SEGMENT, F.col(SEGMENT) + F.when(is_past, step).otherwise(0))
-    located = located.select(*rows.columns, SEGMENT, F.col("_cuts").isNotNull().alias(_IS_CUT))
+    located = located.select(*rows.columns, SEGMENT, F.col("_cuts").isNotNull().alias(IS_CUT))
     # Written out as one expression, the search doubles in size with every step.
     return located.withColumn(SEGMENT, opaque(F.col(SEGMENT)))
