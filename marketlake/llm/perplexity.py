@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.execution import bucketed, lookup_side, materialize, release_shuffles, spread, union_all
+from marketlake.execution import bucketed, lookup_side, materialize, short_lived_shuffles, spread, union_all
 from marketlake.llm.arrays import bounds_of, pack, pack_steps, unpack, unpack_steps
 from marketlake.llm.kneser_ney import Block, Tally, model_words
 from marketlake.llm.text_stats import STATS, fails_base_rules, text_stats
@@ -91,7 +91,6 @@ def score_corpus(documents: DataFrame, order: int = 2, block_words: int = 2_000_
     exchanged: list[DataFrame] = []
     for n in range(order, 0, -1):
         exchanged.append(corpus.exchange(n, exchanged[-1] if exchanged else None))
-        release_shuffles(documents.sparkSession)
 
     messages = union_all(exchanged)
     model = messages.where("block IS NULL").drop("block")
@@ -157,7 +156,8 @@ class _Corpus(NamedTuple):
         is_highest = longer is None
         nothing = self.blocks.sparkSession.createDataFrame([], _MESSAGE).limit(0)
         shares = self._per_block(nothing if is_highest else longer, share, _MESSAGE)
-        return materialize(shares.groupBy("shard").applyInArrow(_add_up, _MESSAGE), f"{n}-grams", "zstd")
+        with short_lived_shuffles(shares.sparkSession):
+            return materialize(shares.groupBy("shard").applyInArrow(_add_up, _MESSAGE), f"{n}-grams", "zstd")
 
     def scores(self, messages: DataFrame, tallies: list[Tally]) -> DataFrame:
         def score(_: int, block: Block, documents: pa.Table, answers: pa.Table) -> pa.Table:
