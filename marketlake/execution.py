@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -47,12 +46,6 @@ def bucketed(rows: DataFrame, key: str, label: str) -> DataFrame:
     return stored
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Free the disk of finished shuffles now. Spark does so only when it happens to collect its garbage."""
-    gc.collect()
-    spark._jvm.System.gc()
-
-
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark remove a query's shuffle files as soon as it ends, not when it next collects its garbage."""
