@@ -35,12 +35,11 @@ def keyword_hits(articles: DataFrame, queries: DataFrame, within_ticker: bool =
 
     scope = or_else(ticker_filter("ticker"), _ANY_TICKER) if within_ticker else F.lit(_ANY_TICKER)
     scopes = F.array_distinct(F.array(F.lit(_ANY_TICKER), *(["ticker"] if within_ticker else [])))
-    searches = queries.select("query_id", "top_k", opaque(scope).alias("scope"), opaque(_pattern()).alias("pattern"))
+    searches = queries.select("query_id", "top_k", opaque(scope).alias("scope"), *_pattern())
     texts = spread(articles.select("article_id", "ticker", *_FIELDS))
-    texts = texts.withColumn("text", opaque(F.struct(*(F.lower(field).alias(field) for field in _FIELDS))))
-    texts = texts.select("article_id", "text", F.explode(scopes).alias("scope"))
+    texts = texts.withColumns({field: F.lower(field) for field in _FIELDS}).withColumn("scope", F.explode(scopes))
 
-    matches = texts.join(shared(searches), "scope").where(_fits("text.title") | _fits("text.description"))
+    matches = texts.join(shared(searches), "scope").where(_fits("title") | _fits("description"))
     matches = matches.select("query_id", "top_k", "article_id")
     hits = top_per_key(matches, ["query_id"], ["article_id"], most_hits, "hit_rank").where("hit_rank <= top_k")
     score = F.lit(MATCH_SCORE)
@@ -57,7 +56,7 @@ def keyword_hits(articles: DataFrame, queries: DataFrame, within_ticker: bool =
     )
 
 
-def _pattern() -> Column:
+def _pattern() -> tuple[Column, Column]:
     """A query's longest stretch of `literal` text and, unless holding that is enough, a `regex` to test."""
     like = F.concat(F.lit("%"), F.lower("query_text"), F.lit("%"))
     tokens = F.regexp_extract_all(like, F.lit(r"(?s)\\?."), 0)
@@ -71,9 +70,9 @@ def _pattern() -> Column:
     regex = F.concat(F.lit(r"(?s)\A(?>"), F.array_join(F.transform(tokens, translate), ""), F.lit(r"\z)"))
     is_plain = (F.size(stretches) <= 1) & ~F.array_contains(tokens, "_") & (F.element_at(tokens, -1) == "%")
     literal = F.regexp_replace(or_else(longest, ""), r"(?s)\\(.)", "$1")
-    return F.struct(literal.alias("literal"), F.when(~is_plain, regex).alias("regex"))
+    return literal.alias("literal"), F.when(~is_plain, regex).alias("regex")
 
 
 def _fits(text: str) -> Column:
-    regex = F.col("pattern.regex")
-    return F.when(F.contains(text, "pattern.literal"), regex.isNull() | F.rlike(text, regex))
+    regex = F.col("regex")
+    return F.when(F.contains(text, "literal"), regex.isNull() | F.rlike(text, regex))

@@ -95,7 +95,7 @@ def test_the_weakest_of_very_many_telling_words_still_counts(workspace):
     stronger = " ".join(map("".join, product("abcdefghijklmnop", repeat=4)))
     bearish = [{"sentiment": "bearish", "description": stronger, "published_utc": at(0)}] * 14
     bullish = [{"sentiment": "bullish", "title": title, "published_utc": at(0)} for title in ["soars"] * 9 + ["x"]]
-    unlabelled = [{"article_id": "new", "title": "Soars!"}, {"article_id": "plain"}]
+    unlabelled = [{"article_id": "new", "title": "Soars!"}, {"article_id": "plain", "title": "Untold"}]
     workspace.add(NEWS_ARTICLES, bearish + bullish + unlabelled)
     predicted = keyed(workspace.run(news.news_sentiment_model), "article_id", "predicted_label")
     assert (predicted["new"], predicted["plain"]) == ("BULLISH", "BEARISH")
