@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.execution import materialize
+from marketlake.execution import lookup_side, materialize
+from marketlake.operators.keyed import lookup
 
 ANSWER_TYPES = ("response", "revisit", "resource")
 COMPANION_TYPES = ("request", "metadata")
@@ -13,12 +14,13 @@ COMPANION_TYPES = ("request", "metadata")
 _PAYLOAD = ("payload_bytes", "payload_digest", "payload")
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, row_records: int = 10_000) -> DataFrame:
     """Nest the records of `warc_files.read_records` into one row per capture, wherever in the archives they lie.
 
     A row has capture_id, target_uri, date, the `response` and the lists `requests` and `metadata`, ordered by record
     id. WARC-Concurrent-To counts in either direction, and also through one other record, as for metadata that names
     only the request. A revisit gets the payload, length and digest of the record it refers to, or nulls without it.
+    Only a capture of more than `row_records` records takes several rows, numbered by `part`, the response in part 0.
 
     A record linked to several answers joins the nearest, on a tie the one with the smallest id. Requests and metadata
     without an answer are captures with a null response. A record without an id is named after its content, and
@@ -30,42 +32,52 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     made_up_id = F.concat(F.lit("unnamed:"), F.md5(F.to_json(F.struct(*fields))))
     records = records.where(kind.isin(*ANSWER_TYPES, *COMPANION_TYPES))
     records = records.select(F.coalesce("record_id", made_up_id).alias("record_id"), "concurrent_to", *fields)
-    records = materialize(records, "warc-records")
+    records = _once_each(records)
 
     answers = _with_revisited_payloads(records.where(kind.isin(*ANSWER_TYPES)))
-    companions = records.where(kind.isin(*COMPANION_TYPES)).join(_owners(records), "record_id", "left")
+    companions = records.where(kind.isin(*COMPANION_TYPES)).join(_owners(records, row_records), "record_id", "left")
     members = answers.unionByName(companions, allowMissingColumns=True)
 
     def of_type(*types: str) -> Column:
         return F.sort_array(F.collect_list(F.when(kind.isin(*types), F.struct("record_id", *fields))))
 
-    # One shuffle serves both steps. Repeats go before anything is gathered, however many there are.
-    members = members.withColumn("capture_id", F.coalesce("capture_id", "record_id")).repartition("capture_id")
-    first = Window.partitionBy("capture_id", "record_id").orderBy(*fields)
-    members = members.withColumn("copy", F.row_number().over(first)).where("copy = 1")
-    captures = members.groupBy("capture_id").agg(
+    row = F.coalesce("capture_id", "record_id").alias("capture_id"), F.coalesce("part", F.lit(0)).alias("part")
+    captures = members.groupBy(*row).agg(
         F.get(of_type(*ANSWER_TYPES), 0).alias("response"),
         of_type("request").alias("requests"),
         of_type("metadata").alias("metadata"),
     )
     leading = F.coalesce("response", F.get("requests", 0), F.get("metadata", 0))
     about = (leading[name].alias(name) for name in ("target_uri", "date"))
-    return captures.select("capture_id", *about, "response", "requests", "metadata")
+    return captures.select("capture_id", "part", *about, "response", "requests", "metadata")
 
 
-def _owners(records: DataFrame) -> DataFrame:
-    """The capture_id of each record_id that is one or two links away from an answer."""
+def _once_each(records: DataFrame) -> DataFrame:
+    """Store the records, and find the repeats by their ids alone so that no payload is shuffled for it."""
+    stored = materialize(records.withColumn("row", F.monotonically_increasing_id()), "warc-records")
+    repeats = stored.groupBy("record_id").agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1")
+    marked = stored.join(lookup_side(repeats, "repeated-records"), "record_id", "left")
+    return marked.where("first IS NULL OR first = row").select(*records.columns)
+
+
+def _owners(records: DataFrame, row_records: int) -> DataFrame:
+    """The capture_id and part of each record_id that is one or two links away from an answer."""
     named = records.select(F.col("record_id").alias("near"), F.explode("concurrent_to").alias("record_id"))
     links = named.union(named.select("record_id", "near"))
     answers = records.where(F.col("record_type").isin(*ANSWER_TYPES)).select(F.col("record_id").alias("near"))
     direct = links.join(answers, "near", "left_semi").groupBy("record_id").agg(F.min("near").alias("direct"))
-    onward = links.join(direct.toDF("near", "indirect"), "near").drop("near")
+    onward = lookup(links, direct.toDF("near", "indirect"), "near", "inner").drop("near")
     nearest = F.coalesce(F.min("direct"), F.min("indirect")).alias("capture_id")
-    return direct.unionByName(onward, allowMissingColumns=True).groupBy("record_id").agg(nearest)
+    owners = direct.unionByName(onward, allowMissingColumns=True).groupBy("record_id").agg(nearest)
+    owners = materialize(owners.where("record_id != capture_id"), "capture-members")
+    crowded = owners.groupBy("capture_id").agg(F.ceil(F.count("*") / row_records).alias("parts")).where("parts > 1")
+    part = F.pmod(F.xxhash64("record_id"), F.col("parts")).alias("part")
+    return owners.join(lookup_side(crowded, "crowded"), "capture_id", "left").select("record_id", "capture_id", part)
 
 
 def _with_revisited_payloads(answers: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type") == "revisit"
-    stored = answers.where(~is_revisit)
-    payloads = stored.select(F.col("record_id").alias("refers_to"), *_PAYLOAD).distinct()
-    return stored.unionByName(answers.where(is_revisit).drop(*_PAYLOAD).join(payloads, "refers_to", "left"))
+    stored, revisits = answers.where(~is_revisit), answers.where(is_revisit).drop(*_PAYLOAD)
+    payloads = stored.select(F.col("record_id").alias("refers_to"), *_PAYLOAD)
+    wanted = payloads.join(lookup_side(revisits.select("refers_to").distinct(), "revisited"), "refers_to", "left_semi")
+    return stored.unionByName(lookup(revisits, wanted, "refers_to"))

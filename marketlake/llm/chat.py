@@ -12,7 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.functions.text import joined_in_order
 from marketlake.llm.words import word_count
+from marketlake.operators.series import IS_CUT, SEGMENT, Series
 
 PART = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
 
@@ -94,7 +96,7 @@ def format_conversations(
 
     It has the `text`, the `loss_spans` (start, length) over the text parts of the `trained_role`, the `attachments`
     (start, type, uri, n_tokens) in the order of their placeholders, and `n_tokens` with all placeholders expanded.
-    A conversation is one training example and one row, so it has to fit in a task's memory.
+    A conversation with too many turns for one task, as `Series` judges, `is_split` into rows numbered by `segment`.
 
     Turns go by `turn`, nulls last, and ties by role and content; repeated rows are repeated turns. A null role, text,
     part or list of parts is empty, and rows without a conv_id form one conversation. An empty table gives no rows,
@@ -102,19 +104,21 @@ def format_conversations(
     """
     flattened = turns.select(
         "conv_id",
+        F.isnull("turn").alias("is_unnumbered"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         "parts",
         F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(ROLE_END)).alias("head"),
     )
+    series = Series.of(flattened, ["conv_id"], ["is_unnumbered", "turn"])
+    in_segment = Window.partitionBy(*series.segment_key)
+    numbered = series.rows.withColumn("place", F.row_number().over(in_segment.orderBy(*series.order, "role", "parts")))
     # Visiting after the shuffle moves every text once.
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "parts")
-    numbered = flattened.withColumn("place", F.row_number().over(in_order))
     visited = numbered.withColumn("parts", F.transform(F.coalesce("parts", F.array()), visitor.visit))
 
     head_bytes = F.octet_length("head")
     turn_bytes = head_bytes + _bytes_of(F.col("parts")) + len(TURN_END)
-    so_far = Window.partitionBy("conv_id").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = in_segment.orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     placed = visited.withColumn("body_start", F.sum(turn_bytes).over(so_far) - turn_bytes + head_bytes)
 
     spans = F.transform("parts", _span)
@@ -128,11 +132,13 @@ def format_conversations(
         attachments=F.transform(attached, lambda span: span.dropFields("length")),
     )
     turn_tokens = _total(F.col("parts.n_tokens")) + word_count(F.col("role")) + len(MARKERS)
-    gathered = placed.groupBy("conv_id").agg(
+    gathered = placed.groupBy(*series.segment_key, IS_CUT).agg(
         F.sort_array(F.collect_list(turn)).alias("turns"), F.sum(turn_tokens).alias("n_tokens")
     )
     return gathered.select(
         "conv_id",
+        F.col(SEGMENT).alias("segment"),
+        F.col(IS_CUT).alias("is_split"),
         F.array_join("turns.text", "").alias("text"),
         F.flatten("turns.loss_spans").alias("loss_spans"),
         F.flatten("turns.attachments").alias("attachments"),
@@ -163,16 +169,23 @@ def text_under(text: Column, spans: Column) -> Column:
 def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Sizes and SHA-256 digests of the turns and of the trained text, as read back from formatted conversations."""
     text, newline = F.col("text"), F.lit("\n")
-    read = formatted.withColumns({"turns": parse_turns(text), "trained": text_under(text, F.col("loss_spans"))})
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], newline, turn["text"], newline))
-    return read.select(
+    texts = {"said": F.array_join(lines, ""), "trained": text_under(text, F.col("loss_spans"))}
+    sizes = {"n_turns": F.size("turns"), "formatted_chars": F.length(text), "n_attachments": F.size("attachments")}
+    sizes = {name: size.cast("long") for name, size in sizes.items()} | {"n_tokens": F.col("n_tokens")}
+    read = formatted.withColumn("turns", parse_turns(text)).withColumns(texts | sizes)
+    # A digest cannot be put together from parts, so here the segments of a split conversation have to meet.
+    joined = (joined_in_order(name, "segment", separator="").alias(name) for name in texts)
+    rejoined = read.where("is_split").groupBy("conv_id").agg(*joined, *(F.sum(name).alias(name) for name in sizes))
+    whole = read.where("NOT is_split").select(*rejoined.columns).union(rejoined)
+    return whole.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        F.sha2("said", 256).alias("turns_sha256"),
         F.length("trained").cast("long").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"),
-        F.length(text).cast("long").alias("formatted_chars"),
-        F.size("attachments").cast("long").alias("n_attachments"),
+        "formatted_chars",
+        "n_attachments",
         "n_tokens",
     )
 

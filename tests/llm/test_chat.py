@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from marketlake.llm import chat
+from marketlake.operators.series import MIN_SEGMENT_ROWS
 from tests.llm.support import ODD_TEXTS, plan_of, table, with_clashes
 from tests.support import keyed, pick, records
 
@@ -80,6 +81,15 @@ def test_any_text_is_read_back_exactly_and_only_the_assistants_is_trained_on(spa
     assert not expected and not output.where(F.col("text").contains("[INST]")).count()
 
 
+def test_a_conversation_that_holds_most_turns_is_formatted_in_segments(spark, configure):
+    rows = [(n % 10 // 9, n // 2 or None, ("user", "assistant")[n % 3 % 2], f"é {n}") for n in range(3000)]
+    expected = records(chat.conversation_digests(formatted(spark, rows)))
+    configure({MIN_SEGMENT_ROWS: 1})
+    segments = formatted(spark, rows)
+    assert segments.agg(F.max(F.size(chat.parse_turns(F.col("text"))))).first()[0] < 400
+    assert records(chat.conversation_digests(segments)) == expected
+
+
 def test_ties_go_by_role_and_text_and_repeats_stay(spark):
     rows = [(1, None, "a", "last"), (1, 1, "b", "x"), (1, 1, "a", "z"), (1, 1, "a", "y"), (1, 1, "a", "y")]
     turns = keyed(records(formatted(spark, rows).withColumn("t", chat.parse_turns(F.col("text")))), "conv_id", "t")

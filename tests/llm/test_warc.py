@@ -22,7 +22,8 @@ TIME = datetime(2025, 11, 2, 4, 15, tzinfo=UTC)
 
 
 def fetch(fetch_id, payload):
-    return fetch_id, f"http://a.example/{fetch_id}", TIME, "GET / HTTP/1.1", "HTTP/1.1 200 OK", payload, f"n: {fetch_id}"
+    heads = "GET / HTTP/1.1", "HTTP/1.1 200 OK"
+    return fetch_id, f"http://a.example/{fetch_id}", TIME, *heads, payload, f"n: {fetch_id}"
 
 
 def record(name, kind, *concurrent_to, block=b"", more=""):
@@ -102,6 +103,15 @@ def test_records_are_joined_across_archives_whichever_way_they_point(spark, tmp_
     assert keyed(captures, "capture_id", "response")["<v>"]["payload_bytes"] is None
 
 
+def test_a_capture_with_very_many_records_is_spread_over_rows_and_loses_none(spark, tmp_path):
+    notes = [record(f"<m{n}>", "metadata", "<r>") for n in range(900)]
+    (tmp_path / "a.warc").write_bytes(b"".join([record("<r>", "response"), *notes, *notes[:1] * 500]))
+    rows = records(assemble_captures(read_records(spark, str(tmp_path)), row_records=100))
+    assert [(row["part"], row["response"] is not None) for row in rows] == [(n, n == 0) for n in range(9)]
+    sizes = [len(row["metadata"]) for row in rows]
+    assert sum(sizes) == 900 and max(sizes) < 150
+
+
 @given(st.integers(1, 90))
 @settings(deadline=None, database=None, derandomize=True)
 def test_damage_costs_only_its_own_record_however_the_bytes_arrive(step):
