@@ -28,6 +28,9 @@ SUBSTITUTIONS = 3
 MIN_ITEM_WORDS = 8
 MASKS = ("111011", "11010011")
 
+# The index of a block of test items takes about ten times their bytes.
+BLOCK_BYTES = 16 << 20
+
 _OVERLAPS = "array<struct<item_id: long, item_words: long, matched_words: long, first_word: long>>"
 _HITS_AT_ONCE = 1 << 14
 
@@ -100,7 +103,7 @@ class SeedIndex:
         return here[matched], there[matched]
 
 
-def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, block_bytes: int = 4 << 20) -> DataFrame:
+def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row for each of `documents` (doc_id, text) and each item of `benchmark` (item_id, text) that it overlaps.
 
     The row has the item's `item_words`, how many are `matched_words`, and the document's `first_word` that matches,
@@ -113,7 +116,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, block_bytes:
     return _overlaps(documents, benchmark, block_bytes).drop("row_key")
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, block_bytes: int = 4 << 20) -> DataFrame:
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The rows, with all their columns, that overlap no item. Rows that share an id are judged each by its text."""
     leaked = lookup_side(_overlaps(documents, benchmark, block_bytes).select("row_key"), "contaminated")
     return documents.join(leaked, row_key(documents) == leaked["row_key"], "left_anti")

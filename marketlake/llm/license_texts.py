@@ -56,8 +56,8 @@ TEMPLATES = {
     "Apache-2.0": ("under the Apache License, Version 2.0", APACHE_NOTICE),
     "MPL-2.0": ("Mozilla Public License, v. 2.0",),
     **{
-        spdx: (f"under the GNU {name} Public License, version {version}", _GNU_NOTICE.format(name=name, version=version))
-        for spdx, (name, version) in _GNU_LICENSES.items()
+        spdx: (f"under the GNU {name} Public License, version {number}", _GNU_NOTICE.format(name=name, version=number))
+        for spdx, (name, number) in _GNU_LICENSES.items()
     },
     **{
         f"CC-{terms}-4.0": (f"CC {terms} 4.0", f"Creative Commons {name} 4.0 International License")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
+    "labels": "doc_id bigint, quality bigint, toxic bigint",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",

@@ -37,7 +37,8 @@ def documents(spark: SparkSession, texts: Iterable[str | None], **columns: Seque
     texts = list(texts)
     nulls = [None] * len(texts)
     filled = {"doc_id": range(len(texts)), "text": texts, "lang": nulls, "source": nulls, "n_chars": nulls} | columns
-    return spark.createDataFrame(pa.table({name: list(values) for name, values in filled.items()}), SCHEMAS["documents"])
+    rows = pa.table({name: list(values) for name, values in filled.items()})
+    return spark.createDataFrame(rows, SCHEMAS["documents"])
 
 
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:

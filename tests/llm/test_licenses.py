@@ -70,7 +70,7 @@ def test_the_sample_corpus_has_its_license_lines_found_and_no_others(spark, data
         "Apache License, Version 2.0": "Apache-2.0",
     }
     texts = keyed(records(read_table(spark, data_dir, "documents")), "doc_id", "text")
-    expected = {doc_id: next((name for line, name in lines.items() if line in text), None) for doc_id, text in texts.items()}
+    expected = {n: next((name for line, name in lines.items() if line in text), None) for n, text in texts.items()}
     assert keyed(records(jobs.license_scan(spark, data_dir)), "doc_id", "license") == expected
     assert set(expected.values()) == {None, *lines.values()}
 

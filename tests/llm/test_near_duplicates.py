@@ -51,7 +51,7 @@ def test_chains_crowds_and_borderline_pairs_match_brute_force(spark, configure,
     # Too far from each other to be linked, but each with a close copy, which can fall in any cell.
     crowd = [altered(prose("crowd", 150), generator, 3) for _ in range(70)]
     crowd += [altered(words, generator, 1) for words in crowd]
-    borderline = [prose(seed, length) for seed, short in enumerate((percent, percent - 1)) for length in (104, short + 4)]
+    borderline = [prose(shared, length) for shared in (percent, percent - 1) for length in (104, shared + 4)]
     texts = [" ".join(words) for words in chain + crowd + borderline]
     texts += [*ODD_TEXTS * 2, "A  b\nC", "a b c", "a b c d", "É", "é", "x x x x x", "x " * 900]
     generator.shuffle(texts)

@@ -63,7 +63,7 @@ def test_perplexities_match_the_textbook_model(spark, configure, order, block_wo
     assert (keys[1:] > keys[:-1]).all() and shards.num_rows == 1 + sum(map(len, map(str.split, texts))) // block_words
 
 
-@given(st.lists(st.lists(st.sampled_from(["a ", "a ", "a a a ", "é ", "#<", "\n", "\r", "a"])).map("".join), max_size=4))
+@given(st.lists(st.lists(st.sampled_from(["a ", "a a a a ", "é ", "#<", "\n", "\r", "a"])).map("".join), max_size=4))
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
 def test_counts_match_their_definitions(texts):
     stats = text_stats(split_words(pa.array(texts, pa.string())))
