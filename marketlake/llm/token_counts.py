@@ -18,14 +18,12 @@ from sentencepiece import SentencePieceProcessor
 
 from marketlake.execution import spread
 from marketlake.llm.arrays import from_binary, row_sums, to_binary
-from marketlake.llm.words import Memo, map_texts
+from marketlake.llm.words import MEMO_SLICE_BYTES, Memo, map_texts
 
 SPACE_MARK = "▁"
 # How far below the worst piece an unknown character scores in unigram tokenizers.
 UNKNOWN_PENALTY = 10.0
 
-_BATCH_BYTES = 8 << 20
-
 
 def read_pieces(model_file: str) -> list[tuple[str, float]]:
     """The ordinary pieces of a SentencePiece model, with their scores."""
@@ -95,5 +93,5 @@ def with_token_counts(documents: DataFrame, pieces: Iterable[tuple[str, float]])
     """
     # A worker keeps a broadcast value from task to task, and with it the words that it has already counted.
     counter = documents.sparkSession.sparkContext.broadcast(UnigramCounter(pieces))
-    counts = map_texts(F.col("text"), lambda texts: counter.value.count(texts), "long", _BATCH_BYTES)
+    counts = map_texts(F.col("text"), lambda texts: counter.value.count(texts), "long", MEMO_SLICE_BYTES)
     return spread(documents).withColumn("n_tokens", counts)

@@ -19,13 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.tokenizing import TextEncoder
-from marketlake.llm.words import small_batches
+from marketlake.llm.words import MEMO_SLICE_BYTES, small_batches
 
 _TOKENS = "doc_id long, shard int, shard_offset long, n_tokens long, ids array<int>"
 _SHARDS = "shard int, first_doc_id long, last_doc_id long, shard_tokens long, shard_start long"
 
-_BATCH_BYTES = 8 << 20
-
 
 def write_token_files(
     documents: DataFrame,
@@ -49,7 +47,7 @@ def write_token_files(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for batch in small_batches(batches, _BATCH_BYTES):
+        for batch in small_batches(batches, MEMO_SLICE_BYTES):
             ids, bounds = encoder.value.encode(batch["text"])
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             columns = {

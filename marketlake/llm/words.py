@@ -21,6 +21,8 @@ ALPHANUMERIC = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256
 
 # Small enough for the arrays made from a slice to stay in the processor's cache.
 SLICE_BYTES = 1 << 19
+# Each use of a `Memo` passes over all that it holds, so it is given larger slices.
+MEMO_SLICE_BYTES = 3 << 20
 
 _LANE = 8
 _LANE_MASKS = np.array([(1 << 8 * width) - 1 for width in range(_LANE + 1)], np.uint64)
@@ -112,14 +114,21 @@ class Memo:
         self._max_bytes = max_bytes
 
     def apply(self, compute: Callable[[list[str]], pa.Array], pieces: pa.Array) -> pa.Array:
-        known = len(self._keys)
-        coded = pa.concat_arrays([self._keys, pieces]).dictionary_encode()
-        unseen = coded.dictionary[known:].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        keys, values = coded.dictionary, pa.concat_arrays([self._values, compute(unseen)])
-        results = values.take(coded.indices[known:])
+        coded = pieces.dictionary_encode()
+        # Looking the known keys up among the batch's needs a far smaller hash table than the reverse.
+        places = pc.index_in(self._keys, coded.dictionary).fill_null(-1).to_numpy()
+        slots = np.full(len(coded.dictionary), -1, np.int32)
+        slots[places[places >= 0]] = np.flatnonzero(places >= 0)
+        unseen = coded.dictionary.filter(slots < 0)
+        slots[slots < 0] = len(self._keys) + np.arange(len(unseen))
+        computed = compute(unseen.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
+        keys, values = pa.concat_arrays([self._keys, unseen]), pa.concat_arrays([self._values, computed])
+        results = values.take(slots).take(coded.indices)
         # Frequent pieces turn up early, so the older part is the one worth keeping.
         kept = len(keys)
         while keys[:kept].nbytes > self._max_bytes and kept:
             kept = kept * 3 // 4
         self._keys, self._values = keys[:kept], values[:kept]
+        # Arrow would otherwise hold on to every outgrown copy of the two arrays.
+        pa.default_memory_pool().release_unused()
         return results
