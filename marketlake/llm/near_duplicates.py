@@ -3,10 +3,11 @@
 1. Documents with equal shingle sets become one node, which is posted under each coordinate-value pair.
 2. Posting lists are counted, and each node's postings are ordered from rare to frequent. A node with too few shared
    postings can match nothing and drops out; the others are only joined on a prefix of their postings.
-3. Nodes are dealt into cells of bounded size, those that share prefix lists mostly into the same. A task counts the
-   collisions within one cell, confirms the pairs above the match threshold on full sets and emits a spanning forest.
-4. A node then visits each other cell with which it has enough prefix collisions outside its own component, so no
-   link is lost at a cell's border, and a group of copies that is already connected costs nothing more.
+3. Nodes are grouped under their `home`, the smallest node on any of their prefix lists, and large groups are dealt
+   into cells of bounded size. A task counts the collisions within one cell, confirms the pairs above the match
+   threshold on full sets and emits a spanning forest.
+4. A node then visits the cells of each group with which it has enough prefix collisions outside its own component,
+   so no link is lost at a cell's border, and a group of copies that is already connected costs nothing more.
 
 Pairs are never rows, and no task holds more than two cells.
 """
@@ -93,7 +94,7 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _posted(nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """The nodes that may have a match, with their shared `postings` and the smallest node on any prefix list."""
+    """The nodes that may have a match, with their shared `postings` and their `home`."""
     postings = nodes.select("node", F.explode("signature").alias("key"))
     lists = postings.groupBy("key").agg(F.count("*").alias("length"), F.min("node").alias("head"))
     shared = postings.join(materialize(lists.where("length > 1"), "posting-lists"), "key")
@@ -117,8 +118,7 @@ def _with_sets(nodes: DataFrame, rows: DataFrame, texts: DataFrame, minhash: Min
 def _link_all(nodes: DataFrame, minhash: MinHash, cell_weight: int) -> DataFrame:
     nodes = _with_cells(nodes, cell_weight)
     is_scout = F.pmod(F.hash("node"), F.col("group_nodes")) < _SCOUTS
-    every_cell = F.transform(F.sequence(F.lit(0), F.col("n_cells") - 1), _cell)
-    tiles = F.explode(F.when(is_scout, every_cell).otherwise(F.array("cell")))
+    tiles = F.explode(F.when(is_scout, _every_cell()).otherwise(F.array("cell")))
     unlinked = nodes.withColumns({"tile": tiles, "root": F.col("node"), "settled": F.col("node")})
     roots = connected_components(_link_tiles(unlinked, minhash))
 
@@ -135,16 +135,18 @@ def _link_all(nodes: DataFrame, minhash: MinHash, cell_weight: int) -> DataFrame
 def _with_cells(nodes: DataFrame, cell_weight: int) -> DataFrame:
     sizes = F.ceil(F.sum("weight") / cell_weight).alias("n_cells"), F.count("*").alias("group_nodes")
     split = lookup_side(nodes.groupBy("home").agg(*sizes).where("n_cells > 1"), "split-groups")
-    return nodes.join(split, "home", "left").withColumn("cell", _cell(F.pmod(F.xxhash64("node"), F.col("n_cells"))))
+    nodes = nodes.join(split, "home", "left").fillna({"n_cells": 1})
+    return nodes.withColumn("cell", _cell(F.pmod(F.xxhash64("node"), F.col("n_cells"))))
 
 
 def _visits(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     """The tiles, each a pair of cells, in which a node may still find a link to another component."""
     postings = nodes.withColumn("key", F.explode(_prefix(F.col("postings"), minhash)))
     only = (F.when(F.min(name) == F.max(name), F.min(name)).alias(f"only_{name}") for name in ("root", "settled"))
-    lists = materialize(postings.groupBy("key", F.col("cell").alias("host")).agg(*only), "cell-lists")
-    open_lists = postings.join(lists, "key").where("NOT (root <=> only_root OR settled <=> only_settled)")
-    hosts = open_lists.groupBy("node", "cell", "host").count().where(F.col("count") >= minhash.prefix_matches)
+    lists = materialize(postings.groupBy("key", "home", "n_cells").agg(*only), "group-lists")
+    met = postings.drop("home", "n_cells").join(lists, "key")
+    hosts = met.where("NOT (root <=> only_root OR settled <=> only_settled)").groupBy("node", "cell", "home", "n_cells")
+    hosts = hosts.count().where(F.col("count") >= minhash.prefix_matches).withColumn("host", F.explode(_every_cell()))
     return hosts.select("node", F.xxhash64(F.sort_array(F.array("cell", "host"))).alias("tile"))
 
 
@@ -168,6 +170,10 @@ def _cell(number: Column) -> Column:
     return F.xxhash64("home", number.cast("long"))
 
 
+def _every_cell() -> Column:
+    return F.transform(F.sequence(F.lit(0), F.col("n_cells") - 1), _cell)
+
+
 def _prefix(postings: Column, minhash: MinHash) -> Column:
     return F.slice(postings, 1, F.size(postings) - minhash.suffix_length)
 
