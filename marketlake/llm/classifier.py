@@ -46,9 +46,9 @@ def fit_classifier(
         picks = bounds[text] + (2 * ranges(0, taken) + 1) * counts[text] // (2 * taken[text])
         return to_binary(chunks[picks].ravel(), bounds_of(taken) * CHUNK_BYTES)
 
-    doc_id, verdict = F.col("doc_id"), F.col(label).cast("int")
+    doc_id, given = F.col("doc_id"), F.col(label).cast("int")
     by_lot = F.xxhash64(doc_id, F.lit(training.seed)), doc_id
-    usable = labels.where(verdict.isin(0, 1) & ~is_held_out(doc_id)).groupBy(doc_id).agg(F.min(verdict).alias("label"))
+    usable = labels.where(given.isin(0, 1) & ~is_held_out(doc_id)).groupBy(doc_id).agg(F.min(given).alias("label"))
     chosen = usable.join(documents.select(doc_id).distinct(), "doc_id").orderBy(*by_lot).limit(max_examples)
     examples = documents.select(doc_id, "text").join(F.broadcast(chosen), "doc_id")
     examples = examples.select(doc_id, "label", map_texts(F.col("text"), sample_chunks, "binary").alias("chunks"))

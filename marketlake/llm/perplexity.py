@@ -14,7 +14,7 @@ An n-gram reaches its shard once per block however frequent it is, so there are
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -211,7 +211,9 @@ def _answer_table(answers: pa.Table, n: int, block: Block) -> np.ndarray:
     return unpack(in_key_order["counts"])[0].view(np.int64).reshape(len(block.keys(n)), -1)
 
 
-def _messages(n: int, shards, blocks, keys: pa.Array | None, counts: pa.Array, tallies: list | None = None) -> pa.Table:
+def _messages(
+    n: int, shards: Sequence, blocks: Sequence, keys: pa.Array | None, counts: pa.Array, tallies: Sequence = ()
+) -> pa.Table:
     columns = {
         "n": np.full(len(counts), n, np.int32),
         "shard": shards,

@@ -39,7 +39,8 @@ def write_token_files(
     There are at most as many shards as shuffle partitions. Spark's commit protocol hides the files of failed tasks.
 
     A null or empty text is just the end id. Null ids come last; rows that share an id are all written, in the order
-    of a hash of their texts. An empty table gives files without rows, and other columns are ignored.
+    of a hash of their texts. Bytes that are not UTF-8 become the replacement character. An empty table gives files
+    without rows, and other columns are ignored.
     """
     spark = documents.sparkSession
     # A worker keeps a broadcast value from task to task, and with it the words that it has already encoded.
@@ -61,7 +62,8 @@ def write_token_files(
             yield pa.record_batch(columns)
 
     order = F.asc_nulls_last("doc_id"), F.col("tie_breaker")
-    texts = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie_breaker"))
+    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    texts = texts.withColumn("tie_breaker", F.xxhash64("text"))
     layout = {
         "compression": "zstd",
         "orc.compression.zstd.level": 1,

@@ -46,12 +46,15 @@ def small_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTE
 def map_texts(
     text: Column, compute: Callable[[pa.Array], pa.Array], result_type: str, max_bytes: int = SLICE_BYTES
 ) -> Column:
-    """One value per text, from `compute`, which is given slices of whole texts with nulls made empty."""
+    """One value per text, from `compute`, which is given slices of whole texts.
+
+    Nulls are made empty, and bytes that are not UTF-8 become the replacement character.
+    """
 
     def by_slice(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part].fill_null("")) for part in text_slices(texts, max_bytes)])
 
-    return F.arrow_udf(by_slice, result_type)(text)
+    return F.arrow_udf(by_slice, result_type)(F.make_valid_utf8(text))
 
 
 class Words(NamedTuple):

@@ -94,6 +94,12 @@ def test_stripes_are_read_in_parallel_and_skipped_by_id(spark, tmp_path, configu
     assert tasks.count() > 3
 
 
+def test_broken_bytes_count_as_the_replacement_character(spark):
+    corpus = spark.sql("VALUES (1L, CAST(X'61FF62' AS STRING)), (2L, 'a\ufffdb') AS documents(doc_id, text)")
+    assert len(set(pick(records(jobs.export_tokens(corpus)), "ids_crc32"))) == 1
+    assert pick(records(with_token_counts(corpus, [("▁a", -1.0)]).drop("text")), "n_tokens") == [5, 5]
+
+
 def test_no_documents_give_no_tokens(spark):
     assert records(jobs.export_tokens(documents(spark, []))) == []
     assert records(with_token_counts(documents(spark, []), [("a", -1.0)])) == []
