@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.execution import materialize, union_all
 from marketlake.functions.text import choose, or_else, render
-from marketlake.operators import audit, research, watchlists
+from marketlake.operators import audit, research
 from marketlake.operators.assistant.prompts import ADD, NOTE, OVERVIEW, REMOVE, REPORT, SEARCH, SHOW
 from marketlake.operators.companies import stubs
 from marketlake.operators.keyed import lookup

@@ -128,7 +128,8 @@ def test_daily_sentiment(market):
 
 def test_row_counts(market):
     filled = {"companies": 2, "watchlist_tickers": 4, "price_snapshots": 5, "news_articles": 5, "news_embeddings": 3}
-    assert dict(whole(market.run(maintenance.table_row_counts))) == filled | {"research_notes": 0, "analysis_reports": 0}
+    counts = dict(whole(market.run(maintenance.table_row_counts)))
+    assert counts == filled | {"research_notes": 0, "analysis_reports": 0}
 
 
 def test_chunks_citations_and_unit_vectors(market):
