@@ -1,3 +1,4 @@
+import sys
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -5,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from marketlake.execution import concurrently, fetch_if_small, materialize
+from marketlake.execution import broadcast_object, concurrently, fetch_if_small, materialize
 from marketlake.schemas import COMPANIES, FEED_RESPONSES, USERS
 from marketlake.sources.files import scratch_path
 from marketlake.sources.lake import Lake
@@ -81,6 +82,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_path(cluster, "numbers")
 
 
+def test_a_broadcast_object_arrives_without_its_package_being_imported(spark):
+    shared = broadcast_object(spark, COMPANIES)
+    seen = F.udf(lambda: f"{shared.value.columns[0]} {'marketlake' in sys.modules}")
+    assert spark.range(1).select(seen()).first()[0] == "ticker False"
+
+
 def test_fetching_is_all_or_nothing(spark):
     assert fetch_if_small(spark.range(5), 5).num_rows == 5
     assert fetch_if_small(spark.range(6), 5) is None
