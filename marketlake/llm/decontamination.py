@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.execution import lookup_side, materialize, spread, union_all
+from marketlake.execution import broadcast_object, lookup_side, materialize, spread, union_all
 from marketlake.llm.arrays import GOLDEN, portions, ranges, row_numbers
 from marketlake.llm.tables import row_key
 from marketlake.llm.words import ALPHANUMERIC, Words, map_texts, split_words, window_hashes
@@ -130,7 +130,7 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, block_bytes: int) -> D
 
     def search(block: int) -> DataFrame:
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
-        index = documents.sparkSession.sparkContext.broadcast(SeedIndex(some.toArrow()))
+        index = broadcast_object(documents.sparkSession, SeedIndex(some.toArrow()))
         overlaps = map_texts(F.col("text"), lambda batch: index.value.overlaps(batch), _OVERLAPS)
         found = materialize(texts.select("doc_id", "row_key", F.inline(overlaps)), "overlaps")
         index.destroy()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from marketlake.execution import spread
+from marketlake.execution import broadcast_object, spread
 from marketlake.llm.arrays import from_binary, row_sums, to_binary
 from marketlake.llm.words import MEMO_SLICE_BYTES, Memo, map_texts
 
@@ -91,7 +91,6 @@ def with_token_counts(documents: DataFrame, pieces: Iterable[tuple[str, float]])
     Nothing is shuffled. Null and empty texts count 0, every row is counted whether repeated or not, and a column of
     that name is replaced.
     """
-    # A worker keeps a broadcast value from task to task, and with it the words that it has already counted.
-    counter = documents.sparkSession.sparkContext.broadcast(UnigramCounter(pieces))
+    counter = broadcast_object(documents.sparkSession, UnigramCounter(pieces))
     counts = map_texts(F.col("text"), lambda texts: counter.value.count(texts), "long", MEMO_SLICE_BYTES)
     return spread(documents).withColumn("n_tokens", counts)

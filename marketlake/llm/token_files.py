@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlake.execution import broadcast_object
 from marketlake.llm.tokenizing import TextEncoder
 from marketlake.llm.words import MEMO_SLICE_BYTES, small_batches
 
@@ -43,8 +44,7 @@ def write_token_files(
     without rows, and other columns are ignored.
     """
     spark = documents.sparkSession
-    # A worker keeps a broadcast value from task to task, and with it the words that it has already encoded.
-    encoder = spark.sparkContext.broadcast(TextEncoder(tokenizer_file))
+    encoder = broadcast_object(spark, TextEncoder(tokenizer_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
