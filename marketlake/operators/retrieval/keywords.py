@@ -37,7 +37,8 @@ def keyword_hits(articles: DataFrame, queries: DataFrame, within_ticker: bool =
     scopes = F.array_distinct(F.array(F.lit(_ANY_TICKER), *(["ticker"] if within_ticker else [])))
     searches = queries.select("query_id", "top_k", opaque(scope).alias("scope"), *_pattern())
     texts = spread(articles.select("article_id", "ticker", *_FIELDS))
-    texts = texts.withColumns({field: F.lower(field) for field in _FIELDS}).withColumn("scope", F.explode(scopes))
+    lowered = (opaque(F.lower(field)).alias(field) for field in _FIELDS)
+    texts = texts.select("article_id", *lowered, F.explode(scopes).alias("scope"))
 
     matches = texts.join(shared(searches), "scope").where(_fits("title") | _fits("description"))
     matches = matches.select("query_id", "top_k", "article_id")
