@@ -37,6 +37,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def names_in(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """Sorted names in `parent` that fit a glob pattern; none if it does not exist."""
+    file_system, location = _locate(spark, f"{escape_glob(parent)}/{pattern}")
+    return sorted(status.getPath().getName() for status in file_system.globStatus(location) or ())
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Sorted names of the folders in `parent` whose Spark write ran to its end."""
     file_system, markers = _locate(spark, f"{escape_glob(parent)}/*/_SUCCESS")

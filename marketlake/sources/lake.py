@@ -54,19 +54,9 @@ class Lake:
         return f"{self.data_dir}/{table.name}.parquet"
 
     def versions(self, table: Table | str) -> list[Version]:
-        """The folders that make up the table now, oldest first; none if it was never written.
-
-        Numbers have no gaps, so the newest is found by bisection and the table's history is never listed.
-        """
-
-        def is_unused(number: int) -> bool:
-            return not files.exists(self.spark, self._numbered(table, number))
-
-        bound = 1
-        while not is_unused(bound - 1):
-            bound *= 2
+        """The folders that make up the table now, oldest first; none if it was never written."""
         current: list[Version] = []
-        for number in reversed(range(bisect_left(range(bound - 1), True, bound // 2, key=is_unused))):
+        for number in reversed(self._numbers(table)):
             folder = self._numbered(table, number)
             for attempt in files.finished_folders(self.spark, folder):
                 mode, rest = attempt.removeprefix("attempt=").split("-", 1)
@@ -172,6 +162,19 @@ class Lake:
         writer.save(path, partitionBy=list(partition_by) or None)
         return self.spark.read.format(file_format).schema(rows.schema).load(path).select(*rows.columns)
 
+    def _numbers(self, table: Table | str) -> Sequence[int]:
+        """The numbers of the table's writes. They are found by bisection, unless the oldest have been removed."""
+
+        def is_unused(number: int) -> bool:
+            return not files.exists(self.spark, self._numbered(table, number))
+
+        if is_unused(0):
+            return [int(name.partition("=")[2]) for name in files.names_in(self.spark, self._home(table), "write=*")]
+        bound = 1
+        while not is_unused(bound):
+            bound *= 2
+        return range(bisect_left(range(bound), True, bound // 2 + 1, key=is_unused))
+
     def _numbered(self, table: Table | str, number: int) -> str:
         return f"{self._home(table)}/write={number:08d}"
 

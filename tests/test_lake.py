@@ -1,3 +1,4 @@
+import shutil
 import sys
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -54,12 +55,16 @@ def test_a_failed_write_leaves_the_table_as_it_was(workspace, spark):
     assert pick(workspace.read("t"), "id") == [0, 1, 2]
 
 
-def test_every_number_of_writes_is_found(workspace, spark):
+def test_the_newest_write_is_found_also_after_old_ones_are_removed(workspace, spark, tmp_path):
     for number in range(10):
         assert workspace.lake.next_number("t") == number
         (workspace.lake.replace if number == 6 else workspace.lake.append)("t", spark.range(number, number + 1))
     assert pick(workspace.read("t"), "id") == [6, 7, 8, 9]
 
+    pruned = Lake(spark, workspace.data_dir, str(tmp_path / "pruned"))
+    shutil.copytree(workspace.lake.root, pruned.root, ignore=shutil.ignore_patterns("write=0000000[0-4]"))
+    assert pruned.read("t").count() == 4 and pruned.next_number("t") == 10
+
 
 def test_a_missing_table_is_an_error_unless_it_is_created(workspace):
     with pytest.raises(AnalysisException):
