@@ -103,14 +103,15 @@ def format_conversations(
     and other columns are ignored.
     """
     flattened = turns.select(
-        "conv_id",
+        # Inside a struct, a null id is a key like any other.
+        F.struct("conv_id").alias("conversation"),
         F.isnull("turn").alias("is_unnumbered"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         "parts",
         F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(ROLE_END)).alias("head"),
     )
-    series = Series.of(flattened, ["conv_id"], ["is_unnumbered", "turn"])
+    series = Series.of(flattened, ["conversation"], ["is_unnumbered", "turn"])
     in_segment = Window.partitionBy(*series.segment_key)
     numbered = series.rows.withColumn("place", F.row_number().over(in_segment.orderBy(*series.order, "role", "parts")))
     # Visiting after the shuffle moves every text once.
@@ -136,7 +137,7 @@ def format_conversations(
         F.sort_array(F.collect_list(turn)).alias("turns"), F.sum(turn_tokens).alias("n_tokens")
     )
     return gathered.select(
-        "conv_id",
+        "conversation.conv_id",
         F.col(SEGMENT).alias("segment"),
         F.col(IS_CUT).alias("is_split"),
         F.array_join("turns.text", "").alias("text"),

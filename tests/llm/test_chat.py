@@ -82,7 +82,7 @@ def test_any_text_is_read_back_exactly_and_only_the_assistants_is_trained_on(spa
 
 
 def test_a_conversation_that_holds_most_turns_is_formatted_in_segments(spark, configure):
-    rows = [(n % 10 // 9, n // 2 or None, ("user", "assistant")[n % 3 % 2], f"é {n}") for n in range(3000)]
+    rows = [(n % 10 // 9 or None, n // 2 or None, ("user", "assistant")[n % 3 % 2], f"é {n}") for n in range(3000)]
     expected = records(chat.conversation_digests(formatted(spark, rows)))
     configure({MIN_SEGMENT_ROWS: 1})
     segments = formatted(spark, rows)
