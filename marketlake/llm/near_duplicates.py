@@ -140,14 +140,24 @@ def _with_cells(nodes: DataFrame, cell_weight: int) -> DataFrame:
 
 
 def _visits(nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """The tiles, each a pair of cells, in which a node may still find a link to another component."""
-    postings = nodes.withColumn("key", F.explode(_prefix(F.col("postings"), minhash)))
-    only = (F.when(F.min(name) == F.max(name), F.min(name)).alias(f"only_{name}") for name in ("root", "settled"))
-    lists = materialize(postings.groupBy("key", "home", "n_cells").agg(*only), "group-lists")
-    met = postings.drop("home", "n_cells").join(lists, "key")
-    hosts = met.where("NOT (root <=> only_root OR settled <=> only_settled)").groupBy("node", "cell", "home", "n_cells")
-    hosts = hosts.count().where(F.col("count") >= minhash.prefix_matches).withColumn("host", F.explode(_every_cell()))
-    return hosts.select("node", F.xxhash64(F.sort_array(F.array("cell", "host"))).alias("tile"))
+    """The tiles, each a pair of cells, in which a node may still find a link to another component.
+
+    Posting lists are joined with one entry per cell and group, not per node. The keys that a cell shares with a group
+    are then no more than the cell's own, and its nodes count their collisions against those.
+    """
+    prefix = _prefix(F.col("postings"), minhash)
+
+    def lists_by(side: str, *unit: str) -> DataFrame:
+        only = (F.when(F.min(name) == F.max(name), F.min(name)).alias(f"{side}_{name}") for name in ("root", "settled"))
+        return materialize(nodes.withColumn("key", F.explode(prefix)).groupBy("key", *unit).agg(*only), f"{side}-lists")
+
+    met = lists_by("guest", "cell").join(lists_by("host", "home", "n_cells"), "key")
+    unsettled = met.where("(guest_root = host_root OR guest_settled = host_settled) IS NOT TRUE")
+    hosts = unsettled.groupBy("cell", "home", "n_cells").agg(F.collect_list("key").alias("keys"))
+    visits = nodes.drop("home", "n_cells").join(hosts.where(F.size("keys") >= minhash.prefix_matches), "cell")
+    visits = visits.where(F.size(F.array_intersect(prefix, "keys")) >= minhash.prefix_matches)
+    tile = F.xxhash64(F.sort_array(F.array("cell", "host")))
+    return visits.withColumn("host", F.explode(_every_cell())).select("node", tile.alias("tile"))
 
 
 def _link_tiles(members: DataFrame, minhash: MinHash) -> DataFrame:
