@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import cycle, islice
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,11 +70,7 @@ def token_checksums(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def training_mix(documents: DataFrame) -> mixing.Mix:
     """One and a half times the corpus, its sources weighing 3, 1, 2 in turn and none taken more than twice."""
-
-    def in_turn(sources: Sequence[str | None]) -> list[int]:
-        return list(islice(cycle(SOURCE_WEIGHTS), len(sources)))
-
-    return mixing.plan_mix(documents, in_turn, total_share=MIX_SHARE, max_epochs=2)
+    return mixing.plan_mix(documents, SOURCE_WEIGHTS, total_share=MIX_SHARE, max_epochs=2)
 
 
 def export_tokens(documents: DataFrame, output_dir: str | None = None) -> DataFrame:

@@ -8,65 +8,38 @@ have nearly the same mix. Only ids and sizes are ever shuffled.
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import cycle, islice
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.execution import fetch_if_small, materialize, spread
+from marketlake.execution import fetch_if_small, lookup_side, materialize, spread
+from marketlake.llm.apportionment import capped_targets, numbered, sainte_lague, with_capped_targets, with_quotas
 from marketlake.llm.words import WORD, word_count
 
-Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
+Weights = Mapping[str | None, float] | Sequence[float]
 
-_PLAN = "name string, number int, source_size long, target double, quota long, n_buckets long"
+_SOURCES = pa.schema(
+    {"name": "string", "number": "i8", "source_size": "i8", "target": "f8", "quota": "i8", "n_buckets": "i8"}
+)
 _MIN_BLOCKS = 100
 # Blocks times shards can exceed 64 bits.
 _WIDE = "decimal(20, 0)"
 
 
-def capped_targets(caps: Sequence[int], weights: Sequence[float], total: Fraction) -> list[Fraction]:
-    """Share `total` by weight. What exceeds a cap is shared among the others, until no share is above its cap."""
-    targets = [Fraction(0)] * len(caps)
-    weighted = {place: Fraction(weight) for place, weight in enumerate(weights) if weight > 0}
-    weight_left = sum(weighted.values())
-    for place in sorted(weighted, key=lambda place: caps[place] / weighted[place]):
-        targets[place] = min(Fraction(caps[place]), total * weighted[place] / weight_left)
-        total, weight_left = total - targets[place], weight_left - weighted[place]
-    return targets
-
-
-def sainte_lague(votes: Sequence[Fraction], seats: int, limits: Sequence[int]) -> list[int]:
-    """Give each seat to the highest `votes / (2 * won + 1)` among those below their limit, the earlier on a tie."""
-    # Rounding the shares of a slightly smaller house hands out all but the last few seats at once.
-    per_vote = Fraction(max(seats - len(votes), 0)) / (sum(votes) or 1)
-    won = [min(limit, math.floor(vote * per_vote + Fraction(1, 2))) for vote, limit in zip(votes, limits)]
-    claims: list[tuple[Fraction, int]] = []
-
-    def claim(party: int) -> None:
-        if votes[party] and won[party] < limits[party]:
-            heapq.heappush(claims, (-Fraction(votes[party]) / (2 * won[party] + 1), party))
-
-    for party in range(len(votes)):
-        claim(party)
-    unfilled = seats - sum(won)
-    while unfilled and claims:
-        _, party = heapq.heappop(claims)
-        won[party], unfilled = won[party] + 1, unfilled - 1
-        claim(party)
-    return won
-
-
 @dataclass(frozen=True)
 class Mix:
     """A planned mix; see `plan_mix`."""
 
     sizes: DataFrame
     sources: DataFrame
+    has_few_sources: bool
     n_shards: int
     max_epochs: int
     block_words: int
@@ -97,17 +70,20 @@ class Mix:
         epochs = F.least(F.ceil(beyond_middle / F.col("source_size")), F.lit(self.max_epochs))
         # The quota ends at one point of the seeded order, so one row per source decides and no text is shuffled.
         last = F.max(F.struct(epochs.cast("int").alias("epochs"), "draw")).alias("last")
-        ends = self._in_stream().where("size > 0").groupBy("name").agg(last)
+        ends = self._per_source(self._in_stream().where("size > 0").groupBy("name").agg(last))
         row = F.col("row")
         rows = documents.where(F.col("text").rlike(WORD)).select(F.struct("*").alias("row"))
         is_later = _draw(row["doc_id"], row["text"], self.seed) > F.col("last.draw")
         copies = F.array_repeat(row, F.col("last.epochs") - is_later.cast("int"))
-        return rows.join(F.broadcast(ends), row["source"].eqNullSafe(F.col("name"))).select(F.inline(copies))
+        return rows.join(ends, row["source"].eqNullSafe(F.col("name"))).select(F.inline(copies))
+
+    def _per_source(self, rows: DataFrame) -> DataFrame:
+        return F.broadcast(rows) if self.has_few_sources else lookup_side(rows, "per-source")
 
     def _in_stream(self) -> DataFrame:
         """Add the `start` of each document in its source's stream, summing within and then over buckets of draws."""
         fraction = F.col("draw") / 2.0**64 + 0.5
-        rows = self.sizes.join(F.broadcast(self.sources), F.col("source").eqNullSafe(F.col("name")))
+        rows = self.sizes.join(self._per_source(self.sources), F.col("source").eqNullSafe(F.col("name")))
         rows = rows.withColumn("bucket", F.floor(fraction * F.col("n_buckets")))
         buckets = rows.groupBy("number", "bucket").agg(F.sum("size").alias("size"))
         buckets = buckets.select("number", "bucket", _words_before(["number"], ["bucket"]).alias("bucket_start"))
@@ -145,43 +121,89 @@ def plan_mix(
     max_block_words: int = 2048,
     shard_words: int = 1 << 26,
     seed: int = 0,
-    max_sources: int = 200_000,
+    sources_in_memory: int = 200_000,
 ) -> Mix:
     """Plan a mix of `documents` (doc_id, source, text) with `total_share` times as many words as they have.
 
-    `weights` maps sources to weights, an unlisted one getting none, or is a function that is given all sources in
-    code point order, null last. No source, and so no document, is taken more than `max_epochs` times; the block that
-    exhausts a source may be short. Blocks are as large as `max_block_words` allows while every source can still meet
-    its target within about 1%. The apportionment holds one row per source in memory and broadcasts it, so more than
-    `max_sources` raise a ValueError.
+    `weights` maps sources to weights, an unlisted one getting none, or is a sequence that is dealt, repeating, to the
+    sources in code point order, null last. No source, and so no document, is taken more than `max_epochs` times; the
+    block that exhausts a source may be short. Blocks are as large as `max_block_words` allows while every source can
+    still meet its target within about 1%. Up to `sources_in_memory` sources are apportioned in memory and broadcast;
+    more stay a table and are apportioned by the same rules there.
 
     A null source is a source of its own. Null and empty texts have size 0 and are never taken. Rows with null or
     repeated ids count like any others, an empty table gives an empty mix, and other columns are ignored.
     """
+    given = list(weights.values() if isinstance(weights, Mapping) else weights)
+    if not given or not all(0 <= weight < math.inf for weight in given):
+        raise ValueError("there must be weights, all finite and not negative")
     text = F.col("text")
     measures = word_count(text).alias("size"), _draw(F.col("doc_id"), text, seed).alias("draw")
     sizes = materialize(spread(documents).select("doc_id", "source", *measures), "mix-sizes")
-    totals = fetch_if_small(sizes.groupBy("source").agg(F.sum("size"), F.count("*")), max_sources)
-    if totals is None:
-        raise ValueError(f"there are more than {max_sources} sources; group them or raise max_sources")
-    names, words, counts = totals.sort_by("source").to_pydict().values()
-
-    shares = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
-    caps = [max_epochs * size for size in words]
-    targets = capped_targets(caps, shares, Fraction(total_share) * sum(words))
-    block_words = max(1, min([max_block_words, *(target // _MIN_BLOCKS for target in targets if target)]))
-    quotas = sainte_lague(targets, round(sum(targets) / block_words), [-(-cap // block_words) for cap in caps])
-    plan = {
-        "name": names,
-        "number": list(range(len(names))),
-        "source_size": words,
-        "target": [float(target) for target in targets],
-        "quota": quotas,
-        # No window over a source's documents or buckets then holds more than about the root of its rows.
-        "n_buckets": [math.isqrt(count) for count in counts],
-    }
-    sources = documents.sparkSession.createDataFrame(pa.table(plan), _PLAN)
-    return Mix(sizes, sources, max(1, math.ceil(sum(targets) / shard_words)), max_epochs, block_words, seed)
+    sums = F.sum("size").alias("source_size"), F.count("*").alias("n_rows")
+    totals = sizes.groupBy(F.col("source").alias("name")).agg(*sums)
+    # No window over a source's documents or buckets then holds more than about the root of its rows.
+    totals = totals.select("name", "source_size", F.floor(F.sqrt("n_rows")).alias("n_buckets"))
+
+    rules = _Rules(weights, Fraction(total_share), max_epochs, max_block_words)
+    few = fetch_if_small(totals, sources_in_memory)
+    plan = rules.on_table(totals) if few is None else rules.in_memory(documents.sparkSession, few)
+    n_shards = max(1, math.ceil(plan.words / shard_words))
+    return Mix(sizes, plan.sources, few is not None, n_shards, max_epochs, plan.block_words, seed)
+
+
+class _Plan(NamedTuple):
+    sources: DataFrame
+    words: Fraction
+    block_words: int
+
+
+class _Rules(NamedTuple):
+    """Turns the totals of the sources (name, source_size, n_buckets) into their targets and quotas."""
+
+    weights: Weights
+    total_share: Fraction
+    max_epochs: int
+    max_block_words: int
+
+    def in_memory(self, spark: SparkSession, totals: pa.Table) -> _Plan:
+        names, sizes, n_buckets = totals.sort_by("name").to_pydict().values()
+        if isinstance(self.weights, Mapping):
+            weights = [self.weights.get(name, 0) for name in names]
+        else:
+            weights = list(islice(cycle(self.weights), len(names)))
+        caps = [self.max_epochs * size for size in sizes]
+        words = self._words(sum(sizes), sum(cap for cap, weight in zip(caps, weights) if weight))
+        targets = capped_targets(caps, weights, self.total_share * sum(sizes))
+        block_words = self._block_words(min(filter(None, targets), default=0))
+        quotas = sainte_lague(targets, round(words / block_words), [-(-cap // block_words) for cap in caps])
+        columns = [names, list(range(len(names))), sizes, targets, quotas, n_buckets]
+        return _Plan(spark.createDataFrame(pa.table(columns, schema=_SOURCES)), words, block_words)
+
+    def on_table(self, totals: DataFrame) -> _Plan:
+        sources = self._with_weights(numbered(totals, [F.asc_nulls_last("name")], "number"))
+        sources = materialize(sources.withColumn("cap", self.max_epochs * F.col("source_size")), "mix-sources")
+        cap, target = F.col("cap"), F.col("target")
+        size, room = sources.agg(F.sum("source_size"), F.sum(F.when(F.col("weight") > 0, cap))).first()
+        words = self._words(size, room or 0)
+        sources = with_capped_targets(sources, self.total_share * size)
+        block_words = self._block_words(sources.where(target > 0).agg(F.min(target)).first()[0] or 0)
+        sources = sources.withColumn("limit", _divide(cap + block_words - 1, F.lit(block_words)))
+        return _Plan(with_quotas(sources, round(words / block_words)).select(*_SOURCES.names), words, block_words)
+
+    def _with_weights(self, sources: DataFrame) -> DataFrame:
+        if not isinstance(self.weights, Mapping):
+            in_turn = F.lit([float(weight) for weight in self.weights])
+            return sources.withColumn("weight", F.get(in_turn, (F.col("number") % len(self.weights)).cast("int")))
+        pairs = [(name, float(weight)) for name, weight in self.weights.items()]
+        listed = sources.sparkSession.createDataFrame(pairs, "listed string, weight double")
+        return sources.join(listed, F.col("name").eqNullSafe(F.col("listed")), "left").fillna({"weight": 0.0})
+
+    def _words(self, corpus_words: int, room: int) -> Fraction:
+        return min(self.total_share * corpus_words, Fraction(room))
+
+    def _block_words(self, smallest_target: float) -> int:
+        return max(1, min(self.max_block_words, int(smallest_target // _MIN_BLOCKS)))
 
 
 def _draw(doc_id: Column, text: Column, seed: int) -> Column:

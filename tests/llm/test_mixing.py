@@ -6,9 +6,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from marketlake.execution import MAX_BROADCAST_BYTES
 from marketlake.llm import jobs
-from marketlake.llm.mixing import capped_targets, plan_mix, sainte_lague
-from tests.llm.support import ODD_TEXTS, documents, plan_of, with_clashes, words_of
+from marketlake.llm.apportionment import capped_targets, sainte_lague, with_capped_targets, with_quotas
+from marketlake.llm.mixing import plan_mix
+from tests.llm.support import ODD_TEXTS, documents, plan_of, table, with_clashes, words_of
 from tests.support import pick, records
 
 repeatable = settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -105,6 +107,36 @@ def test_a_corpus_without_words_gives_nothing(spark, texts):
     assert records(mix.resample(corpus)) == []
 
 
-def test_too_many_sources_are_refused_rather_than_cut(skewed):
-    with pytest.raises(ValueError, match="more than 4 sources"):
-        plan_mix(skewed, {}, max_sources=4)
+@pytest.mark.parametrize("seats", [0, 1, 6, 17, 99])
+def test_a_table_of_parties_wins_the_same_seats_through_ties_and_limits(spark, seats):
+    votes, limits = [3.0, 9.0, 0.0, 3.0, 1.0, 500.0, 3.0], [9, 9, 9, 9, 9, 2, 0]
+    parties = table(spark, "number long, target double, limit long", zip(range(7), votes, limits)).cache()
+    won = records(with_quotas(parties, seats).select("number", "quota"))
+    assert pick(won, "quota") == sainte_lague(votes, seats, limits)
+
+
+def test_a_table_of_parties_shares_an_excess_again(spark):
+    parties = table(spark, "cap long, weight double", [(7, 0.0), (10, 3.0), (50, 2.0), (500, 1.0)])
+    assert sorted(pick(records(with_capped_targets(parties, Fraction(120))), "target")) == [0, 10, 50, 60]
+    assert sorted(pick(records(with_capped_targets(parties, Fraction(999))), "target")) == [0, 10, 50, 500]
+
+
+@pytest.mark.parametrize("weights", [(3, 1, 2), {"hot": 0.7, "s7": 0.2, None: 0.1}, {"absent": 1}])
+def test_more_sources_than_fit_in_memory_give_the_same_mix_without_a_broadcast(spark, configure, weights):
+    generator = random.Random(2)
+    sources = [generator.choice(["hot", None, f"s{n % 90}", f"s{n % 9}"]) for n in range(400)]
+    corpus = documents(spark, (f"{n} " * generator.randrange(30) for n in range(400)), source=sources)
+    small = plan_mix(corpus, weights, total_share=0.9, shard_words=500)
+    selection, resampled = records(small.selection()), records(small.resample(corpus))
+
+    configure({MAX_BROADCAST_BYTES: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
+    large = plan_mix(corpus, weights, total_share=0.9, shard_words=500, sources_in_memory=4)
+    rows = large.resample(corpus)
+    assert "Broadcast" not in plan_of(rows)
+    assert records(large.selection()) == selection and records(rows) == resampled
+
+
+@pytest.mark.parametrize("weights", [(), {}, (1, -1), {"hot": float("nan")}])
+def test_unusable_weights_are_refused(skewed, weights):
+    with pytest.raises(ValueError, match="weights"):
+        plan_mix(skewed, weights)
