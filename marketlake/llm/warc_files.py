@@ -80,11 +80,11 @@ def write_archives(fetches: DataFrame, path: str, min_revisit_bytes: int = 100)
 
 
 def read_records(spark: SparkSession, path: str, with_bodies: bool = True) -> DataFrame:
-    """The records (`RECORD`) of all `.warc.gz` and `.warc` files in `path`; an uncompressed file is loaded whole.
+    """The records (`RECORD`) of all `.warc.gz` and `.warc` files in `path`, each file streamed by one task.
 
     `payload` is the block after its HTTP head, and its length and hex SHA-256 are taken from the bytes read. Without
     `with_bodies`, responses and resources have only those two. Bytes that are no whole record give a row of type
-    `damaged`, and reading goes on at the next record.
+    `damaged`, and reading goes on at the next record. Uncompressed files are read at once, into shared storage.
     """
     schema = StructType.fromDDL(RECORD)
     arrow_schema = to_arrow_schema(schema)
@@ -95,13 +95,19 @@ def read_records(spark: SparkSession, path: str, with_bodies: bool = True) -> Da
                 rows = [_describe(*record, with_bodies) | {"archive": archive} for record in records]
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    def pieces(**options: object) -> DataFrame:
-        piece = F.concat(F.col("value").cast("binary"), F.lit(options.get("lineSep", "").encode()))
-        return spark.read.text(path, **options).select("_metadata.file_path", piece.alias("piece"))
+    def pieces(session: SparkSession, pattern: str) -> DataFrame:
+        lines = session.read.text(path, pathGlobFilter=pattern, lineSep=_BLANK_LINE.decode())
+        piece = F.concat(F.col("value").cast("binary"), F.lit(_BLANK_LINE))
+        return lines.select("_metadata.file_path", piece.alias("piece"))
 
     # Neither kind of file is split between tasks, so its pieces arrive together and in order.
-    compressed = pieces(pathGlobFilter="*.warc.gz", lineSep=_BLANK_LINE.decode())
-    return compressed.union(pieces(pathGlobFilter="*.warc", wholetext=True)).mapInArrow(parse, schema)
+    records = pieces(spark, "*.warc.gz").mapInArrow(parse, schema)
+    plain = pieces(_unsplit_session(spark), "*.warc")
+    if not plain.inputFiles():
+        return records
+    stored = files.scratch_path(spark, "plain-records")
+    plain.mapInArrow(parse, schema).write.parquet(stored)
+    return records.union(spark.read.schema(schema).parquet(stored))
 
 
 def split_records(stretches: Iterable[bytes]) -> Iterator[list[tuple[bytes | None, bytes]]]:
@@ -132,6 +138,15 @@ def split_records(stretches: Iterable[bytes]) -> Iterator[list[tuple[bytes | Non
         yield records + [(None, data[done:])] if is_last and data[done:].strip() else records
 
 
+def _unsplit_session(spark: SparkSession) -> SparkSession:
+    """A session like `spark` that splits no file, since only reading from its start tells records from payloads."""
+    session = spark.newSession()
+    whole_files = dict.fromkeys(["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], "1t")
+    for name, value in (spark.conf.getAll | whole_files).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     for batch in batches:
         runs, start = pc.run_end_encode(batch["file_path"]), 0

@@ -103,6 +103,17 @@ def test_records_are_joined_across_archives_whichever_way_they_point(spark, tmp_
     assert keyed(captures, "capture_id", "response")["<v>"]["payload_bytes"] is None
 
 
+def test_an_uncompressed_archive_larger_than_a_split_is_read_in_one_pass(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    blocks = {f"<r{n}>": record("<inner>", "response") * n + bytes(range(256)) for n in range(60)}
+    archive = b"".join(record(name, "resource", block=block) for name, block in blocks.items())
+    (tmp_path / "a.warc").write_bytes(archive + record("<cut>", "resource", block=b"x" * 50)[:-20])
+    read = records(read_records(spark, str(tmp_path)))
+    assert keyed([row for row in read if row["record_id"]], "record_id", "payload") == blocks
+    assert pick(read, "record_type").count("damaged") == 1
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "2000"
+
+
 def test_a_capture_with_very_many_records_is_spread_over_rows_and_loses_none(spark, tmp_path):
     notes = [record(f"<m{n}>", "metadata", "<r>") for n in range(900)]
     (tmp_path / "a.warc").write_bytes(b"".join([record("<r>", "response"), *notes, *notes[:1] * 500]))
