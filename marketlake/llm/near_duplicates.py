@@ -52,10 +52,14 @@ def near_duplicate_groups(
 def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """Keep one row of each group of `near_duplicate_groups`, with all its columns; of repeated rows too, one stays."""
     grouped = _with_first_of_group(documents, minhash, CELL_WEIGHT)
-    surplus = lookup_side(grouped.where(_rank() != F.col("first")).select("row_key"), "near-duplicates")
-    kept = documents.join(surplus, row_key(documents) == surplus["row_key"], "left_anti")
-    has_repeats = grouped.groupBy("row_key").count().where("count > 1").count()
-    return kept.dropDuplicates(["doc_id", "text"]) if has_repeats else kept
+    fates = grouped.groupBy("row_key").agg(F.count("*").alias("n"), F.every(_rank() == F.col("first")).alias("stays"))
+    listed = lookup_side(fates.where("n > 1 OR NOT stays").drop("n"), "near-duplicates")
+    is_listed = row_key(documents) == listed["row_key"]
+    single, repeated = documents.join(listed, is_listed, "left_anti"), listed.where("stays")
+    if repeated.isEmpty():
+        return single
+    # Identical rows cannot be told apart where they lie, so they alone are shuffled.
+    return single.union(documents.join(repeated, is_listed, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _with_first_of_group(documents: DataFrame, minhash: MinHash, cell_weight: int) -> DataFrame:

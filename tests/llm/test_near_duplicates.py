@@ -11,7 +11,7 @@ from marketlake.llm.arrays import bounds_of
 from marketlake.llm.components import connected_components
 from marketlake.llm.minhash import InvertedIndex, MinHash
 from marketlake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from tests.llm.support import ODD_TEXTS, corpus_sql, documents, prose, table, with_clashes
+from tests.llm.support import ODD_TEXTS, corpus_sql, documents, plan_of, prose, table, with_clashes
 from tests.support import assert_same_rows, keyed, pick, records
 
 
@@ -117,3 +117,13 @@ def test_components_of_long_paths_and_stars(spark):
     roots = keyed(records(connected_components(table(spark, "node long, root long", links))), "node", "root")
     expected = smallest_reachable({node for link in links for node in link}, links)
     assert roots == {node: root for node, root in expected.items() if node != root}
+
+
+def test_a_repeated_row_does_not_make_the_other_documents_shuffle(spark):
+    texts = [" ".join(prose(n, 30)) for n in range(3)]
+    corpus = documents(spark, [*texts, texts[0], texts[1], texts[1], None, None], doc_id=[0, 1, 2, 0, 7, 7, 9, 9])
+    kept = drop_near_duplicates(with_clashes(corpus, "stays", "n", "row_key"))
+    single, repeated = plan_of(kept).split("Aggregate", 1)
+    assert "LeftAnti" in single and "hashpartitioning" not in single
+    assert "LeftSemi" in repeated and "LeftAnti" not in repeated
+    assert pick(records(kept.select("doc_id")), "doc_id") == [0, 1, 2, 9]
