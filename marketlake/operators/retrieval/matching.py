@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from marketlake.execution import fetch_if_small, materialize
+from marketlake.execution import materialize
 
 # Setting: the most searches that are broadcast.
 MAX_BROADCAST_SEARCHES = "spark.marketlake.search.maxBroadcastSearches"
@@ -105,10 +105,11 @@ def _max_searches(spark: SparkSession) -> int:
 
 
 def _broadcastable(searches: DataFrame) -> pa.Table | None:
+    """The searches if they may be broadcast. They are measured on the executors, and only then fetched."""
     spark = searches.sparkSession
-    block = fetch_if_small(searches, _max_searches(spark))
-    is_small = block is not None and may_broadcast(spark, len(block), block.nbytes, block["wanted"].to_numpy().sum())
-    return block if is_small else None
+    sizes = F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*")))), F.sum("wanted")
+    load = searches.limit(_max_searches(spark) + 1).agg(*sizes).first()
+    return searches.toArrow() if may_broadcast(spark, *(size or 0 for size in load)) else None
 
 
 def _scan_tiles(
