@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlake.execution import spread
 from marketlake.llm.arrays import bounds_of, from_binary, ranges, row_numbers, to_binary
 from marketlake.llm.byte_cnn import CHUNK_BYTES, ByteCnn, Training, cut_chunks
+from marketlake.llm.memory import use_small_batches
 from marketlake.llm.words import map_texts
 
 ACCEPT_FROM = 0.3
@@ -64,14 +65,15 @@ def with_quality(documents: DataFrame, network: ByteCnn, accept_from: float = AC
     Nothing but the text goes into a score, and nothing is shuffled. A null text is scored as an empty one. Every row
     is scored, repeated or not, and columns with these two names are replaced.
     """
-    scored = spread(documents).withColumn("score", _score(network))
+    scored = spread(documents).withColumn("score", _score(documents, network))
     return scored.withColumn("predicted", (F.col("score") >= accept_from).cast("int"))
 
 
 def drop_rejected(documents: DataFrame, network: ByteCnn, accept_from: float = ACCEPT_FROM) -> DataFrame:
     """The rows, with all their columns, for which `with_quality` predicts 1."""
-    return documents.where(_score(network) >= accept_from)
+    return documents.where(_score(documents, network) >= accept_from)
 
 
-def _score(network: ByteCnn) -> Column:
+def _score(documents: DataFrame, network: ByteCnn) -> Column:
+    use_small_batches(documents.sparkSession)
     return map_texts(F.col("text"), lambda texts: pa.array(network.probabilities(texts)), "double")

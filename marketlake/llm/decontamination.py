@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from marketlake.execution import broadcast_object, lookup_side, materialize, spread, union_all
 from marketlake.llm.arrays import GOLDEN, portions, ranges, row_numbers
+from marketlake.llm.memory import use_small_batches
 from marketlake.llm.tables import row_key
 from marketlake.llm.words import ALPHANUMERIC, Words, map_texts, split_words, window_hashes
 
@@ -123,6 +124,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, block_bytes: i
 
 
 def _overlaps(documents: DataFrame, benchmark: DataFrame, block_bytes: int) -> DataFrame:
+    use_small_batches(documents.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
     (total_bytes,) = benchmark.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()
     n_blocks = 1 + (total_bytes or 0) // block_bytes

@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from marketlake.execution import lookup_side, materialize, spread
 from marketlake.llm.arrays import bounds_of, from_binary, to_binary
 from marketlake.llm.components import connected_components
+from marketlake.llm.memory import release_unused, use_small_batches
 from marketlake.llm.minhash import MinHash
 from marketlake.llm.tables import row_key
-from marketlake.llm.words import map_texts, small_batches
+from marketlake.llm.words import SLICE_BYTES, map_texts, small_batches
 
 # A cell holds about this many shingles, with each node counting for `_NODE_WEIGHT` more.
 CELL_WEIGHT = 1 << 20
@@ -63,6 +64,7 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
 
 
 def _with_first_of_group(documents: DataFrame, minhash: MinHash, cell_weight: int) -> DataFrame:
+    use_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), row_key(documents).alias("row_key"), "text")
     rows = materialize(_sketches(texts, minhash).withColumn("row", F.monotonically_increasing_id()), "signatures")
 
@@ -169,6 +171,8 @@ def _link_tiles(members: DataFrame, minhash: MinHash) -> DataFrame:
         postings, roots = tile["postings"].combine_chunks(), tile["root"].to_numpy()
         keys = postings.flatten().to_numpy(), bounds_of(postings.value_lengths().to_numpy())
         merged = minhash.link(keys, from_binary(tile["shingles"], np.uint64), roots, tile["settled"].to_numpy())
+        if tile.nbytes > SLICE_BYTES:
+            release_unused()
         moved, first = np.unique(roots[merged != roots], return_index=True)
         return pa.table({"node": moved, "root": merged[merged != roots][first]})
 

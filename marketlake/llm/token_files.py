@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.execution import broadcast_object
+from marketlake.llm.memory import use_small_batches
 from marketlake.llm.tokenizing import TextEncoder
 from marketlake.llm.words import MEMO_SLICE_BYTES, small_batches
 
@@ -44,6 +45,7 @@ def write_token_files(
     without rows, and other columns are ignored.
     """
     spark = documents.sparkSession
+    use_small_batches(spark)
     encoder = broadcast_object(spark, TextEncoder(tokenizer_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,6 +99,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 def checksums(tokens: DataFrame) -> DataFrame:
     """Replace the ids of `read_token_files` with their CRC-32 as little-endian unsigned 32-bit integers."""
+    use_small_batches(tokens.sparkSession)
     return tokens.select("doc_id", "start", "n_tokens", _crc32(F.col("ids")).alias("ids_crc32"))
 
 

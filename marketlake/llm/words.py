@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marketlake.llm.arrays import GOLDEN, bounds_of, from_binary, mix, portions, ranges
+from marketlake.llm.memory import release_unused
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -41,6 +42,7 @@ def small_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTE
     """The rows again, in batches with about `max_bytes` in their `text` column."""
     for batch in batches:
         yield from (batch[part] for part in text_slices(batch["text"], max_bytes) if batch.num_rows)
+    release_unused()
 
 
 def map_texts(
@@ -52,7 +54,9 @@ def map_texts(
     """
 
     def by_slice(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part].fill_null("")) for part in text_slices(texts, max_bytes)])
+        values = [compute(texts[part].fill_null("")) for part in text_slices(texts, max_bytes)]
+        release_unused()
+        return pa.concat_arrays(values)
 
     return F.arrow_udf(by_slice, result_type)(F.make_valid_utf8(text))
 
@@ -133,5 +137,5 @@ class Memo:
             kept = kept * 3 // 4
         self._keys, self._values = keys[:kept], values[:kept]
         # Arrow would otherwise hold on to every outgrown copy of the two arrays.
-        pa.default_memory_pool().release_unused()
+        release_unused()
         return results
