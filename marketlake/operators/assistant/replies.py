@@ -46,7 +46,7 @@ def news_findings(
     """The `status` and the citation list, `finding`, of each prompt that searches the news."""
     searches = search.as_searches(encoded_questions.withColumn("top_k", F.lit(search.DIGEST_HITS)))
     citations = articles.select("article_id", *search.CITATION)
-    nearest = approximate.nearest(index, searches, probes, search.CHUNK, citations)
+    nearest = approximate.exact_nearest(index, searches, probes, search.CHUNK, citations)
     hits = search.rerank(nearest.withColumnRenamed("score", "similarity_score").repartition("query_id"))
     digests = search.digests(encoded_questions.drop("embedding"), hits)
     answered = lookup(_searching(routed), digests, ["query_text", "ticker"])

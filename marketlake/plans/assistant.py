@@ -94,8 +94,8 @@ def prompt_answers(
     """Carry out, audit and answer every prompt that has no reply yet, and return all replies with their traces.
 
     A reply comes in parts, numbered by `part_no`; only a watchlist of more than `part_lines` entries needs several.
-    News is searched in a stored cell index, `probes` cells per question, so the work does not grow as prompts times
-    chunks.
+    News is searched exactly, in a stored cell index: first in `probes` cells per question, and then in all that
+    could hold a better hit.
     """
     lake = Lake(spark, data_dir, lake_dir)
     log = chat_log.take_in(lake, rules)
