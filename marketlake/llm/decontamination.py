@@ -1,6 +1,7 @@
 """Finding benchmark passages in training documents by spaced seeds, even when some of their words were replaced.
 
-Words are runs of letters and digits, compared without case. A document overlaps a test item when, laid side by
+Words are runs of Unicode letters and digits with their marks, compared without case. In a script written without
+spaces, such as Chinese, Japanese or Thai, each character is a word. A document overlaps a test item when, laid side by
 side, they agree in at least 13 of 16 consecutive words. A shorter item must be there whole, but for the same share
 of replaced words, and one of fewer than 8 words is too common a phrase to prove anything.
 
@@ -35,6 +36,14 @@ BLOCK_BYTES = 16 << 20
 _OVERLAPS = "array<struct<item_id: long, item_words: long, matched_words: long, first_word: long>>"
 _HITS_AT_ONCE = 1 << 14
 
+_WIDE_SEPARATOR = r"[^\x00-\x7F\pL\pN\pM]\pM*"
+_UNSPACED_CHARACTER = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}"
+    r"\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Tai_Viet}\p{Javanese}\p{Balinese}"
+    # Japanese signs for length, voicing and repetition, which Unicode assigns to no one script.
+    r"\x{3006}\x{3031}-\x{3035}\x{303C}\x{30FC}\x{FF70}\x{FF9E}\x{FF9F}]\pM*"
+)
+
 
 def required_matches(item_words: np.ndarray) -> np.ndarray:
     compared = np.clip(item_words, MIN_ITEM_WORDS, WINDOW)
@@ -142,7 +151,9 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, block_bytes: int) -> D
 
 
 def _normalized_words(texts: pa.Array) -> Words:
-    return split_words(pc.utf8_lower(texts), ALPHANUMERIC)
+    """`split_words` sees only bytes, so every word boundary beyond ASCII is first made a space."""
+    separated = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATOR, " ")
+    return split_words(pc.replace_substring_regex(separated, _UNSPACED_CHARACTER, r" \0 "), ALPHANUMERIC)
 
 
 def _seeds(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
