@@ -54,7 +54,7 @@ def assemble_captures(records: DataFrame, row_records: int = 10_000) -> DataFram
 
 def _once_each(records: DataFrame) -> DataFrame:
     """Store the records, and find the repeats by their ids alone so that no payload is shuffled for it."""
-    stored = materialize(records.withColumn("row", F.monotonically_increasing_id()), "warc-records")
+    stored = materialize(records.withColumn("row", F.monotonically_increasing_id()), "warc-records", "zstd")
     repeats = stored.groupBy("record_id").agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1")
     marked = stored.join(lookup_side(repeats, "repeated-records"), "record_id", "left")
     return marked.where("first IS NULL OR first = row").select(*records.columns)
