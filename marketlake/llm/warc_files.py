@@ -102,11 +102,10 @@ def read_records(spark: SparkSession, path: str, with_bodies: bool = True) -> Da
 
     # Neither kind of file is split between tasks, so its pieces arrive together and in order.
     records = pieces(spark, "*.warc.gz").mapInArrow(parse, schema)
-    plain = pieces(_unsplit_session(spark), "*.warc")
-    if not plain.inputFiles():
+    if not pieces(spark, "*.warc").inputFiles():
         return records
     stored = files.scratch_path(spark, "plain-records")
-    plain.mapInArrow(parse, schema).write.parquet(stored)
+    pieces(_unsplit_session(spark), "*.warc").mapInArrow(parse, schema).write.parquet(stored)
     return records.union(spark.read.schema(schema).parquet(stored))
 
 
@@ -143,7 +142,8 @@ def _unsplit_session(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     whole_files = dict.fromkeys(["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], "1t")
     for name, value in (spark.conf.getAll | whole_files).items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
     return session
 
 
