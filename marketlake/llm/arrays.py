@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+Ragged = tuple[np.ndarray, np.ndarray]
+
 # The 64-bit golden ratio and the two multipliers of the SplitMix64 finaliser.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -19,6 +21,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values, ascending. On short arrays this is several times as fast as `np.unique`."""
+    ordered = np.sort(values)
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
@@ -48,6 +56,11 @@ def portions(sizes: np.ndarray, limit: int) -> list[slice]:
     return [slice(start, stop) for start, stop in zip(edges, edges[1:])]
 
 
+def from_lists(rows: pa.ListArray) -> Ragged:
+    """The values and bounds of lists of numbers without nulls."""
+    return rows.flatten().to_numpy(), bounds_of(rows.value_lengths().to_numpy())
+
+
 def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary value per row, holding the bytes of its values."""
     offsets = (bounds * values.itemsize).astype(np.int64)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm import classifier, mixing, token_files
 from marketlake.llm.decontamination import benchmark_overlaps
+from marketlake.llm.jaccard_join import JaccardJoin, similarity_components
 from marketlake.llm.licenses import with_licenses
 from marketlake.llm.minhash import MinHash
 from marketlake.llm.near_duplicates import near_duplicate_groups
@@ -40,6 +41,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), MinHash(percent=85))
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link all documents that share 85% of their four-word shingles, exactly, and give each one its component."""
+    return similarity_components(read_table(spark, data_dir, "documents"), JaccardJoin(percent=85, shingle_words=4))
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every document that holds a passage of the benchmark, once per item that it overlaps."""
     return benchmark_overlaps(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

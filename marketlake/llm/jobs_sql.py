@@ -3,10 +3,10 @@
 _WORDS = r"regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+')"
 _ASCII_LOWER = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
-NEAR_DUPLICATES = f"""
+_COMPONENTS = f"""
 WITH RECURSIVE shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[n:n + 4], ' ')
-                                    FOR n IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    SELECT DISTINCT doc_id, unnest([array_to_string(words[n:n + {{shingle_words}} - 1], ' ')
+                                    FOR n IN range(1, greatest(len(words) - {{shingle_words}} + 2, 2))]) AS shingle
     FROM (SELECT doc_id, {_WORDS.format(text=_ASCII_LOWER)} AS words FROM documents) WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
@@ -19,10 +19,13 @@ WITH RECURSIVE shingles AS MATERIALIZED (
 ), reached AS (
     SELECT doc_id, doc_id AS via FROM documents UNION SELECT doc_id, other FROM reached JOIN links ON via = one
 )
-SELECT doc_id, n_shingles, min(via) AS component_id, doc_id = min(via) AS kept
-FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
+SELECT doc_id, n_shingles, min(via) AS component_id FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
 """
 
+NEAR_DUPLICATES = f"SELECT *, doc_id = component_id AS kept FROM ({_COMPONENTS.format(shingle_words=5)})"
+
+JACCARD_COMPONENTS = _COMPONENTS.format(shingle_words=4)
+
 TEXT_STATS = rf"""
 WITH split AS MATERIALIZED (
     SELECT doc_id, coalesce(text, '') AS text, {_WORDS.format(text="text")} AS words,

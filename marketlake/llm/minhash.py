@@ -9,12 +9,9 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from marketlake.llm.arrays import GOLDEN, bounds_of, mix, portions, ranges, row_numbers
-from marketlake.llm.words import split_words, window_hashes
-
-Ragged = tuple[np.ndarray, np.ndarray]
+from marketlake.llm.arrays import GOLDEN, Ragged, bounds_of, distinct, mix, portions, ranges, row_numbers
+from marketlake.llm.words import shingle_sets
 
 _SHINGLES_IN_CACHE = 1 << 15
 
@@ -49,17 +46,7 @@ class MinHash:
         return self.min_matches - self.prefix_matches
 
     def shingle_sets(self, texts: pa.Array) -> Ragged:
-        """Each text's distinct 64-bit shingle hashes, ascending. A text with too few words has them as one shingle."""
-        words = split_words(pc.ascii_lower(texts))
-        # With blanks after each text, the first window of a short one holds all its words and no others.
-        gap = self.shingle_words - 1
-        starts = words.bounds[:-1] + gap * np.arange(len(texts))
-        spaced = np.zeros(len(words.hashes) + gap * len(texts), np.uint64)
-        spaced[ranges(starts, words.counts)] = words.hashes
-        shingles = window_hashes(spaced, range(self.shingle_words))
-        counts = np.maximum(words.counts - gap, words.counts > 0)
-        sets = [_distinct(shingles[start : start + count]) for start, count in zip(starts.tolist(), counts.tolist())]
-        return np.concatenate([shingles[:0], *sets]), bounds_of(np.fromiter(map(len, sets), int))
+        return shingle_sets(texts, self.shingle_words)
 
     def signatures(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each set that is not empty, a row with one posting key per coordinate: a hash of it and its minimum."""
@@ -91,7 +78,7 @@ class MinHash:
             shared = shingles.collisions(text, others)
             linked = roots[others[100 * shared >= self.percent * (sizes[text] + sizes[others] - shared)]]
             if len(linked):
-                merged = _distinct(np.append(linked, roots[text]))
+                merged = distinct(np.append(linked, roots[text]))
                 roots[np.isin(roots, merged)] = merged[0]
         return roots
 
@@ -127,8 +114,3 @@ class InvertedIndex:
             merged = self._members[ranges(self._starts[lists], self._lengths[lists])]
             counts += np.bincount(merged, minlength=self._n_rows)[others]
         return counts
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])

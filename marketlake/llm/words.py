@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketlake.llm.arrays import GOLDEN, bounds_of, from_binary, mix, portions, ranges
+from marketlake.llm.arrays import GOLDEN, Ragged, bounds_of, distinct, from_binary, mix, portions, ranges
 from marketlake.llm.memory import release_unused
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -113,6 +113,20 @@ def window_hashes(hashes: np.ndarray, offsets: Sequence[int]) -> np.ndarray:
     return mix(combined)
 
 
+def shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:
+    """Each text's distinct 64-bit shingle hashes, ascending. A text with too few words has them as one shingle."""
+    words = split_words(pc.ascii_lower(texts))
+    # With blanks after each text, the first window of a short one holds all its words and no others.
+    gap = shingle_words - 1
+    starts = words.bounds[:-1] + gap * np.arange(len(texts))
+    spaced = np.zeros(len(words.hashes) + gap * len(texts), np.uint64)
+    spaced[ranges(starts, words.counts)] = words.hashes
+    shingles = window_hashes(spaced, range(shingle_words))
+    counts = np.maximum(words.counts - gap, words.counts > 0)
+    sets = [distinct(shingles[start : start + count]) for start, count in zip(starts.tolist(), counts.tolist())]
+    return np.concatenate([shingles[:0], *sets]), bounds_of(np.fromiter(map(len, sets), int))
+
+
 class Memo:
     """Remembers a function of byte strings for up to `max_bytes` of them, so that frequent ones are computed once."""
 
