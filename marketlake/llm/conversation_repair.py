@@ -57,7 +57,7 @@ def repair_conversations(
 ) -> DataFrame:
     """The cheapest `edits` that give each conversation of `turns` (conv_id, turn, role, text) a legal order of roles.
 
-    A conversation has a row for each `segment` of `segment_turns` turn numbers; `is_whole` marks one that takes a single
+    A conversation has a row for each `segment` of `segment_turns` turn numbers; `is_whole` marks one with a single
     row. Only a segment in which numbers repeat many times has several, numbered by `part`. Each element of `edits` has
     the letter of its `edit` (Keep, Rerole, Delete or Insert), its `cost`, and the resulting `role` and `text`. All but
     inserts also have the given `turn`, the `gaps` in the numbers before it, whether its given role `is_illegal` after
@@ -178,7 +178,8 @@ def _borders(rows: DataFrame, costs: EditCosts) -> DataFrame:
         steps = chain(((summary, moves(summary)) for summary in summaries), [(None, costs.closing_step())])
         entry, previous = START, None
         for (summary, move), (following, _) in pairwise(decode(steps, START, costs.margin)):
-            yield summary | {"border": {"entry": entry, "exit": move.state if following else None, "previous": previous}}
+            border = {"entry": entry, "exit": move.state if following else None, "previous": previous}
+            yield summary | {"border": border}
             entry, previous = move.state, summary["last"]
 
     summaries = _stream_groups(_diagnosed(rows).drop("text"), ["conv_id", "segment"], summarize, _SUMMARY)

@@ -10,8 +10,8 @@ halved again, so even a prefix that much of the vocabulary shares makes no large
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +42,7 @@ def word_occurrences(documents: DataFrame, min_length: int = MIN_LENGTH) -> Data
     runs = F.regexp_extract_all("text", F.lit(f"{LETTER}{{{max(min_length, 1)},}}"), 0)
     word = F.col("word")
     is_ascii = F.octet_length(word) == F.length(word)
-    lowered = F.when(is_ascii, F.lower(word)).otherwise(F.translate(word, string.ascii_uppercase, string.ascii_lowercase))
+    lowered = F.when(is_ascii, F.lower(word)).otherwise(F.translate(word, ascii_uppercase, ascii_lowercase))
     found = spread(documents.select("doc_id", "text")).select("doc_id", F.explode(runs).alias("word"))
     return found.withColumn("word", lowered)
 

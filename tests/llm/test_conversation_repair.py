@@ -55,21 +55,22 @@ def test_reports_equal_brute_force_however_conversations_are_cut(spark, configur
             conv_id,
             generator.choice([turn] * 12 + [None, 2, turn + 3]),
             generator.choice(roles),
-            generator.choice([f"Said {turn}.", f"Asked {turn}? \n", f"Cut {turn}", "Again!", *ODD_TEXTS[turn % 7 :][:1]]),
+            generator.choice([f"Said {turn}.", f"Asked {turn}? \n", f"Cut {turn}", "Again!", ODD_TEXTS[turn % 7]]),
         )
         for conv_id in [None, *range(150)]
         for turn in range(-2, generator.choice([-1, 2, 6, 40]))
     ]
     turns += turns[::9] + [(200, None, generator.choice(roles), f"{n % 50}.") for n in range(70)]
     rows = with_clashes(table(spark, "conversations", turns), "segment", "fault", "border", "edits", "cost")
-    report = repair_report(repair_conversations(rows, segment_turns=segment_turns), table(spark, "conv_id int", [[999]]))
+    repairs = repair_conversations(rows, segment_turns=segment_turns)
+    report = repair_report(repairs, expected=table(spark, "conv_id int", [[999]]))
     assert_same_rows(report, brute_force.repair_reports(turns, [999]))
 
 
 def test_a_long_conversation_is_repaired_in_bounded_rows_and_numbered_anew(spark):
     said = [("system", "Be brief."), *((("user", "assistant")[n % 7 % 2], f"Line {n % 290}.") for n in range(300))]
-    rows = table(spark, "conversations", [(1, turn, *row) for turn, row in enumerate(said)] + [(2, 5, "assistant", "Hi.")])
-    repairs = repair_conversations(rows, segment_turns=32)
+    turns = [(1, turn, *row) for turn, row in enumerate(said)] + [(2, 5, "assistant", "Hi.")]
+    repairs = repair_conversations(table(spark, "conversations", turns), segment_turns=32)
     assert max(pick(records(repairs.selectExpr("size(edits) AS n")), "n")) <= 64
     expected = [(1, turn, *row) for turn, row in enumerate(brute_force.cheapest_repair(said)[2])]
     expected += [(2, 0, "user", ""), (2, 1, "assistant", "Hi.")]
