@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.execution import spread, task_count, union_all
 
+_DAY_SECONDS = 86_400
+_MAX_DAY_RANGES = 32
+
 
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int, rank: str
@@ -92,6 +98,20 @@ def within_range_of(table: DataFrame, batch: DataFrame, column: str) -> DataFram
     return table.where(F.col(column).between(*(from_number(F.lit(bound)) for bound in bounds)))
 
 
+def on_days_of(batch: DataFrame, time: str) -> Column:
+    """A condition that holds at least for every `time` on a UTC day of the batch, and for none if that is empty.
+
+    It consists of a few constant ranges, so that a scan can skip the long stretches between a batch's late rows.
+    """
+    days = sorted(batch.agg(F.collect_set(F.floor(F.unix_seconds(time) / _DAY_SECONDS))).first()[0])
+    gaps = [(before + 1, after) for before, after in pairwise(days) if after > before + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_DAY_RANGES - 1]
+    edges = sorted([days[0], days[-1] + 1, *(edge for gap in widest for edge in gap)]) if days else []
+    instants = [F.timestamp_seconds(F.lit(edge * _DAY_SECONDS)) for edge in edges]
+    ranges = ((start <= F.col(time)) & (F.col(time) < stop) for start, stop in zip(instants[::2], instants[1::2]))
+    return reduce(or_, ranges, F.lit(False))
+
+
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], update: Sequence[str]) -> DataFrame:
     """The next state of a table, with an `outcome` of 'inserted', 'updated' or 'kept' on each row.
 

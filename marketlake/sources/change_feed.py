@@ -31,8 +31,11 @@ def replace_and_record(lake: Lake, table: str, rows: DataFrame, now: datetime) -
     """
     new, feed = lake.replace(table, rows), overwrite_feed(table)
     earlier = lake.versions(feed)
-    old = lake.read_version(earlier[-1]).where(F.col("change_type") == changes.INSERT) if earlier else new.limit(0)
-    lake.append(feed, changes.as_commit(changes.overwrite(old.select(*new.columns), new), len(earlier), now))
+    version = lake.note(feed).get("next_version", len(earlier))
+    was_inserted_last = (F.col("change_type") == changes.INSERT) & (F.col("commit_version") == version - 1)
+    old = lake.read_version(earlier[-1]).where(was_inserted_last) if earlier else new.limit(0)
+    commit = changes.as_commit(changes.overwrite(old.select(*new.columns), new), version, now)
+    lake.append(feed, commit, {"next_version": version + 1})
     return new
 
 

@@ -5,10 +5,15 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# A local property of the Spark context, so that it holds for one thread and the steps that this starts.
+_SCRATCH_SCOPE = "marketlake.scratchScope"
+
 _scratch_roots: dict[tuple[str, str], str] = {}
 
 
@@ -31,6 +36,32 @@ def size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of everything in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file is replaced, or when files arrive in a folder or leave it."""
+    file_system, location = _locate(spark, path)
+    content, status = file_system.getContentSummary(location), file_system.getFileStatus(location)
+    return f"{content.getFileCount()}:{content.getLength()}:{status.getModificationTime()}"
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file. It is an error if there is one already."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a full URI, which names the same place on every machine."""
     file_system, location = _locate(spark, path)
@@ -59,9 +90,9 @@ def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that all executors can reach and that lasts until the application exits.
+    """An unused path that all executors can reach. It lasts until the application exits or its `scratch_scope` ends.
 
-    It lies in a folder that this application makes for itself under `spark.checkpoint.dir`. That folder is
+    It lies in a folder that this application makes for itself under `spark.checkpoint.dir`. What is in that folder is
     the only thing that the library ever removes.
     """
     shared = _shared_folder(spark)
@@ -72,7 +103,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         file_system.mkdirs(location)
         file_system.deleteOnExit(location)
         _scratch_roots[owner] = root
-    return f"{_scratch_roots[owner]}/{label}-{uuid.uuid4().hex[:12]}"
+    parent = spark.sparkContext.getLocalProperty(_SCRATCH_SCOPE) or _scratch_roots[owner]
+    return f"{parent}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch paths taken inside into a new folder, and remove it at the end. Nothing may read them later."""
+    context, folder = spark.sparkContext, scratch_path(spark, "scope")
+    outer = context.getLocalProperty(_SCRATCH_SCOPE)
+    context.setLocalProperty(_SCRATCH_SCOPE, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_SCOPE, outer)
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:

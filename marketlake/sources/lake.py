@@ -10,30 +10,74 @@ A table is its newest `replace` folder, or its export if it has none, plus the `
 can read the table that it replaces, a failed write is never seen, an append copies nothing, and nothing is
 overwritten or deleted. One job at a time may write a given table. The export of a landed table keeps growing, so
 it is always read.
+
+Two more kinds of folder keep reads and writes in proportion. Each stands for all writes from the number in its name on:
+
+- `merge17` holds the rows of a run of appends, so that a table has few folders however often it is appended to.
+- `patch17` holds the rewritten buckets of a `TablePart` and lists where the earlier ones lie. Rows of buckets that
+  were never rewritten stay in the folders before it. Once there are none, its name is `buckets`.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
+import re
+import statistics
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
-from typing import NamedTuple
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import islice
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.execution import literal_table, materialize
+from marketlake.execution import literal_table, materialize, union_all
 from marketlake.operators.keyed import within_range_of
 from marketlake.schemas import Table
 from marketlake.sources import files
+from marketlake.sources.buckets import BUCKET, Layout
+
+# A few facts, as JSON, that are committed together with a write: how far it has read another table, for instance.
+Note = Mapping[str, Any]
+
+# So many folders that stand for about equally many appends are merged into one.
+MERGE_FOLDERS = 8
+
+_MERGED_FILE_BYTES = 128 << 20
+_ATTEMPT = re.compile(r"attempt=([a-z]+)(\d*)-\w+\.(.+)")
+_WHOLE_TABLE = ("replace", "buckets")
+_BUCKETED = ("patch", "buckets")
+_NOTE_FILE = "_note.json"
+_LAYOUT_FILE = "_buckets.json"
+# A table is divided anew when its buckets have grown to this many times their intended size.
+_OUTGROWN = 4
 
 
 class Version(NamedTuple):
+    """A finished folder, which stands for the writes from `first` to `number`."""
+
     number: int
     mode: str
     file_format: str
     path: str
+    first: int
+
+    @property
+    def tier(self) -> int | None:
+        """How many merges an append's rows have been through."""
+        if self.mode not in ("append", "merge"):
+            return None
+        return ((self.number - self.first + 1).bit_length() - 1) // (MERGE_FOLDERS.bit_length() - 1)
+
+
+class Mark(NamedTuple):
+    """A state of a table: the `base` that its appends build on, and the number of its next write."""
+
+    base: str
+    next_number: int
 
 
 class Lake:
@@ -47,6 +91,7 @@ class Lake:
     ) -> None:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self.is_dry_run = not lake_dir
         self.root = str(lake_dir or files.scratch_path(spark, "lake")).rstrip("/")
         self.file_format = file_format
 
@@ -56,13 +101,17 @@ class Lake:
     def versions(self, table: Table | str) -> list[Version]:
         """The folders that make up the table now, oldest first; none if it was never written."""
         current: list[Version] = []
-        for number in reversed(self._numbers(table)):
+        numbers = self._numbers(table)
+        while numbers:
+            first = number = numbers[-1]
             folder = self._numbered(table, number)
             for attempt in files.finished_folders(self.spark, folder):
-                mode, rest = attempt.removeprefix("attempt=").split("-", 1)
-                current.insert(0, Version(number, mode, rest.partition(".")[2], f"{folder}/{attempt}"))
-                if mode == "replace":
+                mode, since, file_format = _ATTEMPT.fullmatch(attempt).groups()
+                first = int(since or number)
+                current.insert(0, Version(number, mode, file_format, f"{folder}/{attempt}", first))
+                if mode in _WHOLE_TABLE:
                     return current
+            numbers = numbers[: bisect_left(numbers, first)]
         return current
 
     def is_exported(self, table: Table | str) -> bool:
@@ -74,18 +123,7 @@ class Lake:
 
     def read(self, table: Table | str) -> DataFrame:
         """The current rows. A declared table has exactly its declared columns, whatever its files add."""
-        versions = self.versions(table)
-        paths = [version.path for version in versions]
-        if not isinstance(table, Table):
-            if not versions:
-                raise FileNotFoundError(f"table {table} has not been written to {self.root}")
-            return self.spark.read.load(paths, versions[0].file_format)
-        if not versions:
-            return self.read_export(table)
-        # Being named like partitions themselves, any number of partitioned folders can be read in one scan.
-        root = {"basePath": self._home(table)} if table.partition_by else {}
-        written = self.spark.read.load(paths, versions[0].file_format, table.ddl, **root).select(*table.columns)
-        return self.read_export(table).union(written) if self._includes_export(table, versions) else written
+        return self._read(table, self.versions(table))
 
     def read_export(self, table: Table) -> DataFrame:
         """The rows that the input folder holds, whatever has been written since."""
@@ -98,14 +136,41 @@ class Lake:
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table) if self.holds(table) else literal_table(self.spark, table)
 
-    def replace(self, table: Table | str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the table's data and schema, and return them as read back."""
-        return self._write(table, rows, "replace", self.file_format)
+    def mark(self, table: Table | str) -> Mark:
+        versions = self.versions(table)
+        base = [version.path.rpartition("/")[2] for version in versions if version.tier is None]
+        if self._includes_export(table, versions):
+            base.append(files.fingerprint(self.spark, self.export_path(table)))
+        return Mark(" ".join(base), versions[-1].number + 1 if versions else 0)
+
+    def read_since(self, table: Table | str, mark: Mark | None) -> DataFrame | None:
+        """The folders appended after `mark`, or None if the table has changed in any other way.
+
+        A folder that was merged in the meantime also brings earlier rows.
+        """
+        if not mark or mark.base != self.mark(table).base:
+            return None
+        newer = [version for version in self.versions(table) if version.number >= mark.next_number]
+        return self._load(table, newer) if newer else self.read(table).limit(0)
 
-    def append(self, table: Table | str, rows: DataFrame) -> DataFrame:
-        """Add `rows` without rewriting the table, and return them as read back."""
+    def note(self, table: Table | str) -> Note:
+        """The note of the table's newest write; empty if there is none."""
         versions = self.versions(table)
-        return self._write(table, rows, "append", versions[0].file_format if versions else self.file_format)
+        path = f"{versions[-1].path}/{_NOTE_FILE}" if versions else None
+        return json.loads(files.read_text(self.spark, path)) if path and files.exists(self.spark, path) else {}
+
+    def replace(self, table: Table | str, rows: DataFrame, note: Note | None = None) -> DataFrame:
+        """Make `rows` the table's data and schema, and return them as read back."""
+        return self._write(table, rows, "replace", self.file_format, note)
+
+    def append(self, table: Table | str, rows: DataFrame, note: Note | None = None) -> DataFrame:
+        """Add `rows` without rewriting the table, and return them as read back.
+
+        Earlier appends are merged in tiers: after n of them, the table has about 8 log8(n) folders at most, and each
+        row has been copied log8(n) times.
+        """
+        versions = self._merge_appends(table)
+        return self._write(table, rows, "append", versions[0].file_format if versions else self.file_format, note)
 
     def append_new(
         self, table: Table | str, rows: DataFrame, key: Sequence[str] | None = None, time: str | None = None
@@ -123,6 +188,34 @@ class Lake:
             stored = within_range_of(stored, rows, time)
         return self.append(table, rows.join(stored, list(key or table.key), "left_anti").select(*rows.columns))
 
+    def part(self, table: Table | str, keys: DataFrame) -> TablePart:
+        """The buckets that hold all rows with the values of `keys` in its columns, to be read and replaced alone.
+
+        It is the whole table if that is new or has to be divided anew: because it was divided by other columns, was
+        appended to since, or has outgrown its buckets.
+        """
+        versions, key = self.versions(table), tuple(keys.columns)
+        stored = self._layout(versions)
+        fitting = Layout.for_size(key, self._estimated_bytes(table, versions, stored))
+        is_usable = stored and stored.key == key and versions[-1].mode in _BUCKETED
+        layout = stored if is_usable and fitting.count < _OUTGROWN * stored.count else fitting
+        if (stored and layout is fitting) or not (versions or self.is_exported(table)):
+            return TablePart(self, table, versions, layout, frozenset(range(layout.count)))
+        buckets = keys.agg(F.collect_set(layout.bucket())).first()[0]
+        return TablePart(self, table, versions, layout, frozenset(buckets))
+
+    def superseded(self, table: Table | str) -> list[str]:
+        """The folders whose `part-` files the table no longer reads, so that a retention policy may remove those.
+
+        The folders themselves number the writes and have to stay.
+        """
+        versions, home = self.versions(table), self._home(table)
+        buckets = self._bucket_paths(table, layout) if (layout := self._layout(versions)) else []
+        used = {version.path for version in versions} | {path.rpartition("/")[0] for path in buckets}
+        writes = [f"{home}/{name}" for name in files.names_in(self.spark, home, "write=*")]
+        finished = (f"{write}/{attempt}" for write in writes for attempt in files.finished_folders(self.spark, write))
+        return [path for path in finished if path not in used]
+
     def adopt(self, table: Table | str) -> None:
         """Copy an exported table into the lake, to have it in its declared partitions, unless that was done."""
         if self._includes_export(table, self.versions(table)) and not table.is_landed:
@@ -130,13 +223,7 @@ class Lake:
 
     def derived_name(self, name: str, sources: Iterable[Table], *settings: object) -> str:
         """A name for a table that is computed from `sources` with `settings`. It changes whenever any of them does."""
-        state = list(settings)
-        for table in sources:
-            versions = self.versions(table)
-            state += [version.path.rpartition("/")[2] for version in versions]
-            if self._includes_export(table, versions):
-                file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-                state += self.read_export(table).select(file.alias("file")).distinct().agg(F.bit_xor("file")).first()
+        state = [*settings, self.data_dir, *map(self.mark, sources)]
         return f"{name}/{hashlib.sha256(repr(state).encode()).hexdigest()[:16]}"
 
     def create_missing(self, tables: Iterable[Table]) -> None:
@@ -153,14 +240,93 @@ class Lake:
         """An unused folder for output that is not a table, such as a model or an export."""
         return f"{self.root}/{name}/{uuid.uuid4().hex[:12]}"
 
-    def _write(self, table: Table | str, rows: DataFrame, mode: str, file_format: str) -> DataFrame:
+    def _read(
+        self, table: Table | str, versions: Sequence[Version], buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        """The table that `versions` make up. With `buckets`, folders that hold none of those need not be opened."""
+        layout = self._layout(versions)
+        if layout:
+            at = next(place for place, version in enumerate(versions) if version.mode in _BUCKETED)
+            ddl = table.ddl if isinstance(table, Table) else layout.ddl
+            parts = [self.spark.read.load(self._bucket_paths(table, layout, buckets), versions[at].file_format, ddl)]
+            if versions[at].mode == "patch" and (buckets is None or not layout.folders.keys() >= set(buckets)):
+                parts.append(self._read(table, versions[:at]).where(~layout.is_in(layout.folders)))
+            return union_all([*parts, self._load(table, versions[at + 1 :])] if versions[at + 1 :] else parts)
+        if versions:
+            written = self._load(table, versions)
+            return self.read_export(table).union(written) if self._includes_export(table, versions) else written
+        if not isinstance(table, Table):
+            raise FileNotFoundError(f"table {table} has not been written to {self.root}")
+        return self.read_export(table)
+
+    def _load(self, table: Table | str, versions: Sequence[Version]) -> DataFrame:
+        paths = [version.path for version in versions]
+        if not isinstance(table, Table):
+            return self.spark.read.load(paths, versions[0].file_format)
+        # Being named like partitions themselves, any number of partitioned folders can be read in one scan.
+        root = {"basePath": self._home(table)} if table.partition_by else {}
+        return self.spark.read.load(paths, versions[0].file_format, table.ddl, **root).select(*table.columns)
+
+    def _merge_appends(self, table: Table | str) -> list[Version]:
+        while True:
+            versions = self.versions(table)
+            run = versions[-MERGE_FOLDERS:]
+            if len(run) < MERGE_FOLDERS or run[0].tier is None or any(one.tier != run[0].tier for one in run):
+                return versions
+            # Without a shuffle, rows that arrived together stay together, and filters on time go on skipping them.
+            size = sum(files.total_size(self.spark, version.path) for version in run)
+            merged = self._load(table, run).coalesce(1 + size // _MERGED_FILE_BYTES)
+            self._write(table, merged, f"merge{run[0].first}", run[0].file_format, self.note(table))
+
+    def _write(self, table: Table | str, rows: DataFrame, mode: str, file_format: str, note: Note | None) -> DataFrame:
+        path = self._start_write(table, mode, file_format, note)
+        _save(rows, path, file_format, _partition_columns(table))
+        return self.spark.read.format(file_format).schema(rows.schema).load(path).select(*rows.columns)
+
+    def _start_write(self, table: Table | str, mode: str, file_format: str, note: Note | None) -> str:
         # The random part keeps a write clear of whatever a failed one with the same number left behind.
         attempt = f"attempt={mode}-{uuid.uuid4().hex[:8]}.{file_format}"
         path = f"{self._numbered(table, self.next_number(table))}/{attempt}"
-        partition_by = table.partition_by if isinstance(table, Table) else ()
-        writer = rows.write.format(file_format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(path, partitionBy=list(partition_by) or None)
-        return self.spark.read.format(file_format).schema(rows.schema).load(path).select(*rows.columns)
+        if note:
+            files.write_text(self.spark, f"{path}/{_NOTE_FILE}", json.dumps(note))
+        return path
+
+    def _write_part(self, part: TablePart, rows: DataFrame) -> DataFrame:
+        table, versions, layout = part.table, part.versions, part.layout
+        if part.is_whole and not any(version.mode in _BUCKETED for version in versions):
+            return self.replace(table, rows)
+        last_mode = versions[-1].mode if versions else None
+        first = versions[-1].first if last_mode == "patch" else self.next_number(table)
+        is_complete = last_mode == "buckets" or len(layout.folders.keys() | part.buckets) == layout.count
+        file_format = versions[0].file_format if versions else self.file_format
+        path = self._start_write(table, "buckets" if is_complete else f"patch{first}", file_format, None)
+
+        stray = F.raise_error("a row lies outside the buckets that are being replaced")
+        placed = rows.withColumn(BUCKET, F.when(layout.is_in(part.buckets), layout.bucket()).otherwise(stray))
+        _save(placed.hint("rebalance", BUCKET), f"{path}/rows", file_format, [BUCKET])
+        relative, filled = path.removeprefix(f"{self._home(table)}/"), files.names_in(self.spark, f"{path}/rows", "*=*")
+        written = {int(name.partition("=")[2]): f"{relative}/rows/{name}" for name in filled}
+        folders = layout.folders | dict.fromkeys(part.buckets) | written
+        layout = Layout(layout.key, layout.count, folders, rows.schema.toDDL())
+        files.write_text(self.spark, f"{path}/{_LAYOUT_FILE}", layout.to_json())
+        files.write_text(self.spark, f"{path}/_SUCCESS", "")
+        return self.spark.read.load(self._bucket_paths(table, layout, part.buckets), file_format, rows.schema)
+
+    def _layout(self, versions: Sequence[Version]) -> Layout | None:
+        path = next((version.path for version in versions if version.mode in _BUCKETED), None)
+        return Layout.from_json(files.read_text(self.spark, f"{path}/{_LAYOUT_FILE}")) if path else None
+
+    def _bucket_paths(self, table: Table | str, layout: Layout, buckets: Collection[int] | None = None) -> list[str]:
+        folders = map(layout.folders.get, sorted(layout.folders if buckets is None else buckets))
+        return [f"{self._home(table)}/{folder}" for folder in folders if folder]
+
+    def _estimated_bytes(self, table: Table | str, versions: Sequence[Version], layout: Layout | None) -> int:
+        """A divided table is judged by a typical one of a few buckets, which a hot key does not sway."""
+        if layout:
+            sizes = [files.total_size(self.spark, path) for path in islice(self._bucket_paths(table, layout), 7)]
+            return layout.count * statistics.median_low([0, *sizes])
+        export = [self.export_path(table)] if self._includes_export(table, versions) else []
+        return sum(files.total_size(self.spark, path) for path in [*export, *(version.path for version in versions)])
 
     def _numbers(self, table: Table | str) -> Sequence[int]:
         """The numbers of the table's writes. They are found by bisection, unless the oldest have been removed."""
@@ -179,7 +345,43 @@ class Lake:
         return f"{self._home(table)}/write={number:08d}"
 
     def _includes_export(self, table: Table | str, versions: Sequence[Version]) -> bool:
-        return self.is_exported(table) and (table.is_landed or not versions or versions[0].mode == "append")
+        return self.is_exported(table) and (table.is_landed or not versions or versions[0].mode not in _WHOLE_TABLE)
 
     def _home(self, table: Table | str) -> str:
         return f"{self.root}/{table.name if isinstance(table, Table) else table}"
+
+
+@dataclass(frozen=True)
+class TablePart:
+    """Some buckets of a table, as it was when `Lake.part` chose them."""
+
+    lake: Lake
+    table: Table | str
+    versions: Sequence[Version]
+    layout: Layout
+    buckets: frozenset[int]
+
+    @property
+    def is_whole(self) -> bool:
+        return len(self.buckets) == self.layout.count
+
+    def read(self) -> DataFrame:
+        """All rows of these buckets, also those of other keys. A declared table that does not exist has none."""
+        if isinstance(self.table, Table) and not self.versions and not self.lake.is_exported(self.table):
+            return literal_table(self.lake.spark, self.table)
+        if self.is_whole:
+            return self.lake._read(self.table, self.versions)
+        return self.lake._read(self.table, self.versions, self.buckets).where(self.layout.is_in(self.buckets))
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make `rows` the content of these buckets, and return them as read back. No other bucket is written."""
+        return self.lake._write_part(self, rows) if self.buckets else rows.limit(0)
+
+
+def _partition_columns(table: Table | str) -> Sequence[str]:
+    return table.partition_by if isinstance(table, Table) else ()
+
+
+def _save(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str]) -> None:
+    writer = rows.write.format(file_format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.save(path, mode="append", partitionBy=list(partition_by) or None)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.execution import literal_table
 from marketlake.schemas import Table
-from marketlake.sources.files import escape_glob
+from marketlake.sources.files import escape_glob, scratch_scope
 from marketlake.sources.lake import Lake
 
 # Setting: the most input files in one micro-batch.
@@ -25,7 +25,7 @@ class LiveTable:
 
     The stream passes through `prepare`, and each batch of new or changed rows goes to `store`. After a stop, Spark
     runs the unfinished batch again, so `store` must give the same table when it receives a batch twice. There are
-    no watermarks: a row counts however late it is.
+    no watermarks: a row counts however late it is. The scratch tables of a batch are removed when it ends.
     """
 
     lake: Lake
@@ -41,7 +41,7 @@ class LiveTable:
             self.prepare(self._arrivals())
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.lake.root}/_checkpoints/{self.name}")
-            .foreachBatch(lambda batch, _: self.store(batch))
+            .foreachBatch(lambda batch, _: self._store(batch))
             .trigger(**trigger)
             .start()
         )
@@ -50,9 +50,13 @@ class LiveTable:
         """Process everything that has arrived, stop, and return the table."""
         self.start(availableNow=True).awaitTermination()
         if not self.lake.holds(self.name):
-            self.store(self.prepare(literal_table(self.lake.spark, self.source)))
+            self._store(self.prepare(literal_table(self.lake.spark, self.source)))
         return self.read()
 
+    def _store(self, batch: DataFrame) -> None:
+        with scratch_scope(self.lake.spark):
+            self.store(batch)
+
     def _arrivals(self) -> DataFrame:
         spark = self.lake.spark
         max_files = spark.conf.get(MAX_FILES_PER_BATCH, str(_DEFAULT_MAX_FILES_PER_BATCH))

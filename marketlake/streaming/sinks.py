@@ -13,7 +13,7 @@ from marketlake.execution import materialize
 from marketlake.functions.times import utc_date
 from marketlake.operators import keyed
 from marketlake.sources import files
-from marketlake.sources.lake import Lake
+from marketlake.sources.lake import Lake, Note
 
 _WRITE = "_write"
 _DAY = "log_day"
@@ -68,17 +68,27 @@ class KeyedSink:
     merge: Callable[[DataFrame], DataFrame] | None = None
     compact_after: int = 16
 
-    def upsert(self, batch: DataFrame) -> DataFrame:
+    def upsert(self, batch: DataFrame, note: Note | None = None) -> DataFrame:
         """Store the batch and return it as read back."""
-        if len(self.lake.versions(self.name)) >= self.compact_after:
-            self.lake.replace(self.name, self._stamped(self.read()))
-        return self.lake.append(self.name, self._stamped(batch)).drop(_WRITE)
+        if self._write_count() >= self.compact_after:
+            self.replace(self.read(), self.lake.note(self.name))
+        return self.lake.append(self.name, self._stamped(batch), note).drop(_WRITE)
 
-    def read(self) -> DataFrame:
+    def replace(self, rows: DataFrame, note: Note | None = None) -> None:
+        self.lake.replace(self.name, self._stamped(rows), note)
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """All rows, or only those of some `keys`, which are picked out before any are merged."""
         rows = self.lake.read(self.name)
-        if len(self.lake.versions(self.name)) > 1:
+        if keys is not None:
+            rows = rows.join(keys.distinct(), keys.columns, "left_semi")
+        if self._write_count() > 1:
             rows = self.merge(rows) if self.merge else keyed.latest(rows, self.key, [_WRITE])
         return rows.drop(_WRITE)
 
+    def _write_count(self) -> int:
+        versions = self.lake.versions(self.name)
+        return versions[-1].number - versions[0].first + 1 if versions else 0
+
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_WRITE, F.lit(self.lake.next_number(self.name)))
