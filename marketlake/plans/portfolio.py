@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake import defaults
 from marketlake.operators import portfolio
 from marketlake.operators.indicators import STARTING_CAPITAL
-from marketlake.operators.prices import daily_returns, latest_quotes
+from marketlake.operators.prices import daily_returns
 from marketlake.schemas import COMPANIES, NEWS_ARTICLES, PRICE_SNAPSHOTS, WATCHLIST_TICKERS
 from marketlake.sources.lake import Lake
+from marketlake.sources.price_history import newest_bars
 
 
 def watchlist_enriched(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -35,7 +36,7 @@ def watchlist_membership(
 def target_deviation(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Give the distance in percent from each watched ticker's latest close to its buy and sell targets."""
     lake = Lake(spark, data_dir, lake_dir)
-    return portfolio.target_deviation(lake.read(WATCHLIST_TICKERS), latest_quotes(lake.read(PRICE_SNAPSHOTS)))
+    return portfolio.target_deviation(lake.read(WATCHLIST_TICKERS), newest_bars(lake))
 
 
 def watchlist_backtest(

@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import indicators, macd, prices
+from marketlake.operators import indicators, macd, prices, volatility
 from marketlake.operators.series import Series
 from marketlake.schemas import PRICE_SNAPSHOTS
 from marketlake.sources.lake import Lake
+from marketlake.sources.price_history import newest_bars
 
 SILVER = "silver_price_metrics"
 GOLD = "gold_stock_analytics"
@@ -89,7 +90,20 @@ def technical_indicators(spark: SparkSession, data_dir: str, lake_dir: str | Non
 
 def latest_quote(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Give each ticker's newest bar with its change and its volume in millions."""
-    return prices.with_quote_change(prices.latest_quotes(Lake(spark, data_dir, lake_dir).read(PRICE_SNAPSHOTS)))
+    return prices.with_quote_change(newest_bars(Lake(spark, data_dir, lake_dir)))
+
+
+def volatility_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    *,
+    min_returns: int = volatility.MIN_RETURNS,
+    trading_days: int = volatility.TRADING_DAYS,
+) -> DataFrame:
+    """Measure each ticker's volatility, and forecast the next day's with a GARCH(1,1) model of its daily returns."""
+    bars = Lake(spark, data_dir, lake_dir).read(PRICE_SNAPSHOTS)
+    return volatility.volatility_forecasts(bars, min_returns, trading_days)
 
 
 def _closes(lake: Lake, reach: int = 1) -> Series:

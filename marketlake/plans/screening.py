@@ -8,27 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake import defaults
 from marketlake.operators import companies, screening
-from marketlake.operators.prices import latest_quotes
-from marketlake.schemas import COMPANIES, PRICE_SNAPSHOTS
+from marketlake.schemas import COMPANIES
 from marketlake.sources.lake import Lake
+from marketlake.sources.price_history import newest_bars
 
 
 def stock_screener(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Rate every quoted ticker BUY, HOLD or SELL by its latest change and its P/E."""
     lake = Lake(spark, data_dir, lake_dir)
-    return screening.rate(latest_quotes(lake.read(PRICE_SNAPSHOTS)), lake.read(COMPANIES))
+    return screening.rate(newest_bars(lake), lake.read(COMPANIES))
 
 
 def ticker_snapshot(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Give each ticker's latest quote with its company's name, sector and P/E."""
     lake = Lake(spark, data_dir, lake_dir)
-    return screening.snapshots(latest_quotes(lake.read(PRICE_SNAPSHOTS)), lake.read(COMPANIES))
+    return screening.snapshots(newest_bars(lake), lake.read(COMPANIES))
 
 
 def default_targets(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Suggest a buy target 5% below and a sell target 15% above every company's latest close."""
     lake = Lake(spark, data_dir, lake_dir)
-    return screening.suggested_targets(lake.read(COMPANIES), latest_quotes(lake.read(PRICE_SNAPSHOTS)))
+    return screening.suggested_targets(lake.read(COMPANIES), newest_bars(lake))
 
 
 def company_profile(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

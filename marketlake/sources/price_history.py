@@ -1,13 +1,15 @@
-"""Growing the stored price history."""
+"""Growing the stored price history, and keeping each ticker's newest bar at hand."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.operators.prices import new_snapshots
+from marketlake.operators.prices import latest_quotes, new_snapshots
 from marketlake.schemas import PRICE_SNAPSHOTS
-from marketlake.sources.lake import Lake
+from marketlake.sources.lake import Lake, Mark
+
+NEWEST_BARS = "newest_bars"
 
 
 def append_quotes(lake: Lake, quotes: DataFrame) -> DataFrame:
@@ -15,6 +17,23 @@ def append_quotes(lake: Lake, quotes: DataFrame) -> DataFrame:
     return lake.append(PRICE_SNAPSHOTS, new_snapshots(lake.read(PRICE_SNAPSHOTS), quotes, _highest_id(lake) + 1))
 
 
+def newest_bars(lake: Lake) -> DataFrame:
+    """The `latest_quotes` of the history, from a stored result that is first advanced from its high-water mark.
+
+    Only the bars appended since are scanned, and a late one still loses to the stored newer one. The whole history is
+    read at first and after it was replaced. A dry run has no later reader, so it stores nothing.
+    """
+    if lake.is_dry_run:
+        return latest_quotes(lake.read(PRICE_SNAPSHOTS))
+    note, mark = lake.note(NEWEST_BARS), lake.mark(PRICE_SNAPSHOTS)
+    read = Mark(**note) if note else None
+    if read == mark:
+        return lake.read(NEWEST_BARS)
+    appended = lake.read_since(PRICE_SNAPSHOTS, read)
+    bars = lake.read(PRICE_SNAPSHOTS) if appended is None else appended.unionByName(lake.read(NEWEST_BARS))
+    return lake.replace(NEWEST_BARS, latest_quotes(bars), mark._asdict())
+
+
 def _highest_id(lake: Lake) -> int:
     """Appended ids lie above all before them, so the newest write that has any rows holds the highest."""
     for version in reversed(lake.versions(PRICE_SNAPSHOTS)):

@@ -1,5 +1,7 @@
+import random
 import shutil
 import sys
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -8,10 +10,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from marketlake.execution import broadcast_object, concurrently, fetch_if_small, materialize
-from marketlake.schemas import COMPANIES, FEED_RESPONSES, USERS
+from marketlake.operators import keyed
+from marketlake.plans import screening
+from marketlake.schemas import COMPANIES, FEED_RESPONSES, PRICE_SNAPSHOTS, USERS, WATCHLIST_CHANGES
+from marketlake.sources import buckets, files, price_history
+from marketlake.sources.change_feed import overwrite_feed, replace_and_record
 from marketlake.sources.files import scratch_path
 from marketlake.sources.lake import Lake
-from tests.support import frame, pick
+from tests.support import at, frame, pick, records
 
 
 def test_a_table_is_its_export_until_it_is_written(workspace):
@@ -66,6 +72,77 @@ def test_the_newest_write_is_found_also_after_old_ones_are_removed(workspace, sp
     assert pruned.read("t").count() == 4 and pruned.next_number("t") == 10
 
 
+def test_after_two_hundred_appends_a_read_lists_few_folders(workspace, spark, monkeypatch):
+    for number in range(200):
+        workspace.lake.append("t", spark.range(number, number + 1, 1, 1), {"last": number})
+    list_folder, listed = files.finished_folders, []
+    monkeypatch.setattr(files, "finished_folders", lambda *where: listed.append(where) or list_folder(*where))
+    rows = workspace.lake.read("t")
+    assert len(listed) <= 16 and len(rows.inputFiles()) <= 16
+    assert pick(records(rows), "id") == list(range(200)) and workspace.lake.note("t") == {"last": 199}
+
+
+def test_feeds_keep_their_versions_when_their_folders_are_merged(workspace, spark):
+    for version in range(10):
+        workspace.lake.append(WATCHLIST_CHANGES, frame(spark, WATCHLIST_CHANGES, [{"commit_version": version}]))
+        replace_and_record(workspace.lake, "t", spark.range(version, version + 1, 1, 1), at(0))
+    assert pick(workspace.read(WATCHLIST_CHANGES), "commit_version") == list(range(10))
+    deletes = [row for row in workspace.read(overwrite_feed("t")) if row["change_type"] == "delete"]
+    assert pick(deletes, "id", "commit_version") == [(version, version + 1) for version in range(9)]
+
+
+def test_replacing_parts_equals_replacing_the_whole_table(workspace, spark, tmp_path, monkeypatch):
+    generator, lake, expected = random.Random(3), workspace.lake, {f"T{n}": "exported" for n in range(60)}
+    workspace.add(COMPANIES, [{"ticker": ticker, "name": name} for ticker, name in expected.items()])
+    for step, count in enumerate([2, 0, 9, 3, 3, 60, 2, 2, 2]):
+        tickers = [f"T{n}" for n in generator.sample(range(80), count)]
+        written = dict.fromkeys(tickers[::2], f"step {step}")
+        keys = frame(spark, COMPANIES, [{"ticker": ticker, "name": f"step {step}"} for ticker in tickers])
+        rows = keys.where(F.col("ticker").isin(list(written)))
+        if step == 4:
+            lake.append(COMPANIES, frame(spark, COMPANIES, [{"ticker": "APPENDED"}]))
+            expected["APPENDED"] = "x"
+        monkeypatch.setattr(buckets, "BUCKET_BYTES", 400 if step == 7 else 1 << 20)
+        part = lake.part(COMPANIES, keys.select("ticker"))
+        assert part.is_whole == (step in (4, 7)) or count == 60
+        part.replace(part.read().join(keys, "ticker", "left_anti").unionByName(rows))
+        expected = {ticker: name for ticker, name in expected.items() if ticker not in tickers} | written
+        assert sorted(pick(workspace.read(COMPANIES), "ticker", "name")) == sorted(expected.items())
+
+    unread = {str(path) for folder in lake.superseded(COMPANIES) for path in Path(folder).rglob("part-*")}
+    assert unread and not unread & {urlparse(uri).path for uri in lake.read(COMPANIES).inputFiles()}
+
+
+def test_a_part_refuses_rows_of_other_buckets_and_the_table_stays_as_it_was(workspace, spark):
+    workspace.lake.replace("t", spark.range(50))
+    with pytest.raises(Exception, match="outside the buckets"):
+        workspace.lake.part("t", spark.range(1)).replace(spark.range(50))
+    assert pick(workspace.read("t"), "id") == list(range(50))
+
+
+def test_after_an_append_the_screener_scans_only_the_new_bars(workspace, spark, monkeypatch):
+    def bars(*quotes):
+        return [{"id": n, "ticker": t, "snapshot_time": at(hour), "close_price": n} for t, hour, n in quotes]
+
+    def closes():
+        return pick(workspace.run(screening.stock_screener), "ticker", "close_price")
+
+    latest, scans = price_history.latest_quotes, []
+    monkeypatch.setattr(price_history, "latest_quotes", lambda rows: scans.append(rows.count()) or latest(rows))
+    workspace.add(PRICE_SNAPSHOTS, bars(*(("AB"[n % 2], n, n) for n in range(100))))
+    assert closes() == closes() == [("A", 98), ("B", 99)]
+    workspace.lake.append(PRICE_SNAPSHOTS, frame(spark, PRICE_SNAPSHOTS, bars(("A", 5, 101), ("B", 500, 102))))
+    assert closes() == [("A", 98), ("B", 102)]
+    workspace.lake.replace(PRICE_SNAPSHOTS, workspace.lake.read(PRICE_SNAPSHOTS).where("id < 9"))
+    assert closes() == [("A", 8), ("B", 7)] and scans == [100, 4, 9]
+
+
+def test_a_batchs_days_leave_out_the_stretches_between_them(spark):
+    history = frame(spark, PRICE_SNAPSHOTS, [{"id": hour, "snapshot_time": at(hour)} for hour in range(0, 240, 12)])
+    for batch, expected in {"id IN (12, 24, 216)": [0, 12, 24, 36, 216, 228], "false": []}.items():
+        assert pick(records(history.where(keyed.on_days_of(history.where(batch), "snapshot_time"))), "id") == expected
+
+
 def test_a_missing_table_is_an_error_unless_it_is_created(workspace):
     with pytest.raises(AnalysisException):
         workspace.lake.read(USERS)
