@@ -38,7 +38,7 @@ from marketlake.schemas import (
 )
 from marketlake.sources import feed
 from marketlake.sources.change_feed import overwrite_feed, record_changes, replace_and_record
-from marketlake.sources.lake import Lake
+from marketlake.sources.lake import Lake, TablePart
 from marketlake.sources.price_history import append_quotes
 
 # Writes the rows of a table and returns them as read back.
@@ -84,7 +84,8 @@ def scheduled_refresh_job(
     lake.create_missing(STORED_TABLES)
 
     def refresh_news() -> None:
-        _load_news(lake, lake.replace, responses)
+        bronze = lake.replace(BRONZE_NEWS, feed.articles(responses))
+        lake.replace(NEWS_ARTICLES, news.merge_articles(lake.read(NEWS_ARTICLES), bronze))
         embedding_upsert(*same_lake, run_time=run_time, encoder=encoder)
 
     concurrently(
@@ -140,7 +141,8 @@ def on_demand_refresh_job(
     """Load the quotes and news of the given `tickers`, by default all watched ones, and update the index.
 
     Returns per ticker how many snapshots and articles were added, and how many of them and of chunks it now has.
-    The rows of other tickers stay as they are in every table.
+    The rows of other tickers stay as they are in every table: only the buckets of these tickers are written, and only
+    their new or changed chunks are encoded.
     """
     lake = Lake(spark, data_dir, lake_dir)
     if tickers is None:
@@ -153,12 +155,15 @@ def on_demand_refresh_job(
     encoder = encoder or configured_encoder(spark)
 
     def refresh_news() -> tuple[DataFrame, DataFrame]:
-        articles = _load_news(lake, store, responses)
-        # An exported index was cut by other rules, so only the lake's own has rows to keep.
-        if not lake.versions(NEWS_EMBEDDINGS):
-            return articles, lake.replace(NEWS_EMBEDDINGS, chunks.build_index(articles, encoder, run_time))
-        old, new = _of_tickers(lake.read(NEWS_EMBEDDINGS), listed), chunks.article_chunks(_of_tickers(articles, listed))
-        return articles, store(NEWS_EMBEDDINGS, chunks.refresh_index(old, new, encoder, run_time))
+        bronze = store(BRONZE_NEWS, feed.articles(responses))
+        part, _ = _part_with_strays(lake, NEWS_ARTICLES, listed, bronze)
+        articles = _of_tickers(part.replace(news.merge_articles(part.read(), bronze)), listed)
+
+        new = chunks.article_chunks(articles)
+        part, strays = _part_with_strays(lake, NEWS_EMBEDDINGS, listed, new)
+        refreshed = chunks.refresh_index(_of_tickers(part.read(), listed), new, encoder, run_time)
+        others = part.read().join(listed, "ticker", "left_anti").join(strays, "embedding_id", "left_anti")
+        return articles, part.replace(others.unionByName(refreshed))
 
     def refresh_prices() -> DataFrame:
         return append_quotes(lake, _write_price_layers(store, responses)[0])
@@ -193,17 +198,19 @@ def _overwrite_tracked(lake: Lake, responses: DataFrame, run_time: datetime) ->
     return bronze
 
 
-def _load_news(lake: Lake, store: Store, responses: DataFrame) -> DataFrame:
-    """Write bronze news, merge it into the articles and return those with their outcomes."""
-    bronze = store(BRONZE_NEWS, feed.articles(responses))
-    return lake.replace(NEWS_ARTICLES, news.merge_articles(lake.read(NEWS_ARTICLES), bronze))
-
-
 def _replace_tickers(lake: Lake, tickers: DataFrame, table: Table | str, rows: DataFrame) -> DataFrame:
-    if not lake.versions(table):
+    if not lake.holds(table):
         return lake.replace(table, rows)
-    others = lake.read(table).join(tickers, "ticker", "left_anti")
-    return _of_tickers(lake.replace(table, union_all([rows, others])), tickers).select(*rows.columns)
+    part = lake.part(table, tickers)
+    others = part.read().join(tickers, "ticker", "left_anti")
+    return _of_tickers(part.replace(union_all([rows, others])), tickers).select(*rows.columns)
+
+
+def _part_with_strays(lake: Lake, table: Table, tickers: DataFrame, incoming: DataFrame) -> tuple[TablePart, DataFrame]:
+    """The part that `incoming` rows can change, and the strays: rows with one of their keys but another ticker."""
+    elsewhere = lake.read_or_empty(table).select(*table.key, "ticker").join(tickers, "ticker", "left_anti")
+    strays = lookup_side(elsewhere.join(incoming.select(*table.key), list(table.key), "left_semi"), "strays")
+    return lake.part(table, tickers.union(strays.select("ticker"))), strays
 
 
 def _of_tickers(rows: DataFrame, tickers: DataFrame) -> DataFrame:

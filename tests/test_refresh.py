@@ -67,6 +67,31 @@ def test_an_on_demand_refresh_keeps_what_the_scheduled_one_wrote_for_other_ticke
     assert recorded == [(0, "insert", 1), (1, "delete", 1), (1, "insert", 2)]
 
 
+def test_refreshing_one_ticker_writes_no_file_of_another_bucket(spark, data_dir, tmp_path):
+    lake = Lake(spark, data_dir, str(tmp_path))
+    [first] = records(refresh.on_demand_refresh_job(spark, data_dir, lake.root, tickers=["QVEX"]))
+    encoded = lake.read(NEWS_EMBEDDINGS).where("model_name = 'hashed-words-384'")
+    assert pick(records(encoded.groupBy("ticker").count()), "ticker", "count") == [("QVEX", first["chunk_count"])]
+
+    before = set(tmp_path.rglob("part-*"))
+    refresh.on_demand_refresh_job(spark, data_dir, lake.root, tickers=["XULM"])
+    written = [path.relative_to(tmp_path) for path in set(tmp_path.rglob("part-*")) - before]
+    rewritten = [path for path in written if path.parts[0] != PRICE_SNAPSHOTS.name]
+    assert len({path.parts[0] for path in rewritten}) == 6 and len({path.parent.name for path in rewritten}) == 1
+    for table in (NEWS_ARTICLES, NEWS_EMBEDDINGS):
+        is_other = "ticker NOT IN ('QVEX', 'XULM')"
+        assert_same_rows(lake.read(table).where(is_other), lake.read_export(table).where(is_other))
+
+
+def test_a_refresh_doubles_no_key_that_is_stored_under_another_ticker(workspace):
+    workspace.add(NEWS_ARTICLES, [{"article_id": "ABC_news_0_0", "ticker": "OTHER"}])
+    workspace.add(NEWS_EMBEDDINGS, [{"embedding_id": "emb_ABC_news_1_1_0", "ticker": "THIRD"}])
+    workspace.add(FEED_RESPONSES, [answer("news", {"results": [{"title": "revised"}, {"title": "new"}]})])
+    workspace.run(refresh.on_demand_refresh_job, tickers=["ABC"])
+    assert pick(workspace.read(NEWS_ARTICLES), "ticker", "title") == [("OTHER", "revised"), ("ABC", "new")]
+    assert pick(workspace.read(NEWS_EMBEDDINGS), "embedding_id", "ticker") == [("emb_ABC_news_1_1_0", "ABC")]
+
+
 def test_a_refresh_without_quotes_still_takes_a_version(workspace):
     workspace.add(FEED_RESPONSES, [quote(BAR)])
     changes = [row for row in workspace.run(refresh.refresh_change_feeds, second_run_from=at(0)) if row["sma_5"]]
