@@ -43,7 +43,7 @@ TURN = ("_turn_time", "_turn_id")
 _BEFORE_ALL = -(2**63)
 
 
-def entry_commands(routed: DataFrame) -> DataFrame:
+def entry_commands(routed: DataFrame, remark: str = ENTRY_REMARK) -> DataFrame:
     """The add and remove prompts, in the shape that `watchlists.replay` takes. An add clears the sell target."""
     return routed.where(F.col("route").isin(ADD, REMOVE) & F.col("ticker").isNotNull()).select(
         "request_id",
@@ -52,7 +52,7 @@ def entry_commands(routed: DataFrame) -> DataFrame:
         *ENTRY,
         "target_buy_price",
         F.lit(None).cast("double").alias("target_sell_price"),
-        F.lit(ENTRY_REMARK).alias("notes"),
+        F.lit(remark).alias("notes"),
     )
 
 

@@ -2,6 +2,8 @@
 
 Results equal those of applying the requests one by one. They are reached with aggregates per entry, so a burst of
 requests on one entry is combined where it is read.
+
+An entry's history consists of steps: its adds, edits and removes, and `stored` rows for what it held without a request.
 """
 
 from __future__ import annotations
@@ -9,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.execution import literal_table
+from marketlake.execution import literal_table, union_all
 from marketlake.functions.text import clean_ticker, is_valid_ticker
 from marketlake.operators import keyed
 from marketlake.operators.user_requests import REQUEST_ORDER, of_type, once_each, split_rejected
@@ -24,6 +26,9 @@ ENTRY = list(WATCHLIST_TICKERS.key)
 BLANKS = {"target_buy_price": 0.0, "target_sell_price": 0.0, "notes": ""}
 EDITABLE = list(BLANKS)
 
+# The order of an entry's steps. Requests have revision 0, and a step without a request time comes before all of them.
+STEP_ORDER = (*REQUEST_ORDER, "revision")
+
 STARTER_NOTE = "Starter entry"
 
 
@@ -55,31 +60,12 @@ def screen_adds(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_rejected(_cleaned(requests, "add").withColumn("reason", reason))
 
 
-def apply_adds(entries: DataFrame, adds: DataFrame) -> DataFrame:
-    """Upsert accepted adds. The last one sets targets and notes, also to null; a stored entry keeps `added_at`."""
-    timed = adds.withColumn("added_at", F.col("requested_at"))
-    incoming = keyed.collapse(timed, ENTRY, REQUEST_ORDER, last=EDITABLE, first=["added_at"])
-    return keyed.upsert(entries, incoming, ENTRY, update=EDITABLE)
-
-
 def edit_requests(requests: DataFrame) -> DataFrame:
     return _cleaned(requests, "edit").fillna(BLANKS)
 
 
 def remove_requests(requests: DataFrame) -> DataFrame:
-    return once_each(_cleaned(requests, "remove"), "requested_at", "request_type", *ENTRY)
-
-
-def apply_edits(entries: DataFrame, edits: DataFrame) -> DataFrame:
-    """Apply each entry's last edit and flag it `edited`. Edits never insert."""
-    edits = keyed.collapse(edits, ENTRY, REQUEST_ORDER, last=EDITABLE)
-    edit = F.col("_edit")
-    edited = edit.isNotNull()
-    return (
-        entries.join(edits.select(*ENTRY, F.struct(*EDITABLE).alias("_edit")), ENTRY, "left")
-        .withColumns({name: F.when(edited, edit[name]).otherwise(F.col(name)) for name in EDITABLE})
-        .select(*entries.columns, edited.alias("edited"))
-    )
+    return once_each(_cleaned(requests, "remove"), "requested_at", "request_type", *ENTRY, *EDITABLE)
 
 
 def removal_outcomes(entries: DataFrame, removes: DataFrame, effective: DataFrame) -> DataFrame:
@@ -98,34 +84,83 @@ def form_commands(requests: DataFrame) -> DataFrame:
 
 
 def replay(entries: DataFrame, commands: DataFrame) -> DataFrame:
-    """The entries after mixed adds, edits and removes, with the `last_request_id` that wrote each.
+    """The entries after mixed adds, edits and removes, with the `last_request_id` that wrote each."""
+    return fold(union_all([unlogged_writes(entries), as_steps(commands)]))
+
+
+def as_steps(commands: DataFrame) -> DataFrame:
+    steps = commands.select(*ENTRY, *EDITABLE, "request_type", *REQUEST_ORDER)
+    return steps.withColumns({"added_at": F.col("requested_at"), "revision": F.lit(0).cast("bigint")})
+
 
-    An entry's last remove wipes out everything before it, the stored row included. Of what is left, the earliest
+def fold(history: DataFrame) -> DataFrame:
+    """The entries that these steps leave, with the `last_request_id` that wrote each.
+
+    An entry's last remove wipes out everything before it, a stored row included. Of what is left, the earliest
     add gives `added_at` and the last write gives the values. Edits alone bring no entry about.
     """
-    step = F.struct(*REQUEST_ORDER)
-    kind = F.col("request_type")
-    last_removes = commands.where(kind == "remove").groupBy(*ENTRY).agg(F.max(step).alias("_removed"))
-    stored = entries.withColumn("request_type", F.lit("stored"))
-    writes = commands.where(kind != "remove").select(
-        *ENTRY, *EDITABLE, *REQUEST_ORDER, kind, F.col("requested_at").alias("added_at")
-    )
-    # Stored rows have no request time, which sorts them before every request.
-    history = stored.unionByName(writes, allowMissingColumns=True)
+    step, kind = F.struct(*STEP_ORDER), F.col("request_type")
+    last_removes = history.where(kind == "remove").groupBy(*ENTRY).agg(F.max(step).alias("_removed"))
+    written = F.struct(*EDITABLE, F.when(kind != "stored", F.col("request_id")).alias("last_request_id"))
+    added_at = F.min_by("added_at", F.when(kind != "edit", step))
     return (
-        keyed.lookup(history, last_removes, ENTRY)
+        keyed.lookup(history.where(kind != "remove"), last_removes, ENTRY)
         .where(F.col("_removed").isNull() | (step > F.col("_removed")))
         .groupBy(*ENTRY)
-        .agg(
-            F.max_by(F.struct(*EDITABLE, F.col("request_id").alias("last_request_id")), step).alias("_last"),
-            F.min_by("added_at", F.when(kind != "edit", step)).alias("added_at"),
-        )
+        .agg(F.max_by(written, step).alias("_last"), added_at.alias("added_at"))
         .where(F.col("added_at").isNotNull())
         .select(*ENTRY, "added_at", "_last.*")
-        .select(*entries.columns, "last_request_id")
+        .select(*WATCHLIST_TICKERS.columns, "last_request_id")
     )
 
 
+def unlogged_writes(entries: DataFrame, history: DataFrame | None = None, batch: int = 0) -> DataFrame:
+    """The steps that a `history` lacks to fold to `entries`, such as an export, a seeding or a cascading delete.
+
+    They follow the entry's last step, so that no later fold undoes them. `batch` has to grow from call to call.
+    """
+
+    def step(request_type: str, revision: int) -> dict[str, Column]:
+        return {"request_type": F.lit(request_type), "revision": F.lit(revision).cast("bigint")}
+
+    if history is None:
+        return entries.withColumns(step("stored", 1))
+    paired = keyed.pair_by_key(fold(history).select(*entries.columns), entries, ENTRY).where("NOT _old <=> _new")
+    ends = history.groupBy(*ENTRY).agg(F.max(F.struct(*REQUEST_ORDER)).alias("_end"))
+    wipe = F.when(F.col("_end").isNotNull(), _named_struct(step("remove", 2 * batch + 1)))
+    store = F.when(F.col("_new").isNotNull(), _named_struct(step("stored", 2 * batch + 2)))
+    steps = F.inline(F.array_compact(F.array(wipe, store)))
+    return paired.join(ends, ENTRY, "left").select(*ENTRY, "_new.*", "_end.*", steps)
+
+
+def with_last_request(entries: DataFrame, history: DataFrame) -> DataFrame:
+    """Add `last_request_id`: the request of the entry's last step, if the entry holds what that wrote."""
+    last = keyed.collapse(history, ENTRY, STEP_ORDER, last=["request_type", "request_id", *EDITABLE])
+    written = last.where(F.col("request_type").isin("add", "edit"))
+    written = written.select(*ENTRY, "request_id", F.struct(*EDITABLE).alias("_written"))
+    request_id = F.when(F.col("_written") == F.struct(*EDITABLE), F.col("request_id"))
+    return entries.join(written, ENTRY, "left").select(*entries.columns, request_id.alias("last_request_id"))
+
+
+def written_by(attributed: DataFrame, requests: DataFrame, flag: str) -> DataFrame:
+    """Replace the entries' `last_request_id` with a `flag` that tells whether it is one of the `requests`."""
+    key = [*ENTRY, "last_request_id"]
+    writers = requests.select(*ENTRY, "request_id").toDF(*key).distinct().withColumn(flag, F.lit(True))
+    return attributed.join(writers, key, "left").fillna({flag: False}).select(*WATCHLIST_TICKERS.columns, flag)
+
+
+def upsert_outcomes(before: DataFrame, attributed: DataFrame, adds: DataFrame) -> DataFrame:
+    """The entries with their `outcome`: 'inserted' if they are new, 'updated' if an add wrote them, else 'kept'."""
+    stored = before.select(*ENTRY, F.lit(True).alias("_was_stored"))
+    outcome = F.when(F.isnull("_was_stored"), "inserted").when(F.col("_was_added"), "updated").otherwise("kept")
+    compared = written_by(attributed, adds, "_was_added").join(stored, ENTRY, "left")
+    return compared.select(*WATCHLIST_TICKERS.columns, outcome.alias("outcome"))
+
+
+def _named_struct(fields: dict[str, Column]) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def _cleaned(requests: DataFrame, request_type: str) -> DataFrame:
     typed = of_type(requests, request_type).select(*REQUEST_ORDER, "request_type", "user_id", *ENTRY, *EDITABLE)
     return typed.withColumn("ticker", clean_ticker("ticker"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,21 +59,23 @@ def watchlist_upsert(
     entry refers to them.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    accepted, rejected = watchlists.screen_adds(lake.read(USER_REQUESTS))
-    adds = ledger.pending(lake, accepted)
+    adds, rejected = watchlists.screen_adds(lake.read(USER_REQUESTS))
+    before = ledger.entries(lake)
     concurrently(
         spark,
         lambda: lake.replace("rejected_add_requests", rejected.distinct()),
-        lambda: lake.append_new(COMPANIES, companies.stubs(adds, run_time)),
+        lambda: lake.append_new(COMPANIES, companies.stubs(ledger.pending(lake, adds), run_time)),
     )
-    return _apply(lake, watchlists.apply_adds, adds)
+    ledger.apply(lake, adds)
+    return watchlists.upsert_outcomes(before, ledger.attributed_entries(lake), adds)
 
 
 def watchlist_bulk_update(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Apply the edit requests to the entries that exist, and return all entries."""
     lake = Lake(spark, data_dir, lake_dir)
-    edits = watchlists.edit_requests(ledger.pending(lake, lake.read(USER_REQUESTS)))
-    entries = _apply(lake, watchlists.apply_edits, edits)
+    edits = watchlists.edit_requests(lake.read(USER_REQUESTS)).where("ticker IS NOT NULL")
+    ledger.apply(lake, edits)
+    entries = watchlists.written_by(ledger.attributed_entries(lake), edits, "edited")
     log.info("updated %d watchlist entries", entries.where("edited").count())
     return entries
 
@@ -84,21 +86,15 @@ def watchlist_delete(spark: SparkSession, data_dir: str, lake_dir: str | None =
     The statuses are stored before the entries change, so every later run returns them as they were.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    removes = watchlists.remove_requests(ledger.pending(lake, lake.read(USER_REQUESTS)))
-    outcomes = watchlists.removal_outcomes(lake.read(WATCHLIST_TICKERS), removes, ledger.not_overtaken(lake, removes))
+    entries, removes = ledger.entries(lake), ledger.pending(lake, watchlists.remove_requests(lake.read(USER_REQUESTS)))
+    outcomes = watchlists.removal_outcomes(entries, removes, ledger.not_overtaken(lake, removes))
     lake.append_new(REMOVAL_OUTCOMES, outcomes, ["request_id"])
-    _apply(lake, lambda entries, effective: entries.join(effective, watchlists.ENTRY, "left_anti"), removes)
+    ledger.apply(lake, removes.where("ticker IS NOT NULL"))
     return lake.read(REMOVAL_OUTCOMES)
 
 
 def watchlist_request_replay(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Apply adds, edits and removes in the order they were made, and return the final entries."""
     lake = Lake(spark, data_dir, lake_dir)
-    return _apply(lake, watchlists.replay, watchlists.form_commands(ledger.pending(lake, lake.read(USER_REQUESTS))))
-
-
-def _apply(lake: Lake, change: Callable[[DataFrame, DataFrame], DataFrame], commands: DataFrame) -> DataFrame:
-    changed = change(lake.read(WATCHLIST_TICKERS), ledger.not_overtaken(lake, commands))
-    entries = lake.replace(WATCHLIST_TICKERS, changed)
-    ledger.record(lake, commands)
-    return entries
+    ledger.apply(lake, watchlists.form_commands(lake.read(USER_REQUESTS)))
+    return ledger.attributed_entries(lake)

@@ -63,6 +63,6 @@ FROM ({FORMS}) LEFT JOIN watchlist_tickers USING (watchlist_id, ticker)
 WHERE request_type = 'remove'
 """
 
-WATCHLIST_REQUEST_REPLAY = replayed(
-    f"FROM ({FORMS}) WHERE request_type IN ('edit', 'remove') OR (request_type = 'add' AND is_valid)"
-)
+FORM_COMMANDS = f"FROM ({FORMS}) WHERE request_type IN ('edit', 'remove') OR (request_type = 'add' AND is_valid)"
+
+WATCHLIST_REQUEST_REPLAY = replayed(FORM_COMMANDS)

@@ -268,16 +268,18 @@ USER_REQUESTS = Table(
     ),
 )
 
-# The requests that have had their effect. `ticker` is set for those that add, edit or remove an entry.
-APPLIED_REQUESTS = Table(
-    "applied_requests",
-    key=("request_id",),
+# The steps that made each watchlist entry what it is; see `operators.watchlists`. `batch` is the write that logged one.
+WATCHLIST_COMMANDS = Table(
+    "watchlist_commands",
+    key=("watchlist_id", "ticker", "request_id", "revision"),
     fields=(
-        "request_id bigint not null",
-        "requested_at timestamp not null",
+        *WATCHLIST_TICKERS.fields[:-1],
+        "added_at timestamp",
         "request_type string not null",
-        "watchlist_id string not null",
-        "ticker string",
+        "requested_at timestamp",
+        "request_id bigint",
+        "revision bigint not null",
+        "batch bigint not null",
     ),
 )
 
@@ -293,6 +295,9 @@ SEARCH_QUERIES = Table(
     ),
 )
 
+# A text encoder as data: a vector per lower-case word, in the space of the exported `news_embeddings`.
+WORD_VECTORS = Table("word_vectors", key=("word",), fields=("word string not null", "embedding array<float> not null"))
+
 # The companies and everything that hangs off them.
 COMPANY_TABLES = (
     COMPANIES,
@@ -310,4 +315,4 @@ STORED_TABLES = (*COMPANY_TABLES, AGENT_TOOL_CALLS, WATCHLIST_CHANGES)
 LANDED_TABLES = (FEED_RESPONSES, USER_REQUESTS)
 
 # Every table that an input folder holds.
-INPUT_TABLES = (*STORED_TABLES, *LANDED_TABLES, SEARCH_QUERIES)
+INPUT_TABLES = (*STORED_TABLES, *LANDED_TABLES, SEARCH_QUERIES, WORD_VECTORS)

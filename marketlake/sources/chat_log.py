@@ -17,20 +17,13 @@ from marketlake.execution import concurrently, materialize
 from marketlake.operators import watchlists
 from marketlake.operators.assistant import commands, prompts
 from marketlake.operators.keyed import lookup
-from marketlake.schemas import (
-    AGENT_TOOL_CALLS,
-    ANALYSIS_REPORTS,
-    APPLIED_REQUESTS,
-    COMPANIES,
-    RESEARCH_NOTES,
-    USER_REQUESTS,
-    WATCHLIST_TICKERS,
-)
+from marketlake.schemas import AGENT_TOOL_CALLS, ANALYSIS_REPORTS, COMPANIES, RESEARCH_NOTES, USER_REQUESTS
 from marketlake.sources import ledger
 from marketlake.sources.lake import Lake
 
 TURNS = "chat_turns"
 ENTRY_EVENTS = "chat_entry_events"
+CARRIED_OUT = "applied_requests"
 
 
 class ChatLog(NamedTuple):
@@ -47,11 +40,11 @@ class ChatLog(NamedTuple):
 
 def take_in(lake: Lake, rules: prompts.TickerRules) -> ChatLog:
     """Store the prompts that are new as a batch of turns, and return the whole log."""
-    requests, entries, listed = lake.read(USER_REQUESTS), lake.read(WATCHLIST_TICKERS), lake.read(COMPANIES)
+    requests, entries, listed = lake.read(USER_REQUESTS), ledger.entries(lake), lake.read(COMPANIES)
     if lake.holds(TURNS):
         requests = requests.join(lake.read(TURNS).select("request_id"), "request_id", "left_anti")
         # Earlier turns come first, even if no job has carried them out yet.
-        waiting = commands.entry_commands(ledger.pending(lake, lake.read(TURNS)))
+        waiting = ledger.pending(lake, commands.entry_commands(lake.read(TURNS)))
         entries = watchlists.replay(entries, ledger.not_overtaken(lake, waiting)).select(*entries.columns)
         listed = listed.select("ticker").union(waiting.where(F.col("request_type") == prompts.ADD).select("ticker"))
 
@@ -72,17 +65,15 @@ def carry_out(lake: Lake, log: ChatLog, now: datetime) -> DataFrame:
 
     The ids of notes, reports and audit rows keep a run that stopped halfway from appending any twice.
     """
-    turns, events = log.without(lake.read(APPLIED_REQUESTS)) if lake.holds(APPLIED_REQUESTS) else log
+    turns, events = log.without(lake.read(CARRIED_OUT)) if lake.holds(CARRIED_OUT) else log
     lake.append_new(COMPANIES, commands.company_stubs(turns, now))
     calls = commands.audit_rows(turns, commands.removal_statuses(events), commands.WRITING_TOOLS)
-    effective = ledger.not_overtaken(lake, commands.entry_commands(turns))
-    entries, *_ = concurrently(
+    concurrently(
         lake.spark,
-        lambda: lake.replace(WATCHLIST_TICKERS, watchlists.replay(lake.read(WATCHLIST_TICKERS), effective)),
+        lambda: ledger.apply(lake, commands.entry_commands(turns)),
         lambda: lake.append_new(AGENT_TOOL_CALLS, calls, time="created_at"),
         lambda: lake.append_new(RESEARCH_NOTES, commands.notes(turns)),
         lambda: lake.append_new(ANALYSIS_REPORTS, commands.reports(turns)),
     )
-    entry_ticker = F.when(F.col("route").isin(prompts.ADD, prompts.REMOVE), F.col("ticker"))
-    ledger.record(lake, turns.withColumns({"request_type": F.col("route"), "ticker": entry_ticker}))
-    return entries.select(*WATCHLIST_TICKERS.columns)
+    lake.append(CARRIED_OUT, turns.select("request_id"))
+    return ledger.entries(lake)

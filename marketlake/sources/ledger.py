@@ -1,7 +1,10 @@
-"""The record of applied requests, which all jobs that change watchlists share.
+"""The log of the commands on each watchlist entry, which all jobs that change watchlists share.
 
-A job notes its requests after it has written their effect. One that stops in between is harmless, because a batch
-applied to its own result changes no value.
+An entry is the fold of its log in the order in which the requests were made. A batch adds its commands and folds the
+entries that it touches again, so the table does not depend on which job ran first or how late a request arrived.
+Both tables are divided by entry, and a batch reads and writes only its own buckets of them.
+
+The log is written first and is marked as applied after the table. The next job finishes a batch that lacks the mark.
 """
 
 from __future__ import annotations
@@ -9,33 +12,82 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.execution import concurrently, materialize, union_all
+from marketlake.operators import watchlists
 from marketlake.operators.keyed import lookup
 from marketlake.operators.user_requests import REQUEST_ORDER
 from marketlake.operators.watchlists import ENTRY
-from marketlake.schemas import APPLIED_REQUESTS
-from marketlake.sources.lake import Lake
+from marketlake.schemas import WATCHLIST_COMMANDS, WATCHLIST_TICKERS
+from marketlake.sources import files
+from marketlake.sources.lake import Lake, TablePart
 
 
-def pending(lake: Lake, requests: DataFrame) -> DataFrame:
-    """The requests that no job has applied yet."""
-    if not lake.holds(APPLIED_REQUESTS):
-        return requests
-    return lookup(requests, lake.read(APPLIED_REQUESTS).select("request_id"), "request_id", "left_anti")
+def apply(lake: Lake, commands: DataFrame) -> None:
+    """Let the adds, edits and removes take effect, each once, as if all requests so far had arrived in order."""
+    _finish_interrupted(lake)
+    batch = lake.next_number(WATCHLIST_COMMANDS)
+    steps = watchlists.as_steps(commands).distinct()
+    if batch:
+        steps = materialize(pending(lake, materialize(steps, "commands")), "new-commands")
+    touched = steps.select(*ENTRY)
+    table, log = concurrently(
+        lake.spark, lambda: lake.part(WATCHLIST_TICKERS, touched), lambda: lake.part(WATCHLIST_COMMANDS, touched)
+    )
+    if not table.buckets:
+        return
+    logged = log.read()
+    history = _of_entries(logged, touched) if batch else None
+    new = union_all([watchlists.unlogged_writes(_of_entries(table.read(), touched), history, batch), steps])
+    logged = log.replace(union_all([logged, new.withColumn("batch", F.lit(batch).cast("bigint"))]))
+    _write_entries(lake, table, logged, batch)
 
 
-def not_overtaken(lake: Lake, commands: DataFrame) -> DataFrame:
-    """The adds, edits and removes that still matter, whichever job ran first and however late they arrived.
+def entries(lake: Lake) -> DataFrame:
+    """The watchlist entries, with every logged command in effect."""
+    _finish_interrupted(lake)
+    return lake.read(WATCHLIST_TICKERS)
+
+
+def attributed_entries(lake: Lake) -> DataFrame:
+    """The `entries` with the `last_request_id` that wrote each, in any run; null if none did."""
+    return watchlists.with_last_request(entries(lake), lake.read_or_empty(WATCHLIST_COMMANDS))
 
-    An applied add or remove settles its entry against all earlier requests, and an edit against earlier edits.
-    """
-    if not lake.holds(APPLIED_REQUESTS):
+
+def pending(lake: Lake, commands: DataFrame) -> DataFrame:
+    """The commands that no job has logged yet."""
+    if not lake.holds(WATCHLIST_COMMANDS):
         return commands
-    step, is_edit = F.struct(*REQUEST_ORDER), F.col("request_type") == "edit"
-    applied = lake.read(APPLIED_REQUESTS).where(F.col("ticker").isNotNull()).groupBy(*ENTRY)
-    newest = applied.agg(F.max(step).alias("_written"), F.max(F.when(~is_edit, step)).alias("_settled"))
-    rival = F.when(is_edit, F.col("_written")).otherwise(F.col("_settled"))
-    return lookup(commands, newest, ENTRY).where(rival.isNull() | (step > rival)).select(*commands.columns)
+    logged = lake.part(WATCHLIST_COMMANDS, commands.select(*ENTRY)).read().where("revision = 0")
+    return lookup(commands, logged.select("request_id"), "request_id", "left_anti")
+
+
+def not_overtaken(lake: Lake, commands: DataFrame) -> DataFrame:
+    """The adds and removes that are newer than every logged one on their entry, and so decide whether it exists."""
+    if not lake.holds(WATCHLIST_COMMANDS):
+        return commands
+    step, touched = F.struct(*REQUEST_ORDER), commands.select(*ENTRY)
+    history = _of_entries(lake.part(WATCHLIST_COMMANDS, touched).read(), touched).where("request_type != 'edit'")
+    rivalled = lookup(commands, history.groupBy(*ENTRY).agg(F.max(step).alias("_settled")), ENTRY)
+    return rivalled.where(F.col("_settled").isNull() | (step > F.col("_settled"))).select(*commands.columns)
+
+
+def _write_entries(lake: Lake, table: TablePart, logged: DataFrame, batch: int) -> None:
+    touched = logged.where(F.col("batch") == batch).select(*ENTRY)
+    folded = watchlists.fold(_of_entries(logged, touched) if batch else logged).drop("last_request_id")
+    table.replace(table.read().join(touched.distinct(), ENTRY, "left_anti").unionByName(folded))
+    files.write_text(lake.spark, _applied_mark(lake), "")
+
+
+def _finish_interrupted(lake: Lake) -> None:
+    if lake.holds(WATCHLIST_COMMANDS) and not files.exists(lake.spark, _applied_mark(lake)):
+        logged, batch = lake.read(WATCHLIST_COMMANDS), lake.next_number(WATCHLIST_COMMANDS) - 1
+        table = lake.part(WATCHLIST_TICKERS, logged.where(F.col("batch") == batch).select(*ENTRY))
+        _write_entries(lake, table, logged, batch)
+
+
+def _applied_mark(lake: Lake) -> str:
+    return f"{lake.versions(WATCHLIST_COMMANDS)[-1].path}/_APPLIED"
 
 
-def record(lake: Lake, requests: DataFrame) -> None:
-    lake.append(APPLIED_REQUESTS, requests.select(*APPLIED_REQUESTS.columns).distinct())
+def _of_entries(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    return lookup(rows, touched.distinct(), ENTRY, "left_semi")

@@ -11,7 +11,6 @@ from marketlake.plans import assistant
 from marketlake.schemas import (
     AGENT_TOOL_CALLS,
     ANALYSIS_REPORTS,
-    APPLIED_REQUESTS,
     COMPANIES,
     NEWS_ARTICLES,
     NEWS_EMBEDDINGS,
@@ -170,7 +169,7 @@ def test_replies_agree_with_what_the_commands_store(market):
     assert [audited[at(n)] for n in range(7)] == pick(replies, "status") == statuses
 
 
-@pytest.mark.parametrize("failing", [chat_log.TURNS, APPLIED_REQUESTS])
+@pytest.mark.parametrize("failing", [chat_log.TURNS, chat_log.CARRIED_OUT])
 def test_a_later_batch_continues_from_a_run_that_stopped(workspace, monkeypatch, failing):
     append, prompts = Lake.append, chats("remove AA", "add BB", "remove BB", "note on BB", "show my watchlist")
 

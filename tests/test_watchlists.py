@@ -3,8 +3,10 @@ import random
 import pytest
 
 from marketlake.plans import assistant, watchlists
-from marketlake.schemas import COMPANIES, USER_REQUESTS, USERS, WATCHLIST_HEADERS, WATCHLIST_TICKERS
-from tests.support import assert_same_rows, at, keyed, pick
+from marketlake.schemas import COMPANIES, USER_REQUESTS, USERS, WATCHLIST_COMMANDS, WATCHLIST_HEADERS, WATCHLIST_TICKERS
+from marketlake.sources import files
+from marketlake.sources.lake import TablePart
+from tests.support import assert_same_rows, at, keyed, pick, records
 
 STORED = {"ticker": "ZORQ", "target_buy_price": 115.0, "target_sell_price": 145.0, "added_at": at(-5)}
 
@@ -26,12 +28,11 @@ def one_by_one(entries, requests):
     return list(state.values())
 
 
-def test_replay_equals_applying_the_requests_one_by_one(workspace):
-    generator = random.Random(5)
+def random_requests(workspace, generator):
     workspace.add(
         WATCHLIST_TICKERS, [STORED | {"watchlist_id": f"w{n}", "ticker": t} for n in range(30) for t in ("A", "B.C")]
     )
-    requests = [
+    return [
         {
             "request_id": number,
             "watchlist_id": f"w{generator.randrange(60)}",
@@ -43,11 +44,61 @@ def test_replay_equals_applying_the_requests_one_by_one(workspace):
         }
         for number in range(1200)
     ]
+
+
+def test_replay_equals_applying_the_requests_one_by_one(workspace):
+    requests = random_requests(workspace, random.Random(5))
     workspace.add(USER_REQUESTS, requests + requests[::3])
     expected = one_by_one(workspace.read(WATCHLIST_TICKERS), workspace.read(USER_REQUESTS))
     assert_same_rows(workspace.run(watchlists.watchlist_request_replay), expected)
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_any_split_into_runs_and_jobs_gives_the_table_of_one_run(workspace, seed):
+    generator = random.Random(seed)
+    requests = random_requests(workspace, generator)
+    jobs = [watchlists.watchlist_upsert, watchlists.watchlist_bulk_update, watchlists.watchlist_delete]
+    jobs = [*generator.sample(jobs, 3), *[watchlists.watchlist_request_replay] * 3]
+    cuts = [0, 400, 800, 1000, 1194, 1200, 1200]
+    for job, start, stop in zip(jobs, cuts, cuts[1:]):
+        workspace.add(USER_REQUESTS, requests[start:stop])
+        entries = workspace.run(job)
+    stored = records(workspace.lake.read_export(WATCHLIST_TICKERS))
+    assert_same_rows(entries, one_by_one(stored, workspace.read(USER_REQUESTS)))
+
+
+@pytest.mark.parametrize("failing", ["the entries", "the mark"])
+def test_a_batch_that_stops_after_its_log_is_finished_by_the_next_job(workspace, monkeypatch, failing):
+    replace, write_text = TablePart.replace, files.write_text
+
+    def fail_unless(is_spared, write):
+        return lambda *arguments: write(*arguments) if is_spared(*arguments) else 1 / 0
+
+    workspace.add(USER_REQUESTS, [{"request_type": "add", "ticker": "A", "requested_at": at(5)}])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        if failing == "the entries":
+            patch.setattr(TablePart, "replace", fail_unless(lambda part, _: part.table is WATCHLIST_COMMANDS, replace))
+        else:
+            patch.setattr(files, "write_text", fail_unless(lambda _, path, text: "_APPLIED" not in path, write_text))
+        workspace.run(watchlists.watchlist_request_replay)
+    assert pick(workspace.run(watchlists.watchlist_bulk_update), "ticker") == ["A"]
+    workspace.add(USER_REQUESTS, [{"request_id": 2, "request_type": "add", "ticker": "A", "requested_at": at(1)}])
+    assert pick(workspace.run(watchlists.watchlist_request_replay), "added_at", "last_request_id") == [(at(1), 1)]
+
+
+def test_folding_an_entry_again_undoes_neither_a_seeding_nor_a_deletion(workspace):
+    kinds = {"GONE": "add", "ZORQ": "remove"}
+    on_list = {"watchlist_id": "default_watchlist"}
+    workspace.add(USER_REQUESTS, [on_list | {"request_type": kind, "ticker": t} for t, kind in kinds.items()])
+    workspace.run(watchlists.watchlist_request_replay)
+    workspace.lake.replace(WATCHLIST_TICKERS, workspace.lake.read(WATCHLIST_TICKERS).limit(0))
+    workspace.run(watchlists.watchlist_seed, starters=[("ZORQ", 1, 2)], run_time=at(3))
+    edit = on_list | {"request_type": "edit", "notes": "edited", "requested_at": at(9)}
+    workspace.add(USER_REQUESTS, [edit | {"request_id": n, "ticker": t} for n, t in enumerate(kinds, 5)])
+    entries = workspace.run(watchlists.watchlist_request_replay)
+    assert pick(entries, "ticker", "notes", "added_at") == [("ZORQ", "edited", at(3))]
+
+
 def test_replayed_requests_are_not_applied_again(workspace):
     workspace.add(USER_REQUESTS, [{"request_type": "add", "ticker": "A"}])
     workspace.run(watchlists.watchlist_request_replay)
