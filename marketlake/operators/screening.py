@@ -5,6 +5,8 @@ Both inputs have one row per ticker, so none of these joins has a hot key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,11 @@ UNLISTED = {"sector": "Tech", "pe_ratio": 25.0, "market_cap": 1e11}
 TARGET_RULES = {"target_buy_price": ("0.95", 100.0), "target_sell_price": ("1.15", 150.0)}
 
 
-def rate(quotes: DataFrame, companies: DataFrame) -> DataFrame:
-    """Rate each quote BUY, HOLD or SELL. A listed company without a P/E counts as 0 and so passes the P/E test."""
+def rate(quotes: DataFrame, companies: DataFrame, leading: Sequence[str] = ("ticker",)) -> DataFrame:
+    """Rate each quote BUY, HOLD or SELL. A listed company without a P/E counts as 0 and so passes the P/E test.
+
+    The result begins with the `leading` columns of the quotes.
+    """
     close, opened = F.col("close_price"), F.col("open_price")
     pe_ratio = _if_listed(or_else("pe_ratio", 0.0), UNLISTED["pe_ratio"])
     market_cap = _if_listed(or_else("market_cap", 0.0), UNLISTED["market_cap"])
@@ -34,10 +39,10 @@ def rate(quotes: DataFrame, companies: DataFrame) -> DataFrame:
         .otherwise("HOLD")
     )
     return quotes.join(companies, "ticker", "left").select(
-        "ticker",
+        *leading,
         F.coalesce(non_empty("name"), "ticker").alias("company_name"),
         _if_listed(F.col("sector"), UNLISTED["sector"]).alias("sector"),
-        "close_price",
+        *({"close_price"} - set(leading)),
         or_else(numbers.rounded_percent_change(close, opened), 0.0).alias("change_pct"),
         pe_ratio.alias("pe_ratio"),
         numbers.rounded_product(market_cap, "1e-9", 1).alias("market_cap_billions"),

@@ -37,11 +37,11 @@ PROMPT_TICKERS = f"SELECT request_id, tickers, primary_ticker FROM ({_NAMED})"
 
 PROMPT_ROUTES = f"SELECT * EXCLUDE (user_id, watchlist_id, requested_at) FROM ({_ROUTED})"
 
-_COMMANDS = f"""
+CHAT_COMMANDS = f"""
 SELECT *, route AS request_type, NULL::DOUBLE AS target_sell_price, 'Added by the assistant' AS notes
 FROM ({_ROUTED}) WHERE route IN ('add', 'remove')
 """
 
 PROMPT_COMMAND_JOB = f"""
-SELECT * EXCLUDE (last_request_id), last_request_id IS NOT NULL AS touched FROM ({replayed(_COMMANDS)})
+SELECT * EXCLUDE (last_request_id), last_request_id IS NOT NULL AS touched FROM ({replayed(CHAT_COMMANDS)})
 """

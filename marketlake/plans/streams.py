@@ -6,10 +6,14 @@ on its `LiveTable`.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake import defaults
+from marketlake.operators.assistant.prompts import TickerRules
 from marketlake.sources.lake import Lake
-from marketlake.streaming import copies, signals, summaries
+from marketlake.streaming import copies, requests, screener, signals, summaries
 
 
 def stream_bronze_prices(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -50,3 +54,21 @@ def stream_macd(spark: SparkSession, data_dir: str, lake_dir: str | None = None)
 def stream_target_alerts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Keep the list of watchlist targets that the latest close has reached."""
     return signals.target_alerts(Lake(spark, data_dir, lake_dir)).catch_up()
+
+
+def stream_watchlist_commands(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    *,
+    run_time: datetime = defaults.RUN_TIME,
+    chat_remark: str = "Added from chat",
+    rules: TickerRules = TickerRules(),
+) -> DataFrame:
+    """Apply arriving form requests and chat commands to the stored watchlists, so that the newest write stands."""
+    return requests.watchlist_entries(Lake(spark, data_dir, lake_dir), rules, chat_remark, run_time).catch_up()
+
+
+def stream_quotes_to_screener(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Carry arriving quotes into the live price history, and keep each ticker's current quote and rating."""
+    return screener.rated_quotes(Lake(spark, data_dir, lake_dir)).catch_up()

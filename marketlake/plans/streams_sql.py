@@ -1,10 +1,13 @@
 """What the streams' tables hold once all input has arrived, in DuckDB SQL."""
 
+from marketlake.plans.assistant_sql import CHAT_COMMANDS
 from marketlake.plans.changes_sql import WATCHLIST_HISTORY
 from marketlake.plans.common_sql import LATEST_QUOTES
 from marketlake.plans.ingest_sql import BRONZE_PRICES_INGEST
-from marketlake.plans.maintenance_sql import NEWS_UPSERT
+from marketlake.plans.maintenance_sql import NEWS_UPSERT, PRICE_SNAPSHOT_APPEND
 from marketlake.plans.prices_sql import EMA_MACD, GOLD_STOCK_ANALYTICS
+from marketlake.plans.screening_sql import STOCK_SCREENER
+from marketlake.plans.watchlists_sql import FORM_COMMANDS, replayed
 
 STREAM_BRONZE_PRICES = BRONZE_PRICES_INGEST
 
@@ -41,3 +44,16 @@ UNION ALL
 SELECT watchlist_id, ticker, 'sell', target_sell_price, close_price, snapshot_time
 FROM quoted WHERE close_price >= nullif(target_sell_price, 0)
 """
+
+STREAM_WATCHLIST_COMMANDS = replayed(
+    f"{FORM_COMMANDS} UNION ALL BY NAME SELECT * REPLACE ('Added from chat' AS notes) FROM ({CHAT_COMMANDS})"
+)
+
+STREAM_QUOTES_TO_SCREENER = f"""
+WITH history AS MATERIALIZED (SELECT *, source_id AS id FROM ({PRICE_SNAPSHOT_APPEND}))
+SELECT ticker, snapshot_count, origin, source_id, snapshot_time, newest.close_price,
+       rated.* EXCLUDE (ticker, close_price)
+FROM ({LATEST_QUOTES.replace("price_snapshots", "history")}) newest
+JOIN (SELECT ticker, count(*) AS snapshot_count FROM history GROUP BY ticker) USING (ticker)
+JOIN ({STOCK_SCREENER.replace("price_snapshots", "history")}) rated USING (ticker)
+"""

@@ -1,26 +1,31 @@
 """Streams give the batch result whatever the order of arrival, the batch boundaries and the restarts."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketlake.operators.series import MIN_SEGMENT_ROWS
-from marketlake.plans import streams
+from marketlake.plans import maintenance, streams, watchlists
 from marketlake.schemas import (
     AGENT_TOOL_CALLS,
+    COMPANIES,
     FEED_RESPONSES,
     NEWS_ARTICLES,
     PRICE_SNAPSHOTS,
+    USER_REQUESTS,
     WATCHLIST_CHANGES,
     WATCHLIST_TICKERS,
 )
 from marketlake.sources import files
 from marketlake.sources.lake import Lake
-from marketlake.streaming import summaries
+from marketlake.streaming import screener, summaries
 from marketlake.streaming.live_table import MAX_FILES_PER_BATCH
 from marketlake.streaming.sinks import DailyLog, KeyedSink
-from tests.support import assert_same_rows, at, frame, pick, records, run_sql, sql_for
+from tests.support import BAR, assert_same_rows, at, frame, pick, quote, records, run_sql, sql_for
 
 SOURCES = {
     streams.stream_bronze_prices: FEED_RESPONSES,
@@ -31,13 +36,15 @@ SOURCES = {
     streams.stream_tool_metrics: AGENT_TOOL_CALLS,
     streams.stream_macd: PRICE_SNAPSHOTS,
     streams.stream_target_alerts: PRICE_SNAPSHOTS,
+    streams.stream_watchlist_commands: USER_REQUESTS,
+    streams.stream_quotes_to_screener: FEED_RESPONSES,
 }
 
 
 @pytest.mark.parametrize("job", SOURCES)
 def test_shuffled_arrivals_and_a_crash_change_nothing(workspace, data_root, configure, monkeypatch, job):
     sample, source = data_root / "sf0.001", SOURCES[job]
-    for table in (NEWS_ARTICLES, WATCHLIST_TICKERS):
+    for table in {NEWS_ARTICLES, WATCHLIST_TICKERS, COMPANIES, PRICE_SNAPSHOTS} - {source}:
         workspace.add(table, pq.read_table(sample / f"{table.name}.parquet"))
     rows = pq.read_table(sample / f"{source.name}.parquet")
     first, second, third = map(rows.take, np.array_split(np.random.default_rng(4).permutation(rows.num_rows), 3))
@@ -58,7 +65,7 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(workspace, data_root, conf
         patch.setattr(DailyLog, "append_new", crash_after(DailyLog.append_new))
         workspace.run(job)
     # The feed may deliver everything again.
-    workspace.add(source, rows if source is FEED_RESPONSES else third)
+    workspace.add(source, rows if source.is_landed else third)
     assert_same_rows(workspace.run(job), run_sql(str(sample), sql_for(job)))
 
 
@@ -83,6 +90,41 @@ def test_an_alert_ends_with_a_newer_quote_but_not_with_a_late_one(workspace):
     assert [rows.count() for rows in written] == [1, 1, 2, 1, 0]
 
 
+def test_a_late_chat_add_gives_effect_to_an_edit_that_a_batch_job_had_applied(workspace):
+    edit = {"request_id": 2, "request_type": "edit", "ticker": "new", "target_buy_price": 99.0, "requested_at": at(5)}
+    workspace.add(USER_REQUESTS, [edit])
+    assert workspace.run(watchlists.watchlist_bulk_update) == []
+    # The prompt is made up for the test.
+    workspace.add(USER_REQUESTS, [{"request_type": "chat", "prompt": "add NEW at 10", "requested_at": at(1)}])
+    entries = workspace.run(streams.stream_watchlist_commands)
+    assert pick(entries, "ticker", "target_buy_price", "added_at", "last_request_id") == [("NEW", 99.0, at(1), 2)]
+    assert pick(workspace.read(WATCHLIST_TICKERS), "ticker") == pick(workspace.read(COMPANIES), "ticker") == ["NEW"]
+
+
+def test_late_corrected_and_stored_quotes_take_their_places_in_the_live_history(workspace):
+    workspace.add(PRICE_SNAPSHOTS, [{"ticker": "ABC", "snapshot_time": at(1)}])
+    seen = []
+    for response_id, hour in [(7, 90), (3, 40), (5, 90), (9, 90), (8, 1)]:
+        workspace.add(FEED_RESPONSES, [quote(BAR | {"c": response_id}, response_id=response_id, fetched_at=at(hour))])
+        seen += pick(workspace.run(streams.stream_quotes_to_screener), "snapshot_count", "close_price")
+    assert seen == [(2, 7), (3, 7), (3, 7), (3, 9), (3, 9)]
+    expected = run_sql(workspace.data_dir, sql_for(maintenance.price_snapshot_append))
+    assert_same_rows(screener.history(workspace.lake).select(*expected[0]), expected)
+
+
+def test_twenty_batches_leave_no_scratch_and_read_the_history_once(workspace, spark, configure, monkeypatch):
+    configure({MAX_FILES_PER_BATCH: 1, "spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 1})
+    for hour in range(20):
+        workspace.add(FEED_RESPONSES, [quote(BAR, response_id=hour, fetched_at=at(hour))])
+    read_history, readings = screener.history, []
+    monkeypatch.setattr(screener, "history", lambda lake: readings.append(lake) or read_history(lake))
+    scratch = Path(urlparse(files.scratch_path(spark, "unused")).path).parent
+    before = set(scratch.iterdir())
+    assert pick(workspace.run(streams.stream_quotes_to_screener), "snapshot_count", "source_id") == [(20, 19)]
+    assert set(scratch.iterdir()) == before and len(readings) == 1
+    assert all(len(workspace.lake.versions(table)) < 10 for table in (screener.FED_QUOTES, screener.RATINGS))
+
+
 def test_a_stream_can_keep_running(workspace):
     table = summaries.gold_summary(workspace.lake)
     query = table.start(processingTime="100 milliseconds")
