@@ -1,13 +1,21 @@
-"""Search without vectors: LIKE patterns against titles and descriptions, for many searches in one scan."""
+"""Search without vectors: LIKE patterns against titles and descriptions, for many searches at once.
+
+A text can fit a pattern only if it holds every trigram of the pattern's literal stretches. So articles and searches
+are joined on one of those, and the pattern is tested on these candidates alone. Few searches are broadcast, and each
+article is tested where it lies. Many are shuffled, each under its rarest trigram, with the articles of a frequent one
+dealt into lanes. Only patterns without three literal characters in a row meet every article, in tiles.
+"""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.execution import opaque, spread
+from marketlake.execution import lookup_side, materialize, opaque, spread, task_count
 from marketlake.functions.text import or_else, ticker_filter
-from marketlake.operators.keyed import top_per_key
+from marketlake.operators.keyed import lookup, top_per_key
 from marketlake.operators.retrieval.matching import may_broadcast
 from marketlake.operators.retrieval.search import CITATION, DEFAULT_TOP_K
 
@@ -15,8 +23,14 @@ from marketlake.operators.retrieval.search import CITATION, DEFAULT_TOP_K
 MATCH_SCORE = 0.88
 
 _FIELDS = ("title", "description")
+_PATTERN = ("scope", "literal", "regex")
+_POSTING = ["scope", "gram"]
 _ANY_TICKER = ""
 
+# The candidates that one lane of a trigram gives, and the patterns of one tile.
+_LANE_PAIRS = 1_000_000
+_TILE_PATTERNS = 2_048
+
 # Each stretch between two `%` is an atomic group that stays where it first fits, so that matching never backtracks
 # however many wildcards a pattern has.
 _WILDCARDS = {"%": ")(?>.*?", "_": "."}
@@ -31,20 +45,17 @@ def keyword_hits(articles: DataFrame, queries: DataFrame, within_ticker: bool =
     queries = queries.withColumn("top_k", or_else("top_k", DEFAULT_TOP_K)).where("top_k > 0")
     sizes = F.count("*"), F.sum(F.length("query_text")) * _BYTES_PER_CHARACTER, F.sum("top_k"), F.max("top_k")
     *load, most_hits = (size or 0 for size in queries.agg(*sizes).first())
-    shared = F.broadcast if may_broadcast(queries.sparkSession, *load) else lambda rows: rows
+    are_few = may_broadcast(queries.sparkSession, *load)
 
     scope = or_else(ticker_filter("ticker"), _ANY_TICKER) if within_ticker else F.lit(_ANY_TICKER)
     scopes = F.array_distinct(F.array(F.lit(_ANY_TICKER), *(["ticker"] if within_ticker else [])))
     searches = queries.select("query_id", "top_k", opaque(scope).alias("scope"), *_pattern())
     texts = spread(articles.select("article_id", "ticker", *_FIELDS))
-    lowered = (opaque(F.lower(field)).alias(field) for field in _FIELDS)
-    texts = texts.select("article_id", *lowered, F.explode(scopes).alias("scope"))
-
-    matches = texts.join(shared(searches), "scope").where(_fits("title") | _fits("description"))
-    matches = matches.select("query_id", "top_k", "article_id")
-    hits = top_per_key(matches, ["query_id"], ["article_id"], most_hits, "hit_rank").where("hit_rank <= top_k")
-    score = F.lit(MATCH_SCORE)
-    return articles.join(shared(hits), "article_id").select(
+    texts = texts.select("article_id", scopes.alias("scopes"), *(opaque(F.lower(name)).alias(name) for name in _FIELDS))
+
+    ranked = (_broadcast_hits if are_few else _shuffled_hits)(texts, searches, most_hits)
+    hits, score = ranked.where("hit_rank <= top_k").select("query_id", "hit_rank", "article_id"), F.lit(MATCH_SCORE)
+    return articles.join(F.broadcast(hits) if are_few else hits, "article_id").select(
         "query_id",
         "hit_rank",
         "article_id",
@@ -57,11 +68,75 @@ def keyword_hits(articles: DataFrame, queries: DataFrame, within_ticker: bool =
     )
 
 
-def _pattern() -> tuple[Column, Column]:
-    """A query's longest stretch of `literal` text and, unless holding that is enough, a `regex` to test."""
+def _broadcast_hits(texts: DataFrame, searches: DataFrame, most_hits: int) -> DataFrame:
+    """Counting trigrams would cost more than few searches can save, so each takes the middle one of its `literal`."""
+    middle = F.substr("literal", F.shiftright(F.length("literal"), 1), F.lit(3))
+    keyed = searches.drop("grams").withColumn("gram", F.when(F.length("literal") >= 3, middle).otherwise(""))
+    candidates = _posted(texts, F.array_append(_text_trigrams(), "")).join(F.broadcast(keyed), _POSTING)
+    matches = candidates.where(_is_match()).select("query_id", "top_k", "article_id")
+    return top_per_key(matches, ["query_id"], ["article_id"], most_hits, "hit_rank")
+
+
+def _shuffled_hits(texts: DataFrame, searches: DataFrame, most_hits: int) -> DataFrame:
+    """Searches with the same pattern and scope are answered once, under the `pattern_id` of the first."""
+    searches = materialize(searches.withColumn("pattern", F.struct(*_PATTERN)), "searches")
+    patterns = searches.groupBy("pattern").agg(F.min("query_id").alias("pattern_id"), F.first("grams").alias("grams"))
+    patterns = materialize(patterns.select("*", "pattern.*"), "patterns")
+    with_grams, without = patterns.where(F.size("grams") > 0), patterns.where(F.size("grams") == 0)
+    candidates = _trigram_candidates(texts, with_grams).unionByName(_tiled_candidates(texts, without))
+    matches = candidates.where(_is_match()).select("pattern_id", "article_id")
+    hits = top_per_key(matches, ["pattern_id"], ["article_id"], most_hits, "hit_rank")
+    asking = lookup(searches, patterns.select("pattern", "pattern_id"), "pattern")
+    return lookup(asking, hits, "pattern_id", "inner")
+
+
+def _trigram_candidates(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Each pattern with the articles that hold its rarest trigram. A text is shuffled once, not with each trigram."""
+    postings = _posted(texts, _text_trigrams()).select(*_POSTING, "article_id")
+    wanted = patterns.select("pattern_id", *_PATTERN, F.explode("grams").alias("gram"))
+    counted = lookup(wanted, postings.groupBy(*_POSTING).count(), _POSTING).fillna({"count": 0})
+    rarest = counted.groupBy("pattern_id", *_PATTERN).agg(F.min(F.struct("count", "gram")).alias("rarest"))
+    keyed = materialize(rarest.select("pattern_id", *_PATTERN, "rarest.*").where("count > 0"), "rarest-trigrams")
+    lanes = lookup_side(keyed.groupBy(*_POSTING).agg(F.ceil(F.sum("count") / _LANE_PAIRS).alias("lanes")), "lanes")
+
+    dealt = postings.join(lanes, _POSTING).withColumn("lane", F.pmod(F.xxhash64("article_id"), F.col("lanes")))
+    repeated = keyed.join(lanes, _POSTING).withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    pairs = dealt.join(repeated, [*_POSTING, "lane"]).select("pattern_id", *_PATTERN, "article_id")
+    return pairs.join(texts.drop("scopes"), "article_id")
+
+
+def _tiled_candidates(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Each pattern with every article of its scope. A row lies in one tile of its axis and all of the other."""
+    rows, columns = math.ceil(patterns.count() / _TILE_PATTERNS), 4 * task_count(texts.sparkSession)
+
+    def placed(side: DataFrame, key: str, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_count - 1)))
+        return side.withColumn(own, F.pmod(F.xxhash64(key), F.lit(own_count))).withColumn(other, every)
+
+    articles = placed(texts.withColumn("scope", F.explode("scopes")), "article_id", "column", columns, "row", rows)
+    asking = placed(patterns.select("pattern_id", *_PATTERN), "pattern_id", "row", max(rows, 1), "column", columns)
+    pairs = articles.drop("scopes").join(asking, ["scope", "row", "column"]).drop("row", "column")
+    return pairs if rows else pairs.limit(0)
+
+
+def _posted(texts: DataFrame, grams: Column) -> DataFrame:
+    return texts.withColumn("scope", F.explode("scopes")).withColumn("gram", F.explode(grams))
+
+
+def _text_trigrams() -> Column:
+    return F.array_distinct(_trigrams(F.concat_ws("\n", *_FIELDS)))
+
+
+def _trigrams(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1)
+
+
+def _pattern() -> tuple[Column, Column, Column]:
+    """A query's longest stretch of `literal` text, its `grams` and, unless holding the literal is enough, a `regex`."""
     like = F.concat(F.lit("%"), F.lower("query_text"), F.lit("%"))
     tokens = F.regexp_extract_all(like, F.lit(r"(?s)\\?."), 0)
-    stretches = F.regexp_extract_all(like, F.lit(r"(?s)(?:\\.|[^%_\\])++"), 0)
+    escaped = F.regexp_extract_all(like, F.lit(r"(?s)(?:\\.|[^%_\\])++"), 0)
+    stretches = F.transform(escaped, lambda stretch: F.regexp_replace(stretch, r"(?s)\\(.)", "$1"))
     longest = F.get(F.array_sort(stretches, lambda one, other: F.length(other) - F.length(one)), 0)
 
     def translate(token: Column) -> Column:
@@ -70,10 +145,12 @@ def _pattern() -> tuple[Column, Column]:
 
     regex = F.concat(F.lit(r"(?s)\A(?>"), F.array_join(F.transform(tokens, translate), ""), F.lit(r"\z)"))
     is_plain = (F.size(stretches) <= 1) & ~F.array_contains(tokens, "_") & (F.element_at(tokens, -1) == "%")
-    literal = F.regexp_replace(or_else(longest, ""), r"(?s)\\(.)", "$1")
-    return literal.alias("literal"), F.when(~is_plain, regex).alias("regex")
+    grams = F.array_distinct(F.flatten(F.transform(stretches, _trigrams)))
+    return or_else(longest, "").alias("literal"), grams.alias("grams"), F.when(~is_plain, regex).alias("regex")
+
 
+def _is_match() -> Column:
+    def fits(text: str) -> Column:
+        return F.when(F.contains(text, "literal"), F.isnull("regex") | F.rlike(text, F.col("regex")))
 
-def _fits(text: str) -> Column:
-    regex = F.col("regex")
-    return F.when(F.contains(text, "literal"), regex.isNull() | F.rlike(text, regex))
+    return fits("title") | fits("description")

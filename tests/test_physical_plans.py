@@ -9,6 +9,7 @@ from marketlake.operators import keyed
 from marketlake.operators.prices import price_series
 from marketlake.operators.retrieval import chunks
 from marketlake.operators.retrieval.encoders import WordEncoder
+from marketlake.operators.retrieval.matching import MAX_BROADCAST_SEARCHES
 from marketlake.operators.series import MIN_SEGMENT_ROWS, SEGMENT
 from marketlake.plans import changes, news, portfolio, prices, search
 from marketlake.schemas import FEED_RESPONSES, NEWS_ARTICLES, NEWS_EMBEDDINGS, PRICE_SNAPSHOTS
@@ -41,6 +42,12 @@ def test_a_keyword_search_runs_no_python(spark, data_dir, plan_of):
     assert not re.search("Python|Arrow", plan_of(search.keyword_search(spark, data_dir)))
 
 
+def test_many_keyword_searches_are_joined_by_trigram_or_tile(spark, data_dir, configure, plan_of):
+    configure(NO_BROADCASTS | {MAX_BROADCAST_SEARCHES: 0})
+    keys = re.findall(r"Exchange hashpartitioning\((scope.*)\)", plan_of(search.keyword_search(spark, data_dir)))
+    assert len(keys) == 4 and all(re.search("gram#.*lane#|row#.*column#", key) for key in keys)
+
+
 def test_updating_the_index_shuffles_no_stored_vector(spark, data_dir, configure, plan_of):
     configure(NO_BROADCASTS)
     index, articles = map(Lake(spark, data_dir).read, (NEWS_EMBEDDINGS, NEWS_ARTICLES))
