@@ -15,7 +15,7 @@ from marketlake.operators.assistant.commands import LIST, TURN
 from marketlake.operators.assistant.prompts import ADD, NOTE, OVERVIEW, REMOVE, REPORT, SEARCH, SHOW
 from marketlake.operators.keyed import lookup
 from marketlake.operators.prices import OHLCV
-from marketlake.operators.retrieval import approximate, search
+from marketlake.operators.retrieval import search
 from marketlake.operators.series import Series
 from marketlake.operators.watchlists import EDITABLE
 
@@ -40,14 +40,8 @@ def questions(routed: DataFrame) -> DataFrame:
     return _searching(routed).groupBy("query_text", "ticker").agg(F.min("request_id").alias("query_id"))
 
 
-def news_findings(
-    routed: DataFrame, encoded_questions: DataFrame, index: approximate.CellIndex, articles: DataFrame, probes: int
-) -> DataFrame:
+def news_findings(routed: DataFrame, encoded_questions: DataFrame, hits: DataFrame) -> DataFrame:
     """The `status` and the citation list, `finding`, of each prompt that searches the news."""
-    searches = search.as_searches(encoded_questions.withColumn("top_k", F.lit(search.DIGEST_HITS)))
-    citations = articles.select("article_id", *search.CITATION)
-    nearest = approximate.exact_nearest(index, searches, probes, search.CHUNK, citations)
-    hits = search.rerank(nearest.withColumnRenamed("score", "similarity_score").repartition("query_id"))
     digests = search.digests(encoded_questions.drop("embedding"), hits)
     answered = lookup(_searching(routed), digests, ["query_text", "ticker"])
     return answered.select("request_id", "status", F.col("digest").alias("finding"))

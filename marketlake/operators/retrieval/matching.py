@@ -107,8 +107,9 @@ def _max_searches(spark: SparkSession) -> int:
 def _broadcastable(searches: DataFrame) -> pa.Table | None:
     """The searches if they may be broadcast. They are measured on the executors, and only then fetched."""
     spark = searches.sparkSession
-    sizes = F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*")))), F.sum("wanted")
-    load = searches.limit(_max_searches(spark) + 1).agg(*sizes).first()
+    size = F.octet_length(F.to_json(F.struct(*searches.drop("embedding").columns))) + 8 * F.size("embedding")
+    measured = searches.select(size.alias("size"), "wanted").limit(_max_searches(spark) + 1)
+    load = measured.agg(F.count("*"), F.sum("size"), F.sum("wanted")).first()
     return searches.toArrow() if may_broadcast(spark, *(size or 0 for size in load)) else None
 
 

@@ -106,7 +106,11 @@ def semantic_hits(index: DataFrame, articles: DataFrame, queries: DataFrame, top
     if top_k is not None:
         queries = queries.withColumn("top_k", F.lit(top_k))
     citations = articles.select("article_id", *CITATION)
-    cited = candidates(without_orphans(index, articles), queries, carry=CHUNK, details=citations)
+    return reranked_hits(candidates(without_orphans(index, articles), queries, carry=CHUNK, details=citations))
+
+
+def reranked_hits(cited: DataFrame) -> DataFrame:
+    """The hits among candidates that carry their `CHUNK` and `CITATION`."""
     return rerank(cited.repartition("query_id")).select(
         "query_id", "hit_rank", "embedding_id", *CHUNK, "similarity_score", "reranked_score", *CITATION
     )

@@ -14,19 +14,12 @@ from marketlake.execution import concurrently, materialize, union_all
 from marketlake.operators.assistant import commands, prompts, replies
 from marketlake.operators.assistant.prompts import TickerRules
 from marketlake.operators.keyed import within_range_of
-from marketlake.operators.prices import latest_quotes
-from marketlake.operators.retrieval.approximate import DEFAULT_PROBES
 from marketlake.operators.retrieval.encoders import Encoder, configured_encoder
-from marketlake.schemas import (
-    AGENT_TOOL_CALLS,
-    COMPANIES,
-    NEWS_ARTICLES,
-    NEWS_EMBEDDINGS,
-    PRICE_SNAPSHOTS,
-    USER_REQUESTS,
-)
+from marketlake.operators.retrieval.search import DIGEST_HITS
+from marketlake.schemas import AGENT_TOOL_CALLS, COMPANIES, NEWS_ARTICLES, NEWS_EMBEDDINGS, USER_REQUESTS
 from marketlake.sources import chat_log
 from marketlake.sources.lake import Lake
+from marketlake.sources.price_history import newest_bars
 from marketlake.sources.search_index import SearchSpace
 
 ANSWERS = "prompt_answers"
@@ -88,14 +81,12 @@ def prompt_answers(
     run_time: datetime = defaults.RUN_TIME,
     rules: TickerRules = TickerRules(),
     encoder: Encoder | None = None,
-    probes: int = DEFAULT_PROBES,
     part_lines: int = replies.PART_LINES,
 ) -> DataFrame:
     """Carry out, audit and answer every prompt that has no reply yet, and return all replies with their traces.
 
     A reply comes in parts, numbered by `part_no`; only a watchlist of more than `part_lines` entries needs several.
-    News is searched exactly, in a stored cell index: first in `probes` cells per question, and then in all that
-    could hold a better hit.
+    News is searched exactly: in a stored inverted index for the word encoder, and by a scan for a sentence model.
     """
     lake = Lake(spark, data_dir, lake_dir)
     log = chat_log.take_in(lake, rules)
@@ -103,7 +94,7 @@ def prompt_answers(
 
     def act_and_look_up() -> tuple[DataFrame, DataFrame]:
         chat_log.carry_out(lake, log, run_time)
-        companies, quotes = lake.read(COMPANIES), latest_quotes(lake.read(PRICE_SNAPSHOTS))
+        companies, quotes = lake.read(COMPANIES), newest_bars(lake)
         return companies, materialize(replies.snapshot_texts(turns, quotes, companies), "snapshots")
 
     def show() -> tuple[DataFrame, DataFrame]:
@@ -112,8 +103,8 @@ def prompt_answers(
 
     def search_news() -> DataFrame:
         space = SearchSpace(lake, encoder or configured_encoder(spark))
-        questions, index = space.with_vectors(replies.questions(turns)), space.cell_index(citable=True)
-        return materialize(replies.news_findings(turns, questions, index, lake.read(NEWS_ARTICLES), probes), "news")
+        questions = space.with_vectors(replies.questions(turns))
+        return materialize(replies.news_findings(turns, questions, space.exact_hits(questions, DIGEST_HITS)), "news")
 
     (companies, snapshots), (showings, shown), news = concurrently(spark, act_and_look_up, show, search_news)
     listings = replies.watchlist_findings(showings, shown, companies, part_lines)
