@@ -211,7 +211,7 @@ class Lake:
         """
         versions, home = self.versions(table), self._home(table)
         buckets = self._bucket_paths(table, layout) if (layout := self._layout(versions)) else []
-        used = {version.path for version in versions} | {path.rpartition("/")[0] for path in buckets}
+        used = {version.path for version in versions} | {path.rsplit("/", 2)[0] for path in buckets}
         writes = [f"{home}/{name}" for name in files.names_in(self.spark, home, "write=*")]
         finished = (f"{write}/{attempt}" for write in writes for attempt in files.finished_folders(self.spark, write))
         return [path for path in finished if path not in used]
