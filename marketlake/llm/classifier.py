@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.execution import spread
-from marketlake.llm.arrays import bounds_of, from_binary, ranges, row_numbers, to_binary
-from marketlake.llm.byte_cnn import CHUNK_BYTES, ByteCnn, Training, cut_chunks
+from marketlake.execution import materialize, spread
+from marketlake.llm.byte_cnn import ByteCnn, Training, cut_chunks
 from marketlake.llm.memory import use_small_batches
 from marketlake.llm.words import map_texts
 
@@ -27,43 +25,40 @@ def fit_classifier(
     *,
     label: str = "quality",
     max_examples: int = 5000,
-    chunks_per_example: int = 32,
+    max_sample_bytes: int = 32 << 20,
     training: Training = Training(),
 ) -> ByteCnn:
     """Train on the `documents` (doc_id, text) that have a 0 or 1 in `labels` (doc_id, `label`) and are not held out.
 
-    The sample is bounded: at most `max_examples` documents, picked by a hash of their ids, and of each at most
-    `chunks_per_example` chunks spread evenly over its whole text. By default that is 20 MB.
+    The sample is bounded in rows: documents are taken whole, in the order of a hash of their ids, until there are
+    `max_examples` of them or they have `max_sample_bytes`. Training draws its chunks from anywhere in these texts.
 
     Null labels and null ids teach nothing, an id with both labels counts as 0, and a null text is empty. Without any
     example, the network scores every text 0.5.
     """
-
-    def sample_chunks(texts: pa.Array) -> pa.Array:
-        chunks, bounds = cut_chunks(texts)
-        counts = np.diff(bounds)
-        taken = np.minimum(counts, chunks_per_example)
-        text = row_numbers(bounds_of(taken))
-        picks = bounds[text] + (2 * ranges(0, taken) + 1) * counts[text] // (2 * taken[text])
-        return to_binary(chunks[picks].ravel(), bounds_of(taken) * CHUNK_BYTES)
-
     doc_id, given = F.col("doc_id"), F.col(label).cast("int")
     by_lot = F.xxhash64(doc_id, F.lit(training.seed)), doc_id
     usable = labels.where(given.isin(0, 1) & ~is_held_out(doc_id)).groupBy(doc_id).agg(F.min(given).alias("label"))
     chosen = usable.join(documents.select(doc_id).distinct(), "doc_id").orderBy(*by_lot).limit(max_examples)
-    examples = documents.select(doc_id, "text").join(F.broadcast(chosen), "doc_id")
-    examples = examples.select(doc_id, "label", map_texts(F.col("text"), sample_chunks, "binary").alias("chunks"))
-    sample = examples.orderBy(*by_lot, "chunks").limit(max_examples).toArrow()
+    text = F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
+    examples = documents.select(doc_id, text).join(F.broadcast(chosen), "doc_id")
+    examples = materialize(examples.withColumn("row", F.monotonically_increasing_id()), "examples")
 
-    data, bounds = from_binary(sample["chunks"])
-    return training.fit(data.reshape(-1, CHUNK_BYTES), bounds // CHUNK_BYTES, sample["label"].to_numpy())
+    order = *by_lot, "digest", "row"
+    sized = examples.select("row", doc_id, F.xxhash64("text").alias("digest"), F.octet_length("text").alias("size"))
+    in_order = Window.orderBy(*order)
+    running = {"place": F.row_number().over(in_order), "before": F.sum("size").over(in_order) - F.col("size")}
+    taken = sized.orderBy(*order).limit(max_examples).withColumns(running).where(F.col("before") < max_sample_bytes)
+    sample = examples.join(F.broadcast(taken.select("row", "place")), "row").toArrow().sort_by("place")
+    return training.fit(*cut_chunks(sample["text"]), sample["label"].to_numpy())
 
 
 def with_quality(documents: DataFrame, network: ByteCnn, accept_from: float = ACCEPT_FROM) -> DataFrame:
     """Add each whole text's `score`, the probability of label 1, and `predicted`, 1 from `accept_from` on.
 
     Nothing but the text goes into a score, and nothing is shuffled. A null text is scored as an empty one. Every row
-    is scored, repeated or not, and columns with these two names are replaced.
+    is scored, repeated or not, an empty table stays empty, and columns with these two names are replaced. A very long
+    text takes a few times its size of memory.
     """
     scored = spread(documents).withColumn("score", _score(documents, network))
     return scored.withColumn("predicted", (F.col("score") >= accept_from).cast("int"))

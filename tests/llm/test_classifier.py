@@ -53,6 +53,28 @@ def test_gradients_match_finite_differences():
         assert loss(up) - loss(down) == pytest.approx(2 * (gradient * step).sum(), rel=0.02)
 
 
+def test_scores_equal_those_of_a_network_written_as_plain_loops():
+    generator, texts = np.random.default_rng(1), ["", "été", junk(3)[:300]]
+    shapes = [(3, 256, 4), (4, 5), 5, 5, 1]
+    network = ByteCnn(*(generator.normal(0, 0.3, shape).astype(np.float32) for shape in shapes))
+
+    def evidence(chunk):
+        responses = [sum(network.filters[n, chunk[at + n]] for n in range(3)) for at in range(len(chunk) - 2)]
+        return np.maximum(np.max(responses, axis=0) @ network.hidden + network.hidden_bias, 0) @ network.output
+
+    for text, score in zip(texts, network.probabilities(pa.array(texts))):
+        data = text.encode().ljust(128, b"\xff")
+        logit = np.mean([evidence(data[at : at + 128]) for at in [*range(0, len(data) - 128, 120), len(data) - 128]])
+        assert score == pytest.approx(1 / (1 + np.exp(-logit - network.output_bias[0])), abs=1e-6)
+
+
+@pytest.mark.parametrize(("max_sample_bytes", "n_examples"), [(30_000, 3), (1 << 20, 10)])
+def test_the_sample_is_bounded_in_rows_and_holds_their_whole_texts(spark, monkeypatch, max_sample_bytes, n_examples):
+    monkeypatch.setattr(Training, "fit", lambda _, chunks, bounds, labels: np.diff(bounds).tolist())
+    corpus, labels = documents(spark, ["x" * 12_008] * 40), table(spark, "labels", [(n, 1, 0) for n in range(40)])
+    assert fit_classifier(corpus, labels, max_examples=10, max_sample_bytes=max_sample_bytes) == [100] * n_examples
+
+
 def test_held_out_labels_of_the_sample_corpus_are_predicted(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     quality = keyed(records(read_table(spark, data_dir, "labels")), "doc_id", "quality")
