@@ -3,7 +3,7 @@
 Words are runs of Unicode letters and digits with their marks, compared without case. In a script written without
 spaces, such as Chinese, Japanese or Thai, each character is a word. A document overlaps a test item when, laid side by
 side, they agree in at least 13 of 16 consecutive words. A shorter item must be there whole, but for the same share
-of replaced words, and one of fewer than 8 words is too common a phrase to prove anything.
+of replaced words, and one of fewer than 8 words without any.
 
 A seed hashes the words under a mask, so a replaced word in one of its gaps does not change it. The masks are chosen
 so that every overlap leaves at least one seed intact: the search is exact.
@@ -11,15 +11,16 @@ so that every overlap leaves at least one seed intact: the search is exact.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.execution import broadcast_object, lookup_side, materialize, spread, union_all
+from marketlake.execution import broadcast_if_small, broadcast_object, materialize, opaque, spread, union_all
 from marketlake.llm.arrays import GOLDEN, portions, ranges, row_numbers
 from marketlake.llm.memory import use_small_batches
 from marketlake.llm.tables import row_key
@@ -27,9 +28,13 @@ from marketlake.llm.words import ALPHANUMERIC, Words, map_texts, split_words, wi
 
 WINDOW = 16
 SUBSTITUTIONS = 3
-MIN_ITEM_WORDS = 8
+# Shorter items have no room for the masks. Each is one seed without gaps.
+MIN_MASKED_WORDS = 8
 MASKS = ("111011", "11010011")
 
+# By default, holding an item of fewer words is reported but removes no document: so short a phrase is too common.
+MIN_TELLING_WORDS = 6
+
 # The index of a block of test items takes about ten times their bytes.
 BLOCK_BYTES = 16 << 20
 
@@ -46,19 +51,25 @@ _UNSPACED_CHARACTER = (
 
 
 def required_matches(item_words: np.ndarray) -> np.ndarray:
-    compared = np.clip(item_words, MIN_ITEM_WORDS, WINDOW)
-    return compared - compared * SUBSTITUTIONS // WINDOW
+    compared = np.minimum(item_words, WINDOW)
+    return compared - (compared >= MIN_MASKED_WORDS) * (compared * SUBSTITUTIONS // WINDOW)
 
 
 class SeedIndex:
     """The seeds of some test items, sorted, behind a bit filter that turns most training seeds away."""
 
-    def __init__(self, items: pa.Table) -> None:
+    def __init__(self, items: pa.Table, min_item_words: int = 1) -> None:
         words = _normalized_words(items["text"].combine_chunks())
         self._item_ids, self._hashes, self._bounds = items["item_id"].combine_chunks(), words.hashes, words.bounds
         self._items = row_numbers(words.bounds)
-        seeds, places = (np.concatenate(parts) for parts in zip(*_seeds(words)))
-        usable = np.flatnonzero(words.counts[self._items[places]] >= MIN_ITEM_WORDS)
+        lengths = words.counts[self._items]
+        self._masks = [*MASKS, *("1" * length for length in range(MIN_MASKED_WORDS) if length in lengths)]
+        indexed = []
+        for mask, (seeds, places) in zip(self._masks, _seeds(words, self._masks)):
+            suits = lengths[places] >= MIN_MASKED_WORDS if mask in MASKS else lengths[places] == len(mask)
+            indexed.append((seeds[suits], places[suits]))
+        seeds, places = map(np.concatenate, zip(*indexed))
+        usable = np.flatnonzero(lengths[places] >= min_item_words)
         order = usable[np.argsort(seeds[usable])]
         self._seeds, self._places = seeds[order], places[order].astype(np.int32)
         self._shift = 64 - (len(order).bit_length() + 3)
@@ -86,14 +97,33 @@ class SeedIndex:
         bounds = pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32())
         return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
 
+    def overlaps_any(self, texts: pa.Array) -> pa.Array:
+        """Whether each text overlaps an item. A passage that many items share is verified for one of them only."""
+        words = _normalized_words(texts)
+        text_of, is_found = row_numbers(words.bounds), np.zeros(len(texts), bool)
+        for places, first, counts in self._posting_lists(words):
+            tried = 0
+            while (open_lists := np.flatnonzero((counts > tried) & ~is_found[text_of[places]])).size:
+                more = np.minimum(counts[open_lists] - tried, tried + 1)
+                for in_texts, in_items in self._pairs(places[open_lists], first[open_lists] + tried, more):
+                    is_found[text_of[self._verified(words, text_of[in_texts], in_texts, in_items)[0]]] = True
+                tried += tried + 1
+        return pa.array(is_found)
+
     def _hits(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The join on seeds, as places in the texts and in the items, a bounded number at a time."""
-        for seeds, places in _seeds(words):
+        return (pairs for lists in self._posting_lists(words) for pairs in self._pairs(*lists))
+
+    def _posting_lists(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each mask: places in the texts, and where the items' places with the same seed begin and how many."""
+        for seeds, places in _seeds(words, self._masks):
             likely = np.flatnonzero(self._filter[(seeds >> self._shift).view(np.int64)])
             first = np.searchsorted(self._seeds, seeds[likely])
-            counts = np.searchsorted(self._seeds, seeds[likely], "right") - first
-            for part in portions(counts, _HITS_AT_ONCE):
-                yield np.repeat(places[likely[part]], counts[part]), self._places[ranges(first[part], counts[part])]
+            yield places[likely], first, np.searchsorted(self._seeds, seeds[likely], "right") - first
+
+    def _pairs(self, places: np.ndarray, first: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
+        for part in portions(counts, _HITS_AT_ONCE):
+            yield np.repeat(places[part], counts[part]), self._places[ranges(first[part], counts[part])]
 
     def _verified(
         self, words: Words, texts: np.ndarray, in_texts: np.ndarray, in_items: np.ndarray
@@ -121,18 +151,61 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, block_bytes:
     where they lie, so no document is shuffled and a passage in very many of them is no hot key.
 
     Null and empty texts overlap nothing. Null ids are passed on, a repeated document gives its rows again and a
-    repeated item counts once. An empty table on either side gives no rows, and other columns are ignored.
+    repeated item counts once. An empty table on either side gives no rows, and other columns are ignored. A very long
+    text is searched whole, in about ten times its size of memory.
     """
-    return _overlaps(documents, benchmark, block_bytes).drop("row_key")
 
+    def each_item(index: Broadcast, texts: DataFrame) -> DataFrame:
+        return texts.select("doc_id", F.inline(_overlaps(index)))
+
+    return _by_block(documents, benchmark, block_bytes, each_item)
+
+
+def contamination_report(documents: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """One row per contaminated document: its overlap with the most `matched_words`, and `n_items`, how many it has.
+
+    So an instruction that many items share adds one row per document that holds it. A tie goes to the smallest item_id
+    and identical documents give one row; other odd rows are treated as in `benchmark_overlaps`.
+    """
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The rows, with all their columns, that overlap no item. Rows that share an id are judged each by its text."""
-    leaked = lookup_side(_overlaps(documents, benchmark, block_bytes).select("row_key"), "contaminated")
+    def closest_item(index: Broadcast, texts: DataFrame) -> DataFrame:
+        ranked = F.transform("overlaps", lambda one: F.struct((-one["matched_words"]).alias("rank"), one.alias("item")))
+        found = texts.withColumn("overlaps", opaque(_overlaps(index))).where(F.size("overlaps") > 0)
+        summary = F.array_min(ranked).alias("closest"), F.size("overlaps").alias("n_items")
+        return found.select("doc_id", "row_key", *summary).distinct()
+
+    per_block = _by_block(documents, benchmark, block_bytes, closest_item).groupBy("doc_id", "row_key")
+    merged = per_block.agg(F.min("closest").alias("closest"), F.sum("n_items").alias("n_items"))
+    return merged.select("doc_id", "closest.item.*", "n_items")
+
+
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES, min_item_words: int = MIN_TELLING_WORDS
+) -> DataFrame:
+    """The rows, with all their columns, that overlap no item of at least `min_item_words` words.
+
+    Rows that share an id are judged each by its text.
+    """
+
+    def any_item(index: Broadcast, texts: DataFrame) -> DataFrame:
+        is_leaked = map_texts(F.col("text"), lambda batch: index.value.overlaps_any(batch), "boolean")
+        return texts.where(is_leaked).select("row_key")
+
+    leaked = broadcast_if_small(_by_block(documents, benchmark, block_bytes, any_item, min_item_words))
     return documents.join(leaked, row_key(documents) == leaked["row_key"], "left_anti")
 
 
-def _overlaps(documents: DataFrame, benchmark: DataFrame, block_bytes: int) -> DataFrame:
+def _overlaps(index: Broadcast) -> Column:
+    return map_texts(F.col("text"), lambda batch: index.value.overlaps(batch), _OVERLAPS)
+
+
+def _by_block(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    block_bytes: int,
+    find: Callable[[Broadcast, DataFrame], DataFrame],
+    min_item_words: int = 1,
+) -> DataFrame:
     use_small_batches(documents.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
     (total_bytes,) = benchmark.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()
@@ -141,9 +214,8 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, block_bytes: int) -> D
 
     def search(block: int) -> DataFrame:
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
-        index = broadcast_object(documents.sparkSession, SeedIndex(some.toArrow()))
-        overlaps = map_texts(F.col("text"), lambda batch: index.value.overlaps(batch), _OVERLAPS)
-        found = materialize(texts.select("doc_id", "row_key", F.inline(overlaps)), "overlaps")
+        index = broadcast_object(documents.sparkSession, SeedIndex(some.toArrow(), min_item_words))
+        found = materialize(find(index, texts), "overlaps")
         index.destroy()
         return found
 
@@ -156,10 +228,10 @@ def _normalized_words(texts: pa.Array) -> Words:
     return split_words(pc.replace_substring_regex(separated, _UNSPACED_CHARACTER, r" \0 "), ALPHANUMERIC)
 
 
-def _seeds(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _seeds(words: Words, masks: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each mask, its seeds and the words at which they begin."""
     room = words.room()
-    for salt, mask in zip(np.arange(len(MASKS), dtype=np.uint64) * GOLDEN, MASKS):
+    for salt, mask in zip(np.arange(len(masks), dtype=np.uint64) * GOLDEN, masks):
         places = np.flatnonzero(room >= len(mask))
         offsets = [offset for offset, mark in enumerate(mask) if mark == "1"]
         yield window_hashes(words.hashes, offsets)[places] + salt, places

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import classifier, mixing, token_files
-from marketlake.llm.decontamination import benchmark_overlaps
+from marketlake.llm.decontamination import contamination_report
 from marketlake.llm.jaccard_join import JaccardJoin, similarity_components
 from marketlake.llm.licenses import with_licenses
 from marketlake.llm.minhash import MinHash
@@ -47,8 +47,8 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every document that holds a passage of the benchmark, once per item that it overlaps."""
-    return benchmark_overlaps(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    """List every document that holds a passage of the benchmark, with its closest item and its number of items."""
+    return contamination_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
