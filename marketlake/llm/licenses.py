@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -39,7 +40,8 @@ class LicenseScanner:
 
     Words are runs of letters and digits, compared without case. A text is aligned in windows of three template
     lengths, one length apart, so a notice is found even if its words recur elsewhere or insertions double its length.
-    Counting words first rules out the texts and windows that cannot reach the coverage.
+    Counting words first rules out the texts and windows that cannot reach the coverage. What a template has in square
+    brackets, such as a name or a version, must also lie verbatim within the aligned stretch.
     """
 
     def __init__(self, templates: Mapping[str, Sequence[str]], min_coverage: float) -> None:
@@ -54,6 +56,7 @@ class LicenseScanner:
         self._required = np.maximum(np.ceil(np.round(min_coverage * words.counts, 9)), 1)
         self._filter = np.zeros(1 << _FILTER_BITS, bool)
         self._filter[self._vocabulary >> 64 - _FILTER_BITS] = True
+        self._phrases = [list(map(self._codes_of, re.findall(r"\[(.*?)]", wording))) for _, wording in named]
 
     def scan(self, texts: pa.Array) -> pa.Array:
         """Each text's matches, best first. Of matches that overlap, only the best is given."""
@@ -66,6 +69,9 @@ class LicenseScanner:
                 found[text].update(self._matches(codes[words.bounds[text] : words.bounds[text + 1]], number))
         return pa.array(map(_best_apart, found), _MATCHES)
 
+    def _codes_of(self, phrase: str) -> list[int]:
+        return self._encode(split_words(pc.utf8_lower(pa.array([phrase])), ALPHANUMERIC).hashes).tolist()
+
     def _encode(self, hashes: np.ndarray) -> np.ndarray:
         """Each word's place in the templates' vocabulary, or one past its end."""
         codes = np.full(len(hashes), len(self._vocabulary))
@@ -84,8 +90,10 @@ class LicenseScanner:
         windows = np.minimum(thirds[:-2] + thirds[1:-1] + thirds[2:], counts).sum(axis=1)
         for start in (np.flatnonzero(windows >= required) * length).tolist():
             pairs = align(codes[start : start + 3 * length].tolist(), template)
-            if len(pairs) >= required:
-                first, last = start + pairs[0][0], start + pairs[-1][0]
+            if len(pairs) < required:
+                continue
+            first, last = start + pairs[0][0], start + pairs[-1][0]
+            if all(_holds(codes[first : last + 1].tolist(), phrase) for phrase in self._phrases[number]):
                 score = len(pairs) - (length - len(pairs)) - (last + 1 - first - len(pairs))
                 yield Match(self._names[number], len(pairs) / length, first, last, score)
 
@@ -97,7 +105,8 @@ def with_licenses(
 
     Equally good matches go by license name and then by place. A text without a match, such as a null or empty one,
     has a null license and coverage 0. Nothing is shuffled, every row is scanned whether repeated or not, and columns
-    with these three names are replaced.
+    with these three names are replaced. An empty table stays empty. A very long text is scanned whole, in about eight
+    times its size of memory.
     """
     scanner = LicenseScanner(templates, min_coverage)
     matches = map_texts(F.col("text"), scanner.scan, from_arrow_type(_MATCHES).simpleString())
@@ -106,6 +115,10 @@ def with_licenses(
     return scanned.withColumns({"license": best["license"], "coverage": F.coalesce(best["coverage"], F.lit(0.0))})
 
 
+def _holds(words: list[int], phrase: list[int]) -> bool:
+    return any(words[start : start + len(phrase)] == phrase for start in range(len(words)))
+
+
 def _tally(rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
     return np.bincount(rows * shape[1] + columns, minlength=shape[0] * shape[1]).reshape(shape)
 

@@ -1,5 +1,7 @@
 """The license notices here are made up for the tests from the standard wordings, some of them altered on purpose."""
 
+import random
+import re
 from itertools import combinations, pairwise
 
 import pyarrow as pa
@@ -7,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marketlake.llm import jobs, license_texts
+from marketlake.llm import jobs, license_texts, licenses
 from marketlake.llm.license_texts import TEMPLATES
 from marketlake.llm.licenses import LicenseScanner, with_licenses
 from marketlake.llm.patience import align, longest_increasing
@@ -17,10 +19,11 @@ from tests.support import keyed, pick, records
 
 repeatable = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 FILLER = " the of and ".join(prose(0, 300))
+SCANNER = LicenseScanner(TEMPLATES, 0.8)
 
 
 def scan(text):
-    return LicenseScanner(TEMPLATES, 0.8).scan(pa.array([text]))[0].as_py()
+    return SCANNER.scan(pa.array([text]))[0].as_py()
 
 
 @given(st.lists(st.integers(0, 20), max_size=9, unique=True))
@@ -53,6 +56,41 @@ def test_every_wording_is_told_from_its_relatives_even_when_repeated(name):
         assert matches[0]["first_word"] == len(FILLER.split())
 
 
+@pytest.mark.parametrize(
+    ("text", "name"),
+    [
+        ("Licensed CC BY-NC 3.0", "CC-BY-NC-3.0"),
+        ("Licensed CC BY-NC 1.0", None),
+        ("Released under the Apache License, Version 1.0", "Apache-1.0"),
+        ("Released under the Other License, Version 2.0", None),
+        ("Released under the GNU Weaker General Public License, version 3", None),
+        (f"{license_texts.MPL_2_NOTICE} Parts are under the GNU Lesser General Public License, Version 2.1", "MPL-2.0"),
+    ],
+)
+def test_a_name_and_version_count_only_verbatim_and_a_notice_beats_a_mention(text, name):
+    assert pick(scan(text), "license")[:1] == ([name] if name else [])
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_the_scanner_equals_aligning_every_window(seed):
+    def words_in(text):
+        return re.findall("[a-z0-9]+", text.lower())
+
+    generator, named = random.Random(seed), [(name, one) for name, wordings in TEMPLATES.items() for one in wordings]
+    planted = [word for _, wording in generator.sample(named, 6) for word in words_in(wording) + prose(wording, 9)]
+    words, found = ["changed" if generator.random() < 0.08 else word for word in planted], set()
+    for name, wording in named:
+        template = words_in(wording)
+        for start in range(0, len(words), len(template)):
+            places = [start + here for here, _ in align(words[start : start + 3 * len(template)], template)]
+            stretch = words[places[0] : places[-1] + 1] if 5 * len(places) >= 4 * len(template) else []
+            phrases = (" ".join(words_in(phrase)) for phrase in re.findall(r"\[(.*?)]", wording))
+            if stretch and all(f" {phrase} " in f" {' '.join(stretch)} " for phrase in phrases):
+                score = 3 * len(places) - len(template) - len(stretch)
+                found.add(licenses.Match(name, len(places) / len(template), places[0], places[-1], score))
+    assert found and scan(" ".join(words)) == [match._asdict() for match in licenses._best_apart(found)]
+
+
 def test_coverage_is_the_share_of_the_template_that_is_left():
     words = license_texts.MIT.replace("/", " ").split()
     edited = [f"{word} inserted" if n % 10 == 5 else word for n, word in enumerate(words) if n % 10]
