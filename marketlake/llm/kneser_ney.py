@@ -50,10 +50,10 @@ class Tally(NamedTuple):
 
 
 class Block:
-    """The n-grams of some whole documents, each of which begins with a start mark, under hashes of `key_bits`."""
+    """The n-grams of some whole documents, each of which begins with a start mark, under 64-bit hashes."""
 
-    def __init__(self, words: np.ndarray, bounds: np.ndarray, key_bits: int) -> None:
-        self._bounds, self._shift = bounds, 64 - key_bits
+    def __init__(self, words: np.ndarray, bounds: np.ndarray) -> None:
+        self._bounds = bounds
         self._stream = np.insert(words, bounds[:-1], 0)
         self._marks = bounds[:-1] + np.arange(len(bounds) - 1)
         self._places = np.delete(np.arange(len(self._stream), dtype=np.int32), self._marks)
@@ -118,6 +118,6 @@ class Block:
             for _ in range(n):
                 hashes = mix(np.roll(hashes, 1) * GOLDEN + self._stream)
                 hashes[self._marks] = GOLDEN
-            keys, at = np.unique(hashes >> self._shift, return_inverse=True)
+            keys, at = np.unique(hashes, return_inverse=True)
             self._ngrams[n] = keys, at.astype(np.int32)
         return self._ngrams[n]

@@ -32,12 +32,6 @@ from marketlake.llm.words import small_batches, split_words
 _DOCUMENT = "doc_id long, lang string, " + ", ".join(f"{name} long" for name in STATS)
 _MESSAGE = "n int, shard long, block long, keys binary, counts binary, tally array<long>"
 
-_WORD_BITS = 48
-# Hashes of n-grams have this many bits more than it takes to number the corpus's words, so at any size fewer than
-# one n-gram in a thousand shares its counts with another. Small corpora get more.
-_SPARE_BITS = 10
-_MIN_KEY_BITS = 38
-
 
 class ScoredCorpus(NamedTuple):
     """The `documents` with their counts and perplexity, and the `model`, a row of packed arrays per order and shard."""
@@ -52,6 +46,7 @@ class Bands:
 
     Above them lies text unlike the language. The lower band is wide because a text that merely has copies in the
     corpus is easy to predict as well; it is meant for templates and stutter, and leaves copies to deduplication.
+    The defaults suit order 2. Higher orders learn copied texts by heart, which then fall below this lower band.
     """
 
     lower: float = 0.25
@@ -83,10 +78,13 @@ def apply_quality_rules(
 
 
 def score_corpus(documents: DataFrame, order: int = 2, block_words: int = 2_000_000) -> ScoredCorpus:
-    """Count a model of this `order` over all documents and score each. `block_words` bounds a task's memory."""
+    """Count every n-gram up to this `order` in all documents, under 64-bit hashes, and score each document.
+
+    A task's memory is in proportion to `block_words`, or to the longest text if that has more: a text is never cut.
+    """
     blocks = bucketed(_encode_blocks(documents, block_words), "block", "word-blocks")
     (n_words,) = blocks.select(F.coalesce(F.sum("n_words"), F.lit(0))).first()
-    corpus = _Corpus(blocks, max(n_words.bit_length() + _SPARE_BITS, _MIN_KEY_BITS), 1 + n_words // block_words)
+    corpus = _Corpus(blocks, 1 + n_words // block_words)
 
     exchanged: list[DataFrame] = []
     for n in range(order, 0, -1):
@@ -106,7 +104,7 @@ def _encode_blocks(documents: DataFrame, block_words: int) -> DataFrame:
         for batch in small_batches(batches):
             words = split_words(batch["text"])
             described.append(pa.record_batch({"doc_id": batch["doc_id"], "lang": batch["lang"], **text_stats(words)}))
-            hashes.append(model_words(words) >> 64 - _WORD_BITS)
+            hashes.append(model_words(words))
             size += len(hashes[-1]) + 8 * batch.num_rows
             if size >= block_words:
                 yield _block_row(described, hashes)
@@ -135,12 +133,11 @@ def _block_row(described: list[pa.RecordBatch], hashes: list[np.ndarray]) -> pa.
 
 class _Corpus(NamedTuple):
     blocks: DataFrame
-    key_bits: int
     n_shards: int
 
     def exchange(self, n: int, longer: DataFrame | None) -> DataFrame:
         """Store the shards and answers of order `n`, given those of the order above, if there is one."""
-        shard_width = -(-(1 << self.key_bits) // self.n_shards)
+        n_shards = self.n_shards
 
         def share(block_id: int, block: Block, _: pa.Table, answers: pa.Table) -> pa.Table:
             if is_highest:
@@ -148,7 +145,7 @@ class _Corpus(NamedTuple):
             else:
                 marked = _answer_table(answers, n + 1, block)[:, 0]
                 table = block.continuations(n, (marked >> 1) * (marked & 1))
-            shards, sizes = np.unique(block.keys(n) // shard_width, return_counts=True)
+            shards, sizes = np.unique((block.keys(n) >> 32) * n_shards >> 32, return_counts=True)
             bounds = bounds_of(sizes)
             keys, counts = pack_steps(block.keys(n), bounds), pack(table.ravel(), bounds * table.shape[1])
             return _messages(n, shards.astype(np.int64), [block_id] * len(shards), keys, counts)
@@ -171,12 +168,10 @@ class _Corpus(NamedTuple):
         return self._per_block(messages, score, f"{_DOCUMENT}, perplexity double")
 
     def _per_block(self, messages: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
-        key_bits = self.key_bits
-
         def on_block(row: pa.Table, answers: pa.Table) -> pa.Table:
             documents = pa.Table.from_struct_array(row["documents"][0].values)
             words = unpack_steps(row["vocabulary"])[0][unpack(row["codes"])[0].view(np.int64)]
-            block = Block(words, bounds_of(documents["n_words"].to_numpy()), key_bits)
+            block = Block(words, bounds_of(documents["n_words"].to_numpy()))
             del words
             return work(row["block"][0].as_py(), block, documents, answers)
 
@@ -199,10 +194,7 @@ def _add_up(shares: pa.Table) -> pa.Table:
     answered[first, 0] += 1
     answers = _messages(n, shares["shard"], shares["block"], None, pack(answered.ravel(), bounds * table.shape[1]))
 
-    # A highest-order n-gram seen once adds nothing when its own occurrence is left out, so it is only tallied.
-    is_stored = table.sum(axis=1) > 1 if table.shape[1] == 1 else slice(None)
-    keys, counts = keys[is_stored], table[is_stored].ravel()
-    keys, counts = pack_steps(keys, bounds_of([len(keys)])), pack(counts, bounds_of([len(counts)]))
+    keys, counts = pack_steps(keys, bounds_of([len(keys)])), pack(table.ravel(), bounds_of([table.size]))
     return pa.concat_tables([_messages(n, [shard], [None], keys, counts, [Tally.of(table[:, 0])]), answers])
 
 

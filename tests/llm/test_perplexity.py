@@ -61,6 +61,9 @@ def test_perplexities_match_the_textbook_model(spark, configure, order, block_wo
     shards = scored.model.where(f"n = {order}").orderBy("shard").toArrow()
     keys, _ = unpack_steps(shards["keys"])
     assert (keys[1:] > keys[:-1]).all() and shards.num_rows == 1 + sum(map(len, map(str.split, texts))) // block_words
+    padded = [[None] * (order - 1) + text.split() for text in texts]
+    ngrams = {tuple(words[n : n + order]) for words in padded for n in range(len(words) - order + 1)}
+    assert len(keys) == len(ngrams | {"the start mark"})
 
 
 @given(st.lists(st.lists(st.sampled_from(["a ", "a a a a ", "é ", "#<", "\n", "\r", "a"])).map("".join), max_size=4))
