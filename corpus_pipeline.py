@@ -2,7 +2,8 @@
 
 Every stage takes (spark, docs, sf_dir), where `sf_dir` holds the tables `documents`, `labels` and `benchmark`. All
 but the last return rows of `docs` with their columns unchanged, extra ones included, and an empty table passes
-through all of them. The operators in `marketlake.llm` say more on nulls and repeated rows.
+through all of them. A very long text is processed whole by each, in up to about ten times its size of memory. The
+operators in `marketlake.llm` say more on nulls and repeated rows.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_DIR corpus_pipeline.py TABLES_DIR NEW_OUTPUT_DIR
 """
@@ -22,7 +23,10 @@ OUTPUT_DIR = "spark.marketlake.corpus.outputDir"
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the labelled documents rejects. Without any labels, all rows stay."""
+    """Drop what a classifier trained on the labelled documents rejects. Without any labels, all rows stay.
+
+    A null text is judged as an empty one, and repeated rows share their verdict.
+    """
     return classifier.drop_rejected(docs, classifier.fit_classifier(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -42,7 +46,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row's token ids to the folder set as `OUTPUT_DIR`, and return its place and checksum there."""
+    """Write every row's token ids to the folder set as `OUTPUT_DIR`, and return its place and checksum there.
+
+    A null text is just the end id, and a repeated row is written each time.
+    """
     return jobs.export_tokens(docs, spark.conf.get(OUTPUT_DIR, None))
 
 
