@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.execution import lookup_side
 from marketlake.functions.text import joined_in_order
 from marketlake.llm.words import word_count
-from marketlake.operators.series import IS_CUT, SEGMENT, Series
 
 PART = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
 
@@ -90,17 +90,17 @@ class PartVisitor:
 
 
 def format_conversations(
-    turns: DataFrame, visitor: PartVisitor = PartVisitor(), trained_role: str = "assistant"
+    turns: DataFrame, visitor: PartVisitor = PartVisitor(), trained_role: str = "assistant", row_turns: int = 4096
 ) -> DataFrame:
     """Format `turns` (conv_id, turn, role, parts: array of `PART`) into one row per conversation.
 
     It has the `text`, the `loss_spans` (start, length) over the text parts of the `trained_role`, the `attachments`
     (start, type, uri, n_tokens) in the order of their placeholders, and `n_tokens` with all placeholders expanded.
-    A conversation with too many turns for one task, as `Series` judges, `is_split` into rows numbered by `segment`.
+    A conversation of more than `row_turns` turns `is_split` into a row for each `segment` of that many turn numbers.
 
     Turns go by `turn`, nulls last, and ties by role and content; repeated rows are repeated turns. A null role, text,
     part or list of parts is empty, and rows without a conv_id form one conversation. An empty table gives no rows,
-    and other columns are ignored.
+    a very long text is carried whole, and other columns are ignored.
     """
     flattened = turns.select(
         # Inside a struct, a null id is a key like any other.
@@ -111,9 +111,16 @@ def format_conversations(
         "parts",
         F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(ROLE_END)).alias("head"),
     )
-    series = Series.of(flattened, ["conversation"], ["is_unnumbered", "turn"])
-    in_segment = Window.partitionBy(*series.segment_key)
-    numbered = series.rows.withColumn("place", F.row_number().over(in_segment.orderBy(*series.order, "role", "parts")))
+    sizes = flattened.groupBy("conversation").agg((F.count("*") > row_turns).alias("is_split"))
+    long = lookup_side(sizes.where("is_split"), "long-conversations")
+    if long.isEmpty():
+        marked = flattened.withColumn("is_split", F.lit(False))
+    else:
+        marked = flattened.join(long, "conversation", "left").fillna({"is_split": False})
+    segment = F.when(F.col("is_split"), F.coalesce(F.floor(F.col("turn") / row_turns), F.lit(2**63 - 1))).otherwise(0)
+    in_segment = Window.partitionBy("conversation", "segment")
+    place = F.row_number().over(in_segment.orderBy("is_unnumbered", "turn", "role", "parts"))
+    numbered = marked.withColumn("segment", segment).withColumn("place", place)
     # Visiting after the shuffle moves every text once.
     visited = numbered.withColumn("parts", F.transform(F.coalesce("parts", F.array()), visitor.visit))
 
@@ -133,13 +140,13 @@ def format_conversations(
         attachments=F.transform(attached, lambda span: span.dropFields("length")),
     )
     turn_tokens = _total(F.col("parts.n_tokens")) + word_count(F.col("role")) + len(MARKERS)
-    gathered = placed.groupBy(*series.segment_key, IS_CUT).agg(
+    gathered = placed.groupBy("conversation", "segment", "is_split").agg(
         F.sort_array(F.collect_list(turn)).alias("turns"), F.sum(turn_tokens).alias("n_tokens")
     )
     return gathered.select(
         "conversation.conv_id",
-        F.col(SEGMENT).alias("segment"),
-        F.col(IS_CUT).alias("is_split"),
+        "segment",
+        "is_split",
         F.array_join("turns.text", "").alias("text"),
         F.flatten("turns.loss_spans").alias("loss_spans"),
         F.flatten("turns.attachments").alias("attachments"),

@@ -89,7 +89,7 @@ def with_token_counts(documents: DataFrame, pieces: Iterable[tuple[str, float]])
     """Add `n_tokens`, the number of tokens in each whole `text` under the unigram vocabulary `pieces`.
 
     Nothing is shuffled. Null and empty texts count 0, every row is counted whether repeated or not, and a column of
-    that name is replaced.
+    that name is replaced. An empty table stays empty, and a very long text takes about four times its size of memory.
     """
     counter = broadcast_object(documents.sparkSession, UnigramCounter(pieces))
     counts = map_texts(F.col("text"), lambda texts: counter.value.count(texts), "long", MEMO_SLICE_BYTES)

@@ -7,7 +7,6 @@ import re
 from pyspark.sql import functions as F
 
 from marketlake.llm import chat
-from marketlake.operators.series import MIN_SEGMENT_ROWS
 from tests.llm.support import ODD_TEXTS, plan_of, table, with_clashes
 from tests.support import keyed, pick, records
 
@@ -81,11 +80,11 @@ def test_any_text_is_read_back_exactly_and_only_the_assistants_is_trained_on(spa
     assert not expected and not output.where(F.col("text").contains("[INST]")).count()
 
 
-def test_a_conversation_that_holds_most_turns_is_formatted_in_segments(spark, configure):
+def test_a_conversation_that_holds_most_turns_is_formatted_in_segments(spark):
     rows = [(n % 10 // 9 or None, n // 2 or None, ("user", "assistant")[n % 3 % 2], f"é {n}") for n in range(3000)]
     expected = records(chat.conversation_digests(formatted(spark, rows)))
-    configure({MIN_SEGMENT_ROWS: 1})
-    segments = formatted(spark, rows)
+    turns = table(spark, "conversations", rows).withColumn("parts", chat.text_parts(F.col("text")))
+    segments = chat.format_conversations(turns, row_turns=150)
     assert segments.agg(F.max(F.size(chat.parse_turns(F.col("text"))))).first()[0] < 400
     assert records(chat.conversation_digests(segments)) == expected
 
