@@ -1,83 +1,172 @@
-"""Assembling WARC records into captures: a response or revisit with the requests and metadata concurrent to it."""
+"""Assembling WARC records into captures: a response or revisit with the requests and metadata concurrent to it.
+
+A crawler writes a capture's records side by side, so linked neighbours are first stored together as a run. Joining the
+runs on their ids alone then shows which are whole captures already. Only the records of the others are shuffled.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from marketlake.execution import lookup_side, materialize
+from marketlake.llm.components import connected_components
+from marketlake.llm.memory import use_small_batches
 from marketlake.operators.keyed import lookup
 
 ANSWER_TYPES = ("response", "revisit", "resource")
 COMPANION_TYPES = ("request", "metadata")
 
 _PAYLOAD = ("payload_bytes", "payload_digest", "payload")
+_FIELDS = ("record_type", "refers_to", "target_uri", "date", "http_head", *_PAYLOAD)
 
 
 def assemble_captures(records: DataFrame, row_records: int = 10_000) -> DataFrame:
     """Nest the records of `warc_files.read_records` into one row per capture, wherever in the archives they lie.
 
     A row has capture_id, target_uri, date, the `response` and the lists `requests` and `metadata`, ordered by record
-    id. WARC-Concurrent-To counts in either direction, and also through one other record, as for metadata that names
-    only the request. A revisit gets the payload, length and digest of the record it refers to, or nulls without it.
-    Only a capture of more than `row_records` records takes several rows, numbered by `part`, the response in part 0.
-
-    A record linked to several answers joins the nearest, on a tie the one with the smallest id. Requests and metadata
-    without an answer are captures with a null response. A record without an id is named after its content, and
-    records that share an id count once. Other types, such as warcinfo or a null one, are left out. No records give
-    no rows, and other columns are ignored.
+    id. WARC-Concurrent-To counts in either direction and through any number of requests, metadata and lost records.
+    A revisit gets the payload, length and digest of the record it refers to, or nulls without it. Only a capture of
+    more than `row_records` records takes several rows, numbered by `part`, the response in part 0.
+
+    A record joins the smallest answer that it is linked to directly, or else the smallest that its links lead to.
+    Linked records without an answer are one capture with a null response, named after the smallest. A record without
+    an id is named after its content, and records that share an id count once. Other types, such as warcinfo or a null
+    one, are left out. A very long payload is carried whole. No records give no rows, and other columns are ignored.
     """
-    kind = F.col("record_type")
-    fields = ["record_type", "refers_to", "target_uri", "date", "http_head", *_PAYLOAD]
-    made_up_id = F.concat(F.lit("unnamed:"), F.md5(F.to_json(F.struct(*fields))))
-    records = records.where(kind.isin(*ANSWER_TYPES, *COMPANION_TYPES))
-    records = records.select(F.coalesce("record_id", made_up_id).alias("record_id"), "concurrent_to", *fields)
-    records = _once_each(records)
-
-    answers = _with_revisited_payloads(records.where(kind.isin(*ANSWER_TYPES)))
-    companions = records.where(kind.isin(*COMPANION_TYPES)).join(_owners(records, row_records), "record_id", "left")
-    members = answers.unionByName(companions, allowMissingColumns=True)
-
+    made_up_id = F.concat(F.lit("unnamed:"), F.md5(F.to_json(F.struct(*_FIELDS))))
+    records = records.where(F.col("record_type").isin(*ANSWER_TYPES, *COMPANION_TYPES))
+    records = records.select(F.coalesce("record_id", made_up_id).alias("record_id"), "concurrent_to", *_FIELDS)
+    runs = materialize(_runs(records, row_records), "warc-records", "zstd")
+
+    entangled = lookup_side(_entangled(runs), "entangled-runs")
+    captures = _nested(runs.join(entangled, "run", "left_anti"), F.lit(None), F.lit(0))
+    if not entangled.isEmpty():
+        scattered = _once_each(runs.join(entangled, "run", "left_semi").select(F.inline("members")))
+        owned = scattered.join(_owners(scattered, row_records), "record_id", "left")
+        row = F.coalesce("capture_id", "record_id").alias("owner"), F.coalesce("part", F.lit(0)).alias("part")
+        gathered = owned.groupBy(*row).agg(F.collect_list(F.struct(*records.columns)).alias("members"))
+        captures = captures.union(materialize(_nested(gathered, F.col("owner"), F.col("part")), "captures", "zstd"))
+    return _with_revisited_payloads(captures)
+
+
+def payload_report(captures: DataFrame, name: Column) -> DataFrame:
+    """For each capture its `name`, the length and SHA-256 of the payload that it holds, and its record counts.
+
+    `refers_to` is the name of the capture that a revisit repeats.
+    """
+    described = captures.select(
+        "capture_id",
+        name.alias("name"),
+        F.length("response.payload").cast("long").alias("payload_bytes"),
+        F.sha2("response.payload", 256).alias("payload_digest"),
+        "response.record_type",
+        F.col("response.refers_to").alias("original_id"),
+        F.size("requests").alias("n_requests"),
+        F.size("metadata").alias("n_metadata"),
+    )
+    described = materialize(described, "capture-payloads")
+    originals = described.select(F.col("capture_id").alias("original_id"), F.col("name").alias("refers_to"))
+    revisits = lookup(described.where("original_id IS NOT NULL"), originals, "original_id")
+    named = revisits.unionByName(described.where("original_id IS NULL"), allowMissingColumns=True)
+    return named.select(*described.columns[1:5], "refers_to", "n_requests", "n_metadata")
+
+
+def _runs(records: DataFrame, run_records: int) -> DataFrame:
+    """Each `run` of neighbouring `members` that are linked, have different ids and include at most one answer."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in filter(len, batches):
+            batch, starts, own, named, is_answered = pa.concat_batches([*held, batch]), [], set(), set(), False
+            heads = zip(*batch.select(["record_id", "concurrent_to", "record_type"]).to_pydict().values())
+            for place, (record_id, links, kind) in enumerate(heads):
+                ids, is_answer = {record_id, *(links or ())} - {None}, kind in ANSWER_TYPES
+                if named.isdisjoint(ids) or record_id in own or len(own) >= run_records or (is_answer and is_answered):
+                    starts.append(place)
+                    own, named, is_answered = set(), set(), False
+                own.add(record_id)
+                named |= ids
+                is_answered |= is_answer
+            yield _as_runs(batch, starts)
+            held = [batch[starts[-1] :]]
+        yield from (_as_runs(last, [0, len(last)]) for last in held)
+
+    use_small_batches(records.sparkSession)
+    runs = records.mapInArrow(cut, StructType().add("members", ArrayType(records.schema.toNullable())))
+    return runs.withColumn("run", F.monotonically_increasing_id())
+
+
+def _as_runs(records: pa.RecordBatch, bounds: list[int]) -> pa.RecordBatch:
+    members = pa.StructArray.from_arrays(records.columns, records.column_names)
+    return pa.record_batch({"members": pa.ListArray.from_arrays(bounds, members)})
+
+
+def _entangled(runs: DataFrame) -> DataFrame:
+    """The runs that have or name an id that another run has or names too."""
+    ids = F.array_union("members.record_id", F.flatten(F.array_compact("members.concurrent_to")))
+    mentions = runs.select("run", F.explode(ids).alias("id")).withColumn("id", F.xxhash64("id"))
+    shared = lookup_side(mentions.groupBy("id").count().where("count > 1").select("id"), "shared-ids")
+    return mentions.join(shared, "id", "left_semi").select("run").distinct()
+
+
+def _nested(groups: DataFrame, capture_id: Column, part: Column) -> DataFrame:
     def of_type(*types: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(kind.isin(*types), F.struct("record_id", *fields))))
+        chosen = F.filter("members", lambda member: member["record_type"].isin(*types))
+        return F.sort_array(F.transform(chosen, lambda member: member.dropFields("concurrent_to")))
 
-    row = F.coalesce("capture_id", "record_id").alias("capture_id"), F.coalesce("part", F.lit(0)).alias("part")
-    captures = members.groupBy(*row).agg(
-        F.get(of_type(*ANSWER_TYPES), 0).alias("response"),
-        of_type("request").alias("requests"),
-        of_type("metadata").alias("metadata"),
-    )
+    lists = {"requests": of_type("request"), "metadata": of_type("metadata")}
+    nested = groups.withColumns({"response": F.get(of_type(*ANSWER_TYPES), 0), **lists})
     leading = F.coalesce("response", F.get("requests", 0), F.get("metadata", 0))
-    about = (leading[name].alias(name) for name in ("target_uri", "date"))
-    return captures.select("capture_id", "part", *about, "response", "requests", "metadata")
+    return nested.select(
+        F.coalesce(capture_id, "response.record_id", F.array_min("members.record_id")).alias("capture_id"),
+        part.cast("long").alias("part"),
+        *(leading[name].alias(name) for name in ("target_uri", "date")),
+        "response",
+        *lists,
+    )
 
 
 def _once_each(records: DataFrame) -> DataFrame:
     """Store the records, and find the repeats by their ids alone so that no payload is shuffled for it."""
-    stored = materialize(records.withColumn("row", F.monotonically_increasing_id()), "warc-records", "zstd")
+    stored = materialize(records.withColumn("row", F.monotonically_increasing_id()), "scattered-records", "zstd")
     repeats = stored.groupBy("record_id").agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1")
     marked = stored.join(lookup_side(repeats, "repeated-records"), "record_id", "left")
     return marked.where("first IS NULL OR first = row").select(*records.columns)
 
 
 def _owners(records: DataFrame, row_records: int) -> DataFrame:
-    """The capture_id and part of each record_id that is one or two links away from an answer."""
+    """The capture_id and part of each request and metadata record."""
+    is_answer = F.col("record_type").isin(*ANSWER_TYPES)
+    answers = records.where(is_answer).select("record_id")
     named = records.select(F.col("record_id").alias("near"), F.explode("concurrent_to").alias("record_id"))
-    links = named.union(named.select("record_id", "near"))
-    answers = records.where(F.col("record_type").isin(*ANSWER_TYPES)).select(F.col("record_id").alias("near"))
-    direct = links.join(answers, "near", "left_semi").groupBy("record_id").agg(F.min("near").alias("direct"))
-    onward = lookup(links, direct.toDF("near", "indirect"), "near", "inner").drop("near")
-    nearest = F.coalesce(F.min("direct"), F.min("indirect")).alias("capture_id")
-    owners = direct.unionByName(onward, allowMissingColumns=True).groupBy("record_id").agg(nearest)
-    owners = materialize(owners.where("record_id != capture_id"), "capture-members")
+    links = lookup(named.union(named.select("record_id", "near")), answers, "record_id", "left_anti")
+    direct = lookup(links, answers.toDF("near"), "near", "left_semi").groupBy("record_id")
+    direct = direct.agg(F.min("near").alias("direct"))
+    chained = lookup(links, answers.toDF("near"), "near", "left_anti").select("record_id", "near")
+    chains = connected_components(chained.toDF("node", "root")).toDF("record_id", "chain")
+
+    present = records.where(~is_answer).select("record_id", F.col("record_id").alias("own_id"))
+    nodes = present.join(direct, "record_id", "full").join(chains, "record_id", "left")
+    nodes = nodes.withColumn("chain", F.coalesce("chain", "record_id"))
+    reached = nodes.groupBy("chain").agg(F.coalesce(F.min("direct"), F.min("own_id")).alias("reached"))
+    owners = lookup(nodes.where("own_id IS NOT NULL"), reached, "chain")
+    owners = materialize(owners.select("record_id", F.coalesce("direct", "reached").alias("capture_id")), "owners")
     crowded = owners.groupBy("capture_id").agg(F.ceil(F.count("*") / row_records).alias("parts")).where("parts > 1")
     part = F.pmod(F.xxhash64("record_id"), F.col("parts")).alias("part")
     return owners.join(lookup_side(crowded, "crowded"), "capture_id", "left").select("record_id", "capture_id", part)
 
 
-def _with_revisited_payloads(answers: DataFrame) -> DataFrame:
-    is_revisit = F.col("record_type") == "revisit"
-    stored, revisits = answers.where(~is_revisit), answers.where(is_revisit).drop(*_PAYLOAD)
-    payloads = stored.select(F.col("record_id").alias("refers_to"), *_PAYLOAD)
-    wanted = payloads.join(lookup_side(revisits.select("refers_to").distinct(), "revisited"), "refers_to", "left_semi")
-    return stored.unionByName(lookup(revisits, wanted, "refers_to"))
+def _with_revisited_payloads(captures: DataFrame) -> DataFrame:
+    response = F.col("response")
+    is_revisit = response["record_type"].eqNullSafe("revisit")
+    others, revisits = captures.where(~is_revisit), captures.where(is_revisit).withColumn("id", response["refers_to"])
+    payloads = others.select(response["record_id"].alias("id"), *(response[name].alias(name) for name in _PAYLOAD))
+    wanted = payloads.join(lookup_side(revisits.select("id").distinct(), "revisited"), "id", "left_semi")
+    for name in _PAYLOAD:
+        response = response.withField(name, F.col(name))
+    return others.union(lookup(revisits, wanted, "id").withColumn("response", response).select(*others.columns))

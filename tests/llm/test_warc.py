@@ -13,6 +13,8 @@ from hypothesis import strategies as st
 from marketlake.execution import MAX_BROADCAST_BYTES
 from marketlake.llm.captures import assemble_captures
 from marketlake.llm.warc_files import read_records, split_records, write_archives
+from marketlake.session import build_session
+from tests.llm import brute_force
 from tests.llm.support import table, with_clashes
 from tests.support import keyed, pick, records
 
@@ -103,6 +105,35 @@ def test_records_are_joined_across_archives_whichever_way_they_point(spark, tmp_
     assert keyed(captures, "capture_id", "response")["<v>"]["payload_bytes"] is None
 
 
+def test_assembly_equals_brute_force_on_a_random_graph_of_links(spark, tmp_path):
+    generator = random.Random(1)
+    kinds = generator.choices(["response", "request", "metadata", "lost"], [2, 3, 5, 1], k=400)
+    links = [(n, generator.choice([n - 1, n - 1, n + 1, generator.randrange(400)]) % 400) for n in range(400)]
+    links = [link for link in generator.sample(links, 300) if kinds[link[0]] != "lost"]
+    present = [n for n, kind in enumerate(kinds) if kind != "lost"]
+    written = [record(f"<{n:03d}>", kinds[n], *(f"<{b:03d}>" for a, b in links if a == n)) for n in present]
+    for name, some in {"a": written[:200], "b": written[190:]}.items():
+        (tmp_path / f"{name}.warc.gz").write_bytes(gzip.compress(b"".join(some)))
+
+    def answers_beside(nodes):
+        return [b for link in links for a, b in (link, link[::-1]) if a in nodes and kinds[b] == "response"]
+
+    chains = brute_force.components(400, [link for link in links if "response" not in map(kinds.__getitem__, link)])
+    expected = {}
+    for n in present:
+        chain = {other for other in range(400) if chains[other] == chains[n]}
+        owners = [n] if kinds[n] == "response" else answers_beside({n}) or answers_beside(chain) or chain & {*present}
+        expected[f"<{n:03d}>"] = f"<{min(owners):03d}>"
+    members = "explode(array_compact(concat(array(response.record_id), requests.record_id, metadata.record_id)))"
+    found = assemble_captures(read_records(spark, str(tmp_path))).selectExpr("capture_id", f"{members} AS record_id")
+    assert keyed(records(found), "record_id", "capture_id") == expected
+
+
+def test_archives_are_read_on_a_session_that_was_reused_with_another_fixed_setting(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(record("<r>", "response"))
+    assert read_records(build_session(settings={"spark.task.maxFailures": "3"}), str(tmp_path)).count() == 1
+
+
 def test_an_uncompressed_archive_larger_than_a_split_is_read_in_one_pass(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.execution.arrow.maxRecordsPerBatch": 7})
     blocks = {f"<r{n}>": record("<inner>", "response") * n + bytes(range(256)) for n in range(60)}
