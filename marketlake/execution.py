@@ -21,6 +21,8 @@ from marketlake.sources import files
 # Setting: the largest measured side of a join that is broadcast.
 MAX_BROADCAST_BYTES = "spark.marketlake.maxBroadcastBytes"
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _DEFAULT_MAX_BROADCAST_BYTES = 32 << 20
 _MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 _FEW_FILES = 64
@@ -50,13 +52,12 @@ def bucketed(rows: DataFrame, key: str, label: str) -> DataFrame:
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark remove a query's shuffle files as soon as it ends, not when it next collects its garbage."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 A body is parsed as a variant and then cast to its declared schema. That cast turns each ill-typed element into
 null by itself, so a bad article or field never takes its neighbours with it. Numbers are declared as text because
 the service sends them both ways.
+
+Every function that parses bodies turns `spark.sql.variant.allowDuplicateKeys` on in its session, for good.
 """
 
 from __future__ import annotations

@@ -26,7 +26,7 @@ def apply(lake: Lake, commands: DataFrame) -> None:
     """Let the adds, edits and removes take effect, each once, as if all requests so far had arrived in order."""
     _finish_interrupted(lake)
     batch = lake.next_number(WATCHLIST_COMMANDS)
-    steps = watchlists.as_steps(commands).distinct()
+    steps = watchlists.as_steps(commands)
     if batch:
         steps = materialize(pending(lake, materialize(steps, "commands")), "new-commands")
     touched = steps.select(*ENTRY)
@@ -37,8 +37,9 @@ def apply(lake: Lake, commands: DataFrame) -> None:
         return
     logged = log.read()
     history = _of_entries(logged, touched) if batch else None
-    new = union_all([watchlists.unlogged_writes(_of_entries(table.read(), touched), history, batch), steps])
-    logged = log.replace(union_all([logged, new.withColumn("batch", F.lit(batch).cast("bigint"))]))
+    unlogged = watchlists.unlogged_writes(_of_entries(table.read(), touched), history, batch)
+    new = union_all([unlogged, steps.distinct()]).withColumn("batch", F.lit(batch).cast("bigint"))
+    logged = log.replace(union_all([logged, new]))
     _write_entries(lake, table, logged, batch)
 
 
