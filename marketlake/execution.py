@@ -31,10 +31,12 @@ _SMALL_FILE = 128 << 20
 
 def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute `rows` once, into shared storage, where they outlive the loss of any executor."""
-    spark = rows.sparkSession
-    path = files.scratch_path(spark, label)
+    return _stored(rows, files.scratch_path(rows.sparkSession, label), compression)
+
+
+def _stored(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     rows.write.parquet(path, compression=compression)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def bucketed(rows: DataFrame, key: str, label: str) -> DataFrame:
@@ -62,9 +64,12 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark rows for broadcasting if, measured as JSON, they stay within `MAX_BROADCAST_BYTES`."""
-    limit = int(stored.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES)))
     (size,) = stored.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return F.broadcast(stored) if (size or 0) <= limit else stored
+    return F.broadcast(stored) if (size or 0) <= _broadcast_limit(stored.sparkSession) else stored
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES)))
 
 
 def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
@@ -85,7 +90,11 @@ class _WithCode:
 
 def lookup_side(rows: DataFrame, label: str) -> DataFrame:
     """Store one side of a join. It is broadcast if it measures small; if not, Spark can split the join's hot keys."""
-    return broadcast_if_small(materialize(rows, label))
+    spark = rows.sparkSession
+    path = files.scratch_path(spark, label)
+    stored = _stored(rows, path)
+    # Files far beyond the limit need no measuring; nearer to it, their own overhead could tip the scales.
+    return stored if files.total_size(spark, path) > 4 * _broadcast_limit(spark) else broadcast_if_small(stored)
 
 
 def spread(rows: DataFrame) -> DataFrame:
