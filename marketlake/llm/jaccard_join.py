@@ -20,7 +20,7 @@ task holds more than one tile. Only sets that pass all filters without being lin
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +38,9 @@ from marketlake.llm.overlaps import overlap_matrix, spanning_forest
 from marketlake.llm.words import shingle_sets, small_batches
 from marketlake.operators.keyed import lookup
 
+# All sets of a home's block meet each other, so small blocks cost least there. Visits cost least with large ones.
+_HOME_BLOCK_SETS = 64
+
 _PARTIAL_OVERLAPS = """tile long, guests array<long>, guest_sizes array<long>, hosts array<long>,
     host_sizes array<long>, overlaps binary"""
 
@@ -169,7 +172,8 @@ def _prefix_postings(sets: DataFrame, join: JaccardJoin) -> DataFrame:
 
 def _home_tiles(nodes: DataFrame, join: JaccardJoin) -> DataFrame:
     """A tile for each block of each home, in which its nodes and the home itself are all both guests and hosts."""
-    dealt = lookup(nodes, nodes.groupBy("group").agg(join.block_count().alias("blocks")), "group")
+    blocks = replace(join, block_sets=min(join.block_sets, _HOME_BLOCK_SETS)).block_count()
+    dealt = lookup(nodes, nodes.groupBy("group").agg(blocks.alias("blocks")), "group")
     tile = F.xxhash64("group", F.pmod(F.xxhash64("node"), F.col("blocks"))).alias("tile")
     members = dealt.select(tile, F.explode(F.array("node", "group")).alias("node")).distinct()
     return members.withColumns({"is_guest": F.lit(True), "is_host": F.lit(True)})
