@@ -6,7 +6,9 @@
 3. Nodes are grouped under their `home`, the smallest node on any of their prefix lists, and large groups are dealt
    into cells of bounded size. A task counts the collisions within one cell, confirms the pairs above the match
    threshold on full sets and emits a spanning forest.
-4. A node then visits the cells of each group with which it has enough prefix collisions outside its own component,
+4. In the split groups that stay unconnected, such as pages of one template, each node's shingles of its own are
+   counted. Nodes with too many of them cannot be linked with each other, and are not brought together.
+5. A node then visits the cells of each group with which it has enough prefix collisions outside its own component,
    so no link is lost at a cell's border, and a group of copies that is already connected costs nothing more.
 
 Pairs are never rows, and no task holds more than two cells.
@@ -23,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.execution import lookup_side, materialize, spread
-from marketlake.llm.arrays import bounds_of, from_binary, to_binary
+from marketlake.llm.arrays import bounds_of, from_binary, row_numbers, to_binary
 from marketlake.llm.components import connected_components
 from marketlake.llm.memory import release_unused, use_small_batches
 from marketlake.llm.minhash import MinHash
@@ -33,6 +35,8 @@ from marketlake.llm.words import SLICE_BYTES, map_texts, small_batches
 # A cell holds about this many shingles, with each node counting for `_NODE_WEIGHT` more.
 CELL_WEIGHT = 1 << 20
 _NODE_WEIGHT = 512
+# Comparisons grow with the square of a cell's nodes, so it has about this many at most, however short their texts.
+_CELL_NODES = 512
 # About this many members of a split group are in all its cells, which usually connects them in the first pass.
 _SCOUTS = 8
 
@@ -44,7 +48,8 @@ def near_duplicate_groups(
 
     Null and wordless texts have no shingles and are linked with nothing. Every row is a document of its own, whether
     or not its id is repeated. A null id counts as the largest, an empty table gives no rows, and other columns are
-    ignored. `cell_weight` bounds the work of a task and does not change the result.
+    ignored. `cell_weight` bounds the work of a task and does not change the result; a single very long text is
+    shingled whole, in about ten times its size of memory.
     """
     grouped = _with_first_of_group(documents, minhash, cell_weight)
     return grouped.selectExpr("doc_id", "n_shingles", "first.doc_id AS component_id", "doc_id <=> first.doc_id AS kept")
@@ -129,17 +134,46 @@ def _link_all(nodes: DataFrame, minhash: MinHash, cell_weight: int) -> DataFrame
     roots = connected_components(_link_tiles(unlinked, minhash))
 
     # A large component gets cells of its own, so that its members need not visit each other for a few outsiders.
-    nodes = _with_roots(nodes, roots).withColumnRenamed("cell", "settled").drop("n_cells", "group_nodes")
-    large = nodes.groupBy("root").agg(F.sum("weight").alias("root_weight")).where(F.col("root_weight") > cell_weight)
+    nodes = _with_roots(nodes, roots)
+    large = nodes.groupBy("root").agg(_cells_needed(cell_weight).alias("root_cells")).where("root_cells > 1")
     nodes = nodes.join(lookup_side(large, "large-components"), "root", "left")
-    home = F.when(F.isnull("root_weight"), F.col("home")).otherwise(F.bitwise_not("root"))
-    nodes = _with_cells(nodes.withColumn("home", home), cell_weight)
+    nodes = nodes.join(_loners(nodes.where("n_cells > 1 AND root_cells IS NULL"), minhash), "node", "left")
+    home = F.when(F.isnotnull("root_cells"), F.bitwise_not("root")).when(F.col("is_loner"), F.xxhash64("home"))
+    settled = F.when(F.col("is_loner"), 0).otherwise(F.col("cell"))
+    nodes = nodes.withColumns({"home": home.otherwise(F.col("home")), "settled": settled})
+    nodes = _with_cells(nodes.drop("n_cells", "group_nodes"), cell_weight)
     visitors = nodes.join(lookup_side(_visits(nodes, minhash), "visits"), "node")
     return connected_components(roots.union(_link_tiles(visitors, minhash)))
 
 
+def _loners(crowd: DataFrame, minhash: MinHash) -> DataFrame:
+    """The nodes with so many shingles that no other of the `crowd` has that no two of them can be linked.
+
+    A link needs `(100 - percent) * common >= percent * (own + other's own)`. Each loner breaks its half of that even
+    if all its other shingles are common to both.
+    """
+
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            shingles, bounds = from_binary(batch["shingles"], np.int64)
+            shingles, first, counts = np.unique(shingles, return_index=True, return_counts=True)
+            holder = batch["node"].take(row_numbers(bounds)[first])
+            yield pa.record_batch({"shingle": shingles, "node": holder, "n": counts})
+
+    held = crowd.select("node", "shingles").mapInArrow(holders, "shingle long, node long, n long")
+    unshared = held.groupBy("shingle").agg(F.min("node").alias("node"), F.sum("n").alias("n")).where("n = 1")
+    counted = unshared.groupBy("node").agg(F.count("*").alias("own")).join(crowd.select("node", "weight"), "node")
+    own, size = F.col("own"), F.col("weight") - _NODE_WEIGHT
+    loners = counted.where((100 - minhash.percent) * (size - own) < 2 * minhash.percent * own)
+    return lookup_side(loners.select("node", F.lit(True).alias("is_loner")), "loners")
+
+
+def _cells_needed(cell_weight: int) -> Column:
+    return F.ceil(F.greatest(F.sum("weight") / cell_weight, F.count("*") / _CELL_NODES))
+
+
 def _with_cells(nodes: DataFrame, cell_weight: int) -> DataFrame:
-    sizes = F.ceil(F.sum("weight") / cell_weight).alias("n_cells"), F.count("*").alias("group_nodes")
+    sizes = _cells_needed(cell_weight).alias("n_cells"), F.count("*").alias("group_nodes")
     split = lookup_side(nodes.groupBy("home").agg(*sizes).where("n_cells > 1"), "split-groups")
     nodes = nodes.join(split, "home", "left").fillna({"n_cells": 1})
     return nodes.withColumn("cell", _cell(F.pmod(F.xxhash64("node"), F.col("n_cells"))))

@@ -59,7 +59,9 @@ def test_chains_crowds_and_borderline_pairs_match_brute_force(spark, configure,
     assert keyed(records(groups), "doc_id", "n_shingles", "component_id", "kept") == brute_force(texts, percent)
 
 
-def test_a_large_group_of_close_copies_is_not_compared_cell_by_cell(spark, monkeypatch):
+@pytest.fixture
+def members(monkeypatch):
+    """The number of shingle sets that each pass sends to its tiles."""
     link_tiles, members = near_duplicates._link_tiles, []
 
     def counting(rows, minhash):
@@ -67,6 +69,28 @@ def test_a_large_group_of_close_copies_is_not_compared_cell_by_cell(spark, monke
         return link_tiles(rows, minhash)
 
     monkeypatch.setattr(near_duplicates, "_link_tiles", counting)
+    return members
+
+
+def templated(page, own_words):
+    return " ".join([*prose("template", 124), *(f"page{page}word{n}" for n in range(own_words))])
+
+
+@pytest.mark.parametrize("pages", [1000, 2000])
+def test_unlinked_pages_of_one_template_are_shuffled_about_once(spark, members, pages):
+    groups = near_duplicate_groups(documents(spark, [templated(n, 21) for n in range(pages)]), cell_weight=60_000)
+    assert groups.where("kept").count() == pages
+    assert sum(members) < 1.3 * pages
+
+
+def test_pages_set_apart_for_their_own_words_lose_no_link(spark):
+    # With 15 words of their own, two pages are exactly at the threshold. Those with up to 20 reach only the last page.
+    texts = [templated(n, own_words) for n, own_words in enumerate([15, 16, 20, 21, 25] * 16 + [10])]
+    groups = near_duplicate_groups(documents(spark, texts), cell_weight=6000)
+    assert keyed(records(groups), "doc_id", "n_shingles", "component_id", "kept") == brute_force(texts, 80)
+
+
+def test_a_large_group_of_close_copies_is_not_compared_cell_by_cell(spark, members):
     texts = [" ".join([*prose("template", 120), f"visitor{n}"]) for n in range(3000)]
     groups = near_duplicate_groups(documents(spark, texts), cell_weight=60_000)
     assert set(pick(records(groups), "component_id")) == {0}
