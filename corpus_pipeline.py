@@ -15,7 +15,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.execution import materialize
-from marketlake.llm import classifier, decontamination, jobs, near_duplicates
+from marketlake.llm import classifier, decontamination, jobs, mixing, near_duplicates
 from marketlake.llm.tables import read_table
 from marketlake.session import build_session
 
@@ -48,9 +48,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row's token ids to the folder set as `OUTPUT_DIR`, and return its place and checksum there.
 
-    A null text is just the end id, and a repeated row is written each time.
+    The files hold the rows in the mix's seeded order, with the sources interleaved. A null text is just the end id,
+    and a repeated row is written each time, an epoch of its source apart.
     """
-    return jobs.export_tokens(docs, spark.conf.get(OUTPUT_DIR, None))
+    return jobs.export_tokens(mixing.with_progress(docs), spark.conf.get(OUTPUT_DIR, None), order_by="progress")
 
 
 STAGES = [

@@ -79,9 +79,9 @@ def training_mix(documents: DataFrame) -> mixing.Mix:
     return mixing.plan_mix(documents, SOURCE_WEIGHTS, total_share=MIX_SHARE, max_epochs=2)
 
 
-def export_tokens(documents: DataFrame, output_dir: str | None = None) -> DataFrame:
+def export_tokens(documents: DataFrame, output_dir: str | None = None, order_by: str | None = None) -> DataFrame:
     """Write token files to the new `output_dir`, or to scratch space as a dry run, and return their checksums."""
     spark = documents.sparkSession
     path = output_dir or files.scratch_path(spark, "tokens")
-    token_files.write_token_files(documents, path, tokenizer_path(TRAINING_TOKENIZER))
+    token_files.write_token_files(documents, path, tokenizer_path(TRAINING_TOKENIZER), order_by=order_by)
     return token_files.checksums(token_files.read_token_files(spark, path))

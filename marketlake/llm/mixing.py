@@ -82,9 +82,8 @@ class Mix:
 
     def _in_stream(self) -> DataFrame:
         """Add the `start` of each document in its source's stream, summing within and then over buckets of draws."""
-        fraction = F.col("draw") / 2.0**64 + 0.5
         rows = self.sizes.join(self._per_source(self.sources), F.col("source").eqNullSafe(F.col("name")))
-        rows = rows.withColumn("bucket", F.floor(fraction * F.col("n_buckets")))
+        rows = rows.withColumn("bucket", F.floor(_fraction(F.col("draw")) * F.col("n_buckets")))
         buckets = rows.groupBy("number", "bucket").agg(F.sum("size").alias("size"))
         buckets = buckets.select("number", "bucket", _words_before(["number"], ["bucket"]).alias("bucket_start"))
         start = F.col("bucket_start") + _words_before(["number", "bucket"], ["draw", "doc_id"])
@@ -152,6 +151,25 @@ def plan_mix(
     return Mix(sizes, plan.sources, few is not None, n_shards, max_epochs, plan.block_words, seed)
 
 
+def with_progress(mixed: DataFrame, seed: int = 0) -> DataFrame:
+    """The doc_id and text of the rows of `Mix.resample`, with each one's `progress` through the mix, from 0 to 1.
+
+    In that order every source runs through its seeded stream epoch by epoch, and all at the same pace, so any stretch
+    has about the mix of the whole. The copies of a row take their epochs in turn as they lie side by side, as
+    `resample` leaves them; copies that were moved apart may share one. No row is added or lost, null ids, texts and
+    sources count as in `plan_mix`, and other columns are ignored.
+    """
+    draw = F.col("draw")
+    rows = mixed.select("doc_id", "text", "source", _draw(F.col("doc_id"), F.col("text"), seed).alias("draw"))
+    taken = rows.groupBy(F.col("source").alias("name"), draw).agg(F.count("*").alias("epochs"))
+    ends = lookup_side(taken.groupBy("name").agg(F.max(F.struct("epochs", draw)).alias("last")), "stream-ends")
+    rows = rows.withColumn("turn", F.monotonically_increasing_id())
+    epoch = F.col("turn") % (F.col("last.epochs") - (draw > F.col("last.draw")).cast("int"))
+    progress = F.try_divide(epoch + _fraction(draw), F.col("last.epochs") - 1 + _fraction(F.col("last.draw")))
+    placed = rows.join(ends, F.col("source").eqNullSafe(F.col("name")))
+    return placed.select("doc_id", "text", progress.alias("progress"))
+
+
 class _Plan(NamedTuple):
     sources: DataFrame
     words: Fraction
@@ -210,6 +228,10 @@ def _draw(doc_id: Column, text: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), doc_id, text)
 
 
+def _fraction(draw: Column) -> Column:
+    return draw / 2.0**64 + 0.5
+
+
 def _divide(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 

@@ -1,6 +1,6 @@
 """Token ids as ORC files that can be read stripe by stripe and searched by document id.
 
-    <path>/tokens/   one ORC file per shard, in ascending doc_id: doc_id, shard, shard_offset, n_tokens, ids
+    <path>/tokens/   one ORC file per shard, in the stream's order: doc_id, shard, shard_offset, n_tokens, ids
     <path>/shards/   one row per shard with its place in the whole stream; written last, it completes the output
 
 ORC stores the ids with its integer run-length encoding. Row indexes and Bloom filters on doc_id let a filter on that
@@ -32,13 +32,15 @@ def write_token_files(
     path: str,
     tokenizer_file: str,
     *,
+    order_by: str | None = None,
     end_id: int = 0,
     stripe_bytes: int = 32 << 20,
     index_stride: int = 1000,
 ) -> None:
     """Encode the whole texts of `documents` (doc_id, text), end each with `end_id` and write them to a new `path`.
 
-    There are at most as many shards as shuffle partitions. Spark's commit protocol hides the files of failed tasks.
+    The stream is in ascending order of the column `order_by`, if one is named, and then of doc_id. There are at most
+    as many shards as shuffle partitions. Spark's commit protocol hides the files of failed tasks.
 
     A null or empty text is just the end id. Null ids come last; rows that share an id are all written, in the order
     of a hash of their texts. Bytes that are not UTF-8 become the replacement character. An empty table gives files
@@ -63,9 +65,10 @@ def write_token_files(
             written += len(ids)
             yield pa.record_batch(columns)
 
-    order = F.asc_nulls_last("doc_id"), F.col("tie_breaker")
-    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    leading = [F.col(order_by).alias("place")] if order_by else []
+    texts = documents.select(*leading, F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     texts = texts.withColumn("tie_breaker", F.xxhash64("text"))
+    order = [F.asc_nulls_last(name) for name in texts.columns if name != "text"]
     layout = {
         "compression": "zstd",
         "orc.compression.zstd.level": 1,
