@@ -90,6 +90,14 @@ def cascade_delete(
     that order, a deletion that is interrupted leaves no orphans and can simply be run again. Rows whose parent was
     already missing stay.
     """
+    return [
+        {table: tables[table].join(gone, gone.columns, "left_anti").select(*table.columns) for table, gone in of.items()}
+        for of in cascade_keys(tables, root, keys)
+    ]
+
+
+def cascade_keys(tables: Mapping[Table, DataFrame], root: Table, keys: DataFrame) -> list[dict[Table, DataFrame]]:
+    """For each table of `cascade_delete`, in the same order, the values of the key or foreign key that has to go."""
     generations = []
     pending = {root: keys.select(*root.key)}
     while pending:
@@ -102,7 +110,7 @@ def cascade_delete(
                 doomed = tables[table].join(gone, gone.columns, "left_semi").select(*table.key)
                 gone = materialize(doomed, "deleted")
                 children |= dict.fromkeys(dependants, gone)
-            generations[-1][table] = tables[table].join(gone, gone.columns, "left_anti").select(*table.columns)
+            generations[-1][table] = gone
         pending = children
     return generations[::-1]
 

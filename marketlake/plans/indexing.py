@@ -18,6 +18,7 @@ from marketlake.operators.retrieval import chunks, learning, search
 from marketlake.operators.retrieval.encoders import Encoder, HashEncoder, configured_encoder, encoded
 from marketlake.plans.maintenance import news_upsert
 from marketlake.schemas import NEWS_ARTICLES, NEWS_EMBEDDINGS
+from marketlake.sources import merges
 from marketlake.sources.lake import Lake
 from marketlake.sources.search_index import SearchSpace
 
@@ -89,8 +90,8 @@ def news_index_refresh(
         lake.replace(NEWS_EMBEDDINGS, chunks.build_index(lake.read(NEWS_ARTICLES), encoder, run_time))
     old = lake.read(NEWS_EMBEDDINGS)
     current = chunks.article_chunks(news_upsert(spark, data_dir, lake.root))
-    new = lake.replace(NEWS_EMBEDDINGS, chunks.refresh_index(old, current, encoder, run_time))
-    return chunks.refresh_outcomes(old, new)
+    merges.write_changes(lake, NEWS_EMBEDDINGS, *chunks.index_changes(old, current, encoder, run_time))
+    return chunks.refresh_outcomes(old, lake.read(NEWS_EMBEDDINGS))
 
 
 def hash_embeddings(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ from marketlake.schemas import (
     WATCHLIST_HEADERS,
     WATCHLIST_TICKERS,
 )
-from marketlake.sources import feed
+from marketlake.sources import feed, merges
 from marketlake.sources.lake import Lake
 from marketlake.sources.price_history import append_quotes
 
@@ -34,7 +34,7 @@ def company_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = No
     """Merge the feed's company listing into `companies`, and return that table with each row's outcome."""
     lake = Lake(spark, data_dir, lake_dir)
     listings = feed.listings(lake.read(FEED_RESPONSES))
-    return lake.replace(COMPANIES, companies.merge_listings(lake.read(COMPANIES), listings))
+    return merges.upsert(lake, COMPANIES, companies.listed_companies(listings), COMPANIES.values)
 
 
 def company_ensure(
@@ -71,7 +71,7 @@ def news_upsert(
     """Merge the fetched articles into `news_articles`, and return that table with each row's outcome."""
     lake = Lake(spark, data_dir, lake_dir)
     fetched = feed.delivered_articles(lake.read(FEED_RESPONSES), id_layout)
-    return lake.replace(NEWS_ARTICLES, news.merge_articles(lake.read(NEWS_ARTICLES), fetched))
+    return merges.upsert(lake, NEWS_ARTICLES, news.fetched_articles(fetched), news.REVISABLE)
 
 
 def constraint_check(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -94,8 +94,8 @@ def company_cascade_delete(spark: SparkSession, data_dir: str, lake_dir: str | N
     lake = Lake(spark, data_dir, lake_dir)
     delisted = feed.listings(lake.read(FEED_RESPONSES)).where("delisted").select("ticker").distinct()
     before = {table: lake.read(table) for table in COMPANY_TABLES}
-    for generation in integrity.cascade_delete(before, COMPANIES, delisted):
-        concurrently(spark, *(partial(lake.replace, table, rows) for table, rows in generation.items()))
+    for generation in integrity.cascade_keys(before, COMPANIES, delisted):
+        concurrently(spark, *(partial(merges.delete, lake, table, gone) for table, gone in generation.items()))
     return integrity.deletion_report(before, {table: lake.read(table) for table in COMPANY_TABLES})
 
 

@@ -36,7 +36,7 @@ from marketlake.schemas import (
     WATCHLIST_TICKERS,
     Table,
 )
-from marketlake.sources import feed
+from marketlake.sources import feed, merges
 from marketlake.sources.change_feed import overwrite_feed, record_changes, replace_and_record
 from marketlake.sources.lake import Lake, TablePart
 from marketlake.sources.price_history import append_quotes
@@ -85,7 +85,7 @@ def scheduled_refresh_job(
 
     def refresh_news() -> None:
         bronze = lake.replace(BRONZE_NEWS, feed.articles(responses))
-        lake.replace(NEWS_ARTICLES, news.merge_articles(lake.read(NEWS_ARTICLES), bronze))
+        merges.upsert(lake, NEWS_ARTICLES, news.fetched_articles(bronze), news.REVISABLE)
         embedding_upsert(*same_lake, run_time=run_time, encoder=encoder)
 
     concurrently(

@@ -20,7 +20,6 @@ Two more kinds of folder keep reads and writes in proportion. Each stands for al
 
 from __future__ import annotations
 
-import hashlib
 import json
 import re
 import statistics
@@ -204,6 +203,11 @@ class Lake:
         buckets = keys.agg(F.collect_set(layout.bucket())).first()[0]
         return TablePart(self, table, versions, layout, frozenset(buckets))
 
+    def bucket_key(self, table: Table | str) -> tuple[str, ...] | None:
+        """The columns that the table is divided by, if it is."""
+        layout = self._layout(self.versions(table))
+        return layout.key if layout else None
+
     def superseded(self, table: Table | str) -> list[str]:
         """The folders whose `part-` files the table no longer reads, so that a retention policy may remove those.
 
@@ -221,11 +225,6 @@ class Lake:
         if self._includes_export(table, self.versions(table)) and not table.is_landed:
             self.replace(table, self.read(table))
 
-    def derived_name(self, name: str, sources: Iterable[Table], *settings: object) -> str:
-        """A name for a table that is computed from `sources` with `settings`. It changes whenever any of them does."""
-        state = [*settings, self.data_dir, *map(self.mark, sources)]
-        return f"{name}/{hashlib.sha256(repr(state).encode()).hexdigest()[:16]}"
-
     def create_missing(self, tables: Iterable[Table]) -> None:
         """Create the tables that are neither written nor exported, empty."""
         for table in tables:
