@@ -116,6 +116,23 @@ def reranked_hits(cited: DataFrame) -> DataFrame:
     )
 
 
+def hit_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per query, each article that has 'entered' or 'left' its hits or 'stayed', with its best rank on either side."""
+    earlier, later = (
+        hits.groupBy("query_id", "article_id").agg(F.min(F.struct("hit_rank", "ticker", "title")).alias(name))
+        for hits, name in ((before, "old"), (after, "new"))
+    )
+    old, new = F.col("old"), F.col("new")
+    return earlier.join(later, ["query_id", "article_id"], "full").select(
+        "query_id",
+        "article_id",
+        *(F.coalesce(new, old)[name].alias(name) for name in ("ticker", "title")),
+        F.when(old.isNull(), "entered").when(new.isNull(), "left").otherwise("stayed").alias("change"),
+        old["hit_rank"].alias("rank_before"),
+        new["hit_rank"].alias("rank_after"),
+    )
+
+
 def searchable_tickers(index: DataFrame, articles: DataFrame) -> DataFrame:
     """The tickers for which a search can have hits."""
     chunks = index.where(has_direction("embedding")).select("article_id", "ticker")
