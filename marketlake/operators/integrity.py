@@ -90,10 +90,12 @@ def cascade_delete(
     that order, a deletion that is interrupted leaves no orphans and can simply be run again. Rows whose parent was
     already missing stay.
     """
-    return [
-        {table: tables[table].join(gone, gone.columns, "left_anti").select(*table.columns) for table, gone in of.items()}
-        for of in cascade_keys(tables, root, keys)
-    ]
+
+    def without(table: Table, gone: DataFrame) -> DataFrame:
+        return tables[table].join(gone, gone.columns, "left_anti").select(*table.columns)
+
+    generations = cascade_keys(tables, root, keys)
+    return [{table: without(table, gone) for table, gone in generation.items()} for generation in generations]
 
 
 def cascade_keys(tables: Mapping[Table, DataFrame], root: Table, keys: DataFrame) -> list[dict[Table, DataFrame]]:
