@@ -11,7 +11,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.execution import task_count
@@ -42,6 +42,17 @@ def volatility_forecasts(
     `omega + alpha * e² + beta * h`, where omega is `v * (1 - alpha - beta)`. alpha and beta maximise the Gaussian
     `log_likelihood`. A ticker with fewer than `min_returns`, or whose price never moves, has no model.
     """
+    series = daily_returns(bars).groupBy("ticker").agg(listed_in_order("daily_return", "bar_date").alias("returns"))
+    tickers = bars.select("ticker").distinct().join(series, "ticker", "left")
+    returns = F.coalesce("returns", F.array())
+    # The rows are small for the work that they cause, so they are kept from being coalesced into a few tasks.
+    tickers = tickers.repartition(task_count(bars.sparkSession), "ticker")
+    fitted = tickers.withColumn("fit", garch_fit(returns, min_returns, trading_days))
+    return fitted.select("ticker", F.size(returns).cast("bigint").alias("return_count"), "fit.*")
+
+
+def garch_fit(returns: Column | str, min_returns: int = MIN_RETURNS, trading_days: int = TRADING_DAYS) -> Column:
+    """For an array of returns in time order, a struct of the figures that `volatility_forecasts` describes."""
 
     @F.arrow_udf(", ".join(f"{name} double" for name in _FIGURES))
     def fit(series: pa.Array) -> pa.Array:
@@ -52,12 +63,7 @@ def volatility_forecasts(
             figures[:, some] = _describe(series.take(some), min_returns, trading_days)
         return pa.StructArray.from_arrays([pa.array(values, from_pandas=True) for values in figures], _FIGURES)
 
-    series = daily_returns(bars).groupBy("ticker").agg(listed_in_order("daily_return", "bar_date").alias("returns"))
-    tickers = bars.select("ticker").distinct().join(series, "ticker", "left")
-    returns = F.coalesce("returns", F.array())
-    # The rows are small for the work that they cause, so they are kept from being coalesced into a few tasks.
-    fitted = tickers.repartition(task_count(bars.sparkSession), "ticker").withColumn("fit", fit(returns))
-    return fitted.select("ticker", F.size(returns).cast("bigint").alias("return_count"), "fit.*")
+    return fit(returns)
 
 
 def _describe(series: pa.ListArray, min_returns: int, trading_days: int) -> np.ndarray:

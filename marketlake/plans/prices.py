@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import indicators, macd, prices, volatility
+from marketlake.operators import indicators, macd, prices, risk, volatility
 from marketlake.operators.series import Series
 from marketlake.schemas import PRICE_SNAPSHOTS
 from marketlake.sources.lake import Lake
@@ -15,6 +15,7 @@ from marketlake.sources.price_history import newest_bars
 
 SILVER = "silver_price_metrics"
 GOLD = "gold_stock_analytics"
+VALUE_AT_RISK = "daily_value_at_risk"
 
 _BAR = ("id", "ticker", "snapshot_time")
 
@@ -106,5 +107,25 @@ def volatility_forecast(
     return volatility.volatility_forecasts(bars, min_returns, trading_days)
 
 
+def volatility_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    *,
+    tail: float = risk.TAIL,
+    min_returns: int = volatility.MIN_RETURNS,
+    refit_days: int = risk.REFIT_DAYS,
+    window_days: int = risk.WINDOW_DAYS,
+) -> DataFrame:
+    """Replay the volatility forecasts day by day, and tell per ticker whether their value at risk could be trusted.
+
+    Every day's forecast is written to `daily_value_at_risk`. A ticker that never had a model has no row.
+    """
+    lake = Lake(spark, data_dir, lake_dir)
+    returns = prices.daily_returns(lake.read(PRICE_SNAPSHOTS))
+    forecasts = risk.walk_forward(returns, min_returns, refit_days, window_days)
+    return risk.backtest(lake.replace(VALUE_AT_RISK, risk.with_value_at_risk(forecasts, tail)), tail)
+
+
 def _closes(lake: Lake, reach: int = 1) -> Series:
     return prices.price_series(lake.read(PRICE_SNAPSHOTS).select(*_BAR, "close_price"), reach=reach)
