@@ -97,10 +97,12 @@ class Lake:
     def export_path(self, table: Table) -> str:
         return f"{self.data_dir}/{table.name}.parquet"
 
-    def versions(self, table: Table | str) -> list[Version]:
-        """The folders that make up the table now, oldest first; none if it was never written."""
+    def versions(self, table: Table | str, before: int | None = None) -> list[Version]:
+        """The folders that make up the table, now or `before` a write, oldest first; none if it was never written."""
         current: list[Version] = []
         numbers = self._numbers(table)
+        if before is not None:
+            numbers = numbers[: bisect_left(numbers, before)]
         while numbers:
             first = number = numbers[-1]
             folder = self._numbered(table, number)
@@ -136,11 +138,7 @@ class Lake:
         return self.read(table) if self.holds(table) else literal_table(self.spark, table)
 
     def mark(self, table: Table | str) -> Mark:
-        versions = self.versions(table)
-        base = [version.path.rpartition("/")[2] for version in versions if version.tier is None]
-        if self._includes_export(table, versions):
-            base.append(files.fingerprint(self.spark, self.export_path(table)))
-        return Mark(" ".join(base), versions[-1].number + 1 if versions else 0)
+        return self._mark(table, self.versions(table))
 
     def read_since(self, table: Table | str, mark: Mark | None) -> DataFrame | None:
         """The folders appended after `mark`, or None if the table has changed in any other way.
@@ -152,6 +150,19 @@ class Lake:
         newer = [version for version in self.versions(table) if version.number >= mark.next_number]
         return self._load(table, newer) if newer else self.read(table).limit(0)
 
+    def read_written_since(self, table: Table | str, mark: Mark | None) -> DataFrame | None:
+        """The current rows of the folders appended, or of the buckets rewritten, after `mark`.
+
+        Every row that is new or changed is among them. None means that any row may be: the table was replaced, divided
+        anew, or written in both ways. Only the lists of buckets are compared, so outdated data files need not exist.
+        """
+        appended = self.read_since(table, mark)
+        if appended or not mark:
+            return appended
+        then, now = self.versions(table, mark.next_number), self.versions(table)
+        buckets = self._rewritten_buckets(then, now) if self._mark(table, then) == mark else None
+        return None if buckets is None else self._read(table, now, buckets)
+
     def note(self, table: Table | str) -> Note:
         """The note of the table's newest write; empty if there is none."""
         versions = self.versions(table)
@@ -266,6 +277,21 @@ class Lake:
         root = {"basePath": self._home(table)} if table.partition_by else {}
         return self.spark.read.load(paths, versions[0].file_format, table.ddl, **root).select(*table.columns)
 
+    def _mark(self, table: Table | str, versions: Sequence[Version]) -> Mark:
+        base = [version.path.rpartition("/")[2] for version in versions if version.tier is None]
+        if self._includes_export(table, versions):
+            base.append(files.fingerprint(self.spark, self.export_path(table)))
+        return Mark(" ".join(base), versions[-1].number + 1 if versions else 0)
+
+    def _rewritten_buckets(self, then: Sequence[Version], now: Sequence[Version]) -> set[int] | None:
+        """The buckets in which two states of a table differ, or None if they differ in more than buckets."""
+        old, new = self._layout(then[-1:]), self._layout(now[-1:])
+        if not new or (old and (old.key, old.count) != (new.key, new.count)):
+            return None
+        if now[-1].mode == "patch" and now[:-1] != (then[:-1] if old else then):
+            return None
+        return {bucket for bucket, _ in new.folders.items() - (old.folders if old else {}).items()}
+
     def _merge_appends(self, table: Table | str) -> list[Version]:
         while True:
             versions = self.versions(table)
