@@ -63,13 +63,20 @@ def embedding_upsert(
     *,
     run_time: datetime = defaults.RUN_TIME,
     encoder: Encoder | None = None,
+    restamp: bool = True,
 ) -> DataFrame:
-    """Merge the chunks of all articles into the index, dropping nothing, and return it with each row's outcome."""
+    """Merge the chunks of all articles into the index, dropping nothing, and return it with each row's outcome.
+
+    With `restamp`, every matched chunk gets the run time, which takes a write of the whole index. Without it,
+    unchanged chunks are kept as they are, and only the buckets of the others are written.
+    """
     lake = Lake(spark, data_dir, lake_dir)
     current = chunks.article_chunks(lake.read(NEWS_ARTICLES))
     encoder = encoder or configured_encoder(spark)
-    merged = chunks.merge_into_index(lake.read(NEWS_EMBEDDINGS), current, encoder, run_time)
-    return lake.replace(NEWS_EMBEDDINGS, merged).drop("model_name")
+    merged = chunks.merge_into_index(lake.read(NEWS_EMBEDDINGS), current, encoder, run_time, restamp)
+    if restamp:
+        return lake.replace(NEWS_EMBEDDINGS, merged).drop("model_name")
+    return merges.store(lake, NEWS_EMBEDDINGS, merged, F.col("outcome") != "kept").drop("model_name")
 
 
 def news_index_refresh(

@@ -50,7 +50,8 @@ def company_ensure(
     adds, _ = watchlists.screen_adds(lake.read(USER_REQUESTS))
     sources = (adds, *map(lake.read, (WATCHLIST_TICKERS, PRICE_SNAPSHOTS, NEWS_ARTICLES)))
     uses = union_all(rows.select("ticker") for rows in sources)
-    return lake.replace(COMPANIES, companies.ensure(lake.read(COMPANIES), uses, run_time, names))
+    ensured = companies.ensure(lake.read(COMPANIES), uses, run_time, names)
+    return merges.store(lake, COMPANIES, ensured, F.col("inserted"))
 
 
 def price_snapshot_append(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

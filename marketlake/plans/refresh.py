@@ -72,11 +72,13 @@ def scheduled_refresh_job(
     *,
     run_time: datetime = defaults.RUN_TIME,
     encoder: Encoder | None = None,
+    restamp: bool = True,
 ) -> DataFrame:
     """Run the whole refresh over the landed responses, and return the size of each table that it maintains.
 
     Only `feed_responses` has to exist; other tables that are missing start empty. Every run adds a version to the
-    feeds of silver, gold and the watchlist copy, which have the same names with `_overwrites` appended.
+    feeds of silver, gold and the watchlist copy, which have the same names with `_overwrites` appended. Without
+    `restamp`, unchanged chunks keep their time, so that only the buckets with a new or changed one are written.
     """
     lake = Lake(spark, data_dir, lake_dir)
     same_lake = (spark, data_dir, lake.root)
@@ -86,7 +88,7 @@ def scheduled_refresh_job(
     def refresh_news() -> None:
         bronze = lake.replace(BRONZE_NEWS, feed.articles(responses))
         merges.upsert(lake, NEWS_ARTICLES, news.fetched_articles(bronze), news.REVISABLE)
-        embedding_upsert(*same_lake, run_time=run_time, encoder=encoder)
+        embedding_upsert(*same_lake, run_time=run_time, encoder=encoder, restamp=restamp)
 
     concurrently(
         spark,

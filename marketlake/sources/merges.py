@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.execution import lookup_side, materialize, union_all
@@ -31,6 +31,16 @@ def upsert(lake: Lake, table: Table, incoming: DataFrame, update: Sequence[str])
     return stored.join(keys, key, "left_anti").select(*table.columns, F.lit("kept").alias("outcome")).union(merged)
 
 
+def store(lake: Lake, table: Table, rows: DataFrame, is_changed: Column) -> DataFrame:
+    """Store and return `rows`, a next state of the table that keeps every key and differs only where `is_changed`."""
+    if not _is_patchable(lake, table):
+        return lake.replace(table, rows)
+    changed = materialize(rows.where(is_changed), "changes")
+    if not changed.isEmpty():
+        write_changes(lake, table, changed)
+    return rows.where(~is_changed).union(changed)
+
+
 def delete(lake: Lake, table: Table, values: DataFrame) -> None:
     """Delete the rows that agree with a row of `values` in all of its columns."""
     stored, values = lake.read(table), lookup_side(values, "deleted-values")

@@ -1,8 +1,10 @@
 from pathlib import Path
 
-from marketlake.schemas import COMPANIES, NEWS_ARTICLES
+from marketlake.plans.indexing import embedding_upsert
+from marketlake.plans.maintenance import company_ensure
+from marketlake.schemas import COMPANIES, NEWS_ARTICLES, NEWS_EMBEDDINGS
 from marketlake.sources import merges
-from tests.support import frame, keyed, records
+from tests.support import at, frame, keyed, records
 
 NAMES = {f"T{n}": f"Company {n}" for n in range(100)}
 
@@ -43,3 +45,28 @@ def test_a_row_that_moves_to_another_bucket_leaves_its_old_one(spark, workspace)
     workspace.lake.replace(NEWS_ARTICLES, articles(moved="T1", gone="T2", idle="T3"))
     merges.write_changes(workspace.lake, NEWS_ARTICLES, articles(moved="T4", new="T5"), articles(gone="T2"))
     assert keyed(workspace.read(NEWS_ARTICLES), "article_id", "ticker") == {"moved": "T4", "new": "T5", "idle": "T3"}
+
+
+def test_ensuring_companies_writes_the_bucket_of_the_stub_and_a_rerun_nothing(workspace):
+    upsert(workspace, NAMES)
+    workspace.add(NEWS_ARTICLES, [{"ticker": "T7"}, {"ticker": "NEW"}, {"ticker": "NEW"}])
+    before = data_folders(workspace)
+    for is_first in (True, False):
+        inserted = keyed(workspace.run(company_ensure), "ticker", "inserted")
+        assert inserted == dict.fromkeys(NAMES, False) | {"NEW": is_first}
+        assert len(data_folders(workspace) - before) == 1 and workspace.lake.next_number(COMPANIES) == 2
+
+
+def test_merging_chunks_without_restamping_writes_only_the_bucket_of_the_revised_article(spark, workspace):
+    def merge(hour, **titles):
+        articles = [{"article_id": ticker, "ticker": ticker, "title": title} for ticker, title in titles.items()]
+        workspace.lake.replace(NEWS_ARTICLES, frame(spark, NEWS_ARTICLES, articles))
+        return keyed(workspace.run(embedding_upsert, run_time=at(hour), restamp=False), "ticker", "outcome")
+
+    merge(0, T1="old", T2="old", T3="old")
+    mark = workspace.lake.mark(NEWS_EMBEDDINGS)
+    assert merge(1, T1="revised", T2="old") == {"T1": "updated", "T2": "kept", "T3": "kept"}
+    assert set(merge(2, T1="revised", T2="old").values()) == {"kept"}
+    [written] = records(workspace.lake.read_written_since(NEWS_EMBEDDINGS, mark))
+    assert "Title: revised" in written["chunk_text"] and workspace.lake.next_number(NEWS_EMBEDDINGS) == 2
+    assert keyed(workspace.read(NEWS_EMBEDDINGS), "ticker", "created_at") == {"T1": at(1), "T2": at(0), "T3": at(0)}
