@@ -1,13 +1,13 @@
-"""Finding what was written to a table since an earlier state, and keeping the vector index in step from that."""
+"""Finding what was written to a table since an earlier state, and keeping the search indexes in step from that."""
 
 from pathlib import Path
 
 import pytest
 
-from marketlake.operators.retrieval import upkeep
+from marketlake.operators.retrieval import terms, upkeep
 from marketlake.operators.retrieval.cells import CellTree, as_postings
 from marketlake.operators.retrieval.encoders import WordEncoder
-from marketlake.schemas import COMPANIES, NEWS_EMBEDDINGS
+from marketlake.schemas import COMPANIES, NEWS_ARTICLES, NEWS_EMBEDDINGS
 from marketlake.sources.lake import Lake
 from marketlake.sources.search_index import SearchSpace
 from tests.support import assert_same_rows, frame, keyed, pick, records, vector
@@ -93,3 +93,27 @@ def test_written_chunks_of_another_model_get_the_vectors_of_the_search_space(wor
     rewrite(lake, NEWS_EMBEDDINGS, ["T1"], [chunk("foreign", "T1", 1), chunk("own", "T1", 1, model_name=encoder.name)])
     written = space.chunks(lake.read_written_since(NEWS_EMBEDDINGS, mark))
     assert_same_rows(written, space.chunks().where("ticker = 'T1'"))
+
+
+def test_the_term_index_takes_in_written_and_adopted_chunks_and_equals_a_rebuild(spark, workspace, monkeypatch):
+    lake, encoder, revise, compared = workspace.lake, WordEncoder(), terms.revised_blocks, []
+
+    def own(key, ticker, *leading):
+        return chunk(key, ticker, *leading, article_id=ticker, model_name=encoder.name)
+
+    def watched(index, chunks, block_chunks, written):
+        compared.extend(pick(records(written.select("embedding_id")), "embedding_id"))
+        return revise(index, chunks.drop("embedding"), block_chunks, written)
+
+    idle, orphan, edited = own("idle", "T2", 3, -4), own("orphan", "T3", 0, 0, 1), own("edited", "T1", 1, 2)
+    workspace.add(NEWS_ARTICLES, [{"article_id": "T1"}, {"article_id": "T2"}])
+    workspace.add(NEWS_EMBEDDINGS, [own("edited", "T1", 1), own("gone", "T1", 1), idle, orphan])
+    SearchSpace(lake, encoder).term_index()
+    rewrite(lake, NEWS_EMBEDDINGS, ["T1"], [edited])
+    lake.append(NEWS_ARTICLES, frame(spark, NEWS_ARTICLES, [{"article_id": "T3"}]))
+    monkeypatch.setattr(terms, "revised_blocks", watched)
+    blocks = SearchSpace(lake, encoder).term_index()
+
+    current = frame(spark, NEWS_EMBEDDINGS, [edited, idle, orphan]).selectExpr("*", "array('', ticker) AS scopes")
+    assert compared == ["edited", "orphan"]
+    assert_same_rows(blocks, terms.build(current).select(*blocks.columns))
