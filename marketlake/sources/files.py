@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -121,6 +122,28 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def scratch_passes(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """Scratch for a loop in which a pass reads nothing older than the pass before it.
+
+    The function that this gives starts a pass. Only the paths taken in the newest two passes are kept.
+    """
+    context, folder, numbers = spark.sparkContext, scratch_path(spark, "passes"), count()
+    outer = context.getLocalProperty(_SCRATCH_SCOPE)
+
+    def start_pass() -> None:
+        number = next(numbers)
+        context.setLocalProperty(_SCRATCH_SCOPE, f"{folder}/pass-{number}")
+        if number >= 2:
+            file_system, location = _locate(spark, f"{folder}/pass-{number - 2}")
+            file_system.delete(location, True)
+
+    try:
+        yield start_pass
+    finally:
+        context.setLocalProperty(_SCRATCH_SCOPE, outer)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
