@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.execution import lookup_side, materialize
+from marketlake.sources.files import scratch_passes
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,15 +14,20 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each pass a node takes its smallest neighbour as its parent, hands its other links to that parent and moves
     up to its grandparent. Paths halve and links never multiply. The result is stored and ready to be joined.
+    However many passes it takes, no more than two of them are in scratch space at a time.
     """
     node, root, parent = F.col("node"), F.col("root"), F.col("parent")
-    links = _stored_downward(links, node, root)
-    while True:
-        parents = lookup_side(links.groupBy(node).agg(F.min(root).alias("root")), "parents")
-        seen = links.join(parents.toDF("node", "parent"), "node").join(parents.toDF("root", "above"), "root", "left")
-        if not seen.where((root != parent) | F.col("above").isNotNull()).count():
-            return parents
-        links = _stored_downward(seen, F.when(root == parent, node).otherwise(parent), F.coalesce("above", root))
+    with scratch_passes(links.sparkSession) as start_pass:
+        start_pass()
+        links = _stored_downward(links, node, root)
+        while True:
+            start_pass()
+            parents = lookup_side(links.groupBy(node).agg(F.min(root).alias("root")), "parents")
+            seen = links.join(parents.toDF("node", "parent"), "node")
+            seen = seen.join(parents.toDF("root", "above"), "root", "left")
+            if not seen.where((root != parent) | F.col("above").isNotNull()).count():
+                return parents
+            links = _stored_downward(seen, F.when(root == parent, node).otherwise(parent), F.coalesce("above", root))
 
 
 def _stored_downward(rows: DataFrame, one: Column, other: Column) -> DataFrame:
