@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.execution import lookup_side, materialize, short_lived_shuffles, spread
+from marketlake.execution import lookup_side, materialize, short_lived_shuffles, spread, union_all
 from marketlake.llm.arrays import bounds_of, from_binary, from_lists, row_sums
 from marketlake.llm.components import connected_components
 from marketlake.llm.groups import Columns, map_groups
@@ -73,7 +73,7 @@ class JaccardJoin:
 
 
 class SimilarPairs(NamedTuple):
-    """`members` (doc_id, n_shingles, class_id) and `pairs` (class_id, other_id, n_shared, similarity) of classes."""
+    """`members` (doc_id, n_shingles, class_id, n_links) and `pairs` (class_id, other_id, n_shared, similarity)."""
 
     members: DataFrame
     pairs: DataFrame
@@ -99,16 +99,28 @@ def similar_pairs(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> Si
     """Every link between classes of equal sets, each named by its smallest doc_id, and the class of each document.
 
     Odd rows are treated as in `similarity_components`. Unlike there, a group of near copies costs as much as it has
-    links. A pair's `class_id` is the smaller one.
+    links. A pair's `class_id` is the smaller one. `n_links` is the number of other documents that a document is linked
+    with, its copies included; it is summed from the sizes of classes, so copies are never expanded into pairs.
     """
     with short_lived_shuffles(documents.sparkSession):
         rows, sets, postings, nodes = _prepare(documents, join)
         visits = _visit_tiles(nodes.withColumn("root", F.col("node")), postings, join)
         links = materialize(_links(visits, sets, join, spanning=False), "links")
-        names = rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+        classes = _classes(rows, links)
+        members = lookup(rows, classes, "node").selectExpr("doc_id", "size AS n_shingles", "class_id", "n_links")
+        names = classes.select("node", "class_id")
         named = lookup(lookup(links, names.toDF("node", "one"), "node"), names.toDF("root", "other"), "root")
         ids = F.least("one", "other").alias("class_id"), F.greatest("one", "other").alias("other_id")
-        return SimilarPairs(_with_smallest_id(rows, "node", "class_id"), named.select(*ids, "n_shared", "similarity"))
+        return SimilarPairs(members, named.select(*ids, "n_shared", "similarity"))
+
+
+def _classes(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Each node's class_id, and the n_links of each of its rows."""
+    classes = rows.groupBy("node").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n"))
+    both_ways = links.select("node", "root").union(links.select("root", "node"))
+    partners = lookup(both_ways, classes.selectExpr("node AS root", "n"), "root").select("node", "n")
+    totals = F.min("class_id").alias("class_id"), (F.sum("n") - 1).alias("n_links")
+    return materialize(union_all([classes, partners]).groupBy("node").agg(*totals), "classes")
 
 
 def _prepare(documents: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:

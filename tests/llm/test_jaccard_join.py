@@ -55,7 +55,8 @@ def test_components_and_pairs_equal_brute_force(spark, configure, join):
 
     members, pairs = similar_pairs(documents(spark, texts), join)
     classes = [sets.index(one) if one else place for place, one in enumerate(sets)]
-    assert pick(records(members), "class_id") == classes
+    n_links = [sum(place in link for link in links) for place in range(len(texts))]
+    assert pick(records(members), "class_id", "n_links") == list(zip(classes, n_links))
     expected = [(a, b, len(sets[a] & sets[b])) for a, b in links if (classes[a], classes[b]) == (a, b)]
     assert pick(records(pairs), "class_id", "other_id", "n_shared") == expected
 
