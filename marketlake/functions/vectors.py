@@ -36,9 +36,9 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def from_matrix(matrix: np.ndarray, dtype: type = np.float32) -> pa.ListArray:
-    """The rows of a matrix as an Arrow column."""
+    """The rows of a matrix as an Arrow column, which shares the matrix's memory if that already has this type."""
     rows, length = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * length, matrix.astype(dtype).ravel())
+    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * length, np.asarray(matrix, dtype).ravel())
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:

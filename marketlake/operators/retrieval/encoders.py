@@ -24,6 +24,9 @@ from marketlake.schemas import VECTOR_LENGTH
 MODEL_DIR = "spark.marketlake.encoder.modelDir"
 
 _MAX_WORD_WEIGHT = 8
+# What a model is given in one call. Its working memory is many times that of the texts and of their vectors.
+_TEXTS_AT_ONCE = 256
+_BYTES_AT_ONCE = 1 << 20
 
 log = logging.getLogger(__name__)
 
@@ -146,18 +149,39 @@ def configured_encoder(spark: SparkSession) -> Encoder:
 
 
 def encoded(text: Column | str, encoder: Encoder) -> Column:
-    """The text's unit vector; null for null text, which costs no inference. Unfit vectors fail the job."""
+    """The text's unit vector; null for null text, which costs no inference. Unfit vectors fail the job.
+
+    A task holds the finished vectors of one batch, and what the model needs for a few whole texts.
+    """
 
     @F.arrow_udf("array<float>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = encoder.load()
         for texts in batches:
-            # Stories are copied a lot; each distinct text of a batch is encoded once.
-            distinct = texts.dictionary_encode()
-            count = len(distinct.dictionary)
-            vectors = np.asarray(model(distinct.dictionary.to_pylist())) if count else np.empty((0, VECTOR_LENGTH))
-            if vectors.shape != (count, VECTOR_LENGTH) or not np.isfinite(vectors).all():
-                raise ValueError(f"encoder {encoder.name} must give {VECTOR_LENGTH} finite values per text")
-            yield from_matrix(unit_rows(vectors)).take(distinct.indices)
+            yield from _encoded_batch(texts, model, encoder.name)
 
     return encode(text)
+
+
+def _encoded_batch(texts: pa.Array, model: Callable[[list[str]], np.ndarray], name: str) -> Iterator[pa.Array]:
+    # Stories are copied a lot; each distinct text of a batch is encoded once.
+    distinct = texts.dictionary_encode()
+    units = np.empty((len(distinct.dictionary), VECTOR_LENGTH), np.float32)
+    for some in _portions(distinct.dictionary):
+        vectors = np.asarray(model(distinct.dictionary[some].to_pylist()))
+        if vectors.shape != units[some].shape or not np.isfinite(vectors).all():
+            raise ValueError(f"encoder {name} must give {VECTOR_LENGTH} finite values per text")
+        units[some] = unit_rows(vectors)
+    listed = from_matrix(units)
+    for start in range(0, len(texts), _TEXTS_AT_ONCE):
+        yield listed.take(distinct.indices.slice(start, _TEXTS_AT_ONCE))
+
+
+def _portions(texts: pa.Array) -> Iterator[slice]:
+    """Runs of texts that are small enough for one call of a model. A text that is too long for that comes alone."""
+    sizes, start = pc.binary_length(texts).to_numpy(), 0
+    while start < len(sizes):
+        fitting = np.count_nonzero(sizes[start : start + _TEXTS_AT_ONCE].cumsum() <= _BYTES_AT_ONCE)
+        stop = start + max(int(fitting), 1)
+        yield slice(start, stop)
+        start = stop

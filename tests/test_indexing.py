@@ -28,6 +28,15 @@ class PickyEncoder(WordEncoder):
         return lambda texts: None if self.forbidden & set(texts) else encode(texts)
 
 
+@dataclass(frozen=True)
+class FrugalEncoder(WordEncoder):
+    """Fails if it is given many texts, or several long ones, at once."""
+
+    def load(self):
+        encode = super().load()
+        return lambda texts: None if len(texts) > 256 or sum(map(len, texts[1:])) > 1 << 20 else encode(texts)
+
+
 class ShortEncoder:
     name = "short"
 
@@ -137,3 +146,11 @@ def test_without_a_model_texts_are_as_close_as_their_words(workspace):
     _, reordered, related, unrelated, *_ = vectors @ vectors[0]
     assert reordered == pytest.approx(1) and 0.5 < related < 1 and abs(unrelated) < 0.1
     assert set(pick(rows, "model_name")) == {WordEncoder.name}
+
+
+def test_a_model_gets_few_texts_at_a_time_and_each_text_whole(workspace):
+    texts = [f"story {n % 1500}" for n in range(3000)] + [f"{'long ' * 220_000}end{n}" for n in range(6)]
+    workspace.add(NEWS_EMBEDDINGS, [{"embedding_id": f"{n:04d}", "chunk_text": text} for n, text in enumerate(texts)])
+    vectors = pick(workspace.run(indexing.model_embeddings, encoder=FrugalEncoder()), "embedding")
+    expected = WordEncoder().load()(texts)
+    np.testing.assert_allclose(vectors, expected / np.linalg.norm(expected, axis=1, keepdims=True), rtol=1e-6)
