@@ -113,3 +113,10 @@ def test_a_lookup_splits_its_hot_key(spark, configure, plan_of):
     totals = keyed.lookup(facts, facts.groupBy("key").count(), "key").groupBy("key").agg(F.sum("count"), F.max("id"))
     assert (0, 18_001**2, 19_999) in totals.collect()
     assert "skew=true" in plan_of(totals)
+
+
+def test_watchlist_feeds_are_ranked_after_a_shuffle_and_without_their_headlines(spark, data_dir, plan_of):
+    plan = plan_of(news.watchlist_news(spark, data_dir))
+    below_sorts = re.findall(r"Sort \[watchlist_id.*\n(.*)", plan)
+    assert below_sorts and all("Exchange hashpartitioning(watchlist_id" in step for step in below_sorts)
+    assert not re.search("collect_list.*title", plan)
