@@ -7,7 +7,7 @@ as a context: the total count of its continuations and how many of them have a c
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -52,9 +52,11 @@ class Tally(NamedTuple):
 class Block:
     """The n-grams of some whole documents, each of which begins with a start mark, under 64-bit hashes."""
 
-    def __init__(self, words: np.ndarray, bounds: np.ndarray) -> None:
+    def __init__(self, vocabulary: np.ndarray, codes: np.ndarray, bounds: np.ndarray) -> None:
+        """Each word is given by its code, the place of its hash in the `vocabulary`."""
         self._bounds = bounds
-        self._stream = np.insert(words, bounds[:-1], 0)
+        self._vocabulary = np.append(vocabulary, np.uint64(0))
+        self._stream = np.insert(codes.astype(np.int32), bounds[:-1], len(vocabulary))
         self._marks = bounds[:-1] + np.arange(len(bounds) - 1)
         self._places = np.delete(np.arange(len(self._stream), dtype=np.int32), self._marks)
         self._ngrams: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -63,10 +65,12 @@ class Block:
         """The distinct n-grams, ascending. Every table of the block has its rows in this order."""
         return self._indexed(n)[0]
 
-    def occurrences(self, n: int) -> np.ndarray:
-        """The block's share of the highest order's table."""
-        keys, at = self._indexed(n)
-        return np.bincount(at[self._places], minlength=len(keys))[:, None]
+    def occurrences(self, n: int, is_wanted: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The wanted ones of the `keys`, and the block's share of the highest order's table for them."""
+        hashes = self._hashes(n)
+        keys, counts = np.unique(hashes[is_wanted(hashes)], return_counts=True)
+        counts[keys == GOLDEN] -= len(self._marks)
+        return keys, counts[:, None]
 
     def continuations(self, n: int, longer_counts: np.ndarray) -> np.ndarray:
         """The block's share of a lower order's table, from the corpus counts of the (n+1)-grams it answers for."""
@@ -114,10 +118,19 @@ class Block:
     def _indexed(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct n-grams, and which of them ends at each place."""
         if n not in self._ngrams:
-            hashes = np.zeros_like(self._stream)
-            for _ in range(n):
-                hashes = mix(np.roll(hashes, 1) * GOLDEN + self._stream)
-                hashes[self._marks] = GOLDEN
-            keys, at = np.unique(hashes, return_inverse=True)
-            self._ngrams[n] = keys, at.astype(np.int32)
+            keys, at = np.unique(self._word_hashes() if n == 1 else self._hashes(n), return_inverse=True)
+            at = at.astype(np.int32)
+            self._ngrams[n] = keys, at[self._stream] if n == 1 else at
         return self._ngrams[n]
+
+    def _hashes(self, n: int) -> np.ndarray:
+        """The hash of the n-gram that ends at each place."""
+        hashes = self._word_hashes()[self._stream]
+        for _ in range(n - 1):
+            hashes = mix(np.roll(hashes, 1) * GOLDEN + self._vocabulary[self._stream])
+            hashes[self._marks] = GOLDEN
+        return hashes
+
+    def _word_hashes(self) -> np.ndarray:
+        """The hash of each code as a 1-gram. The last code is the start mark's."""
+        return np.append(mix(self._vocabulary[:-1]), GOLDEN)

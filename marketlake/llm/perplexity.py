@@ -4,12 +4,15 @@ The model grows with the corpus, so it is never broadcast, and the corpus is nev
 
 1. Documents are stored in blocks of word codes, bucketed by block.
 2. For the highest order, each block sends its distinct n-grams with their counts to the shards that hold their range
-   of hashes. A shard adds them up into one sorted array, stores it, and answers each block with the totals.
+   of hashes. A shard adds them up into one sorted array, and answers each block with the totals.
 3. The answer also makes one block responsible for each n-gram. From those, the blocks derive the continuation and
    context counts of the next lower order, which are exchanged in the same way.
 4. With the answers of all orders, each block scores its own documents.
 
 An n-gram reaches its shard once per block however frequent it is, so there are no hot keys.
+
+The n-grams take more room than the texts. So the shards take turns, each turn's shuffle is freed before the next, and
+only what scoring reads is stored: the blocks, the answers and each shard's tally.
 """
 
 from __future__ import annotations
@@ -32,9 +35,17 @@ from marketlake.llm.words import small_batches, split_words
 _DOCUMENT = "doc_id long, lang string, " + ", ".join(f"{name} long" for name in STATS)
 _MESSAGE = "n int, shard long, block long, keys binary, counts binary, tally array<long>"
 
+# The most turns of the highest order, and of each lower one, which has fewer n-grams but costs more to derive.
+_HIGHEST_TURNS = 4
+_LOWER_TURNS = 2
+_MIN_TURN_SHARDS = 3
+
 
 class ScoredCorpus(NamedTuple):
-    """The `documents` with their counts and perplexity, and the `model`, a row of packed arrays per order and shard."""
+    """The `documents` with their counts and perplexity, and the `model`, a row of packed arrays per order and shard.
+
+    The model has every n-gram. It takes no room until it is used, and is then added up from the stored blocks.
+    """
 
     documents: DataFrame
     model: DataFrame
@@ -87,15 +98,18 @@ def score_corpus(documents: DataFrame, order: int = 2, block_words: int = 2_000_
     corpus = _Corpus(blocks, 1 + n_words // block_words)
 
     exchanged: list[DataFrame] = []
+    model: list[DataFrame] = []
     for n in range(order, 0, -1):
-        exchanged.append(corpus.exchange(n, exchanged[-1] if exchanged else None))
+        longer = exchanged[-1] if exchanged else None
+        model.append(corpus.totals(n, longer).where("block IS NULL").drop("block"))
+        exchanged.append(corpus.exchange(n, longer))
 
     messages = union_all(exchanged)
-    model = messages.where("block IS NULL").drop("block")
-    sums = model.groupBy("n").agg(*(F.sum(F.col("tally")[field]) for field in range(len(Tally._fields))))
+    shards = messages.where("block IS NULL")
+    sums = shards.groupBy("n").agg(*(F.sum(F.col("tally")[field]) for field in range(len(Tally._fields))))
     tallies = {n: Tally(*fields) for n, *fields in sums.collect()}
     scored = corpus.scores(messages, [tallies.get(n, Tally()) for n in range(1, order + 1)])
-    return ScoredCorpus(materialize(scored, "perplexities"), model)
+    return ScoredCorpus(materialize(scored, "perplexities"), union_all(model))
 
 
 def _encode_blocks(documents: DataFrame, block_words: int) -> DataFrame:
@@ -136,25 +150,41 @@ class _Corpus(NamedTuple):
     n_shards: int
 
     def exchange(self, n: int, longer: DataFrame | None) -> DataFrame:
-        """Store the shards and answers of order `n`, given those of the order above, if there is one."""
+        """Store the answers and tallies of order `n`, given those of the order above, if there is one."""
+        most = _HIGHEST_TURNS if longer is None else _LOWER_TURNS
+        turns = max(1, min(most, self.n_shards // _MIN_TURN_SHARDS))
+        needed = "n", "shard", "block", F.when(F.col("block").isNotNull(), F.col("counts")).alias("counts"), "tally"
+        with short_lived_shuffles(self.blocks.sparkSession):
+            totals = (self.totals(n, longer, turn, turns).select(*needed) for turn in range(turns))
+            return union_all([materialize(some, f"{n}-grams", "zstd") for some in totals])
+
+    def totals(self, n: int, longer: DataFrame | None, turn: int = 0, turns: int = 1) -> DataFrame:
+        """The shards of order `n` that have this one of so many `turns`, and their answers."""
         n_shards = self.n_shards
+        first, stop = (n_shards * edge // turns for edge in (turn, turn + 1))
+
+        def shard_of(keys: np.ndarray) -> np.ndarray:
+            return (keys >> 32) * n_shards >> 32
+
+        def has_turn(keys: np.ndarray) -> np.ndarray:
+            shards = shard_of(keys)
+            return (first <= shards) & (shards < stop)
 
         def share(block_id: int, block: Block, _: pa.Table, answers: pa.Table) -> pa.Table:
             if is_highest:
-                table = block.occurrences(n)
+                keys, table = block.occurrences(n, has_turn)
             else:
-                marked = _answer_table(answers, n + 1, block)[:, 0]
-                table = block.continuations(n, (marked >> 1) * (marked & 1))
-            shards, sizes = np.unique((block.keys(n) >> 32) * n_shards >> 32, return_counts=True)
+                marked, due = _answer_table(answers, n + 1, block)[:, 0], has_turn(block.keys(n))
+                keys, table = block.keys(n)[due], block.continuations(n, (marked >> 1) * (marked & 1))[due]
+            shards, sizes = np.unique(shard_of(keys), return_counts=True)
             bounds = bounds_of(sizes)
-            keys, counts = pack_steps(block.keys(n), bounds), pack(table.ravel(), bounds * table.shape[1])
+            keys, counts = pack_steps(keys, bounds), pack(table.ravel(), bounds * table.shape[1])
             return _messages(n, shards.astype(np.int64), [block_id] * len(shards), keys, counts)
 
         is_highest = longer is None
         nothing = self.blocks.sparkSession.createDataFrame([], _MESSAGE).limit(0)
         shares = self._per_block(nothing if is_highest else longer, share, _MESSAGE)
-        with short_lived_shuffles(shares.sparkSession):
-            return materialize(shares.groupBy("shard").applyInArrow(_add_up, _MESSAGE), f"{n}-grams", "zstd")
+        return shares.groupBy("shard").applyInArrow(_add_up, _MESSAGE)
 
     def scores(self, messages: DataFrame, tallies: list[Tally]) -> DataFrame:
         def score(_: int, block: Block, documents: pa.Table, answers: pa.Table) -> pa.Table:
@@ -170,9 +200,8 @@ class _Corpus(NamedTuple):
     def _per_block(self, messages: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
         def on_block(row: pa.Table, answers: pa.Table) -> pa.Table:
             documents = pa.Table.from_struct_array(row["documents"][0].values)
-            words = unpack_steps(row["vocabulary"])[0][unpack(row["codes"])[0].view(np.int64)]
-            block = Block(words, bounds_of(documents["n_words"].to_numpy()))
-            del words
+            bounds = bounds_of(documents["n_words"].to_numpy())
+            block = Block(unpack_steps(row["vocabulary"])[0], unpack(row["codes"])[0], bounds)
             return work(row["block"][0].as_py(), block, documents, answers)
 
         answers = messages.where("block IS NOT NULL").select("block", "n", "shard", "counts")

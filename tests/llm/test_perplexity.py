@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marketlake.llm import jobs, jobs_sql
+from marketlake.llm import jobs, jobs_sql, perplexity
 from marketlake.llm.arrays import unpack_steps
 from marketlake.llm.kneser_ney import Tally
 from marketlake.llm.perplexity import apply_quality_rules, score_corpus
@@ -111,3 +111,21 @@ def test_odd_rows_are_all_judged(spark, texts):
     sizes = sorted(len(words_of(text)) for text in texts)
     assert pick(rows, "n_words", "kept") == [(size, size >= 20) for size in sizes]
     assert all(row["perplexity"] is None if not row["n_words"] else 1 <= row["perplexity"] < math.inf for row in rows)
+
+
+def test_shards_take_turns_and_scoring_stores_no_ngram_keys(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 1})
+    store, stored = perplexity.materialize, []
+
+    def watched(rows, label, *options):
+        stored.append((label, store(rows, label, *options)))
+        return stored[-1][1]
+
+    monkeypatch.setattr(perplexity, "materialize", watched)
+    # A block of one repeated word has no n-gram at all in some turns.
+    texts = [*(" ".join(f"w{n * step % 17}" for n in range(20)) for step in range(1, 13)), "w1 " * 20, ""]
+    scored = score_corpus(documents(spark, texts), block_words=20)
+    assert pick(records(scored.documents), "perplexity") == pytest.approx(textbook_perplexities(texts, 2))
+    turns = [set(pick(records(rows.select("shard")), "shard")) for label, rows in stored if label == "2-grams"]
+    assert len(turns) == 4 and sum(map(len, turns)) == len(set().union(*turns))
+    assert not any("keys" in rows.columns for _, rows in stored)
