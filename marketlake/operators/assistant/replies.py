@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlake.execution import materialize, union_all
 from marketlake.functions.numbers import fixed
-from marketlake.functions.text import choose, joined_in_order, or_else, render
+from marketlake.functions.text import choose, or_else, render
 from marketlake.functions.times import time_label
 from marketlake.operators import audit, portfolio, research, screening
 from marketlake.operators.assistant import commands
@@ -34,6 +36,18 @@ NOTE_SAVED = "Saved your note on {ticker} as {note_id}."
 REPORT_SAVED = "Saved a {recommendation} report on {ticker} as {report_id}.\n\n{snapshot}"
 NOT_SAVED = "Nothing was saved, because {ticker} is not a known company."
 
+# A tile is a run of one watchlist's shows, and a stretch is a run of the parts that those shows list.
+_TILE_SHOWS = 256
+_STRETCH_PARTS = 16
+_TILE = (*LIST, "tile")
+
+
+class Shown(NamedTuple):
+    """Each watchlist's `shows` by `show_no`, and its entries' `states` with the `first` and `last` that see each."""
+
+    shows: DataFrame
+    states: DataFrame
+
 
 def questions(routed: DataFrame) -> DataFrame:
     """The news searches of the prompts. People ask the same things again and again, so each comes once."""
@@ -53,12 +67,8 @@ def _searching(routed: DataFrame) -> DataFrame:
     )
 
 
-def shown_entries(events: DataFrame, showings: DataFrame) -> DataFrame:
-    """For each show prompt, every entry that its watchlist has in its turn, with its `line_no` from the newest.
-
-    Each state of an entry is repeated for the run of shows that it lasts through, so the work is in proportion to
-    the lines produced.
-    """
+def shown_entries(events: DataFrame, showings: DataFrame) -> Shown:
+    """What each show prompt meets in its turn. A state of an entry comes once, however many shows it lasts through."""
 
     def add_end(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumn("last_show", F.lead("show_no").over(window))
@@ -79,25 +89,70 @@ def shown_entries(events: DataFrame, showings: DataFrame) -> DataFrame:
     )
     first, last = F.col("show_no") + 1, F.coalesce("last_show", "show_count")
     lasting = lookup(states, shows.groupBy(*LIST).agg(F.count("*").alias("show_count")), LIST).where(first <= last)
-    lines = lasting.repartition(*LIST, "ticker").withColumn("show_no", F.explode(F.sequence(first, last)))
-    lines = lookup(lines, shows, [*LIST, "show_no"]).withColumn("age", portfolio.entry_age())
-    lines = materialize(lines.select("request_id", "age", "ticker", *EDITABLE), "shown-entries")
-    return Series.of(lines, ["request_id"], ["age", "ticker"]).numbered("line_no").result()
-
-
-def watchlist_findings(
-    showings: DataFrame, shown: DataFrame, companies: DataFrame, part_lines: int = PART_LINES
-) -> DataFrame:
-    """The `status` of each show prompt and its whole listing, `finding`, in parts of at most `part_lines` entries."""
-    parts = (
-        lookup(shown, companies.select("ticker", "name"), "ticker")
-        .groupBy("request_id", F.ceil(F.col("line_no") / part_lines).cast("int").alias("part_no"))
-        .agg(joined_in_order(portfolio.digest_line(), "line_no").alias("lines"))
+    spans = {"first": first, "last": last, "age": portfolio.entry_age()}
+    return Shown(shows, lasting.withColumns(spans).select(*LIST, "ticker", *EDITABLE, *spans, "show_count"))
+
+
+def watchlist_findings(showings: DataFrame) -> DataFrame:
+    """The `status` of each show prompt, and the `finding` that stands unless `with_listings` has entries for it."""
+    return showings.select("request_id", "status", F.lit(EMPTY_LIST).alias("finding"))
+
+
+def with_listings(answers: DataFrame, shown: Shown, companies: DataFrame, part_lines: int = PART_LINES) -> DataFrame:
+    """The answers with each show's whole listing, newest entry first, in parts of at most `part_lines` entries.
+
+    A busy watchlist gives as many lines as shows times entries. They are put together only after the last shuffle,
+    from stretches that a whole tile of shows has in common, so the result should be written as it is.
+    """
+    asking = answers.join(shown.shows, "request_id").groupBy(*LIST, _tile_of("show_no").alias("tile"))
+    asking = asking.agg(F.collect_list(F.struct("show_no", *answers.columns)).alias("shows"))
+    stretch_lines = _STRETCH_PARTS * part_lines
+    met = asking.join(_stretches(shown.states, companies, stretch_lines), list(_TILE), "left").fillna({"stretch": 0})
+    each = met.repartition(*_TILE, "stretch").select("stretch", "early", "states", F.inline("shows"))
+
+    seen = F.filter("states", lambda state: F.col("show_no").between(state["first"], state["last"]))
+    each = each.withColumn("own", F.slice(seen["line"], F.col("early") + 1, stretch_lines))
+    starts = F.when(F.size("own") > 0, F.sequence(F.lit(1), F.size("own"), F.lit(part_lines)))
+    texts = F.transform(starts, lambda start: F.array_join(F.slice("own", start, part_lines), "\n"))
+    parts = each.select(*answers.columns, "stretch", F.posexplode_outer(texts).alias("part", "lines"))
+    parts = parts.where("part IS NOT NULL OR stretch = 0")
+    parts = parts.withColumn("part_no", (F.col("stretch") * _STRETCH_PARTS + or_else("part", 0) + 1).cast("int"))
+    opening = F.when(F.col("part_no") == 1, F.concat(F.lit(portfolio.DIGEST_HEADING + "\n"), "lines"))
+    listed = parts.withColumn("answer", F.coalesce(opening, "lines", "answer")).select(*answers.columns)
+    return answers.join(shown.shows, "request_id", "left_anti").unionByName(listed)
+
+
+def _stretches(states: DataFrame, companies: DataFrame, length: int) -> DataFrame:
+    """Per tile and `stretch` of `length` lines, the `states` in their order that any of the tile's shows needs there.
+
+    Those are the states that can fall into the stretch, and all earlier ones that only some of the shows see. Of the
+    states that a show sees, the first `early` then lie before the stretch, whichever show it is.
+    """
+
+    def stretch_of(line_no: Column) -> Column:
+        return F.floor((line_no - 1) / length)
+
+    named = lookup(states, companies.select("ticker", "name"), "ticker").withColumn("line", portfolio.digest_line())
+    tiled = named.withColumn("tile", F.explode(F.sequence(_tile_of("first"), _tile_of("last"))))
+    before = F.col("tile") * _TILE_SHOWS
+    is_steady = (F.col("first") <= before + 1) & (F.col("last") >= F.least(before + _TILE_SHOWS, "show_count"))
+    tiled = tiled.select(*_TILE, "age", "ticker", "first", "last", "line", is_steady.alias("is_steady"))
+    tiled = materialize(tiled, "shown-entries")
+
+    series = Series.of(tiled, _TILE, ["age", "ticker", "first"]).numbered("place")
+    placed = series.running_sum("steady_count", F.col("is_steady").cast("int")).result()
+    placed = lookup(placed, tiled.groupBy(*_TILE).agg(F.count("*").alias("tile_size")), _TILE)
+    lowest = F.col("steady_count") + (~F.col("is_steady")).cast("int")
+    highest = F.when(F.col("is_steady"), F.col("place")).otherwise(F.col("tile_size"))
+    dealt = placed.withColumn("stretch", F.explode(F.sequence(stretch_of(lowest), stretch_of(highest))))
+    return dealt.groupBy(*_TILE, "stretch").agg(
+        F.count_if(F.col("place") <= F.col("stretch") * length).cast("int").alias("early"),
+        F.sort_array(F.collect_list(F.struct("place", "first", "last", "line"))).alias("states"),
     )
-    opening = render(portfolio.DIGEST_HEADING + "\n{lines}")
-    finding = F.when(F.col("part_no") == 1, opening).otherwise(or_else("lines", EMPTY_LIST))
-    listed = showings.join(parts, "request_id", "left")
-    return listed.select("request_id", "part_no", "status", finding.alias("finding"))
+
+
+def _tile_of(show_no: str) -> Column:
+    return F.floor((F.col(show_no) - 1) / _TILE_SHOWS)
 
 
 def snapshot_texts(routed: DataFrame, quotes: DataFrame, companies: DataFrame) -> DataFrame:
@@ -111,7 +166,7 @@ def snapshot_texts(routed: DataFrame, quotes: DataFrame, companies: DataFrame) -
 
 
 def compose(routed: DataFrame, outcomes: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The parts of each prompt's `answer`, with the `tools` that it called, their last `status` and a `trace`."""
+    """Each prompt's `answer` as one part, with the `tools` that it called, their last `status` and a `trace`."""
     known = lookup(commands.with_status(routed, outcomes), snapshots, "ticker")
     subject = (
         F.when(F.col("ticker").isNull(), "no particular ticker")
@@ -123,7 +178,7 @@ def compose(routed: DataFrame, outcomes: DataFrame, snapshots: DataFrame) -> Dat
         F.transform("tools", lambda tool: render("Called {tool}.", tool=tool)),
         F.array(render("Finished with {status}.")),
     )
-    described = known.withColumns({"tools": commands.tools_of_route(), "part_no": or_else("part_no", 1)})
+    described = known.withColumns({"tools": commands.tools_of_route(), "part_no": F.lit(1)})
     about = ("request_id", "part_no", "user_id", "route", "ticker", "tools", "status")
     return described.select(*about, trace.alias("trace"), _answer().alias("answer"))
 

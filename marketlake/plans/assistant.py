@@ -97,7 +97,7 @@ def prompt_answers(
         companies, quotes = lake.read(COMPANIES), newest_bars(lake)
         return companies, materialize(replies.snapshot_texts(turns, quotes, companies), "snapshots")
 
-    def show() -> tuple[DataFrame, DataFrame]:
+    def show() -> tuple[DataFrame, replies.Shown]:
         showings = materialize(commands.showings(events, turns), "showings")
         return showings, replies.shown_entries(events, showings)
 
@@ -107,10 +107,10 @@ def prompt_answers(
         return materialize(replies.news_findings(turns, questions, space.exact_hits(questions, DIGEST_HITS)), "news")
 
     (companies, snapshots), (showings, shown), news = concurrently(spark, act_and_look_up, show, search_news)
-    listings = replies.watchlist_findings(showings, shown, companies, part_lines)
-    outcomes = union_all([listings, news, commands.removal_statuses(events)])
+    outcomes = union_all([replies.watchlist_findings(showings), news, commands.removal_statuses(events)])
     answers = materialize(replies.compose(turns, outcomes, snapshots), "answers")
-    statuses = answers.where("part_no = 1").select("request_id", "status")
+    statuses = answers.select("request_id", "status")
     lake.append_new(AGENT_TOOL_CALLS, commands.audit_rows(turns, statuses), time="created_at")
-    lake.append(ANSWERS, answers)
+    # Successive listings of a watchlist are nearly alike, which only a codec with a long window can exploit.
+    lake.append(ANSWERS, replies.with_listings(answers, shown, companies, part_lines), compression="zstd")
     return lake.read(ANSWERS)

@@ -173,14 +173,17 @@ class Lake:
         """Make `rows` the table's data and schema, and return them as read back."""
         return self._write(table, rows, "replace", self.file_format, note)
 
-    def append(self, table: Table | str, rows: DataFrame, note: Note | None = None) -> DataFrame:
+    def append(
+        self, table: Table | str, rows: DataFrame, note: Note | None = None, compression: str | None = None
+    ) -> DataFrame:
         """Add `rows` without rewriting the table, and return them as read back.
 
         Earlier appends are merged in tiers: after n of them, the table has about 8 log8(n) folders at most, and each
         row has been copied log8(n) times.
         """
-        versions = self._merge_appends(table)
-        return self._write(table, rows, "append", versions[0].file_format if versions else self.file_format, note)
+        versions = self._merge_appends(table, compression)
+        file_format = versions[0].file_format if versions else self.file_format
+        return self._write(table, rows, "append", file_format, note, compression)
 
     def append_new(
         self, table: Table | str, rows: DataFrame, key: Sequence[str] | None = None, time: str | None = None
@@ -292,7 +295,7 @@ class Lake:
             return None
         return {bucket for bucket, _ in new.folders.items() - (old.folders if old else {}).items()}
 
-    def _merge_appends(self, table: Table | str) -> list[Version]:
+    def _merge_appends(self, table: Table | str, compression: str | None) -> list[Version]:
         while True:
             versions = self.versions(table)
             run = versions[-MERGE_FOLDERS:]
@@ -301,11 +304,19 @@ class Lake:
             # Without a shuffle, rows that arrived together stay together, and filters on time go on skipping them.
             size = sum(files.total_size(self.spark, version.path) for version in run)
             merged = self._load(table, run).coalesce(1 + size // _MERGED_FILE_BYTES)
-            self._write(table, merged, f"merge{run[0].first}", run[0].file_format, self.note(table))
-
-    def _write(self, table: Table | str, rows: DataFrame, mode: str, file_format: str, note: Note | None) -> DataFrame:
+            self._write(table, merged, f"merge{run[0].first}", run[0].file_format, self.note(table), compression)
+
+    def _write(
+        self,
+        table: Table | str,
+        rows: DataFrame,
+        mode: str,
+        file_format: str,
+        note: Note | None,
+        compression: str | None = None,
+    ) -> DataFrame:
         path = self._start_write(table, mode, file_format, note)
-        _save(rows, path, file_format, _partition_columns(table))
+        _save(rows, path, file_format, _partition_columns(table), compression)
         return self.spark.read.format(file_format).schema(rows.schema).load(path).select(*rows.columns)
 
     def _start_write(self, table: Table | str, mode: str, file_format: str, note: Note | None) -> str:
@@ -407,6 +418,10 @@ def _partition_columns(table: Table | str) -> Sequence[str]:
     return table.partition_by if isinstance(table, Table) else ()
 
 
-def _save(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str]) -> None:
+def _save(
+    rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str], compression: str | None = None
+) -> None:
     writer = rows.write.format(file_format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    if compression:
+        writer.option("compression", compression)
     writer.save(path, mode="append", partitionBy=list(partition_by) or None)
