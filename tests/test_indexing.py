@@ -154,3 +154,12 @@ def test_a_model_gets_few_texts_at_a_time_and_each_text_whole(workspace):
     vectors = pick(workspace.run(indexing.model_embeddings, encoder=FrugalEncoder()), "embedding")
     expected = WordEncoder().load()(texts)
     np.testing.assert_allclose(vectors, expected / np.linalg.norm(expected, axis=1, keepdims=True), rtol=1e-6)
+
+
+def test_a_refresh_gives_the_model_few_chunks_at_a_time(workspace):
+    story = "".join(f"{n:06d} " for n in range(12_000))
+    workspace.add(NEWS_ARTICLES, [{"article_id": "ABC_news_0_0", "description": story}])
+    revised = {"title": "x", "description": story.replace("0", "o")}
+    workspace.add(FEED_RESPONSES, [answer("news", {"results": [revised]})])
+    outcomes = pick(workspace.run(indexing.news_index_refresh, encoder=FrugalEncoder()), "outcome")
+    assert outcomes.count("changed") > 300
