@@ -27,6 +27,8 @@ _MAX_WORD_WEIGHT = 8
 # What a model is given in one call. Its working memory is many times that of the texts and of their vectors.
 _TEXTS_AT_ONCE = 256
 _BYTES_AT_ONCE = 1 << 20
+# Equal texts among so many rows share one inference, so at most half as many vectors wait for a copy.
+_COPY_WINDOW = 10_000
 
 log = logging.getLogger(__name__)
 
@@ -151,35 +153,41 @@ def configured_encoder(spark: SparkSession) -> Encoder:
 def encoded(text: Column | str, encoder: Encoder) -> Column:
     """The text's unit vector; null for null text, which costs no inference. Unfit vectors fail the job.
 
-    A task holds the finished vectors of one batch, and what the model needs for a few whole texts.
+    Beside a batch of texts, a task holds what the model needs for a few of them, and the vectors that nearby copies
+    still need. Neither grows with the task's rows or with the session's batch size.
     """
 
     @F.arrow_udf("array<float>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = encoder.load()
         for texts in batches:
-            yield from _encoded_batch(texts, model, encoder.name)
+            for start in range(0, len(texts), _COPY_WINDOW):
+                yield from _encoded_window(texts.slice(start, _COPY_WINDOW), model, encoder.name)
 
     return encode(text)
 
 
-def _encoded_batch(texts: pa.Array, model: Callable[[list[str]], np.ndarray], name: str) -> Iterator[pa.Array]:
-    # Stories are copied a lot; each distinct text of a batch is encoded once.
+def _encoded_window(texts: pa.Array, model: Callable[[list[str]], np.ndarray], name: str) -> Iterator[pa.Array]:
+    # Stories are copied a lot; each distinct text is encoded once, and its vector is held only until its last copy.
     distinct = texts.dictionary_encode()
-    units = np.empty((len(distinct.dictionary), VECTOR_LENGTH), np.float32)
-    for some in _portions(distinct.dictionary):
-        vectors = np.asarray(model(distinct.dictionary[some].to_pylist()))
-        if vectors.shape != units[some].shape or not np.isfinite(vectors).all():
-            raise ValueError(f"encoder {name} must give {VECTOR_LENGTH} finite values per text")
-        units[some] = unit_rows(vectors)
-    listed = from_matrix(units)
-    for start in range(0, len(texts), _TEXTS_AT_ONCE):
-        yield listed.take(distinct.indices.slice(start, _TEXTS_AT_ONCE))
+    last_row = {code: row for row, code in enumerate(distinct.indices.to_pylist())}
+    held: dict[int, np.ndarray] = {}
+    for some in _portions(texts):
+        wanted = distinct.indices[some].dictionary_encode()
+        codes = wanted.dictionary.to_pylist()
+        if new := [code for code in codes if code not in held]:
+            vectors = np.asarray(model(distinct.dictionary.take(new).to_pylist()))
+            if vectors.shape != (len(new), VECTOR_LENGTH) or not np.isfinite(vectors).all():
+                raise ValueError(f"encoder {name} must give {VECTOR_LENGTH} finite values per text")
+            # Each row is copied, as a view would keep its whole matrix alive.
+            held.update((code, unit.astype(np.float32)) for code, unit in zip(new, unit_rows(vectors)))
+        units = [held.pop(code) if last_row[code] < some.stop else held[code] for code in codes]
+        yield from_matrix(np.reshape(units, (-1, VECTOR_LENGTH))).take(wanted.indices)
 
 
 def _portions(texts: pa.Array) -> Iterator[slice]:
     """Runs of texts that are small enough for one call of a model. A text that is too long for that comes alone."""
-    sizes, start = pc.binary_length(texts).to_numpy(), 0
+    sizes, start = pc.binary_length(texts).fill_null(0).to_numpy(), 0
     while start < len(sizes):
         fitting = np.count_nonzero(sizes[start : start + _TEXTS_AT_ONCE].cumsum() <= _BYTES_AT_ONCE)
         stop = start + max(int(fitting), 1)

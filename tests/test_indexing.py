@@ -1,6 +1,9 @@
 import hashlib
 import math
 import random
+import tracemalloc
+import weakref
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +12,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from marketlake.operators.retrieval.chunks import text_chunks
-from marketlake.operators.retrieval.encoders import MODEL_DIR, HashEncoder, OnnxEncoder, WordEncoder
+from marketlake.operators.retrieval.encoders import MODEL_DIR, HashEncoder, OnnxEncoder, WordEncoder, encoded
 from marketlake.plans import indexing, indexing_sql
 from marketlake.schemas import FEED_RESPONSES, NEWS_ARTICLES, NEWS_EMBEDDINGS, VECTOR_LENGTH
 from marketlake.sources.lake import Lake
@@ -37,6 +40,40 @@ class FrugalEncoder(WordEncoder):
         return lambda texts: None if len(texts) > 256 or sum(map(len, texts[1:])) > 1 << 20 else encode(texts)
 
 
+@dataclass(frozen=True)
+class WatchfulEncoder(WordEncoder):
+    """Fails once its task holds more than 8 MB of Python objects and NumPy arrays."""
+
+    def load(self):
+        encode = super().load()
+        # The first call imports modules, which are not the task's own memory.
+        encode(["first"])
+
+        def watched(texts):
+            held, _ = tracemalloc.get_traced_memory()
+            if held > 8 << 20:
+                raise MemoryError(f"the task holds {held} bytes")
+            return encode(texts)
+
+        tracemalloc.start()
+        weakref.finalize(watched, tracemalloc.stop)
+        return watched
+
+
+@dataclass(frozen=True)
+class OnceEncoder(WordEncoder):
+    """Fails if a task asks it for the same text twice."""
+
+    def load(self):
+        encode, asked = super().load(), Counter()
+
+        def once(texts):
+            asked.update(texts)
+            return encode(texts) if max(asked.values()) == 1 else None
+
+        return once
+
+
 class ShortEncoder:
     name = "short"
 
@@ -163,3 +200,25 @@ def test_a_refresh_gives_the_model_few_chunks_at_a_time(workspace):
     workspace.add(FEED_RESPONSES, [answer("news", {"results": [revised]})])
     outcomes = pick(workspace.run(indexing.news_index_refresh, encoder=FrugalEncoder()), "outcome")
     assert outcomes.count("changed") > 300
+
+
+def test_a_refresh_hands_vectors_on_instead_of_gathering_them(workspace):
+    workspace.add(NEWS_ARTICLES, [{"title": f"story {n}"} for n in range(30_000)])
+    outcomes = pick(workspace.run(indexing.news_index_refresh, encoder=WatchfulEncoder()), "outcome")
+    assert outcomes == ["unchanged"] * 30_000
+
+
+def test_the_vectors_held_do_not_grow_with_the_batch_size(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 0})
+    texts = spark.range(40_000, numPartitions=1).select(F.concat(F.lit("story "), F.col("id") % 20_000).alias("text"))
+    assert texts.select(F.count(encoded("text", WatchfulEncoder()))).first()[0] == 40_000
+
+
+def test_copies_share_one_inference_and_null_texts_need_none(spark):
+    texts = [None] * 300 + [f"story {n % 700}" if n % 9 else None for n in range(3000)]
+    rows = spark.createDataFrame(enumerate(texts), "n int, text string").coalesce(1)
+    vectors = pick(records(rows.select("n", encoded("text", OnceEncoder()).alias("embedding"))), "embedding")
+    assert [vector is None for vector in vectors] == [text is None for text in texts]
+    expected = WordEncoder().load()([text for text in texts if text])
+    units = expected / np.linalg.norm(expected, axis=1, keepdims=True)
+    np.testing.assert_allclose([vector for vector in vectors if vector], units, rtol=1e-6)
