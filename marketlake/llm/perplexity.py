@@ -12,7 +12,8 @@ The model grows with the corpus, so it is never broadcast, and the corpus is nev
 An n-gram reaches its shard once per block however frequent it is, so there are no hot keys.
 
 The n-grams take more room than the texts. So the shards take turns, each turn's shuffle is freed before the next, and
-only what scoring reads is stored: the blocks, the answers and each shard's tally.
+only what scoring reads is stored: the blocks, the answers and each shard's tally. An answer is shuffled to its block
+only once: those that are read again are bucketed like the blocks.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.execution import bucketed, lookup_side, materialize, short_lived_shuffles, spread, union_all
+from marketlake.execution import bucketed, lookup_side, materialize, short_lived_shuffles, spread, task_count, union_all
 from marketlake.llm.arrays import bounds_of, pack, pack_steps, unpack, unpack_steps
 from marketlake.llm.kneser_ney import Block, Tally, model_words
 from marketlake.llm.text_stats import STATS, fails_base_rules, text_stats
@@ -98,17 +99,18 @@ def score_corpus(documents: DataFrame, order: int = 2, block_words: int = 2_000_
     corpus = _Corpus(blocks, 1 + n_words // block_words)
 
     exchanged: list[DataFrame] = []
+    answers: list[DataFrame] = []
     model: list[DataFrame] = []
     for n in range(order, 0, -1):
-        longer = exchanged[-1] if exchanged else None
+        longer = answers[-1] if answers else None
         model.append(corpus.totals(n, longer).where("block IS NULL").drop("block"))
         exchanged.append(corpus.exchange(n, longer))
+        answers.append(_answers_by_block(exchanged[-1], n))
 
-    messages = union_all(exchanged)
-    shards = messages.where("block IS NULL")
+    shards = union_all(exchanged).where("block IS NULL")
     sums = shards.groupBy("n").agg(*(F.sum(F.col("tally")[field]) for field in range(len(Tally._fields))))
     tallies = {n: Tally(*fields) for n, *fields in sums.collect()}
-    scored = corpus.scores(messages, [tallies.get(n, Tally()) for n in range(1, order + 1)])
+    scored = corpus.scores(union_all(answers), [tallies.get(n, Tally()) for n in range(1, order + 1)])
     return ScoredCorpus(materialize(scored, "perplexities"), union_all(model))
 
 
@@ -186,7 +188,7 @@ class _Corpus(NamedTuple):
         shares = self._per_block(nothing if is_highest else longer, share, _MESSAGE)
         return shares.groupBy("shard").applyInArrow(_add_up, _MESSAGE)
 
-    def scores(self, messages: DataFrame, tallies: list[Tally]) -> DataFrame:
+    def scores(self, by_block: DataFrame, tallies: list[Tally]) -> DataFrame:
         def score(_: int, block: Block, documents: pa.Table, answers: pa.Table) -> pa.Table:
             tables = [_answer_table(answers, n, block) for n in range(1, len(tallies) + 1)]
             for table in tables:
@@ -195,17 +197,28 @@ class _Corpus(NamedTuple):
             perplexity = np.exp(-block.log_probabilities(tables, tallies) / n_words.clip(1))
             return documents.append_column("perplexity", pa.array(perplexity, mask=n_words == 0))
 
-        return self._per_block(messages, score, f"{_DOCUMENT}, perplexity double")
+        return self._per_block(by_block, score, f"{_DOCUMENT}, perplexity double")
 
-    def _per_block(self, messages: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
+    def _per_block(self, by_block: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
         def on_block(row: pa.Table, answers: pa.Table) -> pa.Table:
             documents = pa.Table.from_struct_array(row["documents"][0].values)
             bounds = bounds_of(documents["n_words"].to_numpy())
             block = Block(unpack_steps(row["vocabulary"])[0], unpack(row["codes"])[0], bounds)
             return work(row["block"][0].as_py(), block, documents, answers)
 
-        answers = messages.where("block IS NOT NULL").select("block", "n", "shard", "counts")
-        return self.blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(on_block, schema)
+        return self.blocks.groupBy("block").cogroup(by_block.groupBy("block")).applyInArrow(on_block, schema)
+
+
+def _answers_by_block(messages: DataFrame, n: int) -> DataFrame:
+    """The answers among the `messages` of order `n`, in the same partitions as their blocks."""
+    spark = messages.sparkSession
+    answers = messages.where("block IS NOT NULL").select("block", "n", "shard", "counts")
+    by_block = answers.repartition(task_count(spark), "block")
+    # Only scoring reads the lowest order. Any other is also read in every turn of the order below it.
+    if n == 1:
+        return by_block
+    with short_lived_shuffles(spark):
+        return bucketed(by_block, "block", f"{n}-gram-answers")
 
 
 def _add_up(shares: pa.Table) -> pa.Table:

@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -15,7 +16,7 @@ from marketlake.llm.perplexity import apply_quality_rules, score_corpus
 from marketlake.llm.tables import read_table
 from marketlake.llm.text_stats import STATS, text_stats
 from marketlake.llm.words import split_words
-from tests.llm.support import ODD_TEXTS, corpus_sql, documents, prose, with_clashes, words_of
+from tests.llm.support import ODD_TEXTS, corpus_sql, documents, plan_of, prose, with_clashes, words_of
 from tests.support import keyed, pick, records
 
 
@@ -129,3 +130,25 @@ def test_shards_take_turns_and_scoring_stores_no_ngram_keys(spark, configure, mo
     turns = [set(pick(records(rows.select("shard")), "shard")) for label, rows in stored if label == "2-grams"]
     assert len(turns) == 4 and sum(map(len, turns)) == len(set().union(*turns))
     assert not any("keys" in rows.columns for _, rows in stored)
+
+
+def test_answers_are_shuffled_to_their_blocks_once(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 1})
+    store, shuffles = perplexity.materialize, []
+
+    def watched(rows, label, *options):
+        shuffles.append((label, re.findall(r"Exchange hashpartitioning\(block.*\), (\w+)", plan_of(rows))))
+        return store(rows, label, *options)
+
+    monkeypatch.setattr(perplexity, "materialize", watched)
+    score_corpus(documents(spark, [" ".join(prose(n, 20, 17)) for n in range(6)]), block_words=20)
+    assert shuffles[-3:] == [("1-grams", []), ("1-grams", []), ("perplexities", ["REPARTITION_BY_NUM"])]
+
+
+def test_odd_rows_in_blocks_of_their_own_get_their_answers(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 1, "spark.sql.shuffle.partitions": 7})
+    texts = [None, "", "a", "a b", "a b", "b a c", "c a b a"]
+    corpus = documents(spark, texts, doc_id=[None, None, 1, 1, 1, None, 2])
+    rows = score_corpus(corpus, block_words=3).documents.orderBy("n_words").collect()
+    assert [row.doc_id for row in rows] == [None, None, 1, 1, 1, None, 2]
+    assert [row.perplexity for row in rows] == pytest.approx(textbook_perplexities([text or "" for text in texts], 2))
