watchlist_backtest: gather each watchlist before unpacking returns

Symptom: One task held 118 MB on 0.04 GB of input. That grows with the holders of a popular ticker until the task spills.
Evidence: Returns were unpacked where their ticker lay, so each task kept a total for every day of every watchlist it touched. That stage shuffled 4.3 million partial rows for 1.0 million results.
Fix: Shuffle the entries by watchlist while their returns are still packed, then unpack, average and compound in one stage. A watchlist larger than a task's share is still added up across tasks, which takes two counts of the entries to find.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 368 -> 286 s, shuffle 1.92 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 877 -> 201 MB; at 6 GB of input CPU 1383 -> 835 s, shuffle 11.49 -> 7.19 GB, spill 6.57 -> 0.00 GB, read 1.47 -> 1.50 GB, longest task 54 -> 12 s, peak JVM execution memory of a task 2284 -> 369 MB; with hot keys, at 1 GB of input CPU 313 -> 278 s, shuffle 1.85 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.25 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 877 -> 201 MB.

@@ -75,15 +75,21 @@ def lookup(facts: DataFrame, per_key: DataFrame, key: str | Sequence[str], how:
     return left.join(right, [*key, "_key_hash"], how).drop("_key_hash")
 
 
-def fan_out(facts: DataFrame, few_per_key: DataFrame, key: str) -> DataFrame:
+def fan_out(facts: DataFrame, few_per_key: DataFrame, key: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Inner join of many facts to a table with a bounded number of rows per key, such as one per calendar day.
 
     A key's rows travel as one array and are unpacked only after the join. That join is an outer one so that Spark
     never broadcasts the facts, which would leave all the output of a hot key to a single task.
+
+    `partition_by` names columns of the facts to partition the result by. That shuffle comes before the unpacking.
     """
     values = [column for column in few_per_key.columns if column != key]
     packed = few_per_key.groupBy(key).agg(F.collect_list(F.struct(*values)).alias("_rows"))
-    unpacked = lookup(spread(facts), packed, key).select(*facts.columns, F.explode_outer("_rows").alias("_row"))
+    joined = lookup(spread(facts), packed, key)
+    if partition_by:
+        # Without a count, adaptive execution would merge partitions by their packed size.
+        joined = joined.repartition(task_count(facts.sparkSession), *partition_by)
+    unpacked = joined.select(*facts.columns, F.explode_outer("_rows").alias("_row"))
     return unpacked.where(F.col("_row").isNotNull()).select(*facts.columns, "_row.*")
 
 

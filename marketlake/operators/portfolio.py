@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.execution import task_count
 from marketlake.functions.numbers import fixed, rounded_percent_change
 from marketlake.functions.text import joined_in_order, non_empty, or_else, render, sentiment_label
 from marketlake.operators import indicators
@@ -98,11 +99,23 @@ def target_checks(entries: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def backtest(entries: DataFrame, returns: DataFrame, capital: float = indicators.STARTING_CAPITAL) -> DataFrame:
-    """The daily value of `capital` spread equally over each watchlist and rebalanced every day."""
-    daily = (
-        fan_out(entries.select("watchlist_id", "ticker"), returns, "ticker")
-        .groupBy("watchlist_id", "bar_date")
-        .agg(F.count("*").alias("holdings"), F.avg("daily_return").alias("daily_return"))
+    """The daily value of `capital` spread equally over each watchlist and rebalanced every day.
+
+    A watchlist's entries meet before their returns are unpacked, so a task holds the days of its own watchlists only,
+    not those of every watchlist with a popular ticker. Watchlists with more than a task's share of all entries are
+    first added up where their tickers lie. There are fewer of those than tasks, so their ids can be broadcast.
+    """
+    entries = entries.select("watchlist_id", "ticker")
+    share = entries.count() / task_count(entries.sparkSession)
+    long_ids = F.broadcast(entries.groupBy("watchlist_id").count().where(F.col("count") > share))
+    short = fan_out(entries.join(long_ids, "watchlist_id", "anti"), returns, "ticker", partition_by=["watchlist_id"])
+    long = fan_out(entries.join(long_ids, "watchlist_id", "semi"), returns, "ticker")
+    return _daily_equity(short, capital).unionByName(_daily_equity(long, capital))
+
+
+def _daily_equity(held_returns: DataFrame, capital: float) -> DataFrame:
+    daily = held_returns.groupBy("watchlist_id", "bar_date").agg(
+        F.count("*").alias("holdings"), F.avg("daily_return").alias("daily_return")
     )
     series = Series.uncut(daily, ["watchlist_id"], ["bar_date"])
     return indicators.with_equity(series, F.col("daily_return"), capital).result()

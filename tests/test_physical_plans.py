@@ -12,10 +12,10 @@ from marketlake.operators.retrieval.encoders import WordEncoder
 from marketlake.operators.retrieval.matching import MAX_BROADCAST_SEARCHES
 from marketlake.operators.series import MIN_SEGMENT_ROWS, SEGMENT
 from marketlake.plans import changes, news, portfolio, prices, search
-from marketlake.schemas import FEED_RESPONSES, NEWS_ARTICLES, NEWS_EMBEDDINGS, PRICE_SNAPSHOTS
+from marketlake.schemas import FEED_RESPONSES, NEWS_ARTICLES, NEWS_EMBEDDINGS, PRICE_SNAPSHOTS, WATCHLIST_TICKERS
 from marketlake.sources import feed
 from marketlake.sources.lake import Lake
-from tests.support import START
+from tests.support import START, at
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -105,6 +105,19 @@ def test_entries_fan_out_where_they_lie(spark, data_dir, plan_of):
     assert "BuildLeft" not in plan_of(portfolio.watchlist_backtest(spark, data_dir))
 
 
+@pytest.mark.parametrize(("longest", "shuffles_days"), [(1, False), (20, True)])
+def test_a_backtest_shuffles_unpacked_days_only_for_long_watchlists(spark, workspace, plan_of, longest, shuffles_days):
+    tickers = [f"T{n}" for n in range(longest)]
+    workspace.add(PRICE_SNAPSHOTS, [{"ticker": name, "snapshot_time": at(n)} for name in tickers for n in (0, 24)])
+    workspace.add(WATCHLIST_TICKERS, [{"watchlist_id": "longest", "ticker": name} for name in tickers])
+    workspace.add(WATCHLIST_TICKERS, [{"watchlist_id": f"w{n}", "ticker": "T0"} for n in range(10)])
+    rows = portfolio.watchlist_backtest(spark, workspace.data_dir)
+    assert len(rows.collect()) == 11
+    executed = plan_of(rows).partition("== Initial Plan ==")[0]
+    assert bool(re.search(r"hashpartitioning\(watchlist_id#\d+, bar_date", executed)) == shuffles_days
+    assert len(re.findall("FileScan.*price_snapshots", executed)) == 1
+
+
 def test_a_lookup_splits_its_hot_key(spark, configure, plan_of):
     configure(NO_BROADCASTS)
     configure({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000})

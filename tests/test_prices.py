@@ -88,3 +88,19 @@ def test_beta_needs_a_market_that_varies(workspace):
     workspace.add(WATCHLIST_TICKERS, [{"watchlist_id": ticker, "ticker": ticker} for ticker in ("A", "ONCE", "NONE")])
     betas = keyed(workspace.run(portfolio.watchlist_health), "watchlist_id", "beta")
     assert betas == {"A": pytest.approx(1), "ONCE": None, "NONE": None}
+
+
+def test_backtests_of_long_and_odd_watchlists(workspace):
+    assert workspace.run(portfolio.watchlist_backtest) == []
+    closes = {f"T{n:03d}": [1, 2, 1] if n < 50 else [1, 1] for n in range(200)} | {None: [1, 3]}
+    bars = (daily(ticker, values, 3 * n) for n, (ticker, values) in enumerate(closes.items()))
+    workspace.add(PRICE_SNAPSHOTS, [bar for series in bars for bar in series])
+    entries = [*(("long", ticker) for ticker in closes), (None, "T000"), ("unquoted", "Z"), *[("twice", "T199")] * 2]
+    workspace.add(WATCHLIST_TICKERS, [{"watchlist_id": name, "ticker": ticker} for name, ticker in entries])
+    assert pick(workspace.run(portfolio.watchlist_backtest), "watchlist_id", "holdings", "daily_return", "equity") == [
+        ("long", 200, 0.25, 12_500),
+        ("long", 50, -0.5, 6_250),
+        ("twice", 2, 0, 10_000),
+        (None, 1, 1, 20_000),
+        (None, 1, -0.5, 10_000),
+    ]
