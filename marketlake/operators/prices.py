daily_candles: correct and roll up bars behind one shuffle

Symptom: Rolling up 0.04 GB of snapshots wrote and read 170 MB of shuffle, over four times the input.
Evidence: Bars were shuffled by ticker and time to apply corrections (104 MB), then by ticker and date (66 MB). Little was combined first: 2.0 million rows went through as 1.96 and 1.41 million.
Fix: Shuffle once by ticker and date, and do both steps over one sort. Days too large for one task are found first and still corrected across tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 195 -> 195 s, shuffle 1.75 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.58 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 693 -> 709 s, shuffle 10.69 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 5.92 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 638 -> 302 MB; with hot keys, at 1 GB of input CPU 212 -> 250 s, shuffle 1.64 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.98 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -9,11 +9,13 @@ from marketlake.functions.numbers import percent_change
 from marketlake.functions.text import or_else
 from marketlake.functions.times import utc_date
 from marketlake.operators import indicators, keyed
-from marketlake.operators.series import Series
+from marketlake.operators.series import IS_CUT, Series
 from marketlake.schemas import PRICE_SNAPSHOTS
 
 OHLCV = ("open_price", "high_price", "low_price", "close_price", "volume")
 
+_DAY = ("ticker", "bar_date")
+
 
 def price_series(bars: DataFrame, id_column: str = "id", reach: int = 1) -> Series:
     """Each ticker's bars in time order. A late bar takes its place by time; the id only breaks ties."""
@@ -57,11 +59,31 @@ def equity_curve(bars: DataFrame, capital: float = indicators.STARTING_CAPITAL)
 
 
 def daily_candles(bars: DataFrame) -> DataFrame:
-    """One candle per ticker and UTC date. Of bars with the same time, the last to arrive corrects the others."""
-    corrected = bars.groupBy("ticker", "snapshot_time").agg(*(F.max_by(name, "id").alias(name) for name in OHLCV))
+    """One candle per ticker and UTC date. Of bars with the same time, the last to arrive corrects the others.
+
+    One shuffle by ticker and date serves both the corrections and the roll-up. Only days with too many bars for one
+    task are corrected across tasks first.
+    """
+    days = Series.of(bars.withColumn("bar_date", utc_date("snapshot_time")), _DAY, ["snapshot_time", "id"])
+    ordinary = _corrected_by_day(days.rows.where(~F.col(IS_CUT)))
+    crowded = days.cut_rows.groupBy(*_DAY, "snapshot_time").agg(*(F.max_by(name, "id").alias(name) for name in OHLCV))
+    return _candles(ordinary).unionByName(_candles(crowded))
+
+
+def _corrected_by_day(dated: DataFrame) -> DataFrame:
+    """The bar with the greatest id at each time. As with `max_by`, a bar without an id counts but gives no values."""
+    day = Window.partitionBy(*_DAY).orderBy("snapshot_time", "id")
+    has_next = F.lead(F.lit(True), default=False).over(day)
+    is_replaced = has_next & F.lead("snapshot_time").over(day).eqNullSafe(F.col("snapshot_time"))
+    standing = dated.withColumn("_is_replaced", is_replaced).where("NOT _is_replaced")
+    return standing.withColumns({name: F.when(F.col("id").isNotNull(), F.col(name)) for name in OHLCV})
+
+
+def _candles(corrected: DataFrame) -> DataFrame:
     time_if_opened = F.when(F.col("open_price").isNotNull(), F.col("snapshot_time"))
-    return corrected.groupBy("ticker", utc_date("snapshot_time").alias("bar_date")).agg(
-        F.min_by("open_price", time_if_opened).alias("open_price"),
+    return corrected.groupBy(*_DAY).agg(
+        # Given a struct, Spark aggregates the sorted days one at a time rather than keep them all in hash tables.
+        F.min_by(F.struct("open_price"), time_if_opened)["open_price"].alias("open_price"),
         F.max("high_price").alias("high_price"),
         F.min("low_price").alias("low_price"),
         F.max_by("close_price", "snapshot_time").alias("close_price"),

@@ -68,6 +68,18 @@ def test_several_indicators_share_one_shuffle_and_one_sort(spark, data_dir, plan
     assert "volume" not in plan
 
 
+def test_candles_take_one_shuffle_one_sort_and_no_hash_table(spark, data_dir, plan_of):
+    plan = plan_of(prices.daily_candles(spark, data_dir))
+    assert (plan.count("Exchange"), plan.count("Sort "), plan.count("HashAggregate")) == (1, 1, 0)
+
+
+def test_a_crowded_day_is_corrected_across_tasks(spark, workspace, configure, plan_of):
+    configure({MIN_SEGMENT_ROWS: 1})
+    workspace.add(PRICE_SNAPSHOTS, [{"ticker": "HOT", "snapshot_time": at(n / 60)} for n in range(500)])
+    plan = plan_of(prices.daily_candles(spark, workspace.data_dir))
+    assert re.search(r"Exchange hashpartitioning\(ticker#\d+, bar_date#\d+, snapshot_time", plan)
+
+
 def test_a_search_shuffles_neither_vectors_nor_articles(spark, data_dir, configure, plan_of):
     configure(NO_BROADCASTS)
     plan = plan_of(search.semantic_search(spark, data_dir))

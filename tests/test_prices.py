@@ -1,6 +1,7 @@
 import pytest
 
 from marketlake.operators.macd import Spans
+from marketlake.operators.series import MIN_SEGMENT_ROWS
 from marketlake.plans import portfolio, prices, screening
 from marketlake.schemas import COMPANIES, PRICE_SNAPSHOTS, WATCHLIST_TICKERS
 from tests.support import at, keyed, pick
@@ -48,6 +49,27 @@ def test_candles_use_corrections_and_the_first_known_open(workspace):
     assert candles == [(0.0, 9.0, None, 3)]
 
 
+@pytest.mark.parametrize("segment_rows", [1, 50_000])
+def test_candles_of_crowded_days_and_odd_bars(workspace, configure, segment_rows):
+    configure({MIN_SEGMENT_ROWS: segment_rows})
+    assert workspace.run(prices.daily_candles) == []
+    bars = [(n, ticker, at(n % 100 / 60), n) for ticker in ("HOT", None) for n in range(200)]
+    bars += [(n, "HOT", None, n) for n in range(200)]
+    bars += [(1, "HOT", at(24), 3), (1, "HOT", at(24), 3), (None, "HOT", at(24), 9), (None, "NO_ID", at(0), 9)]
+    values = "open_price", "high_price", "low_price", "close_price", "volume"
+    workspace.add(
+        PRICE_SNAPSHOTS,
+        [{"id": n, "ticker": ticker, "snapshot_time": time} | dict.fromkeys(values, v) for n, ticker, time, v in bars],
+    )
+    assert pick(workspace.run(prices.daily_candles), "ticker", "bar_date", *values, "bar_count") == [
+        ("HOT", at(0).date(), 100, 199, 100, 199, 14_950, 100),
+        ("HOT", at(24).date(), 3, 3, 3, 3, 3, 1),
+        ("HOT", None, None, 199, 199, None, 199, 1),
+        ("NO_ID", at(0).date(), None, None, None, None, None, 1),
+        (None, at(0).date(), 100, 199, 100, 199, 14_950, 100),
+    ]
+
+
 def test_a_late_bar_is_not_the_latest_quote(workspace):
     workspace.add(PRICE_SNAPSHOTS, [{"snapshot_time": at(hour), "close_price": 4.0} for hour in (5, 5, 1)])
     quote = pick(workspace.run(prices.latest_quote), "id", "open_price", "price_change", "change_pct")
